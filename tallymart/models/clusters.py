@@ -1,6 +1,6 @@
 """Grouping buyers by recency, frequency and spend."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,12 +59,12 @@ def cluster_buyers(profiles: DataFrame, clusters: int = 5) -> DataFrame:
     cells = materialize(cells.repartition(1).sortWithinPartitions(*(f"{name}_cell" for name in AXES)), "buyer-cells")
 
     assembler = VectorAssembler(inputCols=list(AXES), outputCol="features")
-    fits = in_parallel(
-        profiles.sparkSession,
-        lambda seed: KMeans(k=clusters, seed=seed, weightCol="buyers", predictionCol="cluster", maxIter=60, tol=2e-3).fit(
-            assembler.transform(cells)
-        ),
-        range(STARTS),
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+        means = KMeans(k=clusters, seed=seed, weightCol="buyers", solver="row", maxIter=60, tol=2e-3)
+        return means.setPredictionCol("cluster").fit(assembler.transform(cells))
+
+    fits = in_parallel(profiles.sparkSession, fit, range(STARTS))
     tightest = min(fits.values(), key=lambda model: model.summary.trainingCost)
     return tightest.transform(assembler.transform(points)).select(*profiles.columns, "cluster")
