@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import line_total, money_or_zero, money_sum, ratio, rounded_ratio, share_of_report
 from tallymart.functions.dates import key_date
-from tallymart.functions.labels import AGE_GROUPS, CUSTOMER_TYPES, Bands, is_canceled, is_delivered
+from tallymart.functions.labels import AGE_GROUPS, CUSTOMER_TYPES, Bands, category, is_canceled, is_delivered, segment
 from tallymart.plans.star import Star
 from tallymart.schema.gold import PURCHASE
 
@@ -39,7 +39,7 @@ def segment_sales(star: Star) -> DataFrame:
     """Net revenue, units and average order value per segment. Only the order value includes freight."""
     return (
         star.delivered_baskets("dim_customer")
-        .groupBy(F.lower("customer_segment").alias("customer_segment"))
+        .groupBy(segment().alias("customer_segment"))
         .agg(
             money_sum("net_total").alias("net_revenue"),
             F.sum("line_count").alias("units_sold"),
@@ -53,7 +53,7 @@ def revenue_by_age_segment(star: Star, age_groups: Bands = AGE_GROUPS) -> DataFr
     """Buyers and net revenue per age group and segment, as the order's own record states them."""
     return (
         star.delivered_baskets("dim_customer")
-        .groupBy(age_groups.label(F.col("customer_age")).alias("age_group"), F.lower("customer_segment").alias("segment"))
+        .groupBy(age_groups.label(F.col("customer_age")).alias("age_group"), segment())
         .agg(F.count_distinct("customer_unique_id").alias("customers"), money_sum("net_total").alias("net_revenue"))
         .withColumn("revenue_share", share_of_report("net_revenue"))
     )
@@ -96,9 +96,7 @@ def cohort_retention(star: Star) -> DataFrame:
 def one_time_buyer_pool(star: Star) -> DataFrame:
     """The persons with exactly one delivered order, with what they bought and how long ago."""
     orders = star.orders("dim_customer").withColumn("purchase_date", key_date(PURCHASE.key))
-    order = F.struct(
-        F.col(star.order_column).alias("link"), "order_id", "purchase_date", F.lower("customer_segment").alias("segment")
-    )
+    order = F.struct(F.col(star.order_column).alias("link"), "order_id", "purchase_date", segment())
     buyers = (
         orders.groupBy("customer_unique_id")
         .agg(
@@ -111,7 +109,7 @@ def one_time_buyer_pool(star: Star) -> DataFrame:
     )
     baskets = (
         star.details("fact_sales", "dim_product")
-        .groupBy(F.col(star.order_column).alias("link"), F.lower("product_category_name").alias("category"))
+        .groupBy(F.col(star.order_column).alias("link"), category())
         .agg(F.sum("price").alias("spent"), F.sum(line_total()).alias("total"))
         .groupBy("link")
         .agg(F.sum("total").alias("total"), F.min(F.struct(-F.col("spent"), "category")).alias("main"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import line_profit, line_total, money_sum
 from tallymart.functions.dates import key_year
-from tallymart.functions.labels import is_canceled, is_delivered
+from tallymart.functions.labels import category, is_canceled, is_delivered, segment
 from tallymart.operators.joins import attach
 from tallymart.operators.summaries import union_all
 from tallymart.plans.star import Star
@@ -67,7 +67,9 @@ BASES = {
             "hours": "sum(hours_to_approve)",
         },
     ),
-    "fact_payments": Basis((), (), {"n": "count(*)", "paid": "sum(payment_value)", "parts": "sum(payment_installments)"}),
+    "fact_payments": Basis(
+        (), (), {"n": "count(*)", "paid": "sum(payment_value)", "installments": "sum(payment_installments)"}
+    ),
     "fact_reviews": Basis((), (), {"n": "count(*)", "points": "sum(review_score)"}),
 }
 
@@ -93,7 +95,7 @@ MEASURES = {
     "average_delivery_days": Measure(OPERATIONS, "fact_orders", "try_divide(sum(days), sum(arrived))"),
     "average_hours_to_approve": Measure(OPERATIONS, "fact_orders", "try_divide(sum(hours), sum(placed))"),
     "payment_value": Measure(PAYMENTS, "fact_payments", "sum(paid)"),
-    "average_installments": Measure(PAYMENTS, "fact_payments", "try_divide(sum(parts), sum(n))"),
+    "average_installments": Measure(PAYMENTS, "fact_payments", "try_divide(sum(installments), sum(n))"),
     "review_count": Measure(PAYMENTS, "fact_reviews", "sum(n)"),
     "average_review_score": Measure(PAYMENTS, "fact_reviews", "try_divide(sum(points), sum(n))"),
 }
@@ -127,28 +129,21 @@ def evaluate_measures(
     """
     filters = filters or {}
     links = _links_in_use(using)
-    attributes = sorted({attribute for attributes in slices for attribute in attributes})
-    if unknown := ({_dimension_of(attribute) for attribute in attributes} | filters.keys()) - DIMENSIONS.keys():
+    if unknown := (_dimensions_in(slices) | filters.keys()) - DIMENSIONS.keys():
         raise ValueError(f"Unknown dimensions: {sorted(unknown)}")
-
-    def dimension(name: str) -> DataFrame:
-        rows = gold[name].where(filters[name]) if name in filters else gold[name]
-        own = (attribute for attribute in attributes if _dimension_of(attribute) == name)
-        return rows.withColumns({_alias(attribute): F.col(attribute.partition(".")[2]) for attribute in own})
+    dimensions = {name: _prepared(gold[name], name, slices, filters.get(name)) for name in DIMENSIONS}
 
     results = []
     for fact, basis in BASES.items():
         wanted = [name for name in measures if MEASURES[name].fact == fact]
         paths = _paths_from(fact, links)
-        own_slices = [each for each in slices if all(_dimension_of(attribute) in paths for attribute in each)]
-        if not wanted or not own_slices:
-            continue
-        needed = [*basis.dimensions, *filters, *(_dimension_of(name) for each in own_slices for name in each)]
-        rows = gold[fact]
-        for link in dict.fromkeys(link for name in needed for link in paths.get(name, ())):
-            parent = dimension(link.parent).withColumn(link.column, F.col(link.parent_column))
-            rows = attach(rows, parent, link.column, "inner" if link.parent in filters else "left")
-        results.append(_evaluate(rows, basis, own_slices, wanted))
+        own_slices = [each for each in slices if _dimensions_in([each]) <= paths.keys()]
+        if wanted and own_slices:
+            needed = [*filters, *basis.dimensions, *sorted(_dimensions_in(own_slices))]
+            rows = gold[fact]
+            for link in dict.fromkeys(link for name in needed for link in paths.get(name, ())):
+                rows = _follow(rows, link, dimensions[link.parent], narrowing=link.parent in filters)
+            results.append(_evaluate(rows, basis, own_slices, wanted))
     if not results:
         raise ValueError("None of the measures can be sliced that way")
     return union_all(results)
@@ -165,10 +160,8 @@ def sales_cube(star: Star) -> DataFrame:
     person = ["customer_unique_id", "purchase_year", "segment", "category"]
     per_person = (
         star.delivered_sales("dim_product", "dim_customer")
-        .withColumns(
-            {"purchase_year": F.lpad(key_year(PURCHASE.key), 4, "0"), "segment": F.lower("customer_segment")}
-        )
-        .withColumn("category", F.explode(F.array(F.lower("product_category_name"), F.lit("ALL"))))
+        .withColumns({"purchase_year": F.lpad(key_year(PURCHASE.key), 4, "0"), "segment": segment()})
+        .withColumn("category", F.explode(F.array(category(), F.lit("ALL"))))
         .groupBy(star.order_column, *person)
         .agg(
             F.count("*").alias("units"),
@@ -192,6 +185,21 @@ def sales_cube(star: Star) -> DataFrame:
     )
 
 
+def _prepared(rows: DataFrame, name: str, slices: Sequence[Sequence[str]], condition: Column | None) -> DataFrame:
+    """A dimension's chosen rows, with its sliced attributes under names that no other table has."""
+    own = {attribute for each in slices for attribute in each if attribute.startswith(f"{name}.")}
+    chosen = rows if condition is None else rows.where(condition)
+    return chosen.withColumns({_alias(attribute): F.col(attribute.partition(".")[2]) for attribute in own})
+
+
+def _follow(rows: DataFrame, link: Relationship, parent: DataFrame, narrowing: bool) -> DataFrame:
+    if narrowing and link.parent == "dim_date":
+        # A join cannot skip the pages of a fact's files, but the same days stated as a range can.
+        rows = rows.where(F.col(link.column).between(*parent.agg(F.min("date_key"), F.max("date_key")).first()))
+    parent = parent.withColumn(link.column, F.col(link.parent_column))
+    return attach(rows, parent, link.column, "inner" if narrowing else "left")
+
+
 def _evaluate(rows: DataFrame, basis: Basis, slices: Sequence[Sequence[str]], names: Sequence[str]) -> DataFrame:
     if "dim_order" in basis.dimensions:
         rows = rows.withColumns({"delivered": is_delivered(), "canceled": is_canceled()})
@@ -238,8 +246,8 @@ def _paths_from(table: str, links: Sequence[Relationship]) -> dict[str, tuple[Re
     return paths
 
 
-def _dimension_of(attribute: str) -> str:
-    return attribute.partition(".")[0]
+def _dimensions_in(slices: Sequence[Sequence[str]]) -> set[str]:
+    return {attribute.partition(".")[0] for each in slices for attribute in each}
 
 
 def _alias(attribute: str) -> str:

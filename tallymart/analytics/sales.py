@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import line_profit, money_or_zero, money_sum, ratio, share_of_report
 from tallymart.functions.dates import key_month, key_year, key_year_month
-from tallymart.functions.labels import DISCOUNT_BANDS, Bands, is_canceled
+from tallymart.functions.labels import DISCOUNT_BANDS, Bands, category, is_canceled
 from tallymart.plans.star import Star
 from tallymart.schema.gold import DATE_ROLES, PURCHASE
 
@@ -31,7 +31,7 @@ def revenue_by_month(star: Star) -> DataFrame:
 
 def revenue_by_date_role(star: Star) -> DataFrame:
     """Orders and total revenue per month, under each of an order's five dates."""
-    roles = [F.struct(F.lit(name).alias("date_role"), F.col(role.key).alias("key")) for name, role in DATE_ROLES.items()]
+    roles = [F.expr(f"struct('{name}' AS date_role, {role.key} AS key)") for name, role in DATE_ROLES.items()]
     return (
         star.delivered_baskets()
         .select("order_total", F.inline(F.array(*roles)))
@@ -60,7 +60,7 @@ def category_profit(star: Star) -> DataFrame:
     """Net revenue and gross profit per category, the most profitable first."""
     return (
         star.delivered_sales("dim_product")
-        .groupBy(F.lower("product_category_name").alias("product_category_name"))
+        .groupBy(category().alias("product_category_name"))
         .agg(*_revenue_and_profit())
         .orderBy(F.desc("gross_profit"))
     )

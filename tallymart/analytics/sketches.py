@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import MONEY
 from tallymart.functions.dates import key_year, key_year_month
-from tallymart.functions.labels import is_delivered
+from tallymart.functions.labels import is_delivered, segment
 from tallymart.plans.star import Star
 from tallymart.schema.gold import PURCHASE
 
@@ -24,7 +24,7 @@ def buyer_sketches(star: Star) -> DataFrame:
     return (
         star.orders("dim_customer")
         .where(is_delivered())
-        .groupBy(key_year_month(PURCHASE.key).alias("year_month"), F.lower("customer_segment").alias("segment"))
+        .groupBy(key_year_month(PURCHASE.key).alias("year_month"), segment())
         .agg(
             F.count("*").alias("orders"),
             F.hll_sketch_agg(F.xxhash64("customer_unique_id"), SKETCH_LOG_REGISTERS).alias("buyers"),
@@ -38,7 +38,10 @@ def buyers_by_period(sketches: DataFrame) -> DataFrame:
         sketches.withColumn("period", F.expr("explode(array(year_month, left(year_month, 4), 'ALL'))"))
         .withColumn("segment", F.expr("explode(array(segment, 'ALL'))"))
         .groupBy("period", "segment")
-        .agg(F.sum("orders").alias("orders"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_customers"))
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_customers"),
+        )
     )
 
 
@@ -48,7 +51,7 @@ def order_value_quantiles(star: Star) -> DataFrame:
     quantiles = F.percentile_approx(cents, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         star.delivered_baskets("dim_customer")
-        .groupBy(key_year(PURCHASE.key).alias("year"), F.lower("customer_segment").alias("segment"))
+        .groupBy(key_year(PURCHASE.key).alias("year"), segment())
         .agg(
             F.count("*").alias("orders"),
             *((quantiles[index] * Decimal("0.01")).cast(MONEY).alias(name) for index, name in enumerate(QUANTILES)),

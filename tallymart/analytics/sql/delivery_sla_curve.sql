@@ -4,7 +4,8 @@ curve AS (
            avg(review_score) FILTER (took = d) AS average_score,
            avg(review_score) FILTER (took <= d) AS average_within,
            avg(review_score) FILTER (took > d) AS average_beyond,
-           count(*) FILTER (took <= d) * count(*) FILTER (took > d) * (average_within - average_beyond) ^ 2 AS separation
+           count(*) FILTER (took <= d) * count(*) FILTER (took > d) * (average_within - average_beyond) ^ 2
+               AS separation
     FROM (SELECT DISTINCT took AS d FROM loaded_reviews) JOIN loaded_reviews ON d IS NOT NULL AND took IS NOT NULL
     GROUP BY d
 )

@@ -1,6 +1,7 @@
 WITH {{silver_layer}}, {{gold_layer}},
 persons AS (SELECT count(*) AS n FROM loaded_orders WHERE status = 'delivered' GROUP BY customer_unique_id)
-SELECT coalesce(sum(price), 0)::DECIMAL(20, 2) AS net_revenue, coalesce(sum(amount), 0)::DECIMAL(20, 2) AS total_revenue,
+SELECT coalesce(sum(price), 0)::DECIMAL(20, 2) AS net_revenue,
+       coalesce(sum(amount), 0)::DECIMAL(20, 2) AS total_revenue,
        coalesce(sum(profit), 0)::DECIMAL(20, 2) AS gross_profit,
        sum(profit)::DOUBLE / sum(price)::DOUBLE AS gross_margin, sum(amount)::DOUBLE / count(DISTINCT order_id) AS aov,
        (SELECT coalesce(sum(n), 0)::BIGINT FROM persons) AS delivered_orders,

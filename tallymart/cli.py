@@ -17,7 +17,7 @@ from tallymart.plans.star import StoredStar
 from tallymart.quality import baselines, gate
 from tallymart.quality import jobs as quality_jobs
 from tallymart.schema.extracts import EXTRACTS
-from tallymart.session import create_session
+from tallymart.session import create_session, in_parallel
 from tallymart.sources import jobs as parsing_jobs
 from tallymart.sources.catalog import publish_layer
 from tallymart.sources.warehouse import Warehouse
@@ -94,6 +94,13 @@ def _publish(warehouse: str, layer: str, schema: str) -> None:
     publish_layer(Warehouse(create_session(), warehouse), layer, schema)
 
 
+def _compact(warehouse: str) -> None:
+    """Fold appends and patches into their tables, and list the folders that are no longer used."""
+    store = Warehouse(create_session(), warehouse)
+    in_parallel(store.spark, store.compact, store.names)
+    print(*store.unused_folders(), sep="\n")
+
+
 def _jobs() -> None:
     """List the jobs that run on a source folder."""
     for name, job in source_jobs().items():
@@ -122,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     choices = {"table": [table.name for table in feeds.FEED_OF], "job": list(source_jobs())}
-    for command in (_refresh, _add, _merge, _validate, _approve, _report, _publish, _jobs, _run):
+    for command in (_refresh, _add, _merge, _validate, _approve, _report, _publish, _compact, _jobs, _run):
         options = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         for name in inspect.signature(command).parameters:

@@ -1,4 +1,4 @@
-"""Order statuses and the bands into which reports sort numbers."""
+"""The labels by which reports group. The source spells them in any case, so they compare in lower case."""
 
 from dataclasses import dataclass
 from decimal import Decimal
@@ -35,9 +35,16 @@ CUSTOMER_TYPES = Bands({"Unknown": 0, "One-time": 1}, above="Repeat")
 
 
 def is_delivered() -> Column:
-    """The source spells statuses in any case."""
     return F.lower("order_status") == "delivered"
 
 
 def is_canceled() -> Column:
     return F.lower("order_status") == "canceled"
+
+
+def category() -> Column:
+    return F.lower("product_category_name").alias("category")
+
+
+def segment() -> Column:
+    return F.lower("customer_segment").alias("segment")

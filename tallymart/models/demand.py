@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import count_or_zero, ratio
 from tallymart.functions.dates import key_month, key_year
+from tallymart.functions.labels import category
 from tallymart.plans.star import Star
 from tallymart.schema.gold import PURCHASE
 from tallymart.session import materialize
@@ -25,7 +26,7 @@ def forecast_units(star: Star, year: int) -> DataFrame:
     period = key_year(PURCHASE.key) * 12 + key_month(PURCHASE.key) - 1
     sold = materialize(
         star.delivered_sales("dim_product")
-        .groupBy(F.lower("product_category_name").alias("category"), period.alias("period"))
+        .groupBy(category(), period.alias("period"))
         .agg(F.count("*").alias("units")),
         "monthly-units",
     )
@@ -50,7 +51,7 @@ def _extrapolate(history: DataFrame, year: int) -> DataFrame:
 
     Small categories are noisy, so their growth and their seasonal shape lean on those of the whole shop.
     """
-    shop, category, month = Window.partitionBy(), Window.partitionBy("category"), Window.partitionBy("month")
+    shop, by_category, by_month = Window.partitionBy(), Window.partitionBy("category"), Window.partitionBy("month")
     since_first_sale = F.sequence(history.agg(F.min("period")).scalar(), F.lit(year * 12 + 11))
     months = (
         history.select("category")
@@ -61,21 +62,23 @@ def _extrapolate(history: DataFrame, year: int) -> DataFrame:
         .fillna(0, ["units"])
         .withColumn("age", F.expr(f"{year:d} - period div 12"))
         .withColumn("weight", F.when(F.col("age") > 0, F.pow(F.lit(YEARLY_DECAY), F.col("age") - 1)))
-        .withColumn("year_before", F.lag("units", 12).over(category.orderBy("period")))
+        .withColumn("year_before", F.lag("units", 12).over(by_category.orderBy("period")))
     )
     now = F.when(F.col("year_before").isNotNull(), F.expr("weight * units"))
     then = F.expr("weight * year_before")
     shop_growth = F.coalesce(ratio(F.sum(now).over(shop), F.sum(then).over(shop)), F.lit(1.0))
-    growth = (F.sum(now).over(category) + OWN_GROWTH_UNITS * shop_growth) / (F.sum(then).over(category) + OWN_GROWTH_UNITS)
+    growth = ratio(
+        F.sum(now).over(by_category) + OWN_GROWTH_UNITS * shop_growth, F.sum(then).over(by_category) + OWN_GROWTH_UNITS
+    )
     # Dividing sums, rather than averaging scaled months, keeps the thin early years from being blown up.
     carried = ratio(F.expr("sum(weight * units)"), F.expr("sum(weight * pow(growth, -age))"))
     seasons = (
         months.withColumn("growth", F.coalesce(growth, F.lit(1.0)))
         .groupBy("category", F.expr("period % 12 + 1 AS month"))
         .agg(F.nanvl(carried, F.lit(0.0)).alias("own"))
-        .withColumn("level", F.avg("own").over(category))
+        .withColumn("level", F.avg("own").over(by_category))
     )
-    like_the_shop = F.col("level") * ratio(F.sum("own").over(month), F.sum("level").over(month))
+    like_the_shop = F.col("level") * ratio(F.sum("own").over(by_month), F.sum("level").over(by_month))
     trust = F.col("level") / (F.col("level") + OWN_SEASON_MONTHLY_UNITS)
     forecast = F.coalesce(trust * F.col("own") + (1 - trust) * like_the_shop, "level")
     return seasons.select("category", "month", forecast.alias("forecast_units"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import line_profit, money_sum, ratio
 from tallymart.functions.dates import key_year_month
+from tallymart.functions.labels import category
 from tallymart.plans.star import Star
 from tallymart.schema.gold import PURCHASE
 from tallymart.session import materialize
@@ -22,9 +23,7 @@ def monthly_product_sales(star: Star) -> DataFrame:
     given_away = F.expr("coalesce(try_divide(price * discount_rate, 1 - discount_rate), 0)")
     return (
         star.delivered_sales("dim_product")
-        .groupBy(
-            F.lower("product_category_name").alias("category"), "product_id", key_year_month(PURCHASE.key).alias("month")
-        )
+        .groupBy(category(), "product_id", key_year_month(PURCHASE.key).alias("month"))
         .agg(
             F.count("*").alias("units"),
             F.count_if(F.col("discount_rate") > 0).alias("discounted_units"),
@@ -68,18 +67,21 @@ def discount_lift(sales: DataFrame) -> DataFrame:
             F.sum(F.col("profit") - F.expr("profit + discount_cost") * at_full_price).alias("profit_effect"),
         )
         .withColumn("lift_at_10_percent", F.expm1(F.col("response") / 10))
-        .withColumn("is_significant", F.coalesce(F.abs("response") > SIGNIFICANCE * F.col("standard_error"), F.lit(False)))
+        .withColumn("is_significant", F.expr(f"(abs(response) > {SIGNIFICANCE} * standard_error) IS TRUE"))
     )
 
 
 def _without_fixed_effects(cells: DataFrame) -> DataFrame:
     """Subtract product means and month means from ``x`` and ``y`` in turn until both vanish (Gaure, 2013).
 
-    The calendar bounds a product's window and the catalog a month's.
+    The catalog and the calendar bound the cells, however many lines were sold. Both kinds of group lie
+    within a category, so all the sweeps of a pass share one shuffle.
     """
     while True:
+        cells = cells.repartition("category")
         for _ in range(SWEEPS_PER_PASS):
-            for group in (Window.partitionBy("product_id"), Window.partitionBy("category", "month")):
+            for effect in ("product_id", "month"):
+                group = Window.partitionBy("category", effect)
                 cells = cells.withColumns({name: F.col(name) - F.avg(name).over(group) for name in ("x", "y")})
         cells = materialize(cells, "discount-residuals")
         means = cells.groupBy("product_id").agg(F.greatest(F.abs(F.avg("x")), F.abs(F.avg("y"))).alias("mean"))

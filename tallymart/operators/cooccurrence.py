@@ -10,10 +10,10 @@ def frequent_pairs(baskets: DataFrame, min_support: int) -> DataFrame:
     ``baskets`` has one row per distinct sorted set of ``items``, with the ``weight`` of how often it
     occurs, so equal baskets are handled once. It is read several times, and should be stored.
 
-    Baskets are not expanded into all their pairs. As in prefix filtering (Bayardo, Ma and Srikant, 2007),
-    each item holds back its largest baskets, as many as together stay below the support. A frequent
-    pair must also occur in one of the item's other baskets, so only those propose partners; the large
-    ones are merely asked about the partners proposed. Tasks add up proposals before they shuffle them.
+    Counting is by item, as in prefix filtering (Bayardo, Ma and Srikant, 2007). Each item holds back its
+    largest baskets, as many as together stay below the support. A frequent pair must also occur in one
+    of the item's other baskets, so only those propose partners, and the large ones are merely asked
+    about the partners proposed. Tasks add up proposals as they go, and shuffle one count per pair.
     """
     memberships = baskets.select("items", "weight", F.posexplode("items").alias("position", "item"))
     supports = memberships.groupBy("item").agg(F.sum("weight").alias("item_support"))
@@ -37,8 +37,10 @@ def frequent_pairs(baskets: DataFrame, min_support: int) -> DataFrame:
         .groupBy("item", "partner")
         .agg(F.sum("weight").alias("proposals"))
     )
-    held_back = limited.where("held_back").groupBy("item").agg(F.collect_list(F.struct("weight", "partners")).alias("held"))
-    confirmations = "aggregate(held, 0L, (n, basket) -> n + IF(array_contains(basket.partners, partner), basket.weight, 0))"
+    # An item holds back fewer baskets than the support, which bounds this list.
+    held = F.collect_list(F.struct("weight", "partners")).alias("held")
+    held_back = limited.where("held_back").groupBy("item").agg(held)
+    confirmations = "aggregate(held, 0L, (n, each) -> n + IF(array_contains(each.partners, partner), each.weight, 0))"
     return (
         proposed.join(held_back, "item", "left")
         .withColumn("support", F.expr(f"proposals + coalesce({confirmations}, 0)"))

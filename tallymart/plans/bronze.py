@@ -1,11 +1,13 @@
 """Bronze: the extracts as delivered, typed but unchecked, each row with the file it came from."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymart.operators.joins import having_key
 from tallymart.operators.summaries import union_all
 from tallymart.schema.extracts import EXTRACTS
 from tallymart.schema.table import TEXT, Table
@@ -19,10 +21,17 @@ from tallymart.sources.warehouse import Version, Warehouse
 MALFORMED_RECORDS = "quarantine.malformed_records"
 FILE_REPORT = "reports.bronze_files"
 
-# The mark that lists the deliveries added since bronze was last replaced.
+# The mark that lists the deliveries which bronze holds, so that none is added twice.
 DELIVERIES = "deliveries"
 
 
+class _Parsed(NamedTuple):
+    """One extract's staged records: the typed rows of the well-formed ones, and the text of the others."""
+
+    rows: Version
+    malformed: Version
+
+
 def attach_extracts(warehouse: Warehouse, source: SourceFolder, *names: str) -> None:
     """Make Parquet extracts the bronze tables. They are typed already, so nothing is copied."""
     tables = [EXTRACTS[name] for name in names or EXTRACTS]
@@ -39,35 +48,35 @@ def stage_files(
     """
     spark = warehouse.spark
 
-    def stage(name: str) -> tuple[DataFrame, Version, Version, Version]:
+    def stage(name: str) -> tuple[_Parsed, DataFrame]:
         if name in locations:
             files, records = read_records(spark, locations[name])
         else:
             files = records = literal_rows(spark, [], "file_name string, record_text string")
-        well_formed, malformed = _stage_records(warehouse, EXTRACTS[name], records, fractional_seconds)
-        loaded = well_formed
-        if malformed.folders:
-            refused = warehouse.read(malformed).select("file_name").distinct()
-            loaded = warehouse.stage(f"bronze.{name}", warehouse.read(loaded).join(refused, "file_name", "left_anti"))
-        return files, well_formed, malformed, loaded._replace(schema=well_formed.schema)
+        parsed = _stage_records(warehouse, EXTRACTS[name], records, fractional_seconds)
+        rows, malformed = map(warehouse.read, parsed)
+        tallies = [_tally(files), _tally(malformed, records=1, malformed_records=1)]
+        if parsed.malformed.folders:
+            refused = malformed.select("file_name").distinct()
+            tallies.append(_tally(having_key(rows.groupBy("file_name").count(), refused), records="count"))
+            kept = rows.join(refused, "file_name", "left_anti")
+            parsed = parsed._replace(rows=warehouse.stage(f"bronze.{name}", kept.select(rows.columns)))
+        tallies.append(_tally(warehouse.read(parsed.rows), records=1, loaded_rows=1))
+        return parsed, union_all(tallies).withColumn("extract_name", F.lit(name))
 
     staged = in_parallel(spark, stage, EXTRACTS)
-    tallies = union_all(
-        rows.selectExpr(f"'{name}' AS extract_name", "file_name", f"'{kind}' AS kind")
-        for name, (files, *versions) in staged.items()
-        for kind, rows in zip(("file", "well_formed", "malformed", "loaded"), (files, *map(warehouse.read, versions)))
-    )
-    report = tallies.groupBy("extract_name", "file_name").agg(
-        F.expr("count_if(kind IN ('well_formed', 'malformed')) AS records"),
-        F.expr("count_if(kind = 'malformed') AS malformed_records"),
-        F.expr("IF(count_if(kind = 'malformed') = 0, 'loaded', 'aborted') AS status"),
-        F.expr("count_if(kind = 'loaded') AS loaded_rows"),
+    report = (
+        union_all(tallies for _, tallies in staged.values())
+        .groupBy("extract_name", "file_name")
+        .agg(
+            F.expr("sum(records) AS records"),
+            F.expr("sum(malformed_records) AS malformed_records"),
+            F.expr("IF(sum(malformed_records) = 0, 'loaded', 'aborted') AS status"),
+            F.expr("sum(loaded_rows) AS loaded_rows"),
+        )
     )
-    return {
-        **{f"bronze.{name}": loaded for name, (*_, loaded) in staged.items()},
-        MALFORMED_RECORDS: Version.together([malformed for *_, malformed, _ in staged.values()]),
-        FILE_REPORT: warehouse.stage(FILE_REPORT, report),
-    }
+    versions = _as_tables({name: parsed for name, (parsed, _) in staged.items()})
+    return versions | {FILE_REPORT: warehouse.stage(FILE_REPORT, report)}
 
 
 def load_bronze(warehouse: Warehouse, locations: Mapping[str, str]) -> DataFrame:
@@ -79,29 +88,32 @@ def load_bronze(warehouse: Warehouse, locations: Mapping[str, str]) -> DataFrame
 def stage_record_feed(warehouse: Warehouse, records: DataFrame) -> dict[str, Version]:
     """Stage what a feed of CSV records adds to each bronze table, setting malformed records aside singly."""
 
-    def stage(name: str) -> tuple[Version, Version]:
+    def stage(name: str) -> _Parsed:
         return _stage_records(warehouse, EXTRACTS[name], data_records(records, EXTRACTS[name]))
 
-    staged = in_parallel(warehouse.spark, stage, EXTRACTS)
-    return {
-        **{f"bronze.{name}": well_formed for name, (well_formed, _) in staged.items()},
-        MALFORMED_RECORDS: Version.together([malformed for _, malformed in staged.values()]),
-    }
+    return _as_tables(in_parallel(warehouse.spark, stage, EXTRACTS))
 
 
-def _stage_records(
-    warehouse: Warehouse, table: Table, records: DataFrame, fractional_seconds: bool = False
-) -> tuple[Version, Version]:
-    """Parse records once into their typed rows and the text of the malformed ones."""
+def _stage_records(warehouse: Warehouse, table: Table, records: DataFrame, fractional_seconds: bool = False) -> _Parsed:
     parsed = parse_records(records.select("file_name", "record_text"), table, fractional_seconds).withColumns(
         {"extract_name": F.lit(table.name), "record_text": F.expr("IF(is_malformed, record_text, NULL)")}
     )
-    well_formed, malformed = warehouse.stage_split(f"bronze.{table.name}", parsed, "is_malformed")
-    return (
-        well_formed._replace(schema=_bronze_schema(table)),
-        malformed.keeping("extract_name", "file_name", "record_text"),
+    rows, malformed = warehouse.stage_split(f"bronze.{table.name}", parsed, "is_malformed")
+    return _Parsed(
+        rows.keeping(*_bronze_schema(table).names), malformed.keeping("extract_name", "file_name", "record_text")
     )
 
 
+def _as_tables(extracts: Mapping[str, _Parsed]) -> dict[str, Version]:
+    versions = {f"bronze.{name}": parsed.rows for name, parsed in extracts.items()}
+    return versions | {MALFORMED_RECORDS: Version.together([parsed.malformed for parsed in extracts.values()])}
+
+
+def _tally(rows: DataFrame, **counts: int | str) -> DataFrame:
+    """What each row adds to its file's line of the report."""
+    names = ("records", "malformed_records", "loaded_rows")
+    return rows.selectExpr("file_name", *(f"bigint({counts.get(name, 0)}) AS {name}" for name in names))
+
+
 def _bronze_schema(table: Table) -> StructType:
     return table.schema.add("file_name", TEXT)

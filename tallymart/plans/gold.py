@@ -1,6 +1,7 @@
 """Gold: the dimensional model, built from silver and committed as a whole."""
 
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ INPUTS_OF = {
     "fact_reviews": {"order_reviews", "customers", *COVERED_TIMES},
 }
 
-# The tables of a wave are written at the same time, from those of earlier waves.
+# The tables of a wave are written together, from those of earlier waves, while the last wave is tested.
 WAVES = (tuple(DIMENSIONS), ("fact_orders",), ("fact_sales", "fact_payments", "fact_reviews"))
 
 
@@ -58,15 +59,19 @@ class GoldLoad:
 
     def stage(self, names: Collection[str] = GOLD) -> "GoldLoad":
         """Write the named tables to new folders, and raise ConstraintError if one breaks its constraints."""
-        for wave in WAVES:
-            in_parallel(self.warehouse.spark, self._write, [name for name in wave if name in names])
-        in_parallel(self.warehouse.spark, self._enforce, names)
+        written = []
+        for wave in (*WAVES, ()):
+            due = [name for name in wave if name in names]
+            steps = [*(partial(self._write, name) for name in due), *(partial(self._enforce, name) for name in written)]
+            in_parallel(self.warehouse.spark, lambda step: step(), steps)
+            written = due
         return self
 
     def rows(self, name: str) -> DataFrame:
         """The rows that this load writes to a table, given the tables of the earlier waves."""
-        rows = self._fact(name) if name in FACTS else self._dimension(GOLD[name])
-        return rows.to(GOLD[name].schema)
+        table = GOLD[name]
+        rows = (self._fact(name) if name in FACTS else self._dimension(table)).to(table.schema)
+        return rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
 
     def _write(self, name: str) -> None:
         staged = self._new_rows[name] = self.warehouse.stage(f"gold.{name}", self.rows(name))

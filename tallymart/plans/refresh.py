@@ -25,15 +25,15 @@ def refresh(spark: SparkSession, delivery: str, warehouse_root: str) -> Warehous
     goes on at the step that was interrupted.
     """
     warehouse = Warehouse(spark, warehouse_root)
+    delivery_id = fingerprint(list_files(spark, delivery))
     steps = {
-        "bronze": lambda: _load_whole_delivery(warehouse, delivery),
+        "bronze": lambda: _load_whole_delivery(warehouse, delivery, delivery_id),
         "silver": lambda: silver.load_silver(warehouse),
         "gold": lambda: gold.load_gold(warehouse),
         "losses": lambda: gold.record_lost_rows(warehouse),
         "baselines": lambda: baselines.record_control_totals(warehouse),
         "gate": lambda: gate.release_if_valid(warehouse),
     }
-    delivery_id = fingerprint(list_files(spark, delivery))
     progress = warehouse.marks.get(PROGRESS)
     finished = progress["finished"] if progress and progress["delivery"] == delivery_id else []
     for name, step in steps.items():
@@ -52,7 +52,7 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     return counts.select(parts[0].alias("layer"), parts[1].alias("table_name"), "row_count")
 
 
-def _load_whole_delivery(warehouse: Warehouse, delivery: str) -> None:
+def _load_whole_delivery(warehouse: Warehouse, delivery: str, delivery_id: str) -> None:
     """A full refresh from part of a delivery would silently shrink the warehouse, so it is refused."""
     locations = find_extracts(warehouse.spark, delivery)
     if missing := sorted(EXTRACTS.keys() - locations.keys()):
@@ -61,4 +61,4 @@ def _load_whole_delivery(warehouse: Warehouse, delivery: str) -> None:
     if staged[bronze.MALFORMED_RECORDS].folders:
         warehouse.commit({name: staged[name] for name in (bronze.MALFORMED_RECORDS, bronze.FILE_REPORT)})
         raise RefusedDelivery(f"{delivery} has malformed records; see {bronze.MALFORMED_RECORDS}")
-    warehouse.commit(staged, {bronze.DELIVERIES: []})
+    warehouse.commit(staged, {bronze.DELIVERIES: [delivery_id]})

@@ -106,7 +106,8 @@ def account_for_rows(warehouse: Warehouse) -> DataFrame:
     return literal_rows(
         warehouse.spark,
         rows,
-        "table_name string, source_rows long, merged_rows long, breaking_rows long, clashing_rows long, valid_rows long",
+        "table_name string, source_rows long, merged_rows long,"
+        "breaking_rows long, clashing_rows long, valid_rows long",
     )
 
 
@@ -128,7 +129,8 @@ def load_silver_strictly(warehouse: Warehouse) -> DataFrame:
     return literal_rows(
         warehouse.spark,
         in_parallel(warehouse.spark, load, bronze).values(),
-        "table_name string, source_rows long, breaking_rows long, repeated_key_rows long, status string, loaded_rows long",
+        "table_name string, source_rows long, breaking_rows long,"
+        "repeated_key_rows long, status string, loaded_rows long",
     )
 
 

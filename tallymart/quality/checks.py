@@ -151,7 +151,7 @@ def business_rules(tables: Tables) -> DataFrame:
         .agg(balance_problem(F.sum("owed"), F.sum("payment_value")).alias("problem"))
     )
     reviews = tables["gold.fact_reviews"].groupBy("order_key").count().join(hub, "order_key")
-    orders = tables["gold.fact_orders"].select("order_key", F.col(PURCHASE.key).alias("fact_date")).join(hub, "order_key")
+    orders = tables["gold.fact_orders"].selectExpr("order_key", f"{PURCHASE.key} AS fact_date").join(hub, "order_key")
 
     def rules(rows: DataFrame, **violations: Column) -> DataFrame:
         return summary_rows(rows, ({"rule_name": F.lit(name), "violations": n} for name, n in violations.items()))

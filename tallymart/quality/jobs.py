@@ -16,7 +16,8 @@ from tallymart.sources.parquet import SourceFolder
 def profile_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the nulls in every column that the extracts' files have."""
     source = SourceFolder(spark, source_dir)
-    return profiling.null_counts(in_parallel(spark, lambda name: spark.read.parquet(source.path(EXTRACTS[name])), EXTRACTS))
+    as_stored = in_parallel(spark, lambda name: spark.read.parquet(source.path(EXTRACTS[name])), EXTRACTS)
+    return profiling.null_counts(as_stored)
 
 
 def profile_order_times(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tallymart.operators import constraints
 from tallymart.operators.summaries import summary_rows, union_all
 from tallymart.plans.silver import clean
 from tallymart.schema.extracts import EXTRACTS, ORDERS
-from tallymart.schema.gold import CARRIER, DATE_ROLES, DELIVERY
+from tallymart.schema.gold import DATE_ROLES
 
 # Pairs of an order's times, of which the first must not come before the second.
 TIME_SEQUENCE = (("approval", "purchase"), ("carrier", "approval"), ("delivery", "carrier"), ("delivery", "purchase"))
@@ -42,13 +42,11 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def order_times(raw_orders: DataFrame) -> DataFrame:
     """Orders whose times are out of sequence, and orders whose missing times a cancellation explains."""
-    never_shipped = F.col(CARRIER.time).isNull() & F.col(DELIVERY.time).isNull()
+    times = {name: F.col(role.time) for name, role in DATE_ROLES.items()}
+    never_shipped = times["carrier"].isNull() & times["delivery"].isNull()
     return clean(raw_orders, ORDERS).agg(
         F.count("*").alias("total_orders"),
-        *(
-            F.count_if(F.col(DATE_ROLES[later].time) < F.col(DATE_ROLES[earlier].time)).alias(f"{later}_before_{earlier}")
-            for later, earlier in TIME_SEQUENCE
-        ),
+        *(F.count_if(times[step] < times[prior]).alias(f"{step}_before_{prior}") for step, prior in TIME_SEQUENCE),
         F.count_if(is_canceled() & never_shipped).alias("canceled_without_delivery"),
     )
 

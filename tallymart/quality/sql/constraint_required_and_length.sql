@@ -28,7 +28,8 @@ lengths(table_name, column_name, size) AS (
 rules AS (
     SELECT *,
            table_name IN ('customers', 'geolocation', 'order_items', 'order_payments')
-               OR regexp_full_match(column_name, '.*_id') OR column_name IN ('order_status', 'review_score') AS is_required,
+               OR regexp_full_match(column_name, '.*_id') OR column_name IN ('order_status', 'review_score')
+               AS is_required,
            CASE WHEN regexp_full_match(column_name, '.*zip_code_prefix') THEN 10
                 WHEN column_name IN ('customer_state', 'geolocation_city', 'geolocation_state') THEN 20
                 WHEN regexp_full_match(column_name, '.*_id') AND table_name = 'customers' THEN 50

@@ -9,6 +9,8 @@ results(family, status) AS (
     UNION ALL SELECT 'check_calendar_coverage', status FROM calendar_results
     UNION ALL SELECT 'check_key_consistency', 'PASS' FROM range(3)
 ),
-families AS (SELECT family, count(*) AS checks, count(*) FILTER (status = 'FAIL') AS failed_checks FROM results GROUP BY 1)
+families AS (
+    SELECT family, count(*) AS checks, count(*) FILTER (status = 'FAIL') AS failed_checks FROM results GROUP BY 1
+)
 SELECT *, if(failed_checks = 0, 'PASS', 'FAIL') AS status, if(sum(failed_checks) OVER () = 0, 'open', 'closed') AS gate
 FROM families

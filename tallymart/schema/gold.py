@@ -105,6 +105,7 @@ FACT_ORDERS = Table(
         optional(CARRIER.time, TIME),
     ),
     key=("order_key",),
+    sorted_by=(PURCHASE.key,),
 )
 
 FACT_SALES = Table(
@@ -124,6 +125,7 @@ FACT_SALES = Table(
         required("shipping_limit_date", TIME),
     ),
     key=("order_key", "order_item_id"),
+    sorted_by=(PURCHASE.key,),
 )
 
 FACT_PAYMENTS = Table(
@@ -139,6 +141,7 @@ FACT_PAYMENTS = Table(
         required(PURCHASE.key, INT),
     ),
     key=("order_key", "payment_sequential"),
+    sorted_by=(PURCHASE.key,),
 )
 
 FACT_REVIEWS = Table(
@@ -151,6 +154,7 @@ FACT_REVIEWS = Table(
         required("review_creation_date_key", INT),
     ),
     key=("review_id",),
+    sorted_by=("review_creation_date_key",),
 )
 
 DIMENSIONS = {

@@ -56,13 +56,17 @@ class Rule:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's columns, business key, named checks and, for a dimension, its surrogate key."""
+    """A table's columns, business key, named checks and, for a dimension, its surrogate key.
+
+    Each file is sorted by ``sorted_by``, so that a filter on these columns skips most of its pages.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...]
     checks: Mapping[str, str] = dataclasses.field(default_factory=dict)
     surrogate: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:

@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 RUNTIME_DEFAULTS = {
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever the measured partitions of one side are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The streams accept rows however late, so their state has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,9 +44,9 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return with_defaults(builder.getOrCreate())
 
 
-def with_defaults(spark: SparkSession) -> SparkSession:
-    """Give a session those of the runtime defaults that it does not set itself."""
-    for name, value in RUNTIME_DEFAULTS.items():
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> SparkSession:
+    """Give a session those of the defaults that it does not set itself."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -9,19 +9,20 @@ from tallymart.sources.warehouse import Warehouse
 def publish_layer(warehouse: Warehouse, layer: str, schema_name: str | None = None) -> None:
     """Make a layer's current tables readable as ``<schema>.<table>`` in the session's catalog.
 
-    The catalog's tables are external, so dropping one touches no file. A catalog table has a single
-    location, so a table that lies in several folders is first compacted.
+    The catalog's tables are external, and publishing again points them at the new folders. A catalog
+    table has a single location, so a table that lies in several folders is first compacted.
     """
     spark, schema_name = warehouse.spark, schema_name or layer
     spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": schema_name})
     for short_name in warehouse.layer(layer):
         version = warehouse.compact(f"{layer}.{short_name}")
-        entry = f"{schema_name}.{short_name}"
-        if spark.catalog.tableExists(entry):
-            if spark.catalog.getTable(entry).tableType != "EXTERNAL":
-                raise ValueError(f"{entry} exists and is not an external table; choose another schema")
-            spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": entry})
-        spark.catalog.createTable(entry, version.folders[0], "parquet", version.schema)
+        entry, folder = f"{schema_name}.{short_name}", version.folders[0]
+        if not spark.catalog.tableExists(entry):
+            spark.catalog.createTable(entry, folder, "parquet", version.schema)
+            continue
+        if spark.catalog.getTable(entry).tableType != "EXTERNAL" or spark.table(entry).columns != version.schema.names:
+            raise ValueError(f"{entry} exists, but is a managed table or has other columns")
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": entry, "folder": folder})
 
 
 def list_columns(warehouse: Warehouse) -> DataFrame:

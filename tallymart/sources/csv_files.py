@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymart.schema.extracts import EXTRACTS
-from tallymart.session import materialize
+from tallymart.session import materialize, with_defaults
 from tallymart.sources.files import Folder
 
+# A quote that stays open for more than this is a stray one, and makes its file malformed.
+MAX_QUOTED_BYTES = 256 * 2**20
+
 
 def find_extracts(spark: SparkSession, delivery: str) -> dict[str, str]:
     """The location of each extract in a delivery folder: a file ``<name>.csv`` or a folder ``<name>``."""
@@ -42,27 +45,14 @@ def read_records(spark: SparkSession, location: str) -> tuple[DataFrame, DataFra
     plain text. A line break lies inside a record exactly if an odd number of quotes precedes it in
     the file, so a first pass counts quotes per split. Only splits with such a break are shuffled.
     """
-    lines = (
-        spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line"),
-        )
-        .withColumn("odd_quotes", F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2"""))
-    )
-    in_file = Window.partitionBy("path").orderBy("split")
-    splits = materialize(
-        lines.groupBy("path", "split")
-        .agg(F.min("line").alias("first_line"), F.sum("odd_quotes").alias("odd_lines"))
-        .withColumn("odd_lines_before", F.sum("odd_lines").over(in_file) - F.col("odd_lines"))
-        .withColumn("odd_lines_in_file", F.sum("odd_lines").over(Window.partitionBy("path")))
-        .withColumn("file_name", _file_name(Folder(spark, location).depth)),
-        "csv-splits",
+    lines = _numbered_lines(spark, location)
+    splits = _describe_splits(lines).withColumn("file_name", _file_name(Folder(spark, location).depth))
+    splits = materialize(splits, "csv-splits")
+    is_header = F.when(F.expr("line >= first_line AND line <= last_line"), F.expr("split = 0 AND line = first_line"))
+    placed = lines.join(splits, ["path", "split"], "left").withColumn(
+        "is_header", is_header.otherwise(F.raise_error(f"{location} was split differently in two passes"))
     )
-    placed = lines.join(splits, ["path", "split"]).withColumn("is_header", F.expr("split = 0 AND line = first_line"))
-    has_inner_breaks = F.expr("odd_lines > 0 OR odd_lines_before % 2 = 1")
+    has_inner_breaks = F.expr("(pairs_in_file > 0 AND (odd_lines > 0 OR odd_lines_before % 2 = 1)) IS TRUE")
 
     records = placed.where(~has_inner_breaks).select("file_name", "is_header", "value")
     if not splits.where(has_inner_breaks).isEmpty():
@@ -74,6 +64,37 @@ def read_records(spark: SparkSession, location: str) -> tuple[DataFrame, DataFra
     )
 
 
+def _numbered_lines(spark: SparkSession, location: str) -> DataFrame:
+    # By default the split size follows the number of executors, which may change between two passes.
+    with_defaults(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+    return spark.read.text(location, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "value",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd_quotes""",
+    )
+
+
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """One row per split: its range of lines, and the lines with an odd number of quotes in and before it."""
+    file = Window.partitionBy("path")
+    wholly_quoted = F.expr("IF(odd_lines = 0 AND odd_lines_before % 2 = 1, bytes, 0)")
+    has_stray_quote = F.max("quoted_bytes").over(file) > MAX_QUOTED_BYTES
+    return (
+        lines.groupBy("path", "split")
+        .agg(
+            F.min("line").alias("first_line"),
+            F.max("line").alias("last_line"),
+            F.sum("odd_quotes").alias("odd_lines"),
+            F.sum(F.octet_length("value")).alias("bytes"),
+        )
+        .withColumn("odd_lines_before", F.sum("odd_lines").over(file.orderBy("split")) - F.col("odd_lines"))
+        .withColumn("quoted_bytes", F.sum(wholly_quoted).over(file.orderBy("odd_lines_before").rangeBetween(0, 0)))
+        .withColumn("pairs_in_file", F.when(has_stray_quote, 0).otherwise(F.floor(F.sum("odd_lines").over(file) / 2)))
+    )
+
+
 def _join_broken_lines(lines: DataFrame) -> DataFrame:
     """Join the lines from a file's first odd-quoted line to its second, its third to its fourth, and so on.
 
@@ -82,7 +103,7 @@ def _join_broken_lines(lines: DataFrame) -> DataFrame:
     in_split = Window.partitionBy("path", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     odd_before = F.col("odd_lines_before") + F.sum("odd_quotes").over(in_split) - F.col("odd_quotes")
     counted = lines.withColumn("odd_before", odd_before).withColumn("pair", F.expr("odd_before div 2"))
-    is_piece = F.expr("(odd_quotes = 1 OR odd_before % 2 = 1) AND pair < odd_lines_in_file div 2")
+    is_piece = F.expr("(odd_quotes = 1 OR odd_before % 2 = 1) AND pair < pairs_in_file")
     pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
     joined = (
         counted.where(is_piece)

@@ -23,5 +23,6 @@ def with_empty_tables(
 ) -> dict[str, DataFrame]:
     """Every declared table: as given, or else empty."""
     return {
-        name: given[name] if name in given else literal_rows(spark, [], table.schema) for name, table in declared.items()
+        name: given[name] if name in given else literal_rows(spark, [], table.schema)
+        for name, table in declared.items()
     }

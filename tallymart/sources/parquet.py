@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.schema.extracts import EXTRACTS
 from tallymart.schema.table import Table
 from tallymart.session import with_defaults
+from tallymart.sources.files import Folder
 
 
 class SourceFolder:
@@ -12,7 +13,7 @@ class SourceFolder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = with_defaults(spark)
-        self.location = location.rstrip("/")
+        self.location = Folder(spark, location).location
 
     def path(self, table: Table) -> str:
         return f"{self.location}/{_entry_name(table)}"

@@ -20,7 +20,7 @@ from tallymart.session import scratch_folder, with_defaults
 from tallymart.sources.files import Folder
 from tallymart.sources.literals import literal_rows
 
-# Each patch costs readers an anti join, so a table that has this many is rewritten at the next one.
+# Each patch costs readers an anti join, so a table's patches are merged when there are more than this.
 MAX_PATCHES = 4
 
 
@@ -123,10 +123,17 @@ class Warehouse:
         if name not in self:
             return rows
         current = self.version(name)
+        if any(list(patch.key) != keys.schema.names for patch in current.patches):
+            raise ValueError(f"{name} has patches by another key than {keys.schema.names}; compact it first")
         patches = (*current.patches, Patch(keys.schema.names, keys.folders, rows.folders))
         added = [column for column in rows.schema if column.name not in current.schema.names]
-        patched = Version(StructType([*current.schema, *added]), current.folders, patches)
-        return self.stage(name, self.read(patched)) if len(patches) > MAX_PATCHES else patched
+        schema = StructType([*current.schema, *added])
+        if len(patches) > MAX_PATCHES:
+            every_key = self._scan(keys.schema, *(folder for patch in patches for folder in patch.key_folders))
+            keys = self.stage(name, every_key.distinct())
+            rows = self.stage(name, self.read(Version(schema, (), patches)))
+            patches = (Patch(keys.schema.names, keys.folders, rows.folders),)
+        return Version(schema, current.folders, patches)
 
     def appended(self, name: str, addition: Version) -> Version:
         """The table's current rows followed by staged ones."""
@@ -157,6 +164,15 @@ class Warehouse:
             self.replace(name, self.read(version))
         return self.version(name)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier states and stopped runs. They can be expired while no job is running."""
+        used = [mark for mark in self.marks.values() if isinstance(mark, str)]
+        for version in self._versions.values():
+            used += version.folders
+            used += (folder for patch in version.patches for folder in (*patch.key_folders, *patch.row_folders))
+        used_or_parent = {*used, *(folder.rpartition("/")[0] for folder in used)}
+        return [found for found in Folder(self.spark, self.root).find("[^_]*/*/*") if found not in used_or_parent]
+
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], schema)

@@ -43,7 +43,9 @@ def daily_cancellations(order_updates: DataFrame, alert_above: float = 0.25, lat
     )
 
 
-def monitor_cancellations(order_updates: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def monitor_cancellations(
+    order_updates: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Keep the daily table current. It has one row per day, so each batch replaces it."""
 
     def stage(days: DataFrame) -> dict[str, Version]:

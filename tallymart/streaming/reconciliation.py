@@ -38,13 +38,18 @@ def reconcile_payments(
         entries.withColumn("entry", F.explode(F.array("entry", F.lit(None))))
         .withColumn("row", F.when(F.col("entry").isNotNull(), F.struct(*_TALLIES, "content")))
         .groupBy("order_id", "entry")
-        .agg(*(F.sum(name).alias(name) for name in _TALLIES), F.min("row").alias("least"), F.max("row").alias("greatest"))
+        .agg(
+            *(F.sum(name).alias(name) for name in _TALLIES),
+            F.min("row").alias("least"),
+            F.max("row").alias("greatest"),
+        )
     )
 
     def stage(changed: DataFrame) -> dict[str, Version]:
         beyond_valid_row = (f"{name} - IF(least = greatest, least.{name}, 0) AS {name}" for name in _TALLIES)
         changed = changed.selectExpr("order_id", "entry", "entry IS NOT NULL AS is_surplus", *beyond_valid_row)
-        orders, surplus = warehouse.stage_split(SURPLUS, changed.where("entry IS NULL OR lines + payments > 0"), "is_surplus")
+        changed = changed.where("entry IS NULL OR lines + payments > 0")
+        orders, surplus = warehouse.stage_split(SURPLUS, changed, "is_surplus")
         surplus = warehouse.patched(SURPLUS, surplus.keeping("order_id", "entry"), surplus)
         unbalanced = warehouse.stage(UNBALANCED_ORDERS, _unbalanced(warehouse.read(orders), warehouse.read(surplus)))
         return {

@@ -35,7 +35,9 @@ def customer(customer_id: str | None, person: str | None = None, **changes: obje
     return row("customers", *values, **changes)
 
 
-def order(order_id: str | None, customer_id: str, bought: str = "2024-03-01 10:00", days: int | None = 5, **changes) -> dict:
+def order(
+    order_id: str | None, customer_id: str, bought: str = "2024-03-01 10:00", days: int | None = 5, **changes: object
+) -> dict:
     """An order promised for the tenth day that arrives after ``days``, or is canceled if they are None."""
     purchase = datetime.fromisoformat(bought)
     carrier, delivery = (None, None) if days is None else (purchase, purchase + timedelta(days))
@@ -44,7 +46,7 @@ def order(order_id: str | None, customer_id: str, bought: str = "2024-03-01 10:0
     return row("orders", order_id, customer_id, status, *times, **changes)
 
 
-def line(order_id: str | None, number: int | None = 1, product_id: str = "p1", seller_id: str = "s1", **changes) -> dict:
+def line(order_id: str, number: int | None = 1, product_id: str = "p1", seller_id: str = "s1", **changes) -> dict:
     return row("order_items", order_id, number, product_id, seller_id, "2024-03-04", "20.00", "5.00", "0.00", **changes)
 
 
@@ -70,7 +72,8 @@ def point(zip_code: str | None, lat: float | None = 40.0, lng: float = -90.0, **
 
 def update(update_id: int, changed: str, new_row: dict, hours_late: float = 0) -> dict:
     changed_at = datetime.fromisoformat(changed)
-    return {"update_id": update_id, "changed_at": changed_at, "received_at": changed_at + timedelta(hours=hours_late)} | new_row
+    received_at = changed_at + timedelta(hours=hours_late)
+    return {"update_id": update_id, "changed_at": changed_at, "received_at": received_at} | new_row
 
 
 def records(extract: str, texts: Iterable[str], file_name: str = "extra.csv", first_id: int = 1) -> list[dict]:
@@ -97,7 +100,10 @@ def flawless() -> dict[str, list[dict]]:
         ],
         "order_items": [line("o1"), line("o1", 2, "p2", "s2"), line("o2"), line("o3", 1, "p2"), line("o4")],
         "order_payments": [payment("o1", "30.00"), payment("o1", "20.00", 2), *map(payment, ("o2", "o3", "o4"))],
-        "order_reviews": [review("r1", "o1", review_comment_message='Good, "very" good\n\nthanks'), review("r2", "o2", 1)],
+        "order_reviews": [
+            review("r1", "o1", review_comment_message='Good, "very" good\n\nthanks'),
+            review("r2", "o2", 1),
+        ],
         "products": [product("p1"), product("p2", "garden")],
         "sellers": [seller("s1"), seller("s2", seller_zip_code_prefix="00002")],
         "geolocation": [point("00001"), point("00001", 42.0), point("00002", geolocation_state="BB")],
@@ -139,7 +145,7 @@ def odd() -> dict[str, list[dict]]:
             order(None, "c1"),
         ],
         "order_items": [
-            *(line(each["order_id"], number, name) for each in banded for number, name in enumerate(("p1", "p2", "p2"))),
+            *(line(each["order_id"], n, name) for each in banded for n, name in enumerate(("p1", "p2", "p2"))),
             *(line(f"age-{age}", discount_rate=rate) for age, rate in ((24, "0.10"), (25, "0.11"), (44, "0.30"))),
             *(line(f"age-{age}", 1, "upper", price="99999999.99", discount_rate="1.00") for age in (45, 64, 65)),
             line("o1"),
@@ -195,7 +201,7 @@ def odd() -> dict[str, list[dict]]:
             update(4, "2026-01-06", customer("clash")),
         ],
         "csv_records": [
-            *records("order_items", [csv_text(line("o2", 2).values()), csv_text(line("o2", 1, "p2").values())], first_id=-90),
+            *records("order_items", [csv_text(line("o2", n, "p2").values()) for n in (1, 2)], first_id=-90),
             *records("order_items", ['o2,3,"p1"x,s1,,,,', "o2,4,p1,s1,2023-02-29 00:00:00,,,", ""], "bad.csv", -80),
             *records("order_reviews", ['r9,o3,"4",""," a\\ ""b"",\r\nc ",2024-03-20 00:00:00,'], first_id=-70),
             *records("products", [csv_text(product("upper").values())], first_id=-60),

@@ -97,7 +97,8 @@ def test_each_business_rule_can_fail(tables):
 
 def test_a_date_beyond_the_calendar_fails_coverage(tables):
     damaged = altered(tables, "gold.fact_reviews", "review_creation_date_key", "20300101")
-    assert failures(checks.calendar_coverage(damaged), "dim_max_date_key", "max_used_date_key") == [(20250321, 20300101)]
+    found = failures(checks.calendar_coverage(damaged), "dim_max_date_key", "max_used_date_key")
+    assert found == [(20250321, 20300101)]
 
 
 def test_only_key_consistency_sees_a_renumbered_dimension(warehouse):

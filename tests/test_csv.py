@@ -6,6 +6,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tallymart.plans.bronze import MALFORMED_RECORDS, load_bronze
 from tallymart.schema.extracts import EXTRACTS, ORDER_REVIEWS
@@ -34,7 +35,8 @@ VALUES = {
         "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
         "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
         **dict.fromkeys(["2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 23:59:60"], MALFORMED),
-        **dict.fromkeys(["2024-01-01", "2024-1-1 00:00:00", "2024-01-01 00:00:00Z", "2024-01-01 00:00:00.5"], MALFORMED),
+        **dict.fromkeys(["2024-01-01", "2024-1-1 00:00:00"], MALFORMED),
+        **dict.fromkeys(["2024-01-01 00:00:00Z", "2024-01-01 00:00:00.5"], MALFORMED),
     },
     TEXT: {
         **{" a\\ ": " a\\ ", '"a,""b""\r\n"': 'a,"b"\r\n', '""""': '"', '" "': " "},
@@ -56,7 +58,7 @@ def parse(spark, texts, *types):
 
 def random_texts(count, seed=5):
     chance = random.Random(seed)
-    alphabet = ['"', ",", "\n", "\r", " ", "\\", "a", "\t", "#", "\0", "é", "😀", "﻿"]
+    alphabet = ['"', ",", "\n", "\r", " ", "\\", "a", "\t", "#", "\0", "é", "😀", "\ufeff"]
     return ["".join(chance.choices(alphabet, k=chance.randint(0, 8))) for _ in range(count)]
 
 
@@ -83,6 +85,23 @@ def test_records_are_whole_wherever_a_file_is_split(spark, tmp_path, set_option,
     assert_same_rows(found, [("a.csv", text) for text in texts])
 
 
+def test_stray_quotes_far_apart_do_not_swallow_the_lines_between_them(spark, tmp_path, set_option, monkeypatch):
+    texts = ['5" disk', *(f"{number},plain" for number in range(300)), '3" disk']
+    (tmp_path / "a.csv").write_text("\n".join(["header", *texts]))
+    set_option("spark.sql.files.maxPartitionBytes", 400)
+    monkeypatch.setattr("tallymart.sources.csv_files.MAX_QUOTED_BYTES", 1000)
+    _, found = read_records(spark, str(tmp_path))
+    assert_same_rows(found, [("a.csv", text) for text in texts])
+
+
+def test_a_change_of_splits_between_the_passes_fails_instead_of_losing_rows(spark, tmp_path, set_option):
+    (tmp_path / "a.csv").write_text("line\n" * 300)
+    _, found = read_records(spark, str(tmp_path))
+    set_option("spark.sql.files.maxPartitionBytes", 400)
+    with pytest.raises(SparkRuntimeException, match="split differently"):
+        found.collect()
+
+
 def test_files_are_named_and_each_loses_its_header(spark, tmp_path):
     (tmp_path / "in parts").mkdir()
     (tmp_path / "in parts" / "part-0.csv").write_text("h\n1\n")
@@ -93,13 +112,15 @@ def test_files_are_named_and_each_loses_its_header(spark, tmp_path):
     files, found = read_records(spark, str(tmp_path))
     assert_same_rows(files, [("in parts",), ("a+b 100%.csv",), ("unclosed.csv",), ("packed.csv.gz",)])
     assert_same_rows(
-        found, [("in parts", "1"), ("in parts", "2"), ("unclosed.csv", '"3'), ("unclosed.csv", "4"), ("packed.csv.gz", "5")]
+        found,
+        [("in parts", "1"), ("in parts", "2"), ("unclosed.csv", '"3'), ("unclosed.csv", "4"), ("packed.csv.gz", "5")],
     )
 
 
 def test_written_extracts_read_back_unchanged(spark, tmp_path):
+    skipped_by_summer_time = "2024-03-10 02:30:00.000123"
     rows = [
-        review(text or "id", "o1", review_comment_message=text or None, review_creation_date="2024-03-10 02:30:00.000123")
+        review(text or "id", "o1", review_comment_message=text or None, review_creation_date=skipped_by_summer_time)
         for text in random_texts(300)
     ]
     write_csv(frame(spark, "order_reviews", rows), str(tmp_path / "reviews"))

@@ -10,7 +10,8 @@ from tallymart.plans.star import StoredStar, VirtualStar
 
 
 def values(warehouse, **options):
-    return {(row.measure, row.member): row.value for row in evaluate_measures(warehouse.layer("gold"), **options).collect()}
+    found = evaluate_measures(warehouse.layer("gold"), **options)
+    return {(row.measure, row.member): row.value for row in found.collect()}
 
 
 def test_the_totals_agree_with_the_headline_report(odd_warehouse):
@@ -69,4 +70,5 @@ def test_quantiles_are_real_order_values_near_their_rank(spark, sample_dir):
         ranked = sorted(totals[year, segment])
         assert count == len(ranked)
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            assert value in [each for rank, each in enumerate(ranked, 1) if abs(rank - share * count) <= 0.005 * count + 1]
+            near = [each for rank, each in enumerate(ranked, 1) if abs(rank - share * count) <= 0.005 * count + 1]
+            assert value in near

@@ -31,7 +31,8 @@ WAITING = {
 
 
 def assert_equals_full_load(warehouse, rows, folder, layers=("silver", "gold", "quarantine")):
-    expected = gold_warehouse(warehouse.spark, marketplace.write_source(folder, rows), quarantine="quarantine" in layers)
+    source_dir = marketplace.write_source(folder, rows)
+    expected = gold_warehouse(warehouse.spark, source_dir, quarantine="quarantine" in layers)
 
     def compare(name):
         assert_same_rows(*(each.table(name).drop(*OPEN_COLUMNS) for each in (warehouse, expected)))

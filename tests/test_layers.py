@@ -13,7 +13,8 @@ from tests.marketplace import customer, frame, seller
 
 
 def by_id(warehouse, table, *columns):
-    return {key: values[0] if len(values) == 1 else tuple(values) for key, *values in warehouse.table(table)[columns].collect()}
+    rows = warehouse.table(table).select(*columns).collect()
+    return {key: values[0] if len(values) == 1 else tuple(values) for key, *values in rows}
 
 
 def test_cleaning_cuts_spaces_only_and_spells_out_gender(odd_warehouse):
@@ -60,7 +61,8 @@ def test_bands_and_lateness_go_by_calendar_days(odd_warehouse):
 
 
 def test_durations_count_boundaries_crossed(odd_warehouse):
-    orders = by_id(odd_warehouse, "gold.fact_orders", "order_id", "days_to_approve", "hours_to_approve", "delivery_days")
+    durations = ("days_to_approve", "hours_to_approve", "delivery_days")
+    orders = by_id(odd_warehouse, "gold.fact_orders", "order_id", *durations)
     assert orders["midnight"] == (1, 1, None)
 
 

@@ -107,7 +107,7 @@ def test_a_stored_model_scores_open_orders_as_the_fitted_one_does(spark, odd_war
 
 
 def test_score_coefficients_equal_least_squares_on_the_reviews(spark, odd_dir, odd_warehouse):
-    reviews = StoredStar(odd_warehouse.layer("gold")).reviews("fact_orders").where("delivery_days IS NOT NULL").toPandas()
+    reviews = StoredStar(odd_warehouse.layer("gold")).reviews("fact_orders").toPandas().dropna(subset="delivery_days")
     terms = np.c_[np.ones(len(reviews)), reviews.delivery_days, reviews.delivery_days > 14, reviews.is_late]
     weights = np.linalg.lstsq(terms, reviews.review_score)[0].tolist()
     names = ("intercept", "delivery_days", "very_slow", "late")
@@ -122,9 +122,11 @@ def test_discount_lift_finds_a_planted_effect_and_is_not_fooled_by_the_season(sp
             for month in chance.choice(24, size=18, replace=False).tolist():
                 is_peak = month % 12 == 10
                 depth = chance.uniform(0, 0.2) + 0.2 * is_peak
-                units = round((100 + 20 * product) * (1 + 2 * is_peak) * np.exp(response * depth + chance.normal(0, 0.03)))
+                usual = (100 + 20 * product) * (1 + 2 * is_peak)
+                units = round(usual * np.exp(response * depth + chance.normal(0, 0.03)))
                 given_away = round(Decimal(10 * depth * units), 2)
-                rows.append((category, f"{category}{product}", str(month), units, units, depth, 4 * units - given_away, given_away))
+                profit = 4 * units - given_away
+                rows.append((category, f"{category}{product}", str(month), units, units, depth, profit, given_away))
     schema = (
         "category string, product_id string, month string, units long, discounted_units long, depth double,"
         "profit decimal(20,2), discount_cost decimal(20,2)"

@@ -38,7 +38,8 @@ def test_only_different_rows_clash(spark):
 
 
 def test_latest_row_wins_whole_with_its_nulls(spark):
-    rows = literal_rows(spark, [("a", "old", 1, 9), ("a", "tie", 2, 1), ("a", None, 2, 2)], "id string, v string, t int, n int")
+    changes = [("a", "old", 1, 9), ("a", "tie", 2, 1), ("a", None, 2, 2)]
+    rows = literal_rows(spark, changes, "id string, v string, t int, n int")
     assert rows_of(latest_rows(rows, ["id"], ["t", "n"])) == [("a", None, 2, 2)]
 
 

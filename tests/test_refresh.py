@@ -42,14 +42,17 @@ def test_a_failing_refresh_keeps_the_keys_and_the_last_release(spark, tmp_path,
     assert cli.main(["refresh", delivery, warehouse.root]) == cli.GATE_CLOSED
 
     after = Warehouse(spark, warehouse.root)
-    old_keys, new_keys = (dict(each.table("gold.dim_customer")["customer_id", "customer_key"].collect()) for each in (warehouse, after))
+    old_keys, new_keys = (
+        dict(each.table("gold.dim_customer")["customer_id", "customer_key"].collect()) for each in (warehouse, after)
+    )
     assert new_keys == old_keys | {"c0": 5}
     assert gate.released_gold(after)["dim_customer"].count() == 4
     assert rows_of(after.table(gold.LOST_ROWS)) == [("order_items", "unknown|1", "order")]
 
 
 def test_an_incomplete_or_malformed_delivery_changes_no_table(spark, tmp_path, warehouse):
-    delivery = write_delivery(tmp_path / "delivery", {name: rows for name, rows in flawless().items() if name != "sellers"})
+    without_sellers = {name: rows for name, rows in flawless().items() if name != "sellers"}
+    delivery = write_delivery(tmp_path / "delivery", without_sellers)
     assert cli.main(["refresh", delivery, warehouse.root]) == cli.REFUSED
     # A record that is cut short on purpose.
     (tmp_path / "delivery" / "sellers.csv").write_text("header\ns1,Shop\n")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.analytics import jobs, sales
+from tallymart.analytics.dashboard import evaluate_measures
 from tallymart.plans import conform
 from tallymart.plans.silver import valid_rows
 from tallymart.plans.star import StoredStar, VirtualStar
@@ -66,6 +67,13 @@ def test_a_report_on_stored_gold_reads_only_what_it_needs(odd_warehouse):
     assert scans == [{"order_key", "price", "discount_rate"}, {"order_key", "order_status"}]
 
 
+def test_a_calendar_filter_reaches_the_scan_of_the_fact(odd_warehouse, set_option):
+    set_option("spark.sql.maxMetadataStringLength", 1000)
+    filters = {"dim_date": F.col("year_month") == "2024-02"}
+    plan = plan_of(evaluate_measures(odd_warehouse.layer("gold"), filters=filters, measures=["payment_value"]))
+    assert "LessThanOrEqual(order_purchase_date_key,20240229)" in plan
+
+
 def test_nothing_is_broadcast_without_a_check_of_its_size(spark, odd_dir, set_option):
     set_option("spark.sql.autoBroadcastJoinThreshold", -1)
     assert "Broadcast" not in plan_of(jobs.order_summary(spark, odd_dir))

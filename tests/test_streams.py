@@ -77,7 +77,8 @@ def test_a_breach_appears_with_time_and_is_withdrawn_by_a_change(spark, tmp_path
         update(3, "2026-01-02", shipped),
         update(4, "2026-01-17", order("o1", "c1", "2026-01-01", days=14)),
     ]
-    results = results_after_each(spark, tmp_path, jobs.stream_delivery_sla, [{"order_updates": [each]} for each in changes])
+    batches = [{"order_updates": [each]} for each in changes]
+    results = results_after_each(spark, tmp_path, jobs.stream_delivery_sla, batches)
     assert [rows_of(each["order_id", "days"]) for each in results] == [[], [("o1", 15)], [("o1", 15)], []]
 
 

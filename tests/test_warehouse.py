@@ -44,13 +44,26 @@ def test_a_writer_cannot_commit_over_another(spark, store):
     assert Warehouse(spark, store.root).marks == {"writer": "first"}
 
 
-def test_patches_replace_and_withdraw_keys_and_are_folded_in(spark, store):
-    store.commit({NAME: staged(store, ("kept", 0), ("withdrawn", 0), (None, 0))})
+def test_patches_replace_and_withdraw_keys_without_rewriting_the_rest(spark, store):
+    original = staged(store, ("kept", 0), ("withdrawn", 0), (None, 0))
+    store.commit({NAME: original})
     keys = staged(store, ("withdrawn", 0), (None, 0), ("new", 0)).keeping("id")
     for number in range(1, MAX_PATCHES + 2):
         store.commit({NAME: store.patched(NAME, keys, staged(store, (None, number), ("new", number)))})
         assert_same_rows(Warehouse(spark, store.root).table(NAME), [("kept", 0), (None, number), ("new", number)])
-    assert not store.version(NAME).patches
+    assert store.version(NAME).folders == original.folders and len(store.version(NAME).patches) == 1
+
+    before = rows_of(store.table(NAME))
+    assert not store.compact(NAME).patches and rows_of(store.table(NAME)) == before
+
+
+def test_unused_folders_are_exactly_those_that_no_table_needs(spark, store):
+    replaced, abandoned, keys = (staged(store, ("a", number)) for number in range(3))
+    current, _ = store.stage_split(NAME, store.read(replaced).selectExpr("*", "false AS flag"), "flag")
+    store.commit({NAME: replaced})
+    store.commit({NAME: current})
+    store.commit({NAME: store.patched(NAME, keys.keeping("id"), staged(store))})
+    assert store.unused_folders() == sorted(replaced.folders + abandoned.folders)
 
 
 def test_an_earlier_patch_does_not_withdraw_appended_rows(store):
