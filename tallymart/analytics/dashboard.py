@@ -42,7 +42,7 @@ class Basis(NamedTuple):
 
 BASES = {
     "fact_sales": Basis(
-        ("dim_product", "dim_order"),
+        ("dim_product",),
         ("order_key",),
         {
             "units": "count_if(delivered)",
@@ -201,7 +201,7 @@ def _follow(rows: DataFrame, link: Relationship, parent: DataFrame, narrowing: b
 
 
 def _evaluate(rows: DataFrame, basis: Basis, slices: Sequence[Sequence[str]], names: Sequence[str]) -> DataFrame:
-    if "dim_order" in basis.dimensions:
+    if "order_status" in rows.columns:
         rows = rows.withColumns({"delivered": is_delivered(), "canceled": is_canceled()})
     values = (
         F.struct(

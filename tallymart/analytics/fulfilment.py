@@ -13,7 +13,7 @@ from tallymart.schema.gold import CARRIER, DELIVERY, ESTIMATE, PURCHASE
 def review_score_by_delivery_band(star: Star) -> DataFrame:
     """The number and mean score of reviews per delivery speed band."""
     return (
-        star.reviews()
+        star.reviews("dim_order")
         .groupBy("delivery_days_band")
         .agg(F.count("*").alias("review_count"), _rounded_score())
         .orderBy("delivery_days_band")
@@ -29,7 +29,7 @@ def review_score_by_month(star: Star) -> DataFrame:
 def delivery_by_calendar_month(star: Star) -> DataFrame:
     """Speed and on-time rate of arrived orders per month of the year, all years together."""
     return (
-        star.orders()
+        star.orders("dim_order")
         .where("delivery_days IS NOT NULL")
         .groupBy(key_month(PURCHASE.key).alias("month"))
         .agg(
@@ -80,7 +80,7 @@ def delivery_sla_curve(star: Star) -> DataFrame:
 def seller_delivery_scorecard(star: Star) -> DataFrame:
     """Per seller: late and very slow orders, missed shipping limits and the reviews that followed."""
     seller_orders = (
-        star.sales("dim_seller", "fact_orders", "fact_reviews")
+        star.sales("dim_seller", "dim_order", "fact_orders", "fact_reviews")
         .where("delivery_days IS NOT NULL")
         .groupBy(star.order_column, "seller_id")
         .agg(
@@ -104,7 +104,8 @@ def open_order_backlog(star: Star) -> DataFrame:
     An order is not expanded to its days. It moves the counts on at most three, and a running sum over
     the calendar does the rest.
     """
-    spans = star.orders().where("delivery_days IS NOT NULL").select(
+    arrived = star.orders("dim_order").where("delivery_days IS NOT NULL")
+    spans = arrived.select(
         key_date(PURCHASE.key).alias("placed_on"),
         key_date(DELIVERY.key).alias("delivered_on"),
         F.greatest(key_date(PURCHASE.key), F.date_add(key_date(ESTIMATE.key), 1)).alias("overdue_from"),

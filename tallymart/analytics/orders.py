@@ -70,7 +70,7 @@ def kpi_headline(star: Star) -> DataFrame:
     """The executive overview in one row, from one pass: orders are summed per person, then overall."""
     delivered = is_delivered()
     per_person = (
-        star.orders("dim_customer", "dim_product", "fact_sales", "fact_payments")
+        star.orders("dim_customer", "dim_order", "dim_product", "fact_sales", "fact_payments")
         .groupBy("customer_unique_id")
         .agg(
             F.sum(F.when(delivered, F.col("net_total"))).alias("net_revenue"),

@@ -6,7 +6,7 @@ Net revenue is the sum of prices; total revenue adds freight. Only delivered ord
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.amounts import line_profit, money_or_zero, money_sum, ratio, share_of_report
+from tallymart.functions.amounts import line_profit, line_total, money_or_zero, money_sum, ratio, share_of_report
 from tallymart.functions.dates import key_month, key_year, key_year_month
 from tallymart.functions.labels import DISCOUNT_BANDS, Bands, category, is_canceled
 from tallymart.plans.star import Star
@@ -26,14 +26,19 @@ def order_value_by_month(star: Star) -> DataFrame:
 
 def revenue_by_month(star: Star) -> DataFrame:
     """Total revenue per purchase month."""
-    return order_value_by_month(star).select("year_month", "total_revenue")
+    return (
+        star.delivered_sales()
+        .groupBy(key_year_month(PURCHASE.key).alias("year_month"))
+        .agg(money_sum(line_total()).alias("total_revenue"))
+        .orderBy("year_month")
+    )
 
 
 def revenue_by_date_role(star: Star) -> DataFrame:
     """Orders and total revenue per month, under each of an order's five dates."""
     roles = [F.expr(f"struct('{name}' AS date_role, {role.key} AS key)") for name, role in DATE_ROLES.items()]
     return (
-        star.delivered_baskets()
+        star.delivered_baskets("dim_order")
         .select("order_total", F.inline(F.array(*roles)))
         .where("key IS NOT NULL")
         .groupBy("date_role", key_year_month("key").alias("year_month"))

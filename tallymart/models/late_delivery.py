@@ -46,7 +46,7 @@ def shipments(star: Star) -> DataFrame:
     lines = attach(star.details("fact_sales", "dim_seller"), origins, "seller_zip_code_prefix", "left")
     sellers = lines.select(star.order_column, "seller_id", "origin_lat", "origin_lng").distinct()
     return (
-        star.orders("dim_geolocation")
+        star.orders("dim_order", "dim_geolocation")
         .join(sellers, star.order_column, "left")
         .select(
             "order_id",

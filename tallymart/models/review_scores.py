@@ -24,7 +24,7 @@ def score_coefficients(star: Star) -> DataFrame:
     Solving them in fractions tells an ambiguous fit from a merely ill-conditioned one.
     """
     cells = (
-        star.reviews("fact_orders")
+        star.reviews("dim_order", "fact_orders")
         .where("delivery_days IS NOT NULL")
         .groupBy("delivery_days", "is_late")
         .agg(F.expr("count(*)::decimal(19) AS n"), F.expr("sum(review_score)::decimal(19) AS points"))

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 
 def collapse_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's least row, with ``clashes`` true if the key also has a different row.
+    """Each key's least row, with the key's ``row_count`` and, if it has a different row too, one as ``rival``.
 
     A key's rows are all equal exactly if its least row equals its greatest, null equalling null.
     """
     return (
-        rows.select(*key, F.struct("*").alias("row"))
+        rows.selectExpr(*key, "struct(*) AS row")
         .groupBy(*key)
-        .agg(F.min("row").alias("least"), F.max("row").alias("greatest"))
-        .selectExpr("least.*", "NOT (least <=> greatest) AS clashes")
+        .agg(F.expr("min(row) AS least"), F.expr("max(row) AS greatest"), F.expr("count(*) AS row_count"))
+        .selectExpr("least.*", "row_count", "IF(least = greatest, NULL, greatest) AS rival")
     )
 
 

@@ -98,7 +98,7 @@ def _stage_records(warehouse: Warehouse, table: Table, records: DataFrame, fract
     parsed = parse_records(records.select("file_name", "record_text"), table, fractional_seconds).withColumns(
         {"extract_name": F.lit(table.name), "record_text": F.expr("IF(is_malformed, record_text, NULL)")}
     )
-    rows, malformed = warehouse.stage_split(f"bronze.{table.name}", parsed, "is_malformed")
+    malformed, rows = warehouse.stage_split(f"bronze.{table.name}", parsed, F.col("is_malformed"))
     return _Parsed(
         rows.keeping(*_bronze_schema(table).names), malformed.keeping("extract_name", "file_name", "record_text")
     )

@@ -76,37 +76,26 @@ def with_customer_type_of_few(rows: DataFrame, persons: DataFrame, silver: Mappi
 
 
 def lost_rows(silver: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name``, ``key_value`` and first ``reason`` of each given silver row that gold does not take."""
+    """``table_name``, ``key_value`` and ``reason`` of each silver row that gold does not take.
+
+    The reason is the first need that the row fails: a loaded parent, a date in the calendar or an attribute.
+    """
     calendar = Calendar(silver)
-    judged: dict[str, DataFrame] = {}
-
-    def judge(name: str, **needs: Column | str) -> None:
-        """A need is a condition, or the table in which the row's parent must be loaded."""
-        if name not in silver:
-            return
-        rows, reasons = silver[name], []
-        for reason, need in needs.items():
-            if isinstance(need, str):
-                (parent_id,) = EXTRACTS[need].key
-                loaded = judged[need].where("reason IS NULL").select(parent_id, F.lit(True).alias(f"has_{reason}"))
-                rows, need = rows.join(loaded, parent_id, "left"), F.col(f"has_{reason}")
-            reasons.append(F.when(~need.eqNullSafe(True), reason))
-        judged[name] = rows.select(*EXTRACTS[name].key, F.coalesce(*reasons).alias("reason"))
-
-    judge("products", null_attribute=is_complete(DIM_PRODUCT))
-    judge("sellers", null_attribute=is_complete(DIM_SELLER))
-    if "orders" in silver:
-        judge("customers", null_attribute=F.lit(True))
-        judge("orders", date=has_order_dates(calendar), customer="customers")
-        judge(
-            "order_items",
-            order="orders",
-            product="products",
-            seller="sellers",
-            date=calendar.holds("shipping_limit_date"),
-        )
-        judge("order_payments", order="orders")
-        judge("order_reviews", order="orders", date=calendar.holds("review_creation_date"))
+    products = _judged(silver["products"], null_attribute=is_complete(DIM_PRODUCT))
+    sellers = _judged(silver["sellers"], null_attribute=is_complete(DIM_SELLER))
+    customers = _judged(silver["customers"])
+    orders = _judged(silver["orders"], date=has_order_dates(calendar), customer=customers)
+    lines, reviews = silver["order_items"], silver["order_reviews"]
+    judged = {
+        "products": products,
+        "sellers": sellers,
+        "orders": orders,
+        "order_items": _judged(
+            lines, order=orders, product=products, seller=sellers, date=calendar.holds("shipping_limit_date")
+        ),
+        "order_payments": _judged(silver["order_payments"], order=orders),
+        "order_reviews": _judged(reviews, order=orders, date=calendar.holds("review_creation_date")),
+    }
     return union_all(
         rows.where("reason IS NOT NULL").select(
             F.lit(name).alias("table_name"), F.concat_ws("|", *EXTRACTS[name].key).alias("key_value"), "reason"
@@ -115,5 +104,20 @@ def lost_rows(silver: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _judged(rows: DataFrame, **needs: Column | DataFrame) -> DataFrame:
+    """Add the name of the first unmet need as ``reason``.
+
+    A need is a condition, or a judged table in which the row's ``<name>_id`` must have met all of its own.
+    """
+    reasons = []
+    for name, need in needs.items():
+        is_met = need
+        if isinstance(need, DataFrame):
+            parents = need.where("reason IS NULL").selectExpr(f"{name}_id", f"true AS has_{name}")
+            rows, is_met = attach(rows, parents, f"{name}_id", "left"), F.col(f"has_{name}")
+        reasons.append(F.when(~is_met.eqNullSafe(True), name))
+    return rows.withColumn("reason", F.coalesce(*reasons, F.lit(None).cast("string")))
+
+
 def _dated(rows: DataFrame, time: str, calendar: Calendar) -> DataFrame:
     return rows.where(calendar.holds(time)).withColumn(f"{time}_key", date_key(time))

@@ -140,7 +140,8 @@ def load_gold(warehouse: Warehouse, names: Collection[str] = GOLD) -> None:
 
 def record_lost_rows(warehouse: Warehouse) -> DataFrame:
     """Store every silver row that gold does not take, with the reason."""
-    return warehouse.replace(LOST_ROWS, conform.lost_rows(warehouse.layer("silver")))
+    silver = with_empty_tables(warehouse.spark, warehouse.layer("silver"), EXTRACTS)
+    return warehouse.replace(LOST_ROWS, conform.lost_rows(silver))
 
 
 def count_losses(warehouse: Warehouse) -> DataFrame:

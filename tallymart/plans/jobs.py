@@ -6,7 +6,7 @@ from tallymart.plans import conform, deliveries, feeds, gold, silver
 from tallymart.plans.temporary import bronze_warehouse, gold_warehouse, prerequisites, silver_warehouse
 from tallymart.schema import extracts
 from tallymart.schema import gold as model
-from tallymart.schema.gold import CARRIER, PURCHASE
+from tallymart.schema.gold import CARRIER
 from tallymart.schema.table import Table
 from tallymart.sources.parquet import SourceFolder
 from tallymart.sources.warehouse import Warehouse
@@ -108,18 +108,16 @@ def dim_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the order fact: the time from purchase to approval, carrier and delivery."""
-    rows = _resolved_fact(spark, source_dir, "fact_orders", model.DIM_CUSTOMER).drop(CARRIER.time)
+    rows = _resolved_fact(spark, source_dir, "fact_orders", model.DIM_CUSTOMER).drop("order_status", CARRIER.time)
     return _leading(rows, "order_id", "order_key", "customer_key", "customer_id")
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the sales fact: one row per order line, with the ids to which its keys resolve."""
     dimensions = (model.DIM_PRODUCT, model.DIM_SELLER, model.DIM_CUSTOMER)
-    return _leading(
-        _resolved_fact(spark, source_dir, "fact_sales", *dimensions).drop("shipping_limit_date"),
-        *("order_id", "order_item_id", "order_key", "customer_key", "product_key", "seller_key"),
-        *("customer_id", "product_id", "seller_id", "shipping_limit_date_key", PURCHASE.key),
-    )
+    rows = _resolved_fact(spark, source_dir, "fact_sales", *dimensions).drop("order_status", "shipping_limit_date")
+    keys = ("order_key", "customer_key", "product_key", "seller_key")
+    return _leading(rows, "order_id", "order_item_id", *keys, "customer_id", "product_id", "seller_id")
 
 
 def fact_payments(spark: SparkSession, source_dir: str) -> DataFrame:

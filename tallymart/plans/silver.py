@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.constraints import audit, breaks_a_rule, broken_rules
 from tallymart.operators.joins import having_key
-from tallymart.operators.summaries import count_rows
+from tallymart.operators.summaries import count_rows, union_all
 from tallymart.operators.versions import collapse_copies
 from tallymart.schema.extracts import EXTRACTS, GEOLOCATION
 from tallymart.schema.table import TEXT, Field, Table
@@ -35,7 +35,7 @@ def clean(raw: DataFrame, table: Table) -> DataFrame:
 
 def valid_rows(raw: DataFrame, table: Table) -> DataFrame:
     """The cleaned rows that break no rule and whose key no different row has. Copies count once."""
-    return collapse_copies(clean(raw, table), table.key).where(~_is_refused(table)).drop("clashes")
+    return collapse_copies(clean(raw, table), table.key).where(_is_valid(table)).drop("row_count", "rival")
 
 
 class ValidExtracts(Mapping[str, DataFrame]):
@@ -61,18 +61,28 @@ class ValidExtracts(Mapping[str, DataFrame]):
 
 
 def stage_with_quarantine(warehouse: Warehouse, table: Table, raw: DataFrame) -> dict[str, Version]:
-    """Stage the valid rows for silver, and each distinct other row with its ``reason`` and ``copies``."""
-    cleaned = clean(raw, table)
-    judged = collapse_copies(cleaned, table.key).select(*table.columns, _is_refused(table).alias("is_refused"))
-    valid, refused = warehouse.stage_split(f"silver.{table.name}", stamped(judged), "is_refused")
-    set_aside = (
-        having_key(cleaned, warehouse.read(refused.keeping(*table.key)))
-        .groupBy(*table.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("reason", F.coalesce(broken_rules(table), F.lit(KEY_CLASH)))
+    """Stage the valid rows for silver, and each distinct other row with its ``copies`` and ``reason``.
+
+    One shuffle settles every key whose rows are equal or only two. Just the rare keys with three or more
+    unequal rows are looked up in the extract again.
+    """
+    silver, quarantine, cleaned = f"silver.{table.name}", f"quarantine.{table.name}", clean(raw, table)
+    valid, crowded, settled = warehouse.stage_split(
+        silver,
+        stamped(collapse_copies(cleaned, table.key)),
+        _is_valid(table),
+        F.expr("rival IS NOT NULL AND row_count > 2"),
     )
-    quarantine = f"quarantine.{table.name}"
-    return {f"silver.{table.name}": valid, quarantine: warehouse.stage(quarantine, set_aside)}
+    settled = warehouse.read(settled)
+    parts = [
+        settled.selectExpr(*table.columns, "IF(rival IS NULL, row_count, 1) AS copies"),
+        settled.where("rival IS NOT NULL").selectExpr("rival.*", "1 AS copies"),
+    ]
+    if crowded.folders:
+        their_rows = having_key(cleaned, warehouse.read(crowded.keeping(*table.key)))
+        parts.append(their_rows.groupBy(*table.columns).agg(F.count("*").alias("copies")))
+    set_aside = union_all(parts).withColumn("reason", F.coalesce(broken_rules(table), F.lit(KEY_CLASH)))
+    return {silver: valid.keeping(*table.columns, LOAD_TIME), quarantine: warehouse.stage(quarantine, set_aside)}
 
 
 def load_silver(warehouse: Warehouse, quarantine: bool = True) -> None:
@@ -138,8 +148,8 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LOAD_TIME, F.current_timestamp())
 
 
-def _is_refused(table: Table) -> Column:
-    return F.col("clashes") | breaks_a_rule(table)
+def _is_valid(table: Table) -> Column:
+    return F.col("rival").isNull() & ~breaks_a_rule(table)
 
 
 def _cleaning(column: Field) -> str:

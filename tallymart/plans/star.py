@@ -5,7 +5,6 @@ A report names the gold tables whose columns it needs, and runs unchanged on eit
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +15,16 @@ from tallymart.operators.joins import attach
 from tallymart.plans import conform
 from tallymart.plans.calendar import Calendar
 from tallymart.plans.silver import ValidExtracts
-from tallymart.schema.gold import DIM_PRODUCT, DIM_SELLER
+from tallymart.schema.gold import DIM_CUSTOMER, DIM_ORDER, DIM_PRODUCT, DIM_SELLER
 from tallymart.sources.parquet import SourceFolder
 
+# The facts with several rows per order, and the dimensions that describe a line rather than its order.
+_DETAIL_FACTS = ("fact_sales", "fact_payments", "fact_reviews")
+_LINE_DIMENSIONS = {table.name: table for table in (DIM_PRODUCT, DIM_SELLER)}
+
 
 class Star(ABC):
-    """Every row comes with the columns of ``dim_order``, and with those of the tables that are named.
+    """Rows come with their fact's columns, and with those of the tables that are named.
 
     ``dim_geolocation`` is the customer's place. Naming the sales, payment or review fact adds its totals
     for the row's order, which are null if the order has no such rows. Each fact is summed before it is
@@ -75,7 +78,7 @@ class Star(ABC):
             rows = attach(self._orders({"dim_customer", *tables}), places, "customer_zip_code_prefix", "left")
         else:
             rows = self._orders(tables)
-        for fact in ("fact_sales", "fact_payments", "fact_reviews"):
+        for fact in _DETAIL_FACTS:
             if fact in tables:
                 totals = self.details(fact, *tables).groupBy(self.order_column).agg(*_order_totals(fact, tables))
                 rows = rows.join(totals, self.order_column, "left")
@@ -93,21 +96,27 @@ class StoredStar(Star):
     def places(self) -> DataFrame:
         return self.gold["dim_geolocation"]
 
-    def _orders(self, tables: Collection[str]) -> DataFrame:
-        rows = self.gold["dim_order"]
-        if "fact_orders" in tables or "dim_customer" in tables:
-            rows = attach(rows, self.gold["fact_orders"], "order_key")
-        if "dim_customer" in tables:
-            rows = attach(rows, self.gold["dim_customer"], "customer_key")
-        return rows
-
     def details(self, fact: str, *tables: str) -> DataFrame:
         rows = self.gold[fact]
-        for dimension in (DIM_PRODUCT, DIM_SELLER):
-            if fact == "fact_sales" and dimension.name in tables:
+        for name, dimension in _LINE_DIMENSIONS.items():
+            if fact == "fact_sales" and name in tables:
+                rows = attach(rows, self.gold[name], dimension.surrogate)
+        return rows
+
+    def _orders(self, tables: Collection[str]) -> DataFrame:
+        if "fact_orders" not in tables and "dim_customer" not in tables:
+            return self.gold["dim_order"]
+        rows = self.gold["fact_orders"]
+        for dimension in (DIM_CUSTOMER, DIM_ORDER):
+            if dimension.name in tables:
                 rows = attach(rows, self.gold[dimension.name], dimension.surrogate)
         return rows
 
+    def _with_order(self, fact: str, tables: Collection[str]) -> DataFrame:
+        if set(tables) <= _LINE_DIMENSIONS.keys():
+            return self.details(fact, *tables)
+        return super()._with_order(fact, tables)
+
 
 class VirtualStar(Star):
     """Over silver rows: what a gold load would take, by natural ids, without writing anything."""
@@ -126,14 +135,6 @@ class VirtualStar(Star):
     def places(self) -> DataFrame:
         return self.silver["geolocation"]
 
-    @cached_property
-    def _loaded_orders(self) -> DataFrame:
-        dated = conform.dated_orders(self.silver["orders"], self.calendar)
-        return attach(dated, self.silver["customers"], "customer_id")
-
-    def _orders(self, tables: Collection[str]) -> DataFrame:
-        return self._loaded_orders
-
     def details(self, fact: str, *tables: str) -> DataFrame:
         if fact == "fact_payments":
             return self.silver["order_payments"]
@@ -143,6 +144,10 @@ class VirtualStar(Star):
         sellers = self.silver["sellers"].where(conform.is_complete(DIM_SELLER))
         return conform.catalogued_lines(self.silver["order_items"], products, sellers, self.calendar)
 
+    def _orders(self, tables: Collection[str]) -> DataFrame:
+        dated = conform.dated_orders(self.silver["orders"], self.calendar)
+        return attach(dated, self.silver["customers"], "customer_id")
+
 
 def _order_totals(fact: str, tables: Collection[str]) -> list[Column]:
     if fact == "fact_payments":

@@ -35,5 +35,8 @@ def gold_warehouse(spark: SparkSession, source_dir: str, *tables: str, quarantin
 
 def prerequisites(*tables: str) -> set[str]:
     """The gold tables that must be loaded for the named ones to take their keys from."""
-    facts = {"fact_orders", *tables} & FACTS.keys() if FACTS.keys() & set(tables) else set()
+    facts = FACTS.keys() & tables
+    if not facts:
+        return set()
+    facts.add("fact_orders")
     return (facts | {link.parent for link in RELATIONSHIPS if link.child in facts}) - set(tables)

@@ -90,7 +90,8 @@ DIM_ORDER = Table(
     surrogate="order_key",
 )
 
-# The carrier time and the shipping limit stay in the facts in full: a limit is missed by the hour.
+# Nearly every report filters on the status, and dim_order is as large as a fact, so the two main facts repeat
+# the status. They also keep the carrier time and the shipping limit in full, as a limit is missed by the hour.
 FACT_ORDERS = Table(
     "fact_orders",
     (
@@ -102,6 +103,7 @@ FACT_ORDERS = Table(
         optional("days_to_approve", INT),
         required("hours_to_approve", INT),
         optional("days_to_carrier", INT),
+        required("order_status", TEXT, 50),
         optional(CARRIER.time, TIME),
     ),
     key=("order_key",),
@@ -122,6 +124,7 @@ FACT_SALES = Table(
         required("price", AMOUNT),
         required("freight_value", AMOUNT),
         required("discount_rate", AMOUNT),
+        required("order_status", TEXT, 50),
         required("shipping_limit_date", TIME),
     ),
     key=("order_key", "order_item_id"),

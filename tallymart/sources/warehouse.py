@@ -13,7 +13,8 @@ from functools import reduce
 from operator import and_
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.session import scratch_folder, with_defaults
@@ -107,12 +108,11 @@ class Warehouse:
         """Write rows that are to replace a table's contents."""
         return Version(rows.schema, (self._write(name, rows),))
 
-    def stage_split(self, name: str, rows: DataFrame, flag: str) -> tuple[Version, Version]:
-        """Write rows once, as two versions: those whose ``flag`` is false, and those where it is true."""
-        folder = Folder(self.spark, self._write(name, rows, flag))
-        schema = rows.drop(flag).schema
-        unflagged, flagged = (tuple(folder.find(f"{flag}={value}")) for value in ("false", "true"))
-        return Version(schema, unflagged), Version(schema, flagged)
+    def stage_split(self, name: str, rows: DataFrame, *conditions: Column) -> list[Version]:
+        """Write rows once, as several versions: one per condition, by the first that holds, and one for the rest."""
+        part = F.coalesce(*(F.when(holds, number) for number, holds in enumerate(conditions)), F.lit(len(conditions)))
+        folder = Folder(self.spark, self._write(name, rows.withColumn("part", part), "part"))
+        return [Version(rows.schema, tuple(folder.find(f"part={number}"))) for number in range(len(conditions) + 1)]
 
     def patched(self, name: str, keys: Version, rows: Version) -> Version:
         """The table without its rows of the staged ``keys``, and with the staged ``rows``.

@@ -47,9 +47,9 @@ def reconcile_payments(
 
     def stage(changed: DataFrame) -> dict[str, Version]:
         beyond_valid_row = (f"{name} - IF(least = greatest, least.{name}, 0) AS {name}" for name in _TALLIES)
-        changed = changed.selectExpr("order_id", "entry", "entry IS NOT NULL AS is_surplus", *beyond_valid_row)
+        changed = changed.selectExpr("order_id", "entry", *beyond_valid_row)
         changed = changed.where("entry IS NULL OR lines + payments > 0")
-        orders, surplus = warehouse.stage_split(SURPLUS, changed, "is_surplus")
+        orders, surplus = warehouse.stage_split(SURPLUS, changed, F.col("entry").isNull())
         surplus = warehouse.patched(SURPLUS, surplus.keeping("order_id", "entry"), surplus)
         unbalanced = warehouse.stage(UNBALANCED_ORDERS, _unbalanced(warehouse.read(orders), warehouse.read(surplus)))
         return {

@@ -121,8 +121,9 @@ def odd() -> dict[str, list[dict]]:
             customer("padded"),
             customer("clash"),
             customer("clash", customer_age=None),
+            *(customer("crowded", customer_age=age) for age in (20, 21, 21, 22)),
             customer("emoji", customer_name="😀" * 100, customer_zip_code_prefix=" "),
-            customer("long", customer_name="x" * 101),
+            *[customer("long", customer_name="x" * 101)] * 3,
             customer(None),
             customer("twin-1", "z-twin", customer_name="Émile Ray"),
             customer("twin-2", "a-twin", customer_name="ÉMILE RAY"),

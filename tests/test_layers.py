@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.operators.constraints import ConstraintError
 from tallymart.plans import gold, silver
 from tallymart.schema.gold import DIMENSIONS, GOLD
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.marketplace import customer, frame, seller
 
 
@@ -32,13 +32,17 @@ def test_a_zip_takes_the_mean_position_and_greatest_city(odd_warehouse):
 
 
 def test_the_quarantine_says_why(odd_warehouse):
-    reasons = set(rows_of(odd_warehouse.table("quarantine.customers").select("customer_id", "reason")))
-    assert reasons >= {
-        ("clash", silver.KEY_CLASH),
-        ("clash", "required:customer_age"),
-        ("long", "length:customer_name"),
-        (None, "required:customer_id"),
-    }
+    set_aside = odd_warehouse.table("quarantine.customers").select("customer_id", "customer_age", "copies", "reason")
+    assert_same_rows(
+        set_aside.where("customer_unique_id LIKE 'person-%'"),
+        [
+            ("clash", 30, 1, silver.KEY_CLASH),
+            ("clash", None, 1, "required:customer_age"),
+            *(("crowded", age, copies, silver.KEY_CLASH) for age, copies in ((20, 1), (21, 2), (22, 1))),
+            ("long", 30, 3, "length:customer_name"),
+            (None, 30, 1, "required:customer_id"),
+        ],
+    )
 
 
 def test_a_strict_load_aborts_only_the_table_at_fault(spark, warehouse):

@@ -107,7 +107,8 @@ def test_a_stored_model_scores_open_orders_as_the_fitted_one_does(spark, odd_war
 
 
 def test_score_coefficients_equal_least_squares_on_the_reviews(spark, odd_dir, odd_warehouse):
-    reviews = StoredStar(odd_warehouse.layer("gold")).reviews("fact_orders").toPandas().dropna(subset="delivery_days")
+    reviews = StoredStar(odd_warehouse.layer("gold")).reviews("dim_order", "fact_orders").toPandas()
+    reviews = reviews.dropna(subset="delivery_days")
     terms = np.c_[np.ones(len(reviews)), reviews.delivery_days, reviews.delivery_days > 14, reviews.is_late]
     weights = np.linalg.lstsq(terms, reviews.review_score)[0].tolist()
     names = ("intercept", "delivery_days", "very_slow", "late")

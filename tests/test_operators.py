@@ -33,7 +33,7 @@ def test_only_different_rows_clash(spark):
     shifted = [("shifted", "ab", "c"), ("shifted", "a", "bc")]
     blank = [("blank", "", "x"), ("blank", None, "x")]
     rows = literal_rows(spark, copies + swapped + shifted + blank, "id string, a string, b string").repartition(3)
-    found = dict(collapse_copies(rows, ["id"]).select("id", "clashes").collect())
+    found = dict(collapse_copies(rows, ["id"]).selectExpr("id", "rival IS NOT NULL").collect())
     assert found == {"copies": False, "swapped": True, "shifted": True, "blank": True}
 
 

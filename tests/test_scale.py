@@ -64,7 +64,7 @@ def test_reports_use_no_nested_loops_and_no_python(odd_warehouse):
 def test_a_report_on_stored_gold_reads_only_what_it_needs(odd_warehouse):
     plan = plan_of(sales.discount_units_revenue(StoredStar(odd_warehouse.layer("gold"))))
     scans = [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
-    assert scans == [{"order_key", "price", "discount_rate"}, {"order_key", "order_status"}]
+    assert scans == [{"order_status", "price", "discount_rate"}]
 
 
 def test_a_calendar_filter_reaches_the_scan_of_the_fact(odd_warehouse, set_option):

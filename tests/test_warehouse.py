@@ -1,6 +1,7 @@
 """Staging, committing and publishing tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymart.session import scratch_folder
 from tallymart.sources.catalog import list_columns, publish_layer
@@ -59,7 +60,7 @@ def test_patches_replace_and_withdraw_keys_without_rewriting_the_rest(spark, sto
 
 def test_unused_folders_are_exactly_those_that_no_table_needs(spark, store):
     replaced, abandoned, keys = (staged(store, ("a", number)) for number in range(3))
-    current, _ = store.stage_split(NAME, store.read(replaced).selectExpr("*", "false AS flag"), "flag")
+    current, _ = store.stage_split(NAME, store.read(replaced), F.col("n") == 0)
     store.commit({NAME: replaced})
     store.commit({NAME: current})
     store.commit({NAME: store.patched(NAME, keys.keeping("id"), staged(store))})
