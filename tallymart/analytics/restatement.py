@@ -19,7 +19,8 @@ MONTHLY_REVENUE = "reports.monthly_revenue"
 
 def write_monthly_revenue(warehouse: Warehouse) -> DataFrame:
     """Compute the table in full from silver. Do so again after any load other than ``restate``."""
-    return warehouse.replace(MONTHLY_REVENUE, _monthly(warehouse.layer("silver")))
+    silver = warehouse.layer("silver")
+    return warehouse.replace(MONTHLY_REVENUE, _monthly(silver, None, Calendar(silver)))
 
 
 def restate(warehouse: Warehouse, order_updates: DataFrame) -> DataFrame:
@@ -30,8 +31,10 @@ def restate(warehouse: Warehouse, order_updates: DataFrame) -> DataFrame:
     """
     change, ignored = stage_updates(warehouse, ORDERS, order_updates)
     orders = None if change.moves_calendar_start else change.touched_keys("orders")
-    taken_back = _monthly(change.before, orders).select("year_month", -F.col("total_revenue"), -F.col("total_orders"))
-    differences = _add_up(_monthly(change.after, orders), taken_back).where("total_revenue <> 0 OR total_orders <> 0")
+    was = _monthly(change.before, orders, change.calendar_before)
+    now = _monthly(change.after, orders, change.calendar_after)
+    taken_back = was.selectExpr("year_month", "-total_revenue", "-total_orders")
+    differences = _add_up(now, taken_back).where("total_revenue <> 0 OR total_orders <> 0")
     booked = warehouse.stage(MONTHLY_REVENUE, differences)
 
     months = booked.keeping("year_month")
@@ -58,14 +61,14 @@ def compare_revenue(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _monthly(silver: Mapping[str, DataFrame], order_ids: DataFrame | None = None) -> DataFrame:
-    """The revenue of some orders, or of all. The calendar is always that of the whole layer."""
+def _monthly(silver: Mapping[str, DataFrame], order_ids: DataFrame | None, calendar: Calendar) -> DataFrame:
+    """The revenue of some orders, or of all, under the calendar of the whole layer."""
     tables = dict(silver)
     if order_ids is not None:
         tables["orders"] = having_key(silver["orders"], order_ids)
         tables["order_items"] = having_key(silver["order_items"], order_ids)
         tables["customers"] = having_key(silver["customers"], tables["orders"].select("customer_id"))
-    return order_value_by_month(VirtualStar(tables, Calendar(silver))).drop("aov")
+    return order_value_by_month(VirtualStar(tables, calendar)).drop("aov")
 
 
 def _add_up(first: DataFrame, second: DataFrame) -> DataFrame:

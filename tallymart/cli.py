@@ -13,6 +13,7 @@ from tallymart.models import jobs as model_jobs
 from tallymart.operators.constraints import ConstraintError
 from tallymart.plans import deliveries, feeds, refresh
 from tallymart.plans import jobs as load_jobs
+from tallymart.plans.bronze import RefusedDelivery
 from tallymart.plans.star import StoredStar
 from tallymart.quality import baselines, gate
 from tallymart.quality import jobs as quality_jobs
@@ -23,7 +24,9 @@ from tallymart.sources.catalog import publish_layer
 from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming import jobs as streaming_jobs
 
-GATE_CLOSED, REFUSED = 1, 3
+# Exit statuses, apart from Python's own 1 for a crash and 2 for wrong usage.
+GATE_CLOSED, REFUSED = 3, 4
+
 SHOWN_ROWS = 100
 
 
@@ -45,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except gate.GateClosed as problem:
         print(problem, file=sys.stderr)
         return GATE_CLOSED
-    except (refresh.RefusedDelivery, ConstraintError) as problem:
+    except (RefusedDelivery, ConstraintError) as problem:
         print(problem, file=sys.stderr)
         return REFUSED
 

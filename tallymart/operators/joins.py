@@ -1,11 +1,16 @@
-"""Joins that stay balanced when one key is hot. None forces a broadcast: Spark checks the sizes."""
+"""Joins that stay balanced when one key is hot, and that leave a large table where it lies if they can."""
 
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.session import fits_broadcast, materialize
+
+# The most 64-bit words of a Bloom filter: a table of 64 MB that lets 2% of other keys pass at 25 million keys.
+FILTER_WORDS = 2**22
+
 
 def attach(rows: DataFrame, parent: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Add the columns that ``rows`` lacks from a parent that has one row per key.
@@ -20,7 +25,48 @@ def attach(rows: DataFrame, parent: DataFrame, key: str, how: str = "inner") ->
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of ``keys`` in all of its columns, null matching null."""
+    """The rows that match a row of ``keys`` in all of its columns, null matching null.
+
+    If the keys are too many to broadcast, a Bloom filter of them is, and only the rows that pass it are
+    shuffled for the exact comparison. Keys of unknown size are stored first, to learn it.
+    """
+    if not fits_broadcast(keys):
+        keys = materialize(keys.distinct(), "keys")
+    if fits_broadcast(keys):
+        return _match(rows, keys, "left_semi")
+    return _match_candidates(_screened(rows, keys), keys, "left_semi").select(rows.columns)
+
+
+def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The other rows, for stored keys. Those that the Bloom filter rules out are not shuffled."""
+    if fits_broadcast(keys):
+        return _match(rows, keys, "left_anti")
+    screened = _screened(rows, keys)
+    return screened.where("NOT _may_match").union(_match_candidates(screened, keys, "left_anti")).select(rows.columns)
+
+
+def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
     same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns))
-    return rows.join(wanted, same_key, "left_semi")
+    return rows.join(wanted, same_key, how)
+
+
+def _screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``_may_match``, which is false only for a row whose key is surely not among ``keys``."""
+    word, bits = _filter_position(keys)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return rows.join(F.broadcast(words), word == F.col("_word"), "left").withColumn("_may_match", may_match)
+
+
+def _match_candidates(screened: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Comparing the filter's word as well keeps the optimizer from moving this join ahead of the filter."""
+    word, _ = _filter_position(keys)
+    return _match(screened.where("_may_match"), keys.withColumn("_word", word), how)
+
+
+def _filter_position(keys: DataFrame) -> tuple[Column, Column]:
+    """A key's word, and its three bits within that word (a blocked filter: Putze, Sanders and Singler, 2007)."""
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {offset}) & 63))" for offset in (0, 6, 12))
+    return F.expr(f"pmod(shiftright({hashed}, 18), {FILTER_WORDS})"), F.expr(bits)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymart.operators.joins import having_key
 from tallymart.operators.summaries import union_all
 from tallymart.schema.extracts import EXTRACTS
 from tallymart.schema.table import TEXT, Table
@@ -25,6 +24,10 @@ FILE_REPORT = "reports.bronze_files"
 DELIVERIES = "deliveries"
 
 
+class RefusedDelivery(Exception):
+    """A delivery lacks an extract or has a malformed file. Bronze, silver and gold are unchanged."""
+
+
 class _Parsed(NamedTuple):
     """One extract's staged records: the typed rows of the well-formed ones, and the text of the others."""
 
@@ -58,7 +61,8 @@ def stage_files(
         tallies = [_tally(files), _tally(malformed, records=1, malformed_records=1)]
         if parsed.malformed.folders:
             refused = malformed.select("file_name").distinct()
-            tallies.append(_tally(having_key(rows.groupBy("file_name").count(), refused), records="count"))
+            refused_counts = rows.groupBy("file_name").count().join(refused, "file_name")
+            tallies.append(_tally(refused_counts, records="count"))
             kept = rows.join(refused, "file_name", "left_anti")
             parsed = parsed._replace(rows=warehouse.stage(f"bronze.{name}", kept.select(rows.columns)))
         tallies.append(_tally(warehouse.read(parsed.rows), records=1, loaded_rows=1))
@@ -79,6 +83,18 @@ def stage_files(
     return versions | {FILE_REPORT: warehouse.stage(FILE_REPORT, report)}
 
 
+def stage_whole_delivery(warehouse: Warehouse, locations: Mapping[str, str]) -> dict[str, Version]:
+    """Stage files that belong together, and whose times may have fractions of a second.
+
+    If one is malformed, its bad records are stored and the whole delivery is refused, to be sent again.
+    """
+    staged = stage_files(warehouse, locations, fractional_seconds=True)
+    if staged[MALFORMED_RECORDS].folders:
+        warehouse.commit({MALFORMED_RECORDS: warehouse.appended(MALFORMED_RECORDS, staged[MALFORMED_RECORDS])})
+        raise RefusedDelivery(f"The delivery has malformed records; see {MALFORMED_RECORDS}")
+    return staged
+
+
 def load_bronze(warehouse: Warehouse, locations: Mapping[str, str]) -> DataFrame:
     """Replace bronze with a delivery of CSV files, and report which files were loaded or aborted."""
     warehouse.commit(stage_files(warehouse, locations), {DELIVERIES: []})

@@ -22,7 +22,7 @@ class Calendar:
     """The calendar of a silver layer.
 
     It has no gaps, so a date is in it exactly if it lies between two bounds. Loads test that with a
-    filter instead of joining the calendar once per date.
+    filter instead of joining the calendar once per date. The bounds are subqueries of the plan that uses them.
     """
 
     def __init__(self, silver: Mapping[str, DataFrame]):
@@ -30,7 +30,7 @@ class Calendar:
 
     @cached_property
     def first_day(self) -> Column:
-        return self._silver["orders"].agg(F.min(PURCHASE.time).cast("date")).scalar()
+        return self._bound(self._silver["orders"].agg(F.min(PURCHASE.time).cast("date")))
 
     @cached_property
     def last_day(self) -> Column:
@@ -38,7 +38,7 @@ class Calendar:
             self._silver[name].select(F.array_max(F.array(*columns)).alias("time"))
             for name, columns in COVERED_TIMES.items()
         )
-        return times.agg(F.add_months(F.max("time").cast("date"), 12)).scalar()
+        return self._bound(times.agg(F.add_months(F.max("time").cast("date"), 12)))
 
     def holds(self, time: str) -> Column:
         """Whether a column's date is in the calendar; not true for null.
@@ -50,17 +50,13 @@ class Calendar:
             return day >= self.first_day
         return day.between(self.first_day, self.last_day)
 
-    def bounds(self) -> DataFrame:
-        """One row: ``first_day`` and ``last_day``."""
-        one_row = self._silver["orders"].sparkSession.range(0, 1, numPartitions=1)
-        return one_row.select(self.first_day.alias("first_day"), self.last_day.alias("last_day"))
-
     def days(self) -> DataFrame:
         """One row per day, with ISO weeks that start on Monday."""
         day = F.col("full_date")
         monday = F.date_sub(day, F.weekday(day))
+        one_row = self._silver["orders"].sparkSession.range(0, 1, numPartitions=1)
         return (
-            self.bounds()
+            one_row.withColumns({"first_day": self.first_day, "last_day": self.last_day})
             .select(F.explode(F.sequence("first_day", "last_day")).alias("full_date"))
             .withColumns(
                 {
@@ -86,3 +82,14 @@ class Calendar:
                 }
             )
         )
+
+    def _bound(self, one_date: DataFrame) -> Column:
+        return one_date.scalar()
+
+
+class MeasuredCalendar(Calendar):
+    """For a job of many plans: each bound is computed when it is first needed, and is a constant from then on."""
+
+    def _bound(self, one_date: DataFrame) -> Column:
+        (text,) = one_date.select(one_date[0].cast("string")).first()
+        return F.lit(text).cast("date")

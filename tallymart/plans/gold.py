@@ -11,11 +11,11 @@ from tallymart.operators.joins import attach, having_key
 from tallymart.operators.keys import extend_keys, number_rows
 from tallymart.operators.summaries import count_rows
 from tallymart.plans import conform
-from tallymart.plans.calendar import COVERED_TIMES, Calendar
+from tallymart.plans.calendar import COVERED_TIMES, Calendar, MeasuredCalendar
 from tallymart.schema.extracts import EXTRACTS
 from tallymart.schema.gold import DIMENSIONS, FACTS, GOLD, PURCHASE, SOURCE_OF
 from tallymart.schema.table import Table
-from tallymart.session import in_parallel
+from tallymart.session import in_parallel, materialize
 from tallymart.sources.literals import literal_rows, with_empty_tables
 from tallymart.sources.warehouse import Version, Warehouse
 
@@ -47,12 +47,16 @@ class GoldLoad:
     """
 
     def __init__(
-        self, warehouse: Warehouse, silver: Mapping[str, DataFrame], scopes: Mapping[str, Version] | None = None
+        self,
+        warehouse: Warehouse,
+        silver: Mapping[str, DataFrame],
+        calendar: Calendar | None = None,
+        scopes: Mapping[str, Version] | None = None,
     ):
         self.warehouse = warehouse
         self.silver = with_empty_tables(warehouse.spark, silver, EXTRACTS)
         self.scopes = scopes or {}
-        self.calendar = Calendar(self.silver)
+        self.calendar = calendar or MeasuredCalendar(self.silver)
         self.versions: dict[str, Version] = {}
         self.marks: dict[str, int] = {}
         self._new_rows: dict[str, Version] = {}
@@ -92,16 +96,22 @@ class GoldLoad:
         return self._keyed(rows.where(conform.is_complete(table)), table)
 
     def _fact(self, name: str) -> DataFrame:
-        rows = self._source(name)
+        source = self._source(name)
+
+        def with_parent(rows: DataFrame, parent: str, key: str) -> DataFrame:
+            return attach(rows, self._narrowed(name, self._gold(parent), source.select(key)), key)
+
         if name == "fact_orders":
-            rows = attach(conform.dated_orders(rows, self.calendar), self._gold("dim_customer"), "customer_id")
-            return attach(rows, self._gold("dim_order"), "order_id")
+            rows = with_parent(conform.dated_orders(source, self.calendar), "dim_customer", "customer_id")
+            return with_parent(rows, "dim_order", "order_id")
         if name == "fact_sales":
-            rows = conform.catalogued_lines(rows, self._gold("dim_product"), self._gold("dim_seller"), self.calendar)
+            rows = conform.catalogued_lines(source, self._gold("dim_product"), self._gold("dim_seller"), self.calendar)
         elif name == "fact_reviews":
-            rows = conform.dated_reviews(rows, self.calendar)
+            rows = conform.dated_reviews(source, self.calendar)
+        else:
+            rows = source
         # The order fact has resolved order, customer and purchase date, which saves two large joins here.
-        return attach(rows, self._gold("fact_orders"), "order_id")
+        return with_parent(rows, "fact_orders", "order_id")
 
     def _keyed(self, rows: DataFrame, table: Table) -> DataFrame:
         """A row keeps its stored key. A mark holds the greatest key given, so that none is given twice."""
@@ -111,11 +121,19 @@ class GoldLoad:
         known = self.warehouse.table(name)
         (stored,) = known.agg(F.max(table.surrogate)).first()
         self.marks[mark] = max(stored or 0, self.warehouse.marks.get(mark, 0))
+        known = self._narrowed(table.name, known, rows.select(*table.key))
         return extend_keys(rows, table.key, table.surrogate, known, after=self.marks[mark])
 
     def _source(self, name: str) -> DataFrame:
+        """A table's silver rows. Those of a scope are few and used repeatedly, so they are picked out once."""
         rows = self.silver[SOURCE_OF[name]]
-        return having_key(rows, self.warehouse.read(self.scopes[name])) if name in self.scopes else rows
+        if name not in self.scopes:
+            return rows
+        return materialize(having_key(rows, self.warehouse.read(self.scopes[name])), name)
+
+    def _narrowed(self, name: str, other: DataFrame, keys: DataFrame) -> DataFrame:
+        """As much of another large table as the load of ``name`` needs."""
+        return having_key(other, keys) if name in self.scopes else other
 
     def _gold(self, name: str) -> DataFrame:
         return self.warehouse.read(self.versions.get(f"gold.{name}") or self.warehouse.version(f"gold.{name}"))

@@ -14,10 +14,6 @@ from tallymart.sources.warehouse import Warehouse
 PROGRESS = "refresh"
 
 
-class RefusedDelivery(Exception):
-    """A delivery lacks an extract or has a malformed file. Bronze, silver and gold are unchanged."""
-
-
 def refresh(spark: SparkSession, delivery: str, warehouse_root: str) -> Warehouse:
     """Replace all 26 tables from a folder of CSV extracts, and release gold if every check passes.
 
@@ -56,9 +52,5 @@ def _load_whole_delivery(warehouse: Warehouse, delivery: str, delivery_id: str)
     """A full refresh from part of a delivery would silently shrink the warehouse, so it is refused."""
     locations = find_extracts(warehouse.spark, delivery)
     if missing := sorted(EXTRACTS.keys() - locations.keys()):
-        raise RefusedDelivery(f"{delivery} lacks the extracts {missing}")
-    staged = bronze.stage_files(warehouse, locations, fractional_seconds=True)
-    if staged[bronze.MALFORMED_RECORDS].folders:
-        warehouse.commit({name: staged[name] for name in (bronze.MALFORMED_RECORDS, bronze.FILE_REPORT)})
-        raise RefusedDelivery(f"{delivery} has malformed records; see {bronze.MALFORMED_RECORDS}")
-    warehouse.commit(staged, {bronze.DELIVERIES: [delivery_id]})
+        raise bronze.RefusedDelivery(f"{delivery} lacks the extracts {missing}")
+    warehouse.commit(bronze.stage_whole_delivery(warehouse, locations), {bronze.DELIVERIES: [delivery_id]})

@@ -9,14 +9,14 @@ import json
 import threading
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymart.operators.joins import lacking_key
+from tallymart.operators.summaries import union_all
 from tallymart.session import scratch_folder, with_defaults
 from tallymart.sources.files import Folder
 from tallymart.sources.literals import literal_rows
@@ -93,12 +93,13 @@ class Warehouse:
 
     def read(self, version: Version) -> DataFrame:
         """The rows of a version, be it committed or only staged."""
-        rows = self._scan(version.schema, *version.folders)
-        for patch in version.patches:
-            replaced = self._scan(version.keeping(*patch.key).schema, *patch.key_folders)
-            same_key = reduce(and_, (rows[name].eqNullSafe(replaced[name]) for name in patch.key))
-            rows = rows.join(replaced, same_key, "left_anti").union(self._scan(version.schema, *patch.row_folders))
-        return rows
+        layers = []
+        for age, folders in enumerate([version.folders, *(patch.row_folders for patch in version.patches)]):
+            rows = self._scan(version.schema, *folders)
+            if later := version.patches[age:]:
+                rows = lacking_key(rows, self._patched_keys(version.schema, later))
+            layers.append(rows)
+        return union_all(layers)
 
     def new_folder(self, name: str) -> str:
         """An unused location for the files of a table or model."""
@@ -129,8 +130,7 @@ class Warehouse:
         added = [column for column in rows.schema if column.name not in current.schema.names]
         schema = StructType([*current.schema, *added])
         if len(patches) > MAX_PATCHES:
-            every_key = self._scan(keys.schema, *(folder for patch in patches for folder in patch.key_folders))
-            keys = self.stage(name, every_key.distinct())
+            keys = self.stage(name, self._patched_keys(schema, patches).distinct())
             rows = self.stage(name, self.read(Version(schema, (), patches)))
             patches = (Patch(keys.schema.names, keys.folders, rows.folders),)
         return Version(schema, current.folders, patches)
@@ -178,6 +178,10 @@ class Warehouse:
             return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def _patched_keys(self, schema: StructType, patches: Sequence[Patch]) -> DataFrame:
+        key_schema = Version(schema).keeping(*patches[0].key).schema
+        return self._scan(key_schema, *(folder for patch in patches for folder in patch.key_folders))
+
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = self.new_folder(name)
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)

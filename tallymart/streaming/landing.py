@@ -14,7 +14,11 @@ def land_records(records: DataFrame, warehouse: Warehouse, interval: str | None
     """Append well-formed records to their bronze tables, and malformed ones to the quarantine."""
 
     def stage(batch: DataFrame) -> dict[str, Version]:
-        additions = stage_record_feed(warehouse, batch)
+        # Eight tables are written from the batch, which would otherwise be fetched eight times.
+        try:
+            additions = stage_record_feed(warehouse, batch.persist())
+        finally:
+            batch.unpersist()
         return {name: warehouse.appended(name, addition) for name, addition in additions.items()}
 
     return start_stream(records, warehouse, "csv_landing", "append", stage, interval)

@@ -11,6 +11,7 @@ from tallymart.functions.amounts import rounded_ratio
 from tallymart.operators.components import connected_components
 from tallymart.operators.constraints import ConstraintError, enforce
 from tallymart.operators.cooccurrence import frequent_pairs
+from tallymart.operators.joins import having_key, lacking_key
 from tallymart.operators.keys import extend_keys, number_rows
 from tallymart.operators.summaries import fingerprint
 from tallymart.operators.versions import collapse_copies, latest_rows
@@ -43,6 +44,18 @@ def test_latest_row_wins_whole_with_its_nulls(spark):
     assert rows_of(latest_rows(rows, ["id"], ["t", "n"])) == [("a", None, 2, 2)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_rows_are_parted_exactly_by_their_keys(spark, set_option, monkeypatch, broadcast_limit):
+    set_option("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    # A filter this small lets many wrong keys pass.
+    monkeypatch.setattr("tallymart.operators.joins.FILTER_WORDS", 16)
+    everything = [(name, number) for name in (None, "", *map(str, range(300))) for number in (None, 0, 1)]
+    wanted = everything[::4] + [("absent", 1)]
+    rows, keys = (literal_rows(spark, each * 2, "id string, n int") for each in (everything, wanted))
+    assert_same_rows(having_key(rows, keys), [row for row in everything * 2 if row in wanted])
+    assert_same_rows(lacking_key(rows, keys), [row for row in everything * 2 if row not in wanted])
+
+
 def test_keys_are_dense_and_independent_of_layout(spark, set_option):
     ids = spark.range(5000).selectExpr("string(id) AS id")
     first = dict(number_rows(ids, ["id"], "key").collect())

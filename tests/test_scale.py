@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymart.analytics import jobs, sales
 from tallymart.analytics.dashboard import evaluate_measures
+from tallymart.operators.joins import having_key, lacking_key
 from tallymart.plans import conform
 from tallymart.plans.silver import valid_rows
 from tallymart.plans.star import StoredStar, VirtualStar
@@ -55,6 +56,14 @@ def test_a_hot_customer_and_a_hot_order_are_split_over_several_tasks(hot_silver)
     assert set(re.findall(r"Join\(skew=true\) \[([a-z_]+)", plan_of(payments))) == {"customer_id", "order_id"}
 
 
+@pytest.mark.parametrize("pick", [having_key, lacking_key])
+def test_many_keys_are_screened_before_the_shuffle(odd_warehouse, set_option, pick):
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    keys = odd_warehouse.table("silver.order_reviews").select("order_id")
+    plan = plan_of(pick(odd_warehouse.table("silver.order_items"), keys))
+    assert re.search(r"SortMergeJoin.*Exchange hashpartitioning.*BroadcastHashJoin.*order_item_id", plan, re.DOTALL)
+
+
 def test_reports_use_no_nested_loops_and_no_python(odd_warehouse):
     star = StoredStar(odd_warehouse.layer("gold"))
     for name, report in REPORTS.items():
