@@ -52,21 +52,25 @@ def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def _screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Add ``_may_match``, which is false only for a row whose key is surely not among ``keys``."""
-    word, bits = _filter_position(keys)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return rows.join(F.broadcast(words), word == F.col("_word"), "left").withColumn("_may_match", may_match)
+    """Add ``_may_match``, which is false only for a row whose key is surely not among ``keys``.
+
+    A key sets three bits of one word, so one lookup tests it (Putze, Sanders and Singler, 2007).
+    """
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {offset}) & 63))" for offset in (0, 6, 12)))
+    words = _hashed(keys, keys.columns).groupBy(_word().alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    looked_up = _hashed(rows, keys.columns).join(F.broadcast(words), _word() == F.col("_word"), "left")
+    return looked_up.withColumn("_may_match", F.col("_bits").bitwiseAND(bits).eqNullSafe(bits))
 
 
 def _match_candidates(screened: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Comparing the filter's word as well keeps the optimizer from moving this join ahead of the filter."""
-    word, _ = _filter_position(keys)
-    return _match(screened.where("_may_match"), keys.withColumn("_word", word), how)
+    with_words = _hashed(keys, keys.columns).select(*keys.columns, _word().alias("_word"))
+    return _match(screened.where("_may_match"), with_words, how)
+
+
+def _hashed(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.withColumn("_hash", F.xxhash64(*key))
 
 
-def _filter_position(keys: DataFrame) -> tuple[Column, Column]:
-    """A key's word, and its three bits within that word (a blocked filter: Putze, Sanders and Singler, 2007)."""
-    hashed = f"xxhash64({', '.join(keys.columns)})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {offset}) & 63))" for offset in (0, 6, 12))
-    return F.expr(f"pmod(shiftright({hashed}, 18), {FILTER_WORDS})"), F.expr(bits)
+def _word() -> Column:
+    return F.expr(f"pmod(shiftright(_hash, 18), {FILTER_WORDS})")
