@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,6 +51,19 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEF
     return spark
 
 
+@contextmanager
+def while_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the defaults that the session does not set itself, and take them back afterwards."""
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
