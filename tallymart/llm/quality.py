@@ -30,7 +30,7 @@ STATISTICS = (
 )
 
 # How far each class's covariance is drawn to the pooled one, and then to a multiple of the identity.
-POOLING = 0.1
+POOLING = 0.8
 SHRINKAGE = 0.05
 
 # Added to the denominator of every share, so that a text of a few words does not look extreme.
