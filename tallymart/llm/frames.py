@@ -36,11 +36,17 @@ def row_key(id_column: str, *content: str) -> Column:
     return F.struct(number.alias("id"), F.xxhash64(*content).alias("variant"))
 
 
-def with_note(rows: DataFrame, key: Column, notes: DataFrame) -> tuple[DataFrame, str]:
-    """Add to each row the value that a table of (key, value) has for it, or null, under an unused name."""
+def unused_name(rows: DataFrame) -> str:
+    """A name with which no column begins."""
     name = "note"
     while any(column.lower().startswith(name) for column in rows.columns):
         name += "_"
+    return name
+
+
+def with_note(rows: DataFrame, key: Column, notes: DataFrame) -> tuple[DataFrame, str]:
+    """Add to each row the value that a table of (key, value) has for it, or null, under an unused name."""
+    name = unused_name(rows)
     notes = notes.toDF(f"{name}key", name)
     return rows.join(notes, key == F.col(f"{name}key"), "left").drop(f"{name}key"), name
 

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from tallymart.llm import bpe
 from tallymart.llm.decontamination import flag_contamination
+from tallymart.llm.embedding_dedup import link_embeddings
+from tallymart.llm.html_extraction import extract_main_text
 from tallymart.llm.line_dedup import remove_repeated_lines
+from tallymart.llm.near_dedup import near_duplicate_classes
+from tallymart.llm.pii import replace_personal_data
 from tallymart.llm.quality import QualityModel, fit_quality_model
 from tallymart.llm.token_counts import count_tokens
 from tallymart.llm.token_files import read_token_files, write_token_files
@@ -17,6 +21,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
 TOKEN_LIMIT = 512
 MIN_QUALITY_SCORE = 0.3
+KEY_SETTING = "spark.tallymart.surrogate.secret"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -35,6 +40,18 @@ def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return shortened.select("doc_id", "text", "n_removed_lines", "removed_runs")
 
 
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, source_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every web page's article, without its host's template."""
+    extracted = extract_main_text(read_table(spark, source_dir, "pages"))
+    counts = ("n_kept_blocks", "n_covered_blocks", "n_marked_blocks")
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", *counts)
+
+
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document lie in passages of the benchmark, and of which items."""
     flagged = flag_contamination(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
@@ -49,6 +66,11 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector's links to near duplicates of its label, its component and whether it is the one to keep."""
+    return link_embeddings(read_table(spark, source_dir, "embeddings"))
+
+
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's quality score, from a classifier that has not seen the held-out documents' labels."""
     scored = trained_quality_model(spark, source_dir).score(read_table(spark, source_dir, "documents"))
@@ -56,6 +78,12 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def surrogate_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data, under the session's key if it has one."""
+    replaced = replace_personal_data(read_table(spark, source_dir, "documents"), spark.conf.get(KEY_SETTING, None))
+    return replaced.select("doc_id", "text", "n_replacements", "replacements")
+
+
 def token_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the corpus as binary token shards, and read every document's place and checksum back from them."""
     folder = scratch_folder(spark, "token-shards")
