@@ -60,10 +60,11 @@ class Vocabulary:
     def detach_marks(self, chunk: bytes) -> list[bytes]:
         """Cut the punctuation off a word, so that ``word``, ``word,`` and ``word.`` share their work.
 
-        This is done after letters below U+0500, about which all versions of Unicode in use agree.
+        This is done after letters below U+0500, about which all versions of Unicode in use agree, unless
+        their lower case ends in a combining mark.
         """
         word = chunk.rstrip(self._marks)
-        if word and word != chunk and (last := word.decode()[-1]).isalpha() and last < "\u0500":
+        if word and word != chunk and (last := word.decode()[-1]).lower().isalpha() and last < "\u0500":
             return [word, chunk[len(word) :]]
         return [chunk]
 
