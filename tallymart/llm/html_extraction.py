@@ -94,20 +94,25 @@ def _coverage(streams: DataFrame, min_chars: int) -> DataFrame:
 
 def _extract(page: bytes, covered: Sequence[Sequence[int]] | None) -> tuple[str, int, int, int]:
     blocks = parse_blocks(page.decode())
+    windows = sorted((level, start, start + length) for start, length, level in covered or [])
     levels = [_UNIQUE] * len(blocks)
-    for position, length, level in sorted(covered or [], key=lambda window: window[2]):
-        levels[position : position + length] = [level] * length
+    for level, start, end in windows:
+        levels[start:end] = [level] * (end - start)
 
     is_declared = any(block.in_article and not block.is_marked_aside for block in blocks)
     container = None if is_declared else _main_container(blocks, levels)
-    kept, n_covered = [], 0
-    for block, level in zip(blocks, levels):
-        in_article = block.in_article if is_declared else block.container == container
-        if level == _SITE_WIDE or level == _REPEATED and not in_article:
-            n_covered += 1
-        elif not block.is_marked_aside and (in_article or not (is_declared or block.is_link)):
-            kept.append(block.text)
-    return "\n\n".join(kept), len(kept), n_covered, len(blocks) - len(kept) - n_covered
+    in_article = [block.in_article if is_declared else block.container == container for block in blocks]
+    template = {place for place, level in enumerate(levels) if level != _UNIQUE and not in_article[place]}
+    for level, start, end in windows:
+        if level == _SITE_WIDE and all(in_article[start:end]):
+            template.update(range(start, end))
+    kept = [
+        block.text
+        for place, block in enumerate(blocks)
+        if place not in template and not block.is_marked_aside
+        if in_article[place] or not (is_declared or block.is_link)
+    ]
+    return "\n\n".join(kept), len(kept), len(template), len(blocks) - len(kept) - len(template)
 
 
 def _main_container(blocks: Sequence[Block], levels: Sequence[int]) -> int | None:
