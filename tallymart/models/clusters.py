@@ -13,9 +13,6 @@ from tallymart.session import in_parallel, materialize
 
 AXES = {"recency": "log1p(recency_days)", "frequency": "ln(orders)", "spend": "ln(total_revenue)"}
 
-# Buyers within a cell of this width, in standard deviations, are fitted as one weighted point.
-CELL_WIDTH = 0.1
-
 # K-means ends in a local optimum, so it is started this often and the tightest result is kept.
 STARTS = 4
 
@@ -39,8 +36,7 @@ def buyer_profiles(star: Star) -> DataFrame:
 def cluster_buyers(profiles: DataFrame, clusters: int = 5) -> DataFrame:
     """Add a ``cluster`` from k-means on the standardised logarithms of the three figures.
 
-    Buyers are first summed into the cells of a fine grid. All of them bear on the centres, but the
-    iterations then run over some thousand weighted cells, however many buyers there are.
+    Every buyer is a point of the fit. Each iteration is a distributed pass that returns only the centres' sums.
     """
     logged = profiles.withColumns({name: F.expr(formula) for name, formula in AXES.items()})
     moments = logged.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in AXES)).first()
@@ -52,19 +48,14 @@ def cluster_buyers(profiles: DataFrame, clusters: int = 5) -> DataFrame:
             for name, (mean, deviation) in zip(AXES, moments, strict=True)
         }
     )
-    cells = points.groupBy(*(F.floor(F.col(name) / CELL_WIDTH).alias(f"{name}_cell") for name in AXES)).agg(
-        F.count("*").alias("buyers"), *(F.avg(name).alias(name) for name in AXES)
-    )
-    # One sorted file makes the seeded starts independent of the order in which buyers were read.
-    cells = materialize(cells.repartition(1).sortWithinPartitions(*(f"{name}_cell" for name in AXES)), "buyer-cells")
-
-    assembler = VectorAssembler(inputCols=list(AXES), outputCol="features")
+    # Dealing and sorting the buyers by id makes the seeded starts independent of the order in which they were read.
+    dealt = points.repartition("customer_unique_id").sortWithinPartitions("customer_unique_id")
+    features = materialize(VectorAssembler(inputCols=list(AXES), outputCol="features").transform(dealt), "buyer-points")
 
     def fit(seed: int) -> KMeansModel:
         # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
-        means = KMeans(k=clusters, seed=seed, weightCol="buyers", solver="row", maxIter=60, tol=2e-3)
-        return means.setPredictionCol("cluster").fit(assembler.transform(cells))
+        return KMeans(k=clusters, seed=seed, solver="row", maxIter=60, tol=2e-3, predictionCol="cluster").fit(features)
 
     fits = in_parallel(profiles.sparkSession, fit, range(STARTS))
     tightest = min(fits.values(), key=lambda model: model.summary.trainingCost)
-    return tightest.transform(assembler.transform(points)).select(*profiles.columns, "cluster")
+    return tightest.transform(features).select(*profiles.columns, "cluster")

@@ -1,89 +1,165 @@
-"""Estimating the extra units and the profit that discounts cause."""
+"""Estimating the extra units and the profit that discounts cause.
 
-from pyspark.sql import DataFrame, Window
+Discounts cluster in November and on some products, so comparing discounted sales with others credits them
+with the season. Units are therefore modelled as Poisson counts, with an effect per product and per month of
+each category (Hausman, Hall and Griliches, 1984). Periods in which a product sold nothing count as zeros.
+"""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.amounts import line_profit, money_sum, ratio
-from tallymart.functions.dates import key_year_month
+from tallymart.functions.amounts import line_profit, money_sum
+from tallymart.functions.dates import key_date
 from tallymart.functions.labels import category
 from tallymart.plans.star import Star
 from tallymart.schema.gold import PURCHASE
 from tallymart.session import materialize
+from tallymart.sources.literals import literal_rows
 
-# Product and month effects count as removed once no product's mean residual exceeds this.
+# The fit has converged once a step would raise twice the log-likelihood by less than this.
 CONVERGED = 1e-3
-SWEEPS_PER_PASS = 4
+MAX_STEPS = 100
+
+# A very wide normal prior keeps the response finite where, by chance, only discounted units sold.
+PRIOR_DEVIATION = 20
 
 # Standard errors from zero at which an effect is significant at the 5% level.
 SIGNIFICANCE = 1.96
 
+_SUMS = ["units", "discounted_units", "profit", "discount_cost"]
 
-def monthly_product_sales(star: Star) -> DataFrame:
-    """Per product and month with a sale: units, mean discount ``depth``, profit and what was given away."""
-    given_away = F.expr("coalesce(try_divide(price * discount_rate, 1 - discount_rate), 0)")
+
+class NoConvergence(RuntimeError):
+    """The fit did not settle, so its estimates would mean nothing."""
+
+
+def weekly_exposure(star: Star) -> DataFrame:
+    """Cells for ``discount_lift`` where offers are not recorded, and a discount shows only on units sold.
+
+    Every product of a category is taken to face the mean discount of the category's sales in that week. This
+    sees campaigns that span a category, and understates the effect of discounts on single products.
+    """
+    daily = _daily_sales(star)
+    week, month = F.trunc("day", "week").alias("week"), F.trunc("day", "month").alias("month")
+    depths = daily.groupBy("category", week).agg(F.expr("double(sum(rates)) / sum(units) AS depth"))
+    first, last = (daily.agg(extreme("day")).scalar() for extreme in (F.min, F.max))
+    days = depths.withColumn("day", F.explode(F.expr("sequence(week, week + 6)"))).where(F.col("day").between(first, last))
+    periods = days.groupBy("category", "week", month, "depth").agg(F.count("*").alias("days"))
+    sold = daily.groupBy("product_id", week, month).agg(*_summed())
+    offered = periods.join(daily.select("category", "product_id").distinct(), "category")
+    return offered.join(sold, ["product_id", "week", "month"], "left").fillna(0, _SUMS)
+
+
+def offer_exposure(star: Star, offers: DataFrame) -> DataFrame:
+    """Cells for ``discount_lift`` from the valid offers per product and day. Sales without an offer say nothing."""
+    daily = _daily_sales(star)
     return (
-        star.delivered_sales("dim_product")
-        .groupBy(category(), "product_id", key_year_month(PURCHASE.key).alias("month"))
-        .agg(
-            F.count("*").alias("units"),
-            F.count_if(F.col("discount_rate") > 0).alias("discounted_units"),
-            ratio(F.sum("discount_rate"), F.count("*")).alias("depth"),
-            money_sum(line_profit()).alias("profit"),
-            money_sum(given_away).alias("discount_cost"),
-        )
+        offers.selectExpr("product_id", "offer_date AS day", "double(discount_rate) AS depth")
+        .join(daily.select("category", "product_id").distinct(), "product_id")
+        .join(daily.drop("category"), ["product_id", "day"], "left")
+        .groupBy("category", "product_id", F.trunc("day", "month").alias("month"), "depth")
+        .agg(F.count("*").alias("days"), *_summed())
+        .fillna(0, _SUMS)
     )
 
 
-def discount_lift(sales: DataFrame) -> DataFrame:
+def discount_lift(cells: DataFrame) -> DataFrame:
     """Per category and for 'ALL': how units respond to discounts, and what that did to profit.
 
-    Discounts cluster in November and on some products, so comparing discounted sales with others
-    credits them with the season. This regresses log units on discount depth with a fixed effect per
-    product and per month of each category; the standard error is clustered by product. A discount is
-    only seen on units sold, so months in which a product sold nothing carry no information.
-
-    ``lift_at_10_percent`` is the relative gain in units from 10% off. ``extra_units`` and
-    ``profit_effect`` compare what happened with the same months at full prices.
+    A cell is some ``days`` of a ``month`` on which a product stood at a discount ``depth``. The catalog and the
+    calendar bound their number. Units grow by the factor ``exp(response * depth)``; the response of 'ALL' is the
+    categories' mean, weighted by precision. It is null where no month had two depths. ``extra_units`` and
+    ``profit_effect`` compare what happened with the same days at full prices.
     """
-    cells = _without_fixed_effects(sales.withColumns({"x": F.col("depth"), "y": F.log("units")}))
-    cells = cells.withColumn("category", F.explode(F.array("category", F.lit("ALL"))))
-    products = cells.groupBy("category", "product_id").agg(F.expr("sum(x * x) AS xx"), F.expr("sum(x * y) AS xy"))
-    category = Window.partitionBy("category")
-    variation = F.sum("xx").over(category)
-    fits = (
-        products.withColumn("response", F.when(variation > CONVERGED**2, F.sum("xy").over(category) / variation))
-        .groupBy("category", "response")
-        .agg(ratio(F.expr("sqrt(sum(pow(xy - response * xx, 2)))"), F.sum("xx")).alias("standard_error"))
-    )
+    cells = materialize(cells, "discount-cells")
+    fits = literal_rows(cells.sparkSession, _fit(cells), "category string, response double, standard_error double")
     at_full_price = F.expr("exp(-response * depth)")
+    categories = cells.join(fits, "category", "left").groupBy(*fits.columns).agg(
+        *_summed(),
+        F.sum(F.col("units") * (1 - at_full_price)).alias("extra_units"),
+        F.sum(F.col("profit") - F.expr("profit + discount_cost") * at_full_price).alias("profit_effect"),
+    )
     return (
-        cells.join(fits, "category")
-        .groupBy("category", "response", "standard_error")
+        categories.withColumn("category", F.explode(F.array("category", F.lit("ALL"))))
+        .groupBy("category")
         .agg(
-            F.sum("units").alias("units"),
-            F.sum("discounted_units").alias("discounted_units"),
+            F.expr("sum(response / pow(standard_error, 2)) / sum(pow(standard_error, -2)) AS response"),
+            F.expr("pow(sum(pow(standard_error, -2)), -0.5) AS standard_error"),
+            *(F.sum(name).alias(name) for name in ("units", "discounted_units")),
             money_sum("discount_cost").alias("discount_cost"),
-            F.sum(F.col("units") * (1 - at_full_price)).alias("extra_units"),
-            F.sum(F.col("profit") - F.expr("profit + discount_cost") * at_full_price).alias("profit_effect"),
+            *(F.sum(name).alias(name) for name in ("extra_units", "profit_effect")),
         )
         .withColumn("lift_at_10_percent", F.expm1(F.col("response") / 10))
         .withColumn("is_significant", F.expr(f"(abs(response) > {SIGNIFICANCE} * standard_error) IS TRUE"))
     )
 
 
-def _without_fixed_effects(cells: DataFrame) -> DataFrame:
-    """Subtract product means and month means from ``x`` and ``y`` in turn until both vanish (Gaure, 2013).
+def _daily_sales(star: Star) -> DataFrame:
+    given_away = F.expr("coalesce(try_divide(price * discount_rate, 1 - discount_rate), 0)")
+    daily = star.delivered_sales("dim_product").groupBy(category(), "product_id", key_date(PURCHASE.key).alias("day"))
+    sums = (
+        F.count("*").alias("units"),
+        F.count_if(F.col("discount_rate") > 0).alias("discounted_units"),
+        F.sum("discount_rate").alias("rates"),
+        money_sum(line_profit()).alias("profit"),
+        money_sum(given_away).alias("discount_cost"),
+    )
+    return materialize(daily.agg(*sums), "daily-sales")
 
-    The catalog and the calendar bound the cells, however many lines were sold. Both kinds of group lie
-    within a category, so all the sweeps of a pass share one shuffle.
-    """
-    while True:
-        cells = cells.repartition("category")
-        for _ in range(SWEEPS_PER_PASS):
-            for effect in ("product_id", "month"):
-                group = Window.partitionBy("category", effect)
-                cells = cells.withColumns({name: F.col(name) - F.avg(name).over(group) for name in ("x", "y")})
-        cells = materialize(cells, "discount-residuals")
-        means = cells.groupBy("product_id").agg(F.greatest(F.abs(F.avg("x")), F.abs(F.avg("y"))).alias("mean"))
-        if means.where(F.col("mean") > CONVERGED).isEmpty():
-            return cells
+
+def _summed() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _SUMS]
+
+
+def _fit(cells: DataFrame) -> list[tuple[str, float, float]]:
+    """Each category's response and standard error, by Newton steps. A step collects one row per category and month."""
+    months = cells.where("units > 0").select("category", "month").distinct()
+    model = months.selectExpr("*", "0D AS month_effect", "0D AS response")
+    for _ in range(MAX_STEPS):
+        steps = {name: _NewtonStep(sums) for name, sums in _month_sums(cells, model).toPandas().groupby("category")}
+        if all(step.gain < CONVERGED for step in steps.values()):
+            return [(name, step.response, step.standard_error) for name, step in steps.items() if step.is_identified]
+        model = literal_rows(cells.sparkSession, [row for step in steps.values() for row in step.model], model.schema)
+    raise NoConvergence(f"The discount model has not converged after {MAX_STEPS} steps")
+
+
+def _month_sums(cells: DataFrame, model: DataFrame) -> DataFrame:
+    """What a step needs per category and month. Product effects are solved on the spot, product by product."""
+    product = Window.partitionBy("product_id")
+    total = F.sum("rate").over(product)
+    expected = F.col("rate") * F.sum("units").over(product) / total
+    centred = F.col("depth") - F.sum(F.expr("rate * depth")).over(product) / total
+    return (
+        cells.join(model, ["category", "month"])
+        .withColumn("rate", F.expr("days * exp(month_effect + response * depth)"))
+        .withColumns({"expected": expected, "x": centred})
+        .groupBy(*model.columns)
+        .agg(
+            F.sum("units").alias("units"),
+            F.sum("expected").alias("expected"),
+            F.expr("sum(expected * x) / sum(expected) AS mean_x"),
+            F.expr("sum(expected * x * x) AS xx"),
+            F.expr("sum((units - expected) * x) AS score"),
+        )
+    )
+
+
+class _NewtonStep:
+    """One category's step. The standard error is the model's or that clustered by month, whichever is larger."""
+
+    def __init__(self, months: pd.DataFrame):
+        misfits = months.units - months.expected
+        scores = months.score - months.mean_x * misfits
+        information = (months.xx - months.mean_x**2 * months.expected).sum()
+        self.is_identified = information > 1e-9 * months.xx.sum() + 1e-12
+        information += PRIOR_DEVIATION**-2
+        change = (scores.sum() - months.response.iloc[0] / PRIOR_DEVIATION**2) / information
+        self.gain = change**2 * information + (misfits**2 / months.expected).sum()
+        self.standard_error = max(information, (scores**2).sum()) ** 0.5 / information
+
+        change = np.clip(change, -3, 3)
+        self.response = months.response.iloc[0] + change
+        effects = months.month_effect + np.log(months.units / months.expected) - months.mean_x * change
+        self.model = [(*row, self.response) for row in zip(months.category, months.month, effects)]

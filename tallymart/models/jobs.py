@@ -9,7 +9,7 @@ from tallymart.models import clusters, demand, discounts, late_delivery, linkage
 from tallymart.models.late_delivery import LateDeliveryModel
 from tallymart.plans.silver import valid_rows
 from tallymart.plans.star import VirtualStar
-from tallymart.schema.extracts import CUSTOMERS
+from tallymart.schema.extracts import CUSTOMERS, EXTRACTS, PRODUCT_OFFERS
 from tallymart.session import materialize
 from tallymart.sources.parquet import SourceFolder
 from tallymart.sources.warehouse import Warehouse
@@ -34,7 +34,14 @@ def review_score_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def discount_sales_lift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the units and profit that discounts cause, allowing for product and season."""
-    return discounts.discount_lift(discounts.monthly_product_sales(VirtualStar.of_extracts(spark, source_dir)))
+    return discounts.discount_lift(discounts.weekly_exposure(VirtualStar.of_extracts(spark, source_dir)))
+
+
+def offer_sales_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimate the same for the outlet shop, whose recorded offers also show the discounts that sold nothing."""
+    source = SourceFolder(spark, source_dir)
+    star = VirtualStar({name: valid_rows(rows, EXTRACTS[name]) for name, rows in source.outlet_extracts().items()})
+    return discounts.discount_lift(discounts.offer_exposure(star, valid_rows(source.read(PRODUCT_OFFERS), PRODUCT_OFFERS)))
 
 
 def late_delivery_model(spark: SparkSession, source_dir: str, year: int = HELD_OUT_YEAR) -> DataFrame:

@@ -1,6 +1,8 @@
 """The eight extracts and the feeds. Bronze takes their types; silver also enforces their rules."""
 
-from tallymart.schema.table import AMOUNT, BIGINT, DOUBLE, INT, TEXT, TIME, Table, optional, required
+from pyspark.sql.types import ArrayType, StructType
+
+from tallymart.schema.table import AMOUNT, BIGINT, DATE, DOUBLE, INT, TEXT, TIME, Table, optional, required
 
 CUSTOMERS = Table(
     "customers",
@@ -49,6 +51,7 @@ ORDERS = Table(
         "ck_ord_sequence_3": "order_delivered_carrier_date <= order_delivered_customer_date",
         "ck_ord_sequence_4": "order_purchase_timestamp <= order_delivered_customer_date",
     },
+    dated_by="order_purchase_timestamp",
 )
 
 ORDER_ITEMS = Table(
@@ -69,6 +72,7 @@ ORDER_ITEMS = Table(
         "ck_items_freight": "freight_value >= 0",
         "ck_items_discount": "discount_rate >= 0 AND discount_rate <= 1",
     },
+    dated_by="shipping_limit_date",
 )
 
 ORDER_PAYMENTS = Table(
@@ -95,6 +99,7 @@ ORDER_REVIEWS = Table(
         optional("review_answer_timestamp", TIME),
     ),
     key=("review_id",),
+    dated_by="review_creation_date",
 )
 
 PRODUCTS = Table(
@@ -160,3 +165,35 @@ CSV_RECORDS = Table(
     ),
     key=("record_id",),
 )
+
+
+def _packed(name: str, *extracts: Table) -> Table:
+    structs = (optional(f"outlet_{extract.name}", extract.schema) for extract in extracts)
+    return Table(name, (required("row_id", BIGINT), *structs), key=("row_id",))
+
+
+# The outlet shop delivers the same eight extracts packed into two tables, each row as a struct.
+PACKED_OUTLET = (
+    _packed("packed_outlet_book", CUSTOMERS, ORDERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS),
+    _packed("packed_outlet_masters", GEOLOCATION, SELLERS, PRODUCTS),
+)
+
+# The discount at which the outlet offered a product on a day, whether or not it sold.
+PRODUCT_OFFERS = Table(
+    "product_offers",
+    (required("product_id", TEXT, 100), required("offer_date", DATE), required("discount_rate", AMOUNT)),
+    key=("product_id", "offer_date"),
+    checks={"ck_offer_discount": "discount_rate >= 0 AND discount_rate <= 1"},
+)
+
+# The views of the dashboard that its users have saved.
+REPORT_VIEWS = Table(
+    "report_views",
+    (
+        required("view_id", BIGINT),
+        optional("sliced_by", TEXT),
+        optional("date_role", TEXT),
+        optional("filters", ArrayType(StructType().add("attribute", TEXT).add("value", TEXT))),
+    ),
+    key=("view_id",),
+)

@@ -88,6 +88,7 @@ DIM_ORDER = Table(
     key=("order_id",),
     checks={"ck_delivery_band": "delivery_days_band IN ('Fast', 'Normal', 'Slow', 'Very Slow', 'Unknown')"},
     surrogate="order_key",
+    dated_by=PURCHASE.key,
 )
 
 # Nearly every report filters on the status, and dim_order is as large as a fact, so the two main facts repeat
@@ -107,7 +108,7 @@ FACT_ORDERS = Table(
         optional(CARRIER.time, TIME),
     ),
     key=("order_key",),
-    sorted_by=(PURCHASE.key,),
+    dated_by=PURCHASE.key,
 )
 
 FACT_SALES = Table(
@@ -128,7 +129,7 @@ FACT_SALES = Table(
         required("shipping_limit_date", TIME),
     ),
     key=("order_key", "order_item_id"),
-    sorted_by=(PURCHASE.key,),
+    dated_by=PURCHASE.key,
 )
 
 FACT_PAYMENTS = Table(
@@ -144,7 +145,7 @@ FACT_PAYMENTS = Table(
         required(PURCHASE.key, INT),
     ),
     key=("order_key", "payment_sequential"),
-    sorted_by=(PURCHASE.key,),
+    dated_by=PURCHASE.key,
 )
 
 FACT_REVIEWS = Table(
@@ -157,7 +158,7 @@ FACT_REVIEWS = Table(
         required("review_creation_date_key", INT),
     ),
     key=("review_id",),
-    sorted_by=("review_creation_date_key",),
+    dated_by="review_creation_date_key",
 )
 
 DIMENSIONS = {

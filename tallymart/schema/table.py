@@ -58,7 +58,7 @@ class Rule:
 class Table:
     """A table's columns, business key, named checks and, for a dimension, its surrogate key.
 
-    Each file is sorted by ``sorted_by``, so that a filter on these columns skips most of its pages.
+    ``dated_by`` is the time or date key by whose month the stored table is partitioned.
     """
 
     name: str
@@ -66,7 +66,7 @@ class Table:
     key: tuple[str, ...]
     checks: Mapping[str, str] = dataclasses.field(default_factory=dict)
     surrogate: str | None = None
-    sorted_by: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

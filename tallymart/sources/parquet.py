@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.schema.extracts import EXTRACTS
+from tallymart.schema.extracts import EXTRACTS, PACKED_OUTLET
 from tallymart.schema.table import Table
-from tallymart.session import with_defaults
 from tallymart.sources.files import Folder
 
 
@@ -12,7 +11,7 @@ class SourceFolder:
     """Typed but unchecked input. Each table is one Parquet file or a folder of them."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = with_defaults(spark)
+        self.spark = spark
         self.location = Folder(spark, location).location
 
     def path(self, table: Table) -> str:
@@ -25,6 +24,15 @@ class SourceFolder:
         """The named extracts, or all eight."""
         return {name: self.read(EXTRACTS[name]) for name in names or EXTRACTS}
 
+    def outlet_extracts(self) -> dict[str, DataFrame]:
+        """The outlet shop's eight extracts. Every struct that is not null is a row, even if all its fields are."""
+        return {
+            column.removeprefix("outlet_"): self.read(packed).where(f"{column} IS NOT NULL").select(f"{column}.*")
+            for packed in PACKED_OUTLET
+            for column in packed.columns
+            if column not in packed.key
+        }
+
     def stream(self, table: Table, files_per_batch: int = 1000) -> DataFrame:
         """The table's files as they arrive."""
         reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)

@@ -1,20 +1,20 @@
 """Models against held-out years, brute-force fits and effects planted in made-up sales."""
 
 from datetime import date, datetime, timedelta
-from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tallymart.models import discounts, jobs, late_delivery
 from tallymart.models.late_delivery import LateDeliveryModel
-from tallymart.plans.star import StoredStar
+from tallymart.plans.star import StoredStar, VirtualStar
 from tallymart.session import in_parallel
-from tallymart.sources.literals import literal_rows
 from tallymart.sources.warehouse import Warehouse
 from tests import marketplace
 from tests.compare import assert_same_rows, rows_of
+from tests.marketplace import flawless, frame, line, order, product
 
 PREDICTING_JOBS = (jobs.late_delivery_model, jobs.repeat_purchase_model, jobs.demand_forecast)
 
@@ -116,28 +116,48 @@ def test_score_coefficients_equal_least_squares_on_the_reviews(spark, odd_dir, o
     assert_same_rows(jobs.review_score_drivers(spark, odd_dir), expected)
 
 
-def test_discount_lift_finds_a_planted_effect_and_is_not_fooled_by_the_season(spark):
-    chance, rows = np.random.default_rng(7), []
+def test_the_exact_columns_of_the_models_have_their_hand_worked_values(spark, tmp_path):
+    bob_returns = {"orders": [order("o5", "c3", "2025-03-01")], "order_items": [line("o5"), line("o5", 2)]}
+    source_dir = marketplace.write_source(tmp_path, marketplace.combined(flawless(), bob_returns))
+    buyers, repeats, months = run_all(spark, source_dir, jobs.customer_clusters, *PREDICTING_JOBS[1:]).values()
+    assert rows_of(buyers.iloc[:, :4].values) == [("ann", 368, 2, 75), ("bob", 0, 2, 75)]
+    assert rows_of(repeats[["customer_unique_id", "past_orders", "ordered_again"]].values) == [("ann", 2, 0), ("bob", 1, 1)]
+    sold = months.query("actual_units + last_year_units > 0")[["category", "month", "actual_units", "last_year_units"]]
+    garden, toys = [("garden", 1, 0, 1), ("garden", 3, 0, 1)], [("toys", 1, 0, 1), ("toys", 2, 0, 1), ("toys", 3, 2, 0)]
+    assert rows_of(sold.values) == garden + toys
+
+
+@pytest.fixture(scope="module")
+def planted_market(spark):
+    """Order lines at 0.7 units per product and month, and their offers. Campaigns favour the November peak."""
+    chance, rows, offers = np.random.default_rng(7), flawless() | {"orders": [], "order_items": [], "products": []}, []
     for category, response in (("responsive", 2.0), ("indifferent", 0.0)):
-        for product in range(30):
-            for month in chance.choice(24, size=18, replace=False).tolist():
-                is_peak = month % 12 == 10
-                depth = chance.uniform(0, 0.2) + 0.2 * is_peak
-                usual = (100 + 20 * product) * (1 + 2 * is_peak)
-                units = round(usual * np.exp(response * depth + chance.normal(0, 0.03)))
-                given_away = round(Decimal(10 * depth * units), 2)
-                profit = 4 * units - given_away
-                rows.append((category, f"{category}{product}", str(month), units, units, depth, profit, given_away))
-    schema = (
-        "category string, product_id string, month string, units long, discounted_units long, depth double,"
-        "profit decimal(20,2), discount_cost decimal(20,2)"
-    )
-    sales = literal_rows(spark, rows, schema)
-    found = discounts.discount_lift(sales).toPandas().set_index("category")
-
-    for category, cells in sales.toPandas().groupby("category"):
-        terms = np.c_[cells.depth, pd.get_dummies(cells[["product_id", "month"]])]
-        assert found.response[category] == pytest.approx(np.linalg.lstsq(terms, np.log(cells.units))[0][0], abs=1e-3)
-    assert found.response["responsive"] == pytest.approx(2.0, abs=0.1)
+        ids, popularity = [f"{category}{number}" for number in range(300)], chance.exponential(0.12, 300)
+        rows["products"] += (product(each, category) for each in ids)
+        for day in (date(2021, 1, 4) + timedelta(weeks=week) for week in range(156)):
+            is_peak = day.month == 11
+            rates = 0.3 * (chance.random(300) < chance.choice([0.05, 0.2, 0.7]) + 0.25 * is_peak)
+            units = chance.poisson(popularity * (1 + 2 * is_peak) * np.exp(response * rates))
+            offers += zip(ids, [day] * 300, rates)
+            rows["orders"].append(order(f"{category} {day}", "c1", str(day)))
+            for number, sold in enumerate(np.repeat(range(300), units)):
+                terms = {"discount_rate": "0.30", "price": "14.00"} if rates[sold] else {}
+                rows["order_items"].append(line(f"{category} {day}", number, ids[sold], **terms))
+    star = VirtualStar({name: frame(spark, name, table) for name, table in rows.items()})
+    return star, spark.createDataFrame(pa.table(list(zip(*offers)), ["product_id", "offer_date", "discount_rate"]))
+
+
+@pytest.mark.parametrize("offers_are_known", [False, True])
+def test_discount_lift_finds_a_planted_effect_and_is_not_fooled_by_the_season(planted_market, offers_are_known):
+    cells = discounts.offer_exposure(*planted_market) if offers_are_known else discounts.weekly_exposure(planted_market[0])
+    found = discounts.discount_lift(cells).toPandas().set_index("category")
+    assert found.response["responsive"] == pytest.approx(2.0, rel=0.2)
     assert found.is_significant.to_dict() == {"responsive": True, "indifferent": False, "ALL": True}
-    assert found.profit_effect["indifferent"] == pytest.approx(-float(found.discount_cost["indifferent"]), rel=0.05)
+    full_margin = 20 - 12
+    assert found.profit_effect.values == pytest.approx(full_margin * found.extra_units - found.discount_cost.astype(float))
+
+
+def test_a_fit_that_does_not_converge_is_an_error(planted_market, monkeypatch):
+    monkeypatch.setattr(discounts, "MAX_STEPS", 1)
+    with pytest.raises(discounts.NoConvergence):
+        discounts.discount_lift(discounts.weekly_exposure(planted_market[0]))
