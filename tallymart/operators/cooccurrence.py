@@ -3,47 +3,46 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymart.session import materialize
+
 
 def frequent_pairs(baskets: DataFrame, min_support: int) -> DataFrame:
     """``item``, a greater ``partner``, their joint ``support``, ``item_support`` and ``partner_support``.
 
     ``baskets`` has one row per distinct sorted set of ``items``, with the ``weight`` of how often it
-    occurs, so equal baskets are handled once. It is read several times, and should be stored.
+    occurs, so equal baskets are handled once.
 
     Counting is by item, as in prefix filtering (Bayardo, Ma and Srikant, 2007). Each item holds back its
     largest baskets, as many as together stay below the support. A frequent pair must also occur in one
     of the item's other baskets, so only those propose partners, and the large ones are merely asked
-    about the partners proposed. Tasks add up proposals as they go, and shuffle one count per pair.
+    about the partners proposed. No shuffle carries a basket more than once: it is expanded where it
+    lies, and tasks add up the proposals as they go.
     """
-    memberships = baskets.select("items", "weight", F.posexplode("items").alias("position", "item"))
-    supports = memberships.groupBy("item").agg(F.sum("weight").alias("item_support"))
+    baskets = materialize(baskets.withColumn("basket", F.monotonically_increasing_id()), "baskets")
+    members = baskets.select("basket", "weight", F.size("items").alias("size"), F.explode("items").alias("item"))
+    by_size = materialize(members.groupBy("item", "size").agg(F.sum("weight").alias("weight")), "item-sizes")
+    supports = by_size.groupBy("item").agg(F.sum("weight").alias("item_support"))
+
+    from_here_up = F.sum("weight").over(Window.partitionBy("item").orderBy(F.desc("size")))
+    held_sizes = by_size.withColumn("weight", from_here_up).where(F.col("weight") < min_support).drop("weight")
+    # An item holds back fewer baskets than the support, so the number of items bounds these two tables.
+    held = materialize(members.join(materialize(held_sizes, "held-sizes"), ["item", "size"]), "held-baskets")
 
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"))
-    size_limits = (
-        memberships.groupBy("item", F.size("items").alias("size"))
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("weight_from_here_up", F.sum("weight").over(largest_first))
-        .where(F.col("weight_from_here_up") >= min_support)
-        .groupBy("item")
-        .agg(F.max("size").alias("size_limit"))
-    )
-    # An item without a limit is too rare to be in a frequent pair, and drops out here.
-    limited = memberships.join(size_limits, "item").selectExpr(
-        "item", "weight", "size(items) > size_limit AS held_back", "slice(items, position + 2, size(items)) AS partners"
-    )
     proposed = (
-        limited.where("NOT held_back")
-        .select("item", "weight", F.explode("partners").alias("partner"))
+        baskets.join(held.groupBy("basket").agg(F.collect_list("item").alias("silent")), "basket", "left")
+        .select("items", "weight", "silent", F.posexplode("items").alias("position", "item"))
+        .where("array_contains(silent, item) IS NOT TRUE")
+        .selectExpr("item", "weight", "explode(slice(items, position + 2, size(items))) AS partner")
         .groupBy("item", "partner")
-        .agg(F.sum("weight").alias("proposals"))
+        .agg(F.sum("weight").alias("weight"))
     )
-    # An item holds back fewer baskets than the support, which bounds this list.
-    held = F.collect_list(F.struct("weight", "partners")).alias("held")
-    held_back = limited.where("held_back").groupBy("item").agg(held)
-    confirmations = "aggregate(held, 0L, (n, each) -> n + IF(array_contains(each.partners, partner), each.weight, 0))"
+    proposed = materialize(proposed, "proposed-pairs")
+    contents = members.join(held, "basket", "left_semi").selectExpr("basket", "item AS partner")
+    confirmed = proposed.drop("weight").join(held, "item").join(contents, ["basket", "partner"], "left_semi")
     return (
-        proposed.join(held_back, "item", "left")
-        .withColumn("support", F.expr(f"proposals + coalesce({confirmations}, 0)"))
+        proposed.unionByName(confirmed.select(proposed.columns))
+        .groupBy("item", "partner")
+        .agg(F.sum("weight").alias("support"))
         .where(F.col("support") >= min_support)
         .join(supports, "item")
         .join(supports.toDF("partner", "partner_support"), "partner")
