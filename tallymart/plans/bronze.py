@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymart.operators.summaries import union_all
+from tallymart.operators.summaries import fingerprint, union_all
 from tallymart.schema.extracts import EXTRACTS
 from tallymart.schema.table import TEXT, Table
 from tallymart.session import in_parallel
-from tallymart.sources.csv_files import read_records
+from tallymart.sources.csv_files import read_records, steady_splits
 from tallymart.sources.csv_records import data_records, parse_records
 from tallymart.sources.literals import literal_rows
 from tallymart.sources.parquet import SourceFolder
@@ -42,6 +42,24 @@ def attach_extracts(warehouse: Warehouse, source: SourceFolder, *names: str) ->
     warehouse.commit(versions, {DELIVERIES: []})
 
 
+def stage_extracts(warehouse: Warehouse, extracts: Mapping[str, DataFrame]) -> dict[str, Version]:
+    """Stage all eight bronze tables from rows that are typed already."""
+
+    def stage(name: str) -> Version:
+        return warehouse.stage(f"bronze.{name}", extracts[name].to(_bronze_schema(EXTRACTS[name])))
+
+    return {f"bronze.{name}": staged for name, staged in in_parallel(warehouse.spark, stage, EXTRACTS).items()}
+
+
+def delivery_id(warehouse: Warehouse, staged: Mapping[str, Version]) -> str:
+    """A name for a staged delivery that depends on each extract's rows alone: not on their order, files or times."""
+    parts = []
+    for name, table in EXTRACTS.items():
+        values = F.array(*(F.col(column).cast("string") for column in table.columns)).alias("values")
+        parts.append(warehouse.read(staged[f"bronze.{name}"]).select(F.lit(name).alias("extract"), values))
+    return fingerprint(union_all(parts))
+
+
 def stage_files(
     warehouse: Warehouse, locations: Mapping[str, str], fractional_seconds: bool = False
 ) -> dict[str, Version]:
@@ -68,7 +86,8 @@ def stage_files(
         tallies.append(_tally(warehouse.read(parsed.rows), records=1, loaded_rows=1))
         return parsed, union_all(tallies).withColumn("extract_name", F.lit(name))
 
-    staged = in_parallel(spark, stage, EXTRACTS)
+    with steady_splits(spark):
+        staged = in_parallel(spark, stage, EXTRACTS)
     report = (
         union_all(tallies for _, tallies in staged.values())
         .groupBy("extract_name", "file_name")

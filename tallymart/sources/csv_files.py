@@ -1,14 +1,22 @@
 """CSV files with a header, read in parallel even where quoted text holds line breaks."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymart.schema.extracts import EXTRACTS
-from tallymart.session import materialize, with_defaults
+from tallymart.session import materialize, while_set
 from tallymart.sources.files import Folder
 
-# A quote that stays open for more than this is a stray one, and makes its file malformed.
-MAX_QUOTED_BYTES = 256 * 2**20
+# Lines are handled in blocks of at most this many from one split, so that even a compressed file is spread out.
+BLOCK_LINES = 2**18
+_BLOCK = ["path", "split", "block"]
+
+# A quote opens a field only at the field's start, and closes it only before a comma or the end of the line.
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+LEAVES_FIELD_OPEN = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_CONTINUES_FIELD = rf'\A{_QUOTED_TEXT}(?:\z|",|"\r?\z)'
 
 
 def find_extracts(spark: SparkSession, delivery: str) -> dict[str, str]:
@@ -36,82 +44,107 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
+def steady_splits(spark: SparkSession) -> AbstractContextManager:
+    """The context in which to read and store records. Outside it, the split size follows the number of executors."""
+    return while_set(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+
+
 def read_records(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     """The files at a location (``file_name``) and their records (``file_name``, ``record_text``).
 
-    Headers are skipped. A subfolder counts as one file in parts, as Spark itself writes them.
+    Headers are skipped. A subfolder counts as one file in parts, as Spark itself writes them. Lines are joined
+    only from a quote that opens a field to one that properly closes it, so a stray quote spoils one record.
 
-    Spark's ``multiLine`` mode gives each file to one task, however large. Here files are split as
-    plain text. A line break lies inside a record exactly if an odd number of quotes precedes it in
-    the file, so a first pass counts quotes per split. Only splits with such a break are shuffled.
+    Spark's ``multiLine`` mode gives each file to one task, however large. Here files are split as plain
+    text. A line starts either inside a quoted field or not, and a first pass works out, for both cases, how each
+    block of lines ends. Chaining the blocks gives their true states. Only those with an open field are shuffled.
     """
     lines = _numbered_lines(spark, location)
-    splits = _describe_splits(lines).withColumn("file_name", _file_name(Folder(spark, location).depth))
-    splits = materialize(splits, "csv-splits")
-    is_header = F.when(F.expr("line >= first_line AND line <= last_line"), F.expr("split = 0 AND line = first_line"))
-    placed = lines.join(splits, ["path", "split"], "left").withColumn(
+    blocks = _describe_blocks(lines).withColumn("file_name", _file_name(Folder(spark, location).depth))
+    blocks = materialize(blocks, "csv-blocks")
+    is_header = F.when(F.expr("line BETWEEN first_line AND last_line"), F.expr("starts_file AND line = first_line"))
+    placed = lines.join(blocks, _BLOCK, "left").withColumn(
         "is_header", is_header.otherwise(F.raise_error(f"{location} was split differently in two passes"))
     )
-    has_inner_breaks = F.expr("(pairs_in_file > 0 AND (odd_lines > 0 OR odd_lines_before % 2 = 1)) IS TRUE")
+    has_open_field = F.expr("(starts_open OR has_opener) IS TRUE")
 
-    records = placed.where(~has_inner_breaks).select("file_name", "is_header", "value")
-    if not splits.where(has_inner_breaks).isEmpty():
-        records = records.union(_join_broken_lines(placed.where(has_inner_breaks)))
+    records = placed.where(~has_open_field).select("file_name", "is_header", "value")
+    if not blocks.where(has_open_field).isEmpty():
+        records = records.union(_join_broken_lines(placed.where(has_open_field)))
     text = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)")
     return (
-        splits.select("file_name").distinct(),
+        blocks.select("file_name").distinct(),
         records.where(~F.col("is_header")).select("file_name", text.alias("record_text")),
     )
 
 
 def _numbered_lines(spark: SparkSession, location: str) -> DataFrame:
-    # By default the split size follows the number of executors, which may change between two passes.
-    with_defaults(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
-    return spark.read.text(location, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "value",
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd_quotes""",
+    """Each line with its effect on the state: it ``sets`` it to a value, ``flips`` it, or leaves it as it is.
+
+    A line that cannot continue an open field shows that the field's quote was a stray one, and starts afresh.
+    """
+    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "value", "_metadata.file_path AS path", "_metadata.file_block_start AS split", "monotonically_increasing_id() line"
+    )
+    text = F.col("value")
+    has_quote = text.contains('"')
+    stays_open = ~has_quote | F.concat(F.lit('"'), text).rlike(LEAVES_FIELD_OPEN)
+    return (
+        lines.withColumn("block", F.expr(f"line div {BLOCK_LINES}"))
+        .withColumn("opens", has_quote & text.rlike(LEAVES_FIELD_OPEN))
+        .withColumn("continues", ~has_quote | text.rlike(_CONTINUES_FIELD))
+        .withColumn("stays_open", F.when(F.col("continues"), stays_open).otherwise(F.col("opens")))
+        .selectExpr("*", "IF(opens = stays_open, int(opens), NULL) AS sets", "int(opens AND NOT stays_open) AS flips")
     )
 
 
-def _describe_splits(lines: DataFrame) -> DataFrame:
-    """One row per split: its range of lines, and the lines with an odd number of quotes in and before it."""
-    file = Window.partitionBy("path")
-    wholly_quoted = F.expr("IF(odd_lines = 0 AND odd_lines_before % 2 = 1, bytes, 0)")
-    has_stray_quote = F.max("quoted_bytes").over(file) > MAX_QUOTED_BYTES
-    return (
-        lines.groupBy("path", "split")
-        .agg(
-            F.min("line").alias("first_line"),
-            F.max("line").alias("last_line"),
-            F.sum("odd_quotes").alias("odd_lines"),
-            F.sum(F.octet_length("value")).alias("bytes"),
-        )
-        .withColumn("odd_lines_before", F.sum("odd_lines").over(file.orderBy("split")) - F.col("odd_lines"))
-        .withColumn("quoted_bytes", F.sum(wholly_quoted).over(file.orderBy("odd_lines_before").rangeBetween(0, 0)))
-        .withColumn("pairs_in_file", F.when(has_stray_quote, 0).otherwise(F.floor(F.sum("odd_lines").over(file) / 2)))
+def _describe_blocks(lines: DataFrame) -> DataFrame:
+    """One row per block: its range of lines, and whether it ``starts_open``, inside a quoted field."""
+    blocks = lines.groupBy(_BLOCK).agg(
+        F.min("line").alias("first_line"),
+        F.max("line").alias("last_line"),
+        F.max("opens").alias("has_opener"),
+        F.expr("max(2 * line + sets) AS last_set"),
+        F.expr("collect_list(IF(flips = 1, 2 * line, NULL)) AS flipping"),
+    )
+    effects = blocks.selectExpr(
+        "* EXCEPT (flipping)", "last_set % 2 AS sets", "size(filter(flipping, at -> at > coalesce(last_set, -1))) AS flips"
+    )
+    in_file = Window.partitionBy("path").orderBy("split", "block")
+    return _with_states(effects, in_file, F.lit(False)).select(
+        *_BLOCK, "first_line", "last_line", "has_opener", "starts_open", (F.rank().over(in_file) == 1).alias("starts_file")
     )
 
 
-def _join_broken_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines from a file's first odd-quoted line to its second, its third to its fourth, and so on.
+def _with_states(steps: DataFrame, order: WindowSpec, first_starts_open: Column) -> DataFrame:
+    """Whether each line or block ``starts_open``: the last value that was set, flipped as often as there were flips since."""
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    counted = steps.withColumn("flips_before", F.coalesce(F.sum("flips").over(earlier), F.lit(0)))
+    base = F.last(F.expr("sets + flips_before"), ignorenulls=True).over(earlier)
+    return counted.withColumn("starts_open", (F.coalesce(base, first_starts_open.cast("int")) + F.col("flips_before")) % 2 == 1)
 
-    A quote that is never closed joins nothing: its line stays a record of its own, and is malformed.
-    """
-    in_split = Window.partitionBy("path", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    odd_before = F.col("odd_lines_before") + F.sum("odd_quotes").over(in_split) - F.col("odd_quotes")
-    counted = lines.withColumn("odd_before", odd_before).withColumn("pair", F.expr("odd_before div 2"))
-    is_piece = F.expr("(odd_quotes = 1 OR odd_before % 2 = 1) AND pair < pairs_in_file")
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
+
+def _join_broken_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record whose open field gets closed. The lines of any other stay records of their own."""
+    in_block = Window.partitionBy(_BLOCK).orderBy("line")
+    start = F.last(F.expr("IF(starts_open AND continues, NULL, struct(split, line))"), ignorenulls=True).over(in_block)
+    lines = _with_states(lines, in_block, F.col("starts_open")).withColumn("start", start)
+    roles = ("IF(starts_open AND continues, true, opens) AS is_piece", "starts_open AND continues AND NOT stays_open closes")
+    columns = ["file_name", "is_header", "value"]
+    lines = materialize(lines.selectExpr(*_BLOCK, "line", "start", *roles, *columns), "csv-lines")
+
+    earlier_blocks = Window.partitionBy("path").orderBy("split", "block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = lines.groupBy(_BLOCK).agg(F.max("start").alias("carried"))
+    carried = carried.withColumn("carried", F.max("carried").over(earlier_blocks))
+    pieces = lines.where("is_piece").join(carried, _BLOCK).withColumn("start", F.coalesce("start", "carried"))
+    closed = pieces.where("closes").selectExpr("path", "start", "true AS is_closed")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
     joined = (
-        counted.where(is_piece)
-        .groupBy("file_name", "path", "pair")
-        .agg(F.max("is_header").alias("is_header"), F.array_join(pieces["value"], "\n").alias("value"))
+        pieces.join(closed, ["path", "start"], "left")
+        .groupBy("file_name", "path", F.expr("IF(is_closed, start, struct(split, line))"))
+        .agg(F.max("is_header").alias("is_header"), F.array_join(in_order["value"], "\n").alias("value"))
     )
-    columns = ["file_name", "is_header", "value"]
-    return counted.where(~is_piece).select(columns).union(joined.select(columns))
+    return lines.where("NOT is_piece").select(columns).union(joined.select(columns))
 
 
 def _file_name(location_depth: int) -> Column:

@@ -85,13 +85,18 @@ def test_records_are_whole_wherever_a_file_is_split(spark, tmp_path, set_option,
     assert_same_rows(found, [("a.csv", text) for text in texts])
 
 
-def test_stray_quotes_far_apart_do_not_swallow_the_lines_between_them(spark, tmp_path, set_option, monkeypatch):
-    texts = ['5" disk', *(f"{number},plain" for number in range(300)), '3" disk']
-    (tmp_path / "a.csv").write_text("\n".join(["header", *texts]))
-    set_option("spark.sql.files.maxPartitionBytes", 400)
-    monkeypatch.setattr("tallymart.sources.csv_files.MAX_QUOTED_BYTES", 1000)
+@pytest.mark.parametrize("split_bytes", [300, 2**20])
+def test_records_and_stray_quotes_are_the_same_in_any_layout(spark, tmp_path, set_option, monkeypatch, split_bytes):
+    kinds = ['5" disk,1', "plain,2", '"a",b"c', '"\n",3', '4,"\n\n""\n","x\ny"', ('5,"stray', "plain,6", '7,"one\ntwo"')]
+    chosen = [csv_text(["long", "text\n" * 300]), *random.Random(1).choices(kinds, k=120), ('"unclosed', "8", "9")]
+    texts = [text for each in chosen for text in ([each] if isinstance(each, str) else each)]
+    content = "\n".join(["header", *texts]).encode()
+    (tmp_path / "a.csv").write_bytes(content)
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(content))
+    set_option("spark.sql.files.maxPartitionBytes", split_bytes)
+    monkeypatch.setattr("tallymart.sources.csv_files.BLOCK_LINES", 7)
     _, found = read_records(spark, str(tmp_path))
-    assert_same_rows(found, [("a.csv", text) for text in texts])
+    assert_same_rows(found, [(name, text) for name in ("a.csv", "b.csv.gz") for text in texts])
 
 
 def test_a_change_of_splits_between_the_passes_fails_instead_of_losing_rows(spark, tmp_path, set_option):
@@ -133,6 +138,8 @@ def test_a_file_with_a_malformed_record_adds_no_row(spark, tmp_path):
     (tmp_path / "order_payments").mkdir()
     (tmp_path / "order_payments" / "good.csv").write_text("h\no1,1,wallet,1,5.00\no1,1,wallet,1,5.00\n")
     (tmp_path / "order_payments" / "bad.csv").write_text("h\no2,1,wallet,1,5.00\no3,one,wallet,1,5.00\n")
+    inch_mark = 'o4,1,5" card,1,5.00'
+    (tmp_path / "order_payments" / "inch.csv").write_text("\n".join(["h", inch_mark, *["o5,1,a,1,5"] * 300, inch_mark]))
     (tmp_path / "sellers.csv").write_text("h\n")
     warehouse = Warehouse.temporary(spark)
     for _ in range(2):
@@ -141,8 +148,12 @@ def test_a_file_with_a_malformed_record_adds_no_row(spark, tmp_path):
     assert rows_of(report) == [
         ("order_payments", "bad.csv", 2, 1, "aborted", 0),
         ("order_payments", "good.csv", 2, 0, "loaded", 2),
+        ("order_payments", "inch.csv", 302, 2, "aborted", 0),
         ("sellers", "sellers.csv", 0, 0, "loaded", 0),
     ]
     assert warehouse.layer("bronze").keys() == EXTRACTS.keys()
     assert rows_of(warehouse.table("bronze.order_payments")) == [("o1", 1, "wallet", 1, Decimal(5), "good.csv")] * 2
-    assert rows_of(warehouse.table(MALFORMED_RECORDS)) == [("order_payments", "bad.csv", "o3,one,wallet,1,5.00")]
+    assert rows_of(warehouse.table(MALFORMED_RECORDS)) == [
+        ("order_payments", "bad.csv", "o3,one,wallet,1,5.00"),
+        *[("order_payments", "inch.csv", inch_mark)] * 2,
+    ]
