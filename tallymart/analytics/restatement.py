@@ -1,6 +1,7 @@
 """A stored table of monthly revenue that follows late changes of orders."""
 
 from collections.abc import Mapping
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,37 +13,41 @@ from tallymart.plans.calendar import Calendar
 from tallymart.plans.feeds import stage_updates
 from tallymart.plans.star import VirtualStar
 from tallymart.schema.extracts import ORDERS
-from tallymart.sources.warehouse import Warehouse
+from tallymart.sources.warehouse import Version, Warehouse
 
 MONTHLY_REVENUE = "reports.monthly_revenue"
 
+# The mark that names the state of silver which the table reflects.
+REFLECTED_STATE = "monthly_revenue_state"
+
 
 def write_monthly_revenue(warehouse: Warehouse) -> DataFrame:
-    """Compute the table in full from silver. Do so again after any load other than ``restate``."""
+    """Compute the table in full from silver."""
     silver = warehouse.layer("silver")
-    return warehouse.replace(MONTHLY_REVENUE, _monthly(silver, None, Calendar(silver)))
+    staged = warehouse.stage(MONTHLY_REVENUE, _monthly(silver, None, Calendar(silver)))
+    warehouse.commit({MONTHLY_REVENUE: staged}, {REFLECTED_STATE: _silver_state(warehouse, {})})
+    return warehouse.table(MONTHLY_REVENUE)
 
 
 def restate(warehouse: Warehouse, order_updates: DataFrame) -> DataFrame:
     """Merge order changes into the warehouse and correct the months that they affect, in one commit.
 
     Only the changed orders are valued, as they were and as they are, and the difference is booked.
-    Changes that were merged before are no changes, so applying them again books nothing.
+    Changes that were merged before are no changes, so applying them again books nothing. If another
+    load has changed silver since the table was written, it is first computed in full.
     """
+    if warehouse.marks.get(REFLECTED_STATE) != _silver_state(warehouse, {}):
+        write_monthly_revenue(warehouse)
     change, ignored = stage_updates(warehouse, ORDERS, order_updates)
     orders = None if change.moves_calendar_start else change.touched_keys("orders")
     was = _monthly(change.before, orders, change.calendar_before)
     now = _monthly(change.after, orders, change.calendar_after)
     taken_back = was.selectExpr("year_month", "-total_revenue", "-total_orders")
-    differences = _add_up(now, taken_back).where("total_revenue <> 0 OR total_orders <> 0")
-    booked = warehouse.stage(MONTHLY_REVENUE, differences)
-
-    months = booked.keeping("year_month")
-    stored = having_key(warehouse.table(MONTHLY_REVENUE), warehouse.read(months))
-    corrected = warehouse.stage(MONTHLY_REVENUE, _add_up(stored, warehouse.read(booked)).where("total_orders > 0"))
-    report = {MONTHLY_REVENUE: warehouse.patched(MONTHLY_REVENUE, months, corrected)}
+    corrected = _add_up(warehouse.table(MONTHLY_REVENUE).union(now), taken_back).where("total_orders > 0")
+    report = {MONTHLY_REVENUE: warehouse.stage(MONTHLY_REVENUE, corrected)}
     gold = change.stage_gold()
-    warehouse.commit(change.versions | ignored | gold.versions | report, gold.marks)
+    marks = gold.marks | {REFLECTED_STATE: _silver_state(warehouse, change.versions)}
+    warehouse.commit(change.versions | ignored | gold.versions | report, marks)
     return warehouse.table(MONTHLY_REVENUE)
 
 
@@ -61,6 +66,12 @@ def compare_revenue(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _silver_state(warehouse: Warehouse, staged: Mapping[str, Version]) -> str:
+    """Folders never change, so a digest of their names stands for their rows."""
+    versions = {name: warehouse.version(name) for name in warehouse.names if name.startswith("silver.")} | staged
+    return sha256("\n".join(sorted(folder for held in versions.values() for folder in held.folders)).encode()).hexdigest()
+
+
 def _monthly(silver: Mapping[str, DataFrame], order_ids: DataFrame | None, calendar: Calendar) -> DataFrame:
     """The revenue of some orders, or of all, under the calendar of the whole layer."""
     tables = dict(silver)

@@ -1,16 +1,11 @@
-"""Joins that stay balanced when one key is hot, and that leave a large table where it lies if they can."""
+"""Joins that stay balanced when one key is hot, and joins that pick rows by their keys."""
 
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.session import fits_broadcast, materialize
-
-# The most 64-bit words of a Bloom filter: a table of 64 MB that lets 2% of other keys pass at 25 million keys.
-FILTER_WORDS = 2**22
-
 
 def attach(rows: DataFrame, parent: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Add the columns that ``rows`` lacks from a parent that has one row per key.
@@ -27,50 +22,17 @@ def attach(rows: DataFrame, parent: DataFrame, key: str, how: str = "inner") ->
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a row of ``keys`` in all of its columns, null matching null.
 
-    If the keys are too many to broadcast, a Bloom filter of them is, and only the rows that pass it are
-    shuffled for the exact comparison. Keys of unknown size are stored first, to learn it.
+    Pass stored keys: Spark then knows their size, and leaves ``rows`` unshuffled if they are few.
     """
-    if not fits_broadcast(keys):
-        keys = materialize(keys.distinct(), "keys")
-    if fits_broadcast(keys):
-        return _match(rows, keys, "left_semi")
-    return _match_candidates(_screened(rows, keys), keys, "left_semi").select(rows.columns)
+    return _match(rows, keys, "left_semi")
 
 
 def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The other rows, for stored keys. Those that the Bloom filter rules out are not shuffled."""
-    if fits_broadcast(keys):
-        return _match(rows, keys, "left_anti")
-    screened = _screened(rows, keys)
-    return screened.where("NOT _may_match").union(_match_candidates(screened, keys, "left_anti")).select(rows.columns)
+    """The other rows."""
+    return _match(rows, keys, "left_anti")
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
     same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns))
     return rows.join(wanted, same_key, how)
-
-
-def _screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Add ``_may_match``, which is false only for a row whose key is surely not among ``keys``.
-
-    A key sets three bits of one word, so one lookup tests it (Putze, Sanders and Singler, 2007).
-    """
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {offset}) & 63))" for offset in (0, 6, 12)))
-    words = _hashed(keys, keys.columns).groupBy(_word().alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    looked_up = _hashed(rows, keys.columns).join(F.broadcast(words), _word() == F.col("_word"), "left")
-    return looked_up.withColumn("_may_match", F.col("_bits").bitwiseAND(bits).eqNullSafe(bits))
-
-
-def _match_candidates(screened: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Comparing the filter's word as well keeps the optimizer from moving this join ahead of the filter."""
-    with_words = _hashed(keys, keys.columns).select(*keys.columns, _word().alias("_word"))
-    return _match(screened.where("_may_match"), with_words, how)
-
-
-def _hashed(rows: DataFrame, key: list[str]) -> DataFrame:
-    return rows.withColumn("_hash", F.xxhash64(*key))
-
-
-def _word() -> Column:
-    return F.expr(f"pmod(shiftright(_hash, 18), {FILTER_WORDS})")

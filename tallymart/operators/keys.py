@@ -31,3 +31,15 @@ def extend_keys(rows: DataFrame, natural_key: Sequence[str], name: str, known: D
     known = known.select(name, *natural_key)
     unknown = rows.select(natural_key).join(known, natural_key, "left_anti")
     return rows.join(known.union(number_rows(unknown, natural_key, name, after)), natural_key)
+
+
+def number_in_time(rows: DataFrame, key: str, time: str, name: str) -> DataFrame:
+    """Number each key's rows from 1 by their distinct times, null first. A busy key is ranked hour by hour."""
+    hourly = rows.withColumn("_hour", F.expr(f"coalesce(unix_date(date({time})) * 24 + hour({time}), {-(2**31)})"))
+    rows_before = F.sum("count").over(Window.partitionBy(key).orderBy("_hour")) - F.col("count")
+    offsets = hourly.groupBy(key, "_hour").count().select(key, "_hour", rows_before.alias("_offset"))
+    return (
+        hourly.withColumn("_rank", F.row_number().over(Window.partitionBy(key, "_hour").orderBy(time)))
+        .join(offsets, [key, "_hour"])
+        .select(*rows.columns, F.expr("_offset + _rank").alias(name))
+    )

@@ -1,6 +1,6 @@
 """Which silver rows enter the dimensional model, and what is derived for them on the way.
 
-Nothing here writes or assigns keys. The gold load passes keyed dimensions in and stores the result;
+Nothing here writes a table or assigns keys. The gold load passes keyed dimensions in and stores the result;
 reports that run straight on the extracts use the same functions on natural ids.
 """
 
@@ -18,6 +18,7 @@ from tallymart.plans.calendar import Calendar
 from tallymart.schema.extracts import EXTRACTS
 from tallymart.schema.gold import APPROVAL, CARRIER, DATE_ROLES, DELIVERY, DIM_PRODUCT, DIM_SELLER, ESTIMATE, PURCHASE
 from tallymart.schema.table import Table
+from tallymart.session import materialize
 
 
 def is_complete(dimension: Table) -> Column:
@@ -72,6 +73,7 @@ def with_customer_type(rows: DataFrame, customers: DataFrame, orders: DataFrame)
 def with_customer_type_of_few(rows: DataFrame, persons: DataFrame, silver: Mapping[str, DataFrame]) -> DataFrame:
     """The same for the rows of some persons, shuffling only their records and orders."""
     customers = having_key(silver["customers"], persons.select("customer_unique_id"))
+    customers = materialize(customers.select("customer_id", "customer_unique_id"), "keys")
     return with_customer_type(rows, customers, having_key(silver["orders"], customers.select("customer_id")))
 
 

@@ -42,7 +42,7 @@ WAVES = (tuple(DIMENSIONS), ("fact_orders",), ("fact_sales", "fact_payments", "f
 class GoldLoad:
     """Stages gold tables from silver ones. The caller commits ``versions`` and ``marks``.
 
-    A table that has an entry in ``scopes`` is rebuilt for those staged keys only, and patched.
+    A table that has an entry in ``scopes`` is rebuilt for those staged keys only, in the months that they touch.
     A silver table that is not given counts as empty.
     """
 
@@ -74,14 +74,13 @@ class GoldLoad:
     def rows(self, name: str) -> DataFrame:
         """The rows that this load writes to a table, given the tables of the earlier waves."""
         table = GOLD[name]
-        rows = (self._fact(name) if name in FACTS else self._dimension(table)).to(table.schema)
-        return rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
+        return (self._fact(name) if name in FACTS else self._dimension(table)).to(table.schema)
 
     def _write(self, name: str) -> None:
-        staged = self._new_rows[name] = self.warehouse.stage(f"gold.{name}", self.rows(name))
-        if name in self.scopes:
-            staged = self.warehouse.patched(f"gold.{name}", self.scopes[name], staged)
-        self.versions[f"gold.{name}"] = staged
+        warehouse, target = self.warehouse, f"gold.{name}"
+        stage = warehouse.stage_by_month if name in FACTS and name not in self.scopes else warehouse.stage
+        rows = self._new_rows[name] = stage(target, self.rows(name))
+        self.versions[target] = warehouse.replacing(target, self.scopes[name], rows) if name in self.scopes else rows
 
     def _dimension(self, table: Table) -> DataFrame:
         if table.name == "dim_date":

@@ -13,17 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Settings that the jobs rely on at scale. A value that the user has set always wins.
-RUNTIME_DEFAULTS = {
-    # Split a hot join key even if the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams accept rows however late, so their state has to live on disk.
+# The streams accept rows however late, so their state has to live on disk.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A fact has a folder per month. Listing so few directly is quicker than starting a job for it.
+LISTING_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
+
+# Settings that the jobs rely on at scale. A value that the user has set always wins.
+RUNTIME_DEFAULTS = {
+    # Split a hot join key even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **STREAM_DEFAULTS,
+    **LISTING_DEFAULTS,
+}
+
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -40,21 +48,16 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tallymart").config(map={**STARTUP_DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return with_defaults(builder.getOrCreate())
-
-
-def with_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> SparkSession:
-    """Give a session those of the defaults that it does not set itself."""
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    spark = builder.getOrCreate()
+    for name in _unset(spark, RUNTIME_DEFAULTS):
+        spark.conf.set(name, RUNTIME_DEFAULTS[name])
     return spark
 
 
 @contextmanager
 def while_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply those of the defaults that the session does not set itself, and take them back afterwards."""
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    missing = _unset(spark, defaults)
     for name in missing:
         spark.conf.set(name, defaults[name])
     try:
@@ -65,7 +68,10 @@ def while_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a session on a single machine may leave that unset; it then gets a temporary folder.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -86,12 +92,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size lets it broadcast them."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
@@ -99,3 +99,7 @@ def in_parallel(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
         return {item: job.result() for item, job in running.items()}
+
+
+def _unset(spark: SparkSession, names: Iterable[str]) -> list[str]:
+    return [name for name in names if spark.conf.get(name, None) is None]

@@ -10,15 +10,16 @@ def publish_layer(warehouse: Warehouse, layer: str, schema_name: str | None = No
     """Make a layer's current tables readable as ``<schema>.<table>`` in the session's catalog.
 
     The catalog's tables are external, and publishing again points them at the new folders. A catalog
-    table has a single location, so a table that lies in several folders is first compacted.
+    table has a single location, so a table that several jobs have written to is first compacted.
     """
     spark, schema_name = warehouse.spark, schema_name or layer
-    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": schema_name})
+    location = {"name": schema_name, "folder": f"{warehouse.root}/_catalog"}
+    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", location)
     for short_name in warehouse.layer(layer):
-        version = warehouse.compact(f"{layer}.{short_name}")
-        entry, folder = f"{schema_name}.{short_name}", version.folders[0]
+        entry, folder = f"{schema_name}.{short_name}", warehouse.compact(f"{layer}.{short_name}")
+        version = warehouse.version(f"{layer}.{short_name}")
         if not spark.catalog.tableExists(entry):
-            spark.catalog.createTable(entry, folder, "parquet", version.schema)
+            spark.catalog.createTable(entry, folder, "parquet", version.schema, recursiveFileLookup="true")
             continue
         if spark.catalog.getTable(entry).tableType != "EXTERNAL" or spark.table(entry).columns != version.schema.names:
             raise ValueError(f"{entry} exists, but is a managed table or has other columns")

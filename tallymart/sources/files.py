@@ -25,6 +25,11 @@ class Folder:
         """The number of steps from the file system's root."""
         return self._path.depth()
 
+    @property
+    def size(self) -> int:
+        """The bytes in all files below it."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """Locations of the entries that match a glob pattern, sorted."""
         matches = self._system.globStatus(self._child(pattern)) or []

@@ -3,34 +3,37 @@
 A job first *stages* its output in new folders, which nobody reads yet, and then *commits* one small
 JSON file that names the current folders of every table. A job that stops early has changed nothing,
 facts never meet the dimensions of another load, and no file is ever overwritten or deleted.
+A table is just the rows in its folders. A dated table has one per month, and a change swaps those it touches.
 """
 
 import json
 import threading
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymart.operators.joins import lacking_key
-from tallymart.operators.summaries import union_all
-from tallymart.session import scratch_folder, with_defaults
+from tallymart.operators.joins import having_key, lacking_key
+from tallymart.schema.extracts import EXTRACTS
+from tallymart.schema.gold import GOLD
+from tallymart.schema.table import TIME, Table
+from tallymart.session import LISTING_DEFAULTS, scratch_folder, while_set
 from tallymart.sources.files import Folder
 from tallymart.sources.literals import literal_rows
 
-# Each patch costs readers an anti join, so a table's patches are merged when there are more than this.
-MAX_PATCHES = 4
+# The folders of a dated table are named ``month_key=yyyyMM``; rows without a date lie in month 0.
+MONTH = "month_key"
 
-
-class Patch(NamedTuple):
-    """Rows that take the place of all earlier rows whose ``key`` is listed in ``key_folders``."""
-
-    key: Sequence[str]
-    key_folders: Sequence[str]
-    row_folders: Sequence[str]
+_DATED_TABLES = {
+    f"{layer}.{name}": table
+    for layer, tables in {"silver": EXTRACTS, "gold": GOLD, "released": GOLD}.items()
+    for name, table in tables.items()
+    if table.dated_by
+}
 
 
 class Version(NamedTuple):
@@ -38,7 +41,6 @@ class Version(NamedTuple):
 
     schema: StructType
     folders: tuple[str, ...] = ()
-    patches: tuple[Patch, ...] = ()
 
     @classmethod
     def together(cls, parts: Sequence["Version"]) -> "Version":
@@ -49,6 +51,11 @@ class Version(NamedTuple):
         """The same files, seen with only these columns."""
         return self._replace(schema=StructType([self.schema[name] for name in columns]))
 
+    def in_months(self, first: int, last: int) -> "Version":
+        """Without the folders of other months than these, as yyyyMM, so that a reader doesn't even list them."""
+        wanted = (folder for folder in self.folders if (month := _month_of(folder)) is None or first <= month <= last)
+        return self._replace(folders=tuple(wanted))
+
 
 class Warehouse:
     """Tables named ``layer.table`` under one root, as of the latest commit when it was opened.
@@ -58,10 +65,11 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = with_defaults(spark)
+        self.spark = spark
         self.root = Folder(spark, root).location
         self._commits = Folder(spark, f"{self.root}/_commits")
         self._lock = threading.Lock()
+        self._opened = lru_cache(maxsize=64)(self._scan)
         self._number = self._latest_commit()
         self._versions, self.marks = self._load_commit(self._number) if self._number else ({}, {})
 
@@ -92,14 +100,8 @@ class Warehouse:
         return {name.removeprefix(prefix): self.read(held) for name, held in versions if name.startswith(prefix)}
 
     def read(self, version: Version) -> DataFrame:
-        """The rows of a version, be it committed or only staged."""
-        layers = []
-        for age, folders in enumerate([version.folders, *(patch.row_folders for patch in version.patches)]):
-            rows = self._scan(version.schema, *folders)
-            if later := version.patches[age:]:
-                rows = lacking_key(rows, self._patched_keys(version.schema, later))
-            layers.append(rows)
-        return union_all(layers)
+        """The rows of a version, be it committed or only staged. Folders never change, so they are listed once."""
+        return self._opened(version.schema.json(), version.folders).toDF(*version.schema.names)
 
     def new_folder(self, name: str) -> str:
         """An unused location for the files of a table or model."""
@@ -109,40 +111,38 @@ class Warehouse:
         """Write rows that are to replace a table's contents."""
         return Version(rows.schema, (self._write(name, rows),))
 
+    def stage_by_month(self, name: str, rows: DataFrame) -> Version:
+        """The same, for a dated table in a folder per month and sorted by date. A large month is still many tasks."""
+        if not (table := _DATED_TABLES.get(name)):
+            return self.stage(name, rows)
+        dealt = rows.withColumn(MONTH, _month(table)).hint("rebalance", MONTH).sortWithinPartitions(MONTH, table.dated_by)
+        return Version(rows.schema, tuple(Folder(self.spark, self._write(name, dealt, MONTH)).find(f"{MONTH}=*")))
+
     def stage_split(self, name: str, rows: DataFrame, *conditions: Column) -> list[Version]:
         """Write rows once, as several versions: one per condition, by the first that holds, and one for the rest."""
         part = F.coalesce(*(F.when(holds, number) for number, holds in enumerate(conditions)), F.lit(len(conditions)))
         folder = Folder(self.spark, self._write(name, rows.withColumn("part", part), "part"))
         return [Version(rows.schema, tuple(folder.find(f"part={number}"))) for number in range(len(conditions) + 1)]
 
-    def patched(self, name: str, keys: Version, rows: Version) -> Version:
-        """The table without its rows of the staged ``keys``, and with the staged ``rows``.
+    def replacing(self, name: str, keys: Version, rows: Version) -> Version:
+        """Stage the table without its rows of the staged ``keys``, and with the staged ``rows``.
 
-        The table's other rows are not rewritten. A key that has no row in ``rows`` is withdrawn, and a
-        column that only one side has reads as null on the other.
+        Only the folders that hold one of the keys, or the month of a new row, are written anew. A key that has
+        no row in ``rows`` is withdrawn, and a column that only one side has reads as null on the other.
         """
-        if name not in self:
-            return rows
-        current = self.version(name)
-        if any(list(patch.key) != keys.schema.names for patch in current.patches):
-            raise ValueError(f"{name} has patches by another key than {keys.schema.names}; compact it first")
-        patches = (*current.patches, Patch(keys.schema.names, keys.folders, rows.folders))
-        added = [column for column in rows.schema if column.name not in current.schema.names]
-        schema = StructType([*current.schema, *added])
-        if len(patches) > MAX_PATCHES:
-            keys = self.stage(name, self._patched_keys(schema, patches).distinct())
-            rows = self.stage(name, self.read(Version(schema, (), patches)))
-            patches = (Patch(keys.schema.names, keys.folders, rows.folders),)
-        return Version(schema, current.folders, patches)
+        stored = self.version(name) if name in self else Version(rows.schema)
+        schema = StructType([*stored.schema, *(column for column in rows.schema if column.name not in stored.schema.names)])
+        touched = self._touched_folders(name, stored, keys, rows)
+        if touched or name in _DATED_TABLES:
+            remaining = lacking_key(self.read(Version(schema, touched)), self.read(keys))
+            rows = self.stage_by_month(name, remaining.unionByName(self.read(rows), allowMissingColumns=True))
+        untouched = (folder for folder in stored.folders if folder not in touched)
+        return self._with_few_folders(name, Version(schema, (*untouched, *rows.folders)))
 
     def appended(self, name: str, addition: Version) -> Version:
         """The table's current rows followed by staged ones."""
-        if name not in self:
-            return addition
-        current = self.version(name)
-        if current.patches:
-            current = self.stage(name, self.read(current))
-        return Version(addition.schema, current.folders + addition.folders)
+        earlier = self.version(name).folders if name in self else ()
+        return self._with_few_folders(name, Version(addition.schema, earlier + addition.folders))
 
     def commit(self, versions: Mapping[str, Version], marks: Mapping[str, Any] | None = None) -> None:
         """Make staged versions and marks current, all of them or none."""
@@ -157,30 +157,57 @@ class Warehouse:
         self.commit({name: self.stage(name, rows)})
         return self.table(name)
 
-    def compact(self, name: str) -> Version:
-        """Fold a table's appends and patches into one folder."""
-        version = self.version(name)
-        if version.patches or len(version.folders) != 1:
-            self.replace(name, self.read(version))
-        return self.version(name)
+    def compact(self, name: str) -> str:
+        """The one folder in or below which all of a table's files lie, and no others. It is written if there is none."""
+        folders = self.version(name).folders
+        roots = {folder.partition(f"/{MONTH}=")[0] for folder in folders}
+        if len(roots) == 1 and set(Folder(self.spark, *roots).find(f"{MONTH}=*")) <= set(folders):
+            return roots.pop()
+        staged = self.stage_by_month(name, self.table(name))
+        self.commit({name: staged if staged.folders else self.stage(name, self.read(staged))})
+        return self.compact(name)
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier states and stopped runs. They can be expired while no job is running."""
-        used = [mark for mark in self.marks.values() if isinstance(mark, str)]
-        for version in self._versions.values():
-            used += version.folders
-            used += (folder for patch in version.patches for folder in (*patch.key_folders, *patch.row_folders))
-        used_or_parent = {*used, *(folder.rpartition("/")[0] for folder in used)}
-        return [found for found in Folder(self.spark, self.root).find("[^_]*/*/*") if found not in used_or_parent]
-
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
+        used = {mark for mark in self.marks.values() if isinstance(mark, str)}
+        used.update(folder for version in self._versions.values() for folder in version.folders)
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        written = Folder(self.spark, self.root).find("[^_]*/*/*")
+        parts = (part for whole in partly_used.intersection(written) for part in Folder(self.spark, whole).find("*=*"))
+        return sorted({*written, *parts} - used - partly_used)
+
+    def _scan(self, schema_json: str, folders: tuple[str, ...]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(schema_json))
         if not folders:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _patched_keys(self, schema: StructType, patches: Sequence[Patch]) -> DataFrame:
-        key_schema = Version(schema).keeping(*patches[0].key).schema
-        return self._scan(key_schema, *(folder for patch in patches for folder in patch.key_folders))
+        with while_set(self.spark, LISTING_DEFAULTS):
+            return self.spark.read.schema(schema).parquet(*folders)
+
+    def _touched_folders(self, name: str, stored: Version, keys: Version, rows: Version) -> tuple[str, ...]:
+        """Found from the key columns alone. One row per folder or month is collected."""
+        if not stored.folders:
+            return ()
+        folder_name = F.regexp_extract("_metadata.file_path", r"([0-9a-f]{32}(?:/\w+=\d+)?)/[^/]*$", 1)
+        held = self._opened(stored.schema.json(), stored.folders).select(*keys.schema.names, folder_name.alias("_folder"))
+        endings = having_key(held, self.read(keys)).select("_folder")
+        if table := _DATED_TABLES.get(name):
+            endings = endings.union(self.read(rows).select(F.format_string(f"/{MONTH}=%d", _month(table))))
+        endings = tuple(ending for (ending,) in endings.distinct().collect())
+        return tuple(folder for folder in stored.folders if folder.endswith(endings))
+
+    def _with_few_folders(self, name: str, version: Version) -> Version:
+        """Merge the newest folders once they outweigh the one before them, as a binary counter carries.
+
+        Both the number of folders and the times that a row is rewritten then grow only logarithmically.
+        """
+        if name in _DATED_TABLES or len(version.folders) < 2:
+            return version
+        sizes = [Folder(self.spark, folder).size for folder in version.folders]
+        for first, size in enumerate(sizes[:-1]):
+            if size <= sum(sizes[first + 1 :]):
+                merged = self.stage(name, self.read(version._replace(folders=version.folders[first:])).hint("rebalance"))
+                return version._replace(folders=version.folders[:first] + merged.folders)
+        return version
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = self.new_folder(name)
@@ -199,10 +226,21 @@ class Warehouse:
 
     def _load_commit(self, number: int) -> tuple[dict[str, Version], dict[str, Any]]:
         commit = json.loads(self._commits.read_text(f"{number}.json"))
+        if any(held.get("patches") for held in commit["tables"].values()):
+            raise ValueError(f"{self.root} has tables with patches; compact it with version 0.1 first")
         versions = {
-            name: Version(
-                StructType.fromJson(held["schema"]), tuple(held["folders"]), tuple(map(Patch._make, held["patches"]))
-            )
+            name: Version(StructType.fromJson(held["schema"]), tuple(held["folders"]))
             for name, held in commit["tables"].items()
         }
         return versions, commit["marks"]
+
+
+def _month(table: Table) -> Column:
+    column = table.dated_by
+    month = f"year({column}) * 100 + month({column})" if table.field(column).type == TIME else f"{column} div 100"
+    return F.expr(f"int(greatest({month}, 0))")
+
+
+def _month_of(folder: str) -> int | None:
+    _, is_month, month = folder.rpartition(f"/{MONTH}=")
+    return int(month) if is_month else None

@@ -46,7 +46,7 @@ def monitor_delivery_limit(
             carried = earlier.where(F.expr("is_due AND delivery_date IS NULL") | is_clock)
             watched = warehouse.stage(WATCHED_ORDERS, carried.join(changed, "order_id", "left_anti").union(changed))
         breaches = warehouse.stage(BREACHES, _breaches(warehouse.read(watched), limit_days))
-        return {WATCHED_ORDERS: watched, BREACHES: warehouse.patched(BREACHES, watched.keeping("order_id"), breaches)}
+        return {WATCHED_ORDERS: watched, BREACHES: warehouse.replacing(BREACHES, watched.keeping("order_id"), breaches)}
 
     states = latest_rows(changes, ["order_id"], ["changed_at", "update_id"])
     return start_stream(states, warehouse, "delivery_limit", "update", stage, interval)

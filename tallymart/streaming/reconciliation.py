@@ -50,11 +50,11 @@ def reconcile_payments(
         changed = changed.selectExpr("order_id", "entry", *beyond_valid_row)
         changed = changed.where("entry IS NULL OR lines + payments > 0")
         orders, surplus = warehouse.stage_split(SURPLUS, changed, F.col("entry").isNull())
-        surplus = warehouse.patched(SURPLUS, surplus.keeping("order_id", "entry"), surplus)
+        surplus = warehouse.replacing(SURPLUS, surplus.keeping("order_id", "entry"), surplus)
         unbalanced = warehouse.stage(UNBALANCED_ORDERS, _unbalanced(warehouse.read(orders), warehouse.read(surplus)))
         return {
             SURPLUS: surplus,
-            UNBALANCED_ORDERS: warehouse.patched(UNBALANCED_ORDERS, orders.keeping("order_id"), unbalanced),
+            UNBALANCED_ORDERS: warehouse.replacing(UNBALANCED_ORDERS, orders.keeping("order_id"), unbalanced),
         }
 
     return start_stream(tallied, warehouse, "payment_reconciliation", "update", stage, interval)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymart.session import STREAM_DEFAULTS, while_set
 from tallymart.sources.warehouse import Version, Warehouse
 
 
@@ -32,4 +33,5 @@ def start_stream(
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.foreachBatch(write).start()
+    with while_set(rows.sparkSession, STREAM_DEFAULTS):
+        return writer.foreachBatch(write).start()

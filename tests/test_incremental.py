@@ -53,7 +53,8 @@ def as_records(spark, rows):
 def test_deliveries_add_up_to_a_full_load(spark, tmp_path, warehouse):
     first = marketplace.write_delivery(tmp_path / "first", WAITING)
     assert deliveries.add_files(warehouse, first)
-    assert not deliveries.add_files(warehouse, first)
+    reordered_copy = {name: rows[::-1] for name, rows in WAITING.items()}
+    assert not deliveries.add_files(warehouse, marketplace.write_delivery(tmp_path / "copy", reordered_copy))
 
     before = warehouse.layer("gold")
     second = {
@@ -70,7 +71,6 @@ def test_deliveries_add_up_to_a_full_load(spark, tmp_path, warehouse):
     assert not deliveries.add_records(Warehouse(spark, warehouse.root), as_records(spark, second))
     assert_equals_full_load(warehouse, marketplace.combined(flawless(), WAITING, second), tmp_path / "two")
     assert deliveries.compare_gold(before, warehouse.layer("gold")).where("moved_keys > 0").isEmpty()
-    assert len(warehouse.version("gold.fact_sales").patches) == 2
 
     earlier_start = {"orders": [order("o0", "c1", "2023-01-01")]}
     assert deliveries.add_records(warehouse, as_records(spark, earlier_start))
@@ -78,6 +78,14 @@ def test_deliveries_add_up_to_a_full_load(spark, tmp_path, warehouse):
     assert_equals_full_load(warehouse, everything, tmp_path / "three", ("gold",))
 
 
+def test_a_delivery_for_one_month_leaves_the_other_months_untouched(spark, warehouse):
+    before = {name: warehouse.version(f"gold.{name}") for name in ("fact_orders", "fact_sales")}
+    deliveries.add_records(warehouse, as_records(spark, {"orders": [order("o5", "c3")], "order_items": [line("o5")]}))
+    for name, was in before.items():
+        now = warehouse.version(f"gold.{name}")
+        assert len(now.folders) == 3 and set(now.folders) & set(was.folders) == set(was.in_months(202401, 202402).folders)
+
+
 def test_the_key_of_a_row_that_left_is_not_given_again(spark, warehouse):
     clashing = {"geolocation": [point(zip_code, geolocation_city="z" * 21) for zip_code in ("00001", "00002")]}
     deliveries.add_records(warehouse, as_records(spark, clashing))
@@ -134,3 +142,16 @@ def test_revenue_is_restated_once(spark, warehouse, changed, expected):
     for _ in range(2):
         restated = restatement.restate(store, frame(spark, "order_updates", [update(1, "2026-01-01", changed)]))
         assert dict(restated["year_month", "total_revenue"].collect()) == expected
+
+
+def test_restating_after_another_load_starts_from_fresh_figures(spark, warehouse):
+    store = Warehouse.temporary(spark)
+    store.commit({name: warehouse.version(name) for name in warehouse.names if name.startswith("silver.")})
+    restatement.write_monthly_revenue(store)
+    merged, restated = (
+        frame(spark, "order_updates", [update(number, "2026-01-01", changed)])
+        for number, changed in enumerate([order("o3", "c3", days=None), order("o2", "c2", "2024-04-01")])
+    )
+    feeds.merge_updates(store, ORDERS, merged)
+    months = restatement.restate(store, restated)
+    assert dict(months["year_month", "total_revenue"].collect()) == {"2024-01": 50, "2024-04": 25}

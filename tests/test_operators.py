@@ -45,10 +45,8 @@ def test_latest_row_wins_whole_with_its_nulls(spark):
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", -1])
-def test_rows_are_parted_exactly_by_their_keys(spark, set_option, monkeypatch, broadcast_limit):
+def test_rows_are_parted_exactly_by_their_keys(spark, set_option, broadcast_limit):
     set_option("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
-    # A filter this small lets many wrong keys pass.
-    monkeypatch.setattr("tallymart.operators.joins.FILTER_WORDS", 16)
     everything = [(name, number) for name in (None, "", *map(str, range(300))) for number in (None, 0, 1)]
     wanted = everything[::4] + [("absent", 1)]
     rows, keys = (literal_rows(spark, each * 2, "id string, n int") for each in (everything, wanted))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tallymart.session import scratch_folder
 from tallymart.sources.catalog import list_columns, publish_layer
+from tallymart.sources.csv_files import read_records
 from tallymart.sources.literals import literal_rows
-from tallymart.sources.warehouse import MAX_PATCHES, Warehouse
+from tallymart.sources.parquet import SourceFolder
+from tallymart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
 
 NAME = "silver.things"
@@ -45,33 +47,45 @@ def test_a_writer_cannot_commit_over_another(spark, store):
     assert Warehouse(spark, store.root).marks == {"writer": "first"}
 
 
-def test_patches_replace_and_withdraw_keys_without_rewriting_the_rest(spark, store):
-    original = staged(store, ("kept", 0), ("withdrawn", 0), (None, 0))
-    store.commit({NAME: original})
+def test_replacing_keys_rewrites_only_the_folders_that_hold_them(spark, store):
+    bulk = [(str(number), 0) for number in range(2000)]
+    untouched = staged(store, *bulk)
+    store.commit({NAME: untouched})
+    store.commit({NAME: store.appended(NAME, staged(store, ("kept", 0), ("withdrawn", 0), (None, 0)))})
     keys = staged(store, ("withdrawn", 0), (None, 0), ("new", 0)).keeping("id")
-    for number in range(1, MAX_PATCHES + 2):
-        store.commit({NAME: store.patched(NAME, keys, staged(store, (None, number), ("new", number)))})
-        assert_same_rows(Warehouse(spark, store.root).table(NAME), [("kept", 0), (None, number), ("new", number)])
-    assert store.version(NAME).folders == original.folders and len(store.version(NAME).patches) == 1
+    for number in (1, 2):
+        store.commit({NAME: store.replacing(NAME, keys, staged(store, (None, number), ("new", number)))})
+        assert_same_rows(Warehouse(spark, store.root).table(NAME), [*bulk, ("kept", 0), (None, number), ("new", number)])
+        assert store.version(NAME).folders[:-1] == untouched.folders
 
     before = rows_of(store.table(NAME))
-    assert not store.compact(NAME).patches and rows_of(store.table(NAME)) == before
+    assert rows_of(spark.read.parquet(store.compact(NAME))) == rows_of(store.table(NAME)) == before
+
+
+def test_many_appends_do_not_lengthen_the_commit(store, tmp_path):
+    for number in range(50):
+        store.commit({NAME: store.appended(NAME, staged(store, ("a", number)))})
+    sizes = [(tmp_path / "a warehouse" / "_commits" / f"{number}.json").stat().st_size for number in range(1, 51)]
+    assert max(sizes) <= 1.5 * max(sizes[:5])
+    assert_same_rows(store.table(NAME), [("a", number) for number in range(50)])
 
 
 def test_unused_folders_are_exactly_those_that_no_table_needs(spark, store):
-    replaced, abandoned, keys = (staged(store, ("a", number)) for number in range(3))
-    current, _ = store.stage_split(NAME, store.read(replaced), F.col("n") == 0)
+    replaced, abandoned = staged(store, ("a", 0), ("b", 1)), staged(store, ("a", 1))
+    current, rest = store.stage_split(NAME, store.read(replaced), F.col("n") == 0)
     store.commit({NAME: replaced})
     store.commit({NAME: current})
-    store.commit({NAME: store.patched(NAME, keys.keeping("id"), staged(store))})
-    assert store.unused_folders() == sorted(replaced.folders + abandoned.folders)
+    assert store.unused_folders() == sorted(replaced.folders + abandoned.folders + rest.folders)
 
 
-def test_an_earlier_patch_does_not_withdraw_appended_rows(store):
-    first = staged(store, ("a", 1))
-    store.commit({NAME: first})
-    store.commit({NAME: store.patched(NAME, first.keeping("id"), staged(store))})
-    assert rows_of(store.read(store.appended(NAME, staged(store, ("a", 2))))) == [("a", 2)]
+def test_opening_sources_leaves_the_session_as_it_was(spark, tmp_path, flawless_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    (tmp_path / "a.csv").write_text("header\n")
+    SourceFolder(session, flawless_dir).extracts()
+    read_records(session, str(tmp_path))
+    Warehouse.temporary(session).replace(NAME, session.range(1))
+    assert session.conf.getAll == before
 
 
 def test_a_published_layer_answers_sql(spark, store, tmp_path):
