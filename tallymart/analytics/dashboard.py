@@ -1,18 +1,25 @@
 """The dashboard: its 24 measures under any filter, and a sales cube that a report can import."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.amounts import line_profit, line_total, money_sum
+from tallymart.analytics.views import Selection, Selector, View
+from tallymart.functions.amounts import MONEY, line_profit, line_total, money_or_zero, money_sum, ratio
 from tallymart.functions.dates import key_year
 from tallymart.functions.labels import category, is_canceled, is_delivered, segment
-from tallymart.operators.joins import attach
 from tallymart.operators.summaries import union_all
+from tallymart.plans.paths import follow
 from tallymart.plans.star import Star
-from tallymart.schema.gold import DIMENSIONS, PURCHASE, RELATIONSHIPS, Relationship
+from tallymart.schema.gold import PURCHASE, RELATIONSHIPS, Relationship
+from tallymart.session import materialize
+from tallymart.sources.literals import literal_rows
+
+TOTAL = "ALL"
 
 OVERVIEW = "Executive Overview"
 SALES = "Sales & Profitability"
@@ -22,27 +29,28 @@ PAYMENTS = "Payments & Customer Experience"
 
 
 class Measure(NamedTuple):
-    """An aggregate over the ``parts`` of one fact's ``Basis``."""
+    """An aggregate over the ``parts`` of one fact's ``Basis``. With a ``divisor`` it is a ratio, else an exact amount."""
 
     page: str
     fact: str
     formula: str
+    divisor: str | None = None
 
 
 class Basis(NamedTuple):
-    """How a fact is prepared: the dimensions that it needs, and its additive parts per ``unit``.
+    """How a fact is prepared: the columns that it needs from its dimensions, and its additive parts per ``unit``.
 
     Measures that count distinct orders or persons count these units.
     """
 
-    dimensions: tuple[str, ...]
+    columns: Mapping[str, str]
     unit: tuple[str, ...]
     parts: Mapping[str, str]
 
 
 BASES = {
     "fact_sales": Basis(
-        ("dim_product",),
+        {"cost": "dim_product"},
         ("order_key",),
         {
             "units": "count_if(delivered)",
@@ -55,7 +63,7 @@ BASES = {
         },
     ),
     "fact_orders": Basis(
-        ("dim_order", "dim_customer"),
+        {"is_late": "dim_order", "customer_unique_id": "dim_customer"},
         ("customer_unique_id",),
         {
             "placed": "count(*)",
@@ -68,85 +76,105 @@ BASES = {
         },
     ),
     "fact_payments": Basis(
-        (), (), {"n": "count(*)", "paid": "sum(payment_value)", "installments": "sum(payment_installments)"}
+        {}, (), {"n": "count(*)", "paid": "sum(payment_value)", "installments": "sum(payment_installments)"}
     ),
-    "fact_reviews": Basis((), (), {"n": "count(*)", "points": "sum(review_score)"}),
+    "fact_reviews": Basis({}, (), {"n": "count(*)", "points": "sum(review_score)"}),
 }
 
 MEASURES = {
     "total_revenue": Measure(OVERVIEW, "fact_sales", "sum(net + freight)"),
     "net_revenue": Measure(OVERVIEW, "fact_sales", "sum(net)"),
     "gross_profit": Measure(OVERVIEW, "fact_sales", "sum(profit)"),
-    "gross_margin": Measure(OVERVIEW, "fact_sales", "try_divide(double(sum(profit)), sum(net))"),
-    "aov": Measure(OVERVIEW, "fact_sales", "try_divide(double(sum(net + freight)), count_if(units > 0))"),
+    "gross_margin": Measure(OVERVIEW, "fact_sales", "sum(profit)", "sum(net)"),
+    "aov": Measure(OVERVIEW, "fact_sales", "sum(net + freight)", "count_if(units > 0)"),
     "delivered_orders": Measure(OVERVIEW, "fact_orders", "sum(received)"),
     "units_sold": Measure(SALES, "fact_sales", "sum(units)"),
     "freight_revenue": Measure(SALES, "fact_sales", "sum(freight)"),
-    "discounted_unit_share": Measure(SALES, "fact_sales", "try_divide(sum(discounted), sum(units))"),
+    "discounted_unit_share": Measure(SALES, "fact_sales", "sum(discounted)", "sum(units)"),
     "canceled_value": Measure(SALES, "fact_sales", "sum(lost)"),
-    "canceled_value_share": Measure(SALES, "fact_sales", "try_divide(double(sum(lost)), sum(ordered))"),
+    "canceled_value_share": Measure(SALES, "fact_sales", "sum(lost)", "sum(ordered)"),
     "customers": Measure(CUSTOMERS, "fact_orders", "count_if(received >= 1)"),
     "repeat_customers": Measure(CUSTOMERS, "fact_orders", "count_if(received >= 2)"),
-    "repeat_rate": Measure(CUSTOMERS, "fact_orders", "try_divide(count_if(received >= 2), count_if(received >= 1))"),
-    "orders_per_customer": Measure(CUSTOMERS, "fact_orders", "try_divide(sum(received), count_if(received >= 1))"),
-    "total_orders": Measure(OPERATIONS, "fact_orders", "sum(placed)"),
-    "cancel_rate": Measure(OPERATIONS, "fact_orders", "try_divide(sum(lost), sum(placed))"),
-    "on_time_rate": Measure(OPERATIONS, "fact_orders", "try_divide(sum(on_time), sum(arrived))"),
-    "average_delivery_days": Measure(OPERATIONS, "fact_orders", "try_divide(sum(days), sum(arrived))"),
-    "average_hours_to_approve": Measure(OPERATIONS, "fact_orders", "try_divide(sum(hours), sum(placed))"),
+    "repeat_rate": Measure(CUSTOMERS, "fact_orders", "count_if(received >= 2)", "count_if(received >= 1)"),
+    "orders_per_customer": Measure(CUSTOMERS, "fact_orders", "sum(received)", "count_if(received >= 1)"),
+    "orders": Measure(OPERATIONS, "fact_orders", "sum(placed)"),
+    "cancel_rate": Measure(OPERATIONS, "fact_orders", "sum(lost)", "sum(placed)"),
+    "on_time_rate": Measure(OPERATIONS, "fact_orders", "sum(on_time)", "sum(arrived)"),
+    "average_delivery_days": Measure(OPERATIONS, "fact_orders", "sum(days)", "sum(arrived)"),
+    "average_hours_to_approve": Measure(OPERATIONS, "fact_orders", "sum(hours)", "sum(placed)"),
     "payment_value": Measure(PAYMENTS, "fact_payments", "sum(paid)"),
-    "average_installments": Measure(PAYMENTS, "fact_payments", "try_divide(sum(installments), sum(n))"),
+    "average_installments": Measure(PAYMENTS, "fact_payments", "sum(installments)", "sum(n)"),
     "review_count": Measure(PAYMENTS, "fact_reviews", "sum(n)"),
-    "average_review_score": Measure(PAYMENTS, "fact_reviews", "try_divide(sum(points), sum(n))"),
+    "average_review_score": Measure(PAYMENTS, "fact_reviews", "sum(points)", "sum(n)"),
 }
 
-# The grand total, and the slicers that the dashboard's pages offer.
-STANDARD_SLICES = (
-    (),
-    ("dim_date.year",),
-    ("dim_product.product_category_name",),
-    ("dim_customer.customer_segment",),
-    ("dim_geolocation.geolocation_state",),
-    ("dim_order.delivery_days_band",),
-)
-
 
 def evaluate_measures(
     gold: Mapping[str, DataFrame],
-    slices: Sequence[Sequence[str]] = ((),),
-    filters: Mapping[str, Column] | None = None,
-    using: Collection[str] = (),
+    views: Mapping[int, View],
     measures: Collection[str] = MEASURES,
+    model: Collection[Relationship] = RELATIONSHIPS,
 ) -> DataFrame:
-    """``page``, ``measure``, ``sliced_by``, ``member`` and ``value``, in one pass over each fact.
+    """``view_id``, ``member``, ``measure``, ``page`` and an exact ``amount`` or a ``ratio``, in one pass per fact.
 
-    A slice lists attributes such as ``dim_date.year``; its members are their values in lower case.
-    ``filters`` holds a condition per dimension. ``using`` names inactive relationships to follow instead
-    of the active ones, such as ``dim_order.order_delivered_customer_date_key`` for dates of delivery.
+    A view's members are 'ALL' and the values of its slicer in the rows that pass its filters. Every member has
+    every measure: amounts over nothing are 0 and ratios null, and a fact that the slicer does not reach shows its
+    total. Raises AmbiguousPath if the model lets a filter reach a fact in two ways.
+    """
+    spark, layout, values = gold["fact_orders"].sparkSession, [], []
+    for fact in BASES:
+        if names := [name for name in measures if MEASURES[name].fact == fact]:
+            values.append(fact_measures(gold, fact, views or {0: View()}, names, model))
+            for view_id, view in views.items():
+                is_sliced = Selector(fact, model).select(view).member is not None
+                layout += ((view_id, name, MEASURES[name].page, not MEASURES[name].divisor, is_sliced) for name in names)
+    values = materialize(union_all(values), "measures")
+    layout = literal_rows(spark, layout, "view_id long, measure string, page string, is_amount boolean, is_sliced boolean")
+
+    members = values.select("view_id", "member").union(layout.select("view_id", F.lit(TOTAL))).distinct()
+    return (
+        members.join(layout, "view_id")
+        .withColumn("source", F.when(F.col("is_sliced"), F.col("member")).otherwise(TOTAL))
+        .join(values.withColumnRenamed("member", "source"), ["view_id", "source", "measure"], "left")
+        .withColumn("amount", F.when(F.col("is_amount"), money_or_zero("amount")))
+        .select("view_id", "member", "measure", "page", "amount", "ratio")
+    )
+
+
+def fact_measures(
+    gold: Mapping[str, DataFrame],
+    fact: str,
+    views: Mapping[int, View],
+    names: Sequence[str],
+    model: Collection[Relationship] = RELATIONSHIPS,
+) -> DataFrame:
+    """One fact's measures for the members in which it has rows.
 
-    Filters flow one way, from a dimension to the facts that point at it. So a product filter narrows
-    revenue but not payments, and a slice by product has no rows for payments.
+    Rows are summed per unit and attributes, and shuffled, before they are repeated for the views that they pass.
+    So no shuffle of fact rows grows with the number of views.
     """
-    filters = filters or {}
-    links = _links_in_use(using)
-    if unknown := (_dimensions_in(slices) | filters.keys()) - DIMENSIONS.keys():
-        raise ValueError(f"Unknown dimensions: {sorted(unknown)}")
-    dimensions = {name: _prepared(gold[name], name, slices, filters.get(name)) for name in DIMENSIONS}
-
-    results = []
-    for fact, basis in BASES.items():
-        wanted = [name for name in measures if MEASURES[name].fact == fact]
-        paths = _paths_from(fact, links)
-        own_slices = [each for each in slices if _dimensions_in([each]) <= paths.keys()]
-        if wanted and own_slices:
-            needed = [*filters, *basis.dimensions, *sorted(_dimensions_in(own_slices))]
-            rows = gold[fact]
-            for link in dict.fromkeys(link for name in needed for link in paths.get(name, ())):
-                rows = _follow(rows, link, dimensions[link.parent], narrowing=link.parent in filters)
-            results.append(_evaluate(rows, basis, own_slices, wanted))
-    if not results:
-        raise ValueError("None of the measures can be sliced that way")
-    return union_all(results)
+    basis, selector = BASES[fact], Selector(fact, model)
+    selections = {view_id: selector.select(view) for view_id, view in views.items()}
+    links = {link.parent: link for link in model if link.child == fact}
+    needed = {column: ((links[dimension],), F.col(column)) for column, dimension in basis.columns.items()}
+    rows = follow(gold[fact], gold, selector.lookups | needed)
+    if "order_status" in rows.columns:
+        rows = rows.withColumns({"delivered": is_delivered(), "canceled": is_canceled()})
+    summed = (
+        rows.where(reduce(or_, (selection.passes for selection in selections.values())))
+        .groupBy(*basis.unit, *selector.lookups)
+        .agg(*(F.expr(formula).alias(name) for name, formula in basis.parts.items()))
+    )
+    return (
+        (summed.repartition(*basis.unit) if basis.unit else summed)
+        .select("*", F.inline(F.array(*_memberships(selections))))
+        .where("passes")
+        .groupBy("view_id", "member", *basis.unit)
+        .agg(*(F.sum(name).alias(name) for name in basis.parts))
+        .groupBy("view_id", "member")
+        .agg(F.array(*map(_value, names)).alias("values"))
+        .select("view_id", "member", F.inline("values"))
+    )
 
 
 def sales_cube(star: Star) -> DataFrame:
@@ -185,70 +213,13 @@ def sales_cube(star: Star) -> DataFrame:
     )
 
 
-def _prepared(rows: DataFrame, name: str, slices: Sequence[Sequence[str]], condition: Column | None) -> DataFrame:
-    """A dimension's chosen rows, with its sliced attributes under names that no other table has."""
-    own = {attribute for each in slices for attribute in each if attribute.startswith(f"{name}.")}
-    chosen = rows if condition is None else rows.where(condition)
-    return chosen.withColumns({_alias(attribute): F.col(attribute.partition(".")[2]) for attribute in own})
-
-
-def _follow(rows: DataFrame, link: Relationship, parent: DataFrame, narrowing: bool) -> DataFrame:
-    if narrowing and link.parent == "dim_date":
-        # A join cannot skip the pages of a fact's files, but the same days stated as a range can.
-        rows = rows.where(F.col(link.column).between(*parent.agg(F.min("date_key"), F.max("date_key")).first()))
-    parent = parent.withColumn(link.column, F.col(link.parent_column))
-    return attach(rows, parent, link.column, "inner" if narrowing else "left")
-
-
-def _evaluate(rows: DataFrame, basis: Basis, slices: Sequence[Sequence[str]], names: Sequence[str]) -> DataFrame:
-    if "order_status" in rows.columns:
-        rows = rows.withColumns({"delivered": is_delivered(), "canceled": is_canceled()})
-    values = (
-        F.struct(
-            F.lit(MEASURES[name].page).alias("page"),
-            F.lit(name).alias("measure"),
-            F.expr(MEASURES[name].formula).cast("double").alias("value"),
-        )
-        for name in names
-    )
-    return (
-        rows.select("*", F.inline(F.array(*map(_membership, slices))))
-        .groupBy("sliced_by", "member", *basis.unit)
-        .agg(*(F.expr(formula).alias(name) for name, formula in basis.parts.items()))
-        .groupBy("sliced_by", "member")
-        .agg(F.array(*values).alias("values"))
-        .select("sliced_by", "member", F.inline("values"))
-        .select("page", "measure", "sliced_by", "member", "value")
-    )
-
-
-def _membership(attributes: Sequence[str]) -> Column:
-    values = [F.coalesce(F.lower(F.col(_alias(name)).cast("string")), F.lit("unknown")) for name in attributes]
-    member = F.concat_ws(" / ", *values) if values else F.lit("ALL")
-    return F.struct(F.lit(" / ".join(attributes) or "ALL").alias("sliced_by"), member.alias("member"))
-
-
-def _links_in_use(using: Collection[str]) -> list[Relationship]:
-    chosen = [link for link in RELATIONSHIPS if link.name in using]
-    rerouted = {link.parent for link in chosen}
-    if len(rerouted) != len(set(using)):
-        raise ValueError(f"{sorted(using)} must name known relationships, at most one per dimension")
-    return chosen + [link for link in RELATIONSHIPS if link.active and link.parent not in rerouted]
-
-
-def _paths_from(table: str, links: Sequence[Relationship]) -> dict[str, tuple[Relationship, ...]]:
-    """The chain of relationships to each dimension that a table reaches."""
-    paths = {}
-    for link in links:
-        if link.child == table:
-            paths[link.parent] = (link,)
-            paths |= {name: (link, *onward) for name, onward in _paths_from(link.parent, links).items()}
-    return paths
-
-
-def _dimensions_in(slices: Sequence[Sequence[str]]) -> set[str]:
-    return {attribute.partition(".")[0] for each in slices for attribute in each}
+def _memberships(selections: Mapping[int, Selection]) -> Iterator[Column]:
+    for view_id, (passes, own_member) in selections.items():
+        for member in [F.lit(TOTAL)] if own_member is None else [F.lit(TOTAL), own_member]:
+            yield F.struct(F.lit(view_id).cast("long").alias("view_id"), member.alias("member"), passes.alias("passes"))
 
 
-def _alias(attribute: str) -> str:
-    return attribute.replace(".", "__")
+def _value(name: str) -> Column:
+    *_, formula, divisor = MEASURES[name]
+    amount, quotient = (F.lit(None), ratio(F.expr(formula), F.expr(divisor))) if divisor else (F.expr(formula), F.lit(None))
+    return F.struct(F.lit(name).alias("measure"), amount.cast(MONEY).alias("amount"), quotient.cast("double").alias("ratio"))

@@ -2,12 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.analytics import baskets, customers, dashboard, fulfilment, orders, restatement, sales, sketches
+from tallymart.analytics import (
+    baskets,
+    customers,
+    dashboard,
+    fulfilment,
+    lanes,
+    orders,
+    restatement,
+    sales,
+    serving,
+    sketches,
+)
 from tallymart.analytics.standard_reports import write_standard_reports
+from tallymart.analytics.views import saved_views
 from tallymart.plans.gold import INPUTS_OF
 from tallymart.plans.star import StoredStar, VirtualStar
-from tallymart.plans.temporary import gold_warehouse, silver_warehouse
-from tallymart.schema.extracts import ORDER_UPDATES
+from tallymart.plans.temporary import gold_warehouse, outlet_warehouse, silver_warehouse
+from tallymart.quality.baselines import record_control_totals
+from tallymart.schema.extracts import ORDER_UPDATES, REPORT_VIEWS
 from tallymart.sources.parquet import SourceFolder
 from tallymart.sources.warehouse import Warehouse
 
@@ -127,6 +140,11 @@ def seller_delivery_scorecard(spark: SparkSession, source_dir: str) -> DataFrame
     return fulfilment.seller_delivery_scorecard(VirtualStar.of_extracts(spark, source_dir))
 
 
+def slow_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where very slow deliveries lose their time, per shipping lane: in approval, handling or transit."""
+    return lanes.slow_delivery_causes(VirtualStar.of_extracts(spark, source_dir))
+
+
 def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders in fulfilment on every day, to size capacity."""
     return fulfilment.open_order_backlog(VirtualStar.of_extracts(spark, source_dir))
@@ -175,8 +193,18 @@ def dashboard_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_measures(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build gold, and compute the dashboard's 24 measures in total and under each of its slicers."""
-    return dashboard.evaluate_measures(gold_warehouse(spark, source_dir).layer("gold"), dashboard.STANDARD_SLICES)
+    """Build gold, and compute the dashboard's 24 measures for every member of each saved view."""
+    views = saved_views(SourceFolder(spark, source_dir).read(REPORT_VIEWS))
+    return dashboard.evaluate_measures(gold_warehouse(spark, source_dir).layer("gold"), views)
+
+
+def publish_and_reconcile(spark: SparkSession, source_dir: str, schema_name: str = "outlet_gold") -> DataFrame:
+    """Publish the outlet's gold if it passes the gate, serve the dashboard from it, and reconcile it with the reports."""
+    warehouse = outlet_warehouse(spark, source_dir)
+    record_control_totals(warehouse)
+    published = serving.publish_if_valid(warehouse, schema_name)
+    served = serving.serve_dashboard(warehouse, published) if published else None
+    return serving.reconcile(StoredStar(warehouse.layer("gold")), served)
 
 
 def business_analysis(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.analytics import jobs as report_jobs
+from tallymart.analytics import serving
 from tallymart.analytics.standard_reports import write_standard_reports
 from tallymart.models import jobs as model_jobs
 from tallymart.operators.constraints import ConstraintError
 from tallymart.plans import deliveries, feeds, refresh
 from tallymart.plans import jobs as load_jobs
 from tallymart.plans.bronze import RefusedDelivery
+from tallymart.plans.silver import AbortedLoad
 from tallymart.plans.star import StoredStar
 from tallymart.quality import baselines, gate
 from tallymart.quality import jobs as quality_jobs
@@ -48,14 +50,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except gate.GateClosed as problem:
         print(problem, file=sys.stderr)
         return GATE_CLOSED
-    except (RefusedDelivery, ConstraintError) as problem:
+    except (RefusedDelivery, AbortedLoad, ConstraintError) as problem:
         print(problem, file=sys.stderr)
         return REFUSED
 
 
-def _refresh(delivery: str, warehouse: str) -> int:
+def _refresh(delivery: str, warehouse: str, strict: bool) -> int:
     """Replace all tables from a folder of CSV extracts, and release gold if the checks pass."""
-    return _show_gate(refresh.refresh(create_session(), delivery, warehouse))
+    return _show_gate(refresh.refresh(create_session(), delivery, warehouse, strict))
 
 
 def _add(delivery: str, warehouse: str) -> int:
@@ -82,7 +84,7 @@ def _validate(warehouse: str) -> int:
 
 
 def _approve(warehouse: str) -> None:
-    """Fix the present row counts and money totals as the baselines."""
+    """Fix the present row counts, money totals and canceled orders as the baselines."""
     baselines.approve(Warehouse(create_session(), warehouse))
 
 
@@ -92,13 +94,20 @@ def _report(warehouse: str) -> None:
     write_standard_reports(store, StoredStar(gate.released_gold(store))).show(truncate=False)
 
 
+def _serve(warehouse: str) -> None:
+    """Store the dashboard's headline figures, sales cube and measures from released gold."""
+    store = Warehouse(create_session(), warehouse)
+    serving.serve_dashboard(store, gate.released_gold(store))
+    store.table(serving.HEADLINE).show(vertical=True)
+
+
 def _publish(warehouse: str, layer: str, schema: str) -> None:
     """Make a layer's tables readable as a schema of the Spark catalog."""
     publish_layer(Warehouse(create_session(), warehouse), layer, schema)
 
 
 def _compact(warehouse: str) -> None:
-    """Fold appends and patches into their tables, and list the folders that are no longer used."""
+    """Bring each table's files together under one folder, and list the folders that are no longer used."""
     store = Warehouse(create_session(), warehouse)
     in_parallel(store.spark, store.compact, store.names)
     print(*store.unused_folders(), sep="\n")
@@ -132,12 +141,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     choices = {"table": [table.name for table in feeds.FEED_OF], "job": list(source_jobs())}
-    for command in (_refresh, _add, _merge, _validate, _approve, _report, _publish, _compact, _jobs, _run):
+    for command in (_refresh, _add, _merge, _validate, _approve, _report, _serve, _publish, _compact, _jobs, _run):
         options = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         for name in inspect.signature(command).parameters:
             if name == "output":
                 options.add_argument("--output", help="a new folder for the result, as Parquet")
+            elif name == "strict":
+                options.add_argument("--strict", action="store_true", help="refuse the delivery if any row is bad")
             else:
                 options.add_argument(name, choices=choices.get(name), metavar=name.upper())
     return parser

@@ -17,6 +17,7 @@ _SHARED = {
     "latest_changes": _PACKAGE / "plans/sql/latest_changes.sql",
     "parsed_records": _PACKAGE / "sources/sql/parsed_records.sql",
     "check_results": _PACKAGE / "quality/sql/check_results.sql",
+    "approved_figures": _PACKAGE / "quality/sql/approved_figures.sql",
 }
 
 

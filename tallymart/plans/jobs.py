@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.plans import conform, deliveries, feeds, gold, silver
+from tallymart.plans import conform, deliveries, feeds, gold, history, silver
 from tallymart.plans.temporary import bronze_warehouse, gold_warehouse, prerequisites, silver_warehouse
 from tallymart.schema import extracts
 from tallymart.schema import gold as model
@@ -164,6 +164,15 @@ def upsert_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     return feeds.describe_customer_changes(before, warehouse.table("gold.dim_customer"))
 
 
+def dim_customer_history(spark: SparkSession, source_dir: str, batches: int = 3) -> DataFrame:
+    """Keep every version of each buyer record with its period of validity, applying the feed batch by batch."""
+    source, warehouse = SourceFolder(spark, source_dir), Warehouse.temporary(spark)
+    history.start_history(warehouse, silver.ValidExtracts(source)["customers"])
+    for batch in feeds.split_feed(source.read(extracts.CUSTOMER_UPDATES), batches):
+        history.apply_changes(warehouse, batch)
+    return warehouse.table(history.HISTORY)
+
+
 def _silver_table(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
     warehouse = silver_warehouse(spark, source_dir, table.name, quarantine=True)
     return warehouse.table(f"silver.{table.name}").select(table.columns)

@@ -1,4 +1,7 @@
-"""The full refresh: CSV extracts through bronze, silver and gold to the validation gate."""
+"""The full refresh: a delivery through bronze, silver and gold to the validation gate."""
+
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,39 +11,52 @@ from tallymart.plans import bronze, gold, silver
 from tallymart.quality import baselines, gate
 from tallymart.schema.extracts import EXTRACTS
 from tallymart.sources.csv_files import find_extracts, list_files
-from tallymart.sources.warehouse import Warehouse
+from tallymart.sources.warehouse import Version, Warehouse
 
-# The mark that holds the delivery and the finished steps of a refresh that is under way.
+# The mark that holds the files and the finished steps of a refresh that is under way.
 PROGRESS = "refresh"
 
 
-def refresh(spark: SparkSession, delivery: str, warehouse_root: str) -> Warehouse:
+class Attempt(NamedTuple):
+    """How a strict refresh ended: 'aborted' by bad rows, 'blocked' by failed checks, or 'released'."""
+
+    outcome: str
+    aborted_tables: int
+    failed_checks: int | None
+
+
+def refresh(spark: SparkSession, delivery: str, warehouse_root: str, strict: bool = False) -> Warehouse:
     """Replace all 26 tables from a folder of CSV extracts, and release gold if every check passes.
 
-    Each step commits its tables at once. Called again after a stop, with the same files, the refresh
-    goes on at the step that was interrupted.
+    Bad rows go to the quarantine; if ``strict``, they raise AbortedLoad before silver changes. Each step
+    commits its tables at once. Called again after a stop, with the same files, the refresh goes on at
+    the step that was interrupted.
     """
     warehouse = Warehouse(spark, warehouse_root)
-    delivery_id = fingerprint(list_files(spark, delivery))
-    steps = {
-        "bronze": lambda: _load_whole_delivery(warehouse, delivery, delivery_id),
-        "silver": lambda: silver.load_silver(warehouse),
-        "gold": lambda: gold.load_gold(warehouse),
-        "losses": lambda: gold.record_lost_rows(warehouse),
-        "baselines": lambda: baselines.record_control_totals(warehouse),
-        "gate": lambda: gate.release_if_valid(warehouse),
-    }
+    run = [fingerprint(list_files(spark, delivery)), strict]
     progress = warehouse.marks.get(PROGRESS)
-    finished = progress["finished"] if progress and progress["delivery"] == delivery_id else []
-    for name, step in steps.items():
+    finished = progress["finished"] if progress and progress["delivery"] == run else []
+    for name, step in _steps(warehouse, lambda: _stage_whole_delivery(warehouse, delivery), strict).items():
         if name not in finished:
-            warehouse.commit({}, {PROGRESS: {"delivery": delivery_id, "finished": finished}})
+            warehouse.commit({}, {PROGRESS: {"delivery": run, "finished": finished}})
             step()
             finished = [*finished, name]
     warehouse.commit({}, {PROGRESS: None})
     return warehouse
 
 
+def attempt_release(warehouse: Warehouse, extracts: Mapping[str, DataFrame]) -> Attempt:
+    """Refresh strictly from eight typed extracts. Unless gold is released, readers keep what they had."""
+    warehouse.commit({}, {PROGRESS: None})
+    try:
+        for step in _steps(warehouse, lambda: bronze.stage_extracts(warehouse, extracts), strict=True).values():
+            step()
+    except silver.AbortedLoad as aborted:
+        return Attempt("aborted", len(aborted.tables), None)
+    failures = warehouse.table(gate.RESULTS).where("status = 'FAIL'").count()
+    return Attempt("blocked" if failures else "released", 0, failures)
+
+
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """``layer``, ``table_name`` and ``row_count`` of the bronze, silver and gold tables."""
     parts = F.split("table_name", r"\.")
@@ -48,9 +64,26 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     return counts.select(parts[0].alias("layer"), parts[1].alias("table_name"), "row_count")
 
 
-def _load_whole_delivery(warehouse: Warehouse, delivery: str, delivery_id: str) -> None:
+def _steps(
+    warehouse: Warehouse, stage_bronze: Callable[[], dict[str, Version]], strict: bool
+) -> dict[str, Callable[[], object]]:
+    def load_bronze() -> None:
+        staged = stage_bronze()
+        warehouse.commit(staged, {bronze.DELIVERIES: [bronze.delivery_id(warehouse, staged)]})
+
+    return {
+        "bronze": load_bronze,
+        "silver": lambda: silver.load_silver_or_abort(warehouse) if strict else silver.load_silver(warehouse),
+        "gold": lambda: gold.load_gold(warehouse),
+        "losses": lambda: gold.record_lost_rows(warehouse),
+        "baselines": lambda: baselines.record_control_totals(warehouse),
+        "gate": lambda: gate.release_if_valid(warehouse),
+    }
+
+
+def _stage_whole_delivery(warehouse: Warehouse, delivery: str) -> dict[str, Version]:
     """A full refresh from part of a delivery would silently shrink the warehouse, so it is refused."""
     locations = find_extracts(warehouse.spark, delivery)
     if missing := sorted(EXTRACTS.keys() - locations.keys()):
         raise bronze.RefusedDelivery(f"{delivery} lacks the extracts {missing}")
-    warehouse.commit(bronze.stage_whole_delivery(warehouse, locations), {bronze.DELIVERIES: [delivery_id]})
+    return bronze.stage_whole_delivery(warehouse, locations)

@@ -21,6 +21,17 @@ LOAD_TIME = "dwh_create_date"
 # The quarantine's reason for a row that keeps the rules but shares its key with a different row.
 KEY_CLASH = "key_clash"
 
+# Per extract, the rows that broke a rule or repeated a key in the last all-or-nothing load.
+VIOLATIONS = "quality.silver_violations"
+
+
+class AbortedLoad(Exception):
+    """The named extracts have a bad row or a repeated key. Silver and gold are unchanged."""
+
+    def __init__(self, tables: list[str]):
+        super().__init__(f"The extracts {tables} break their rules; see {VIOLATIONS}")
+        self.tables = tables
+
 
 def clean(raw: DataFrame, table: Table) -> DataFrame:
     """Trim text, spell out gender and reduce geolocation points to one row per zip. Ids stay as they are."""
@@ -144,6 +155,18 @@ def load_silver_strictly(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def load_silver_or_abort(warehouse: Warehouse) -> None:
+    """Replace all of silver, or raise AbortedLoad if any extract has a bad row or a repeated key."""
+    cleaned = {name: clean(rows, EXTRACTS[name]) for name, rows in warehouse.layer("bronze").items()}
+    audits = (audit(rows, EXTRACTS[name]).selectExpr(f"'{name}' AS table_name", "*") for name, rows in cleaned.items())
+    if broken := warehouse.replace(VIOLATIONS, union_all(audits)).where("breaking_rows + repeated_key_rows > 0").collect():
+        raise AbortedLoad(sorted(row.table_name for row in broken))
+    tables = {f"silver.{name}": stamped(rows) for name, rows in cleaned.items()}
+    quarantines = (f"quarantine.{name}" for name in cleaned)
+    emptied = {name: Version(warehouse.version(name).schema) for name in quarantines if name in warehouse}
+    warehouse.commit(in_parallel(warehouse.spark, lambda name: warehouse.stage(name, tables[name]), tables) | emptied)
+
+
 def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LOAD_TIME, F.current_timestamp())
 

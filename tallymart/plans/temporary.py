@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from tallymart.plans.bronze import attach_extracts
+from tallymart.plans.bronze import attach_extracts, stage_extracts
 from tallymart.plans.gold import INPUTS_OF, load_gold
 from tallymart.plans.silver import load_silver
 from tallymart.schema.gold import FACTS, GOLD, RELATIONSHIPS
@@ -33,6 +33,15 @@ def gold_warehouse(spark: SparkSession, source_dir: str, *tables: str, quarantin
     return warehouse
 
 
+def outlet_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """With all tables, loaded from the outlet shop's delivery."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.commit(stage_extracts(warehouse, SourceFolder(spark, source_dir).outlet_extracts()))
+    load_silver(warehouse, quarantine=False)
+    load_gold(warehouse)
+    return warehouse
+
+
 def prerequisites(*tables: str) -> set[str]:
     """The gold tables that must be loaded for the named ones to take their keys from."""
     facts = FACTS.keys() & tables

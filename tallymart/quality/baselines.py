@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.amounts import MONEY
-from tallymart.operators.summaries import count_rows
+from tallymart.functions.amounts import MONEY, TOLERANCE, money_or_zero
+from tallymart.functions.labels import is_canceled
+from tallymart.operators.summaries import count_rows, summary_rows
 from tallymart.plans.calendar import Calendar
-from tallymart.quality.checks import MODEL_TABLES, Tables, money_sums
-from tallymart.schema.gold import SOURCE_OF
-from tallymart.sources.literals import literal_rows
+from tallymart.quality.checks import MODEL_TABLES, MONEY_MEASURES, Tables, money_sums
+from tallymart.schema.gold import DELIVERY, SOURCE_OF
+from tallymart.sources.literals import literal_rows, with_empty_tables
 from tallymart.sources.warehouse import Warehouse
 
 # Columns: ``subject``, a table or an amount, and ``expected``.
@@ -19,6 +20,9 @@ BASELINES = "quality.baselines"
 # The mark that says that a person has set the baselines, so that no refresh may replace them.
 APPROVED = "baselines_approved"
 
+# The counts of orders that only approved baselines hold. Every order without a delivery should be a canceled one.
+CANCELED, UNKNOWN_BAND = ORDER_COUNTS = ("canceled_orders", "unknown_band_orders")
+
 
 def model_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Those of the 26 bronze, silver and gold tables that the warehouse has."""
@@ -60,10 +64,38 @@ def record_control_totals(warehouse: Warehouse) -> None:
 def approve(warehouse: Warehouse, expected: Mapping[str, object] | None = None) -> None:
     """Fix the baselines, as a conscious act: to the given figures, or else to the warehouse's present state."""
     if expected is None:
-        tables = model_tables(warehouse)
-        figures = count_rows(tables).union(money_sums(tables, "gold")).toDF("subject", "expected")
+        figures = _measure(warehouse).where("is_measured AND check_name = subject").selectExpr("subject", "figure expected")
     else:
         rows = [(subject, str(figure)) for subject, figure in expected.items()]
         figures = literal_rows(warehouse.spark, rows, "subject string, expected string")
     staged = warehouse.stage(BASELINES, figures.withColumn("expected", F.col("expected").cast(MONEY)))
     warehouse.commit({BASELINES: staged}, {APPROVED: True})
+
+
+def compare_with_baselines(warehouse: Warehouse) -> DataFrame:
+    """Each approved figure beside its present value, with the state of the gate. A missing table or baseline fails."""
+    expected = warehouse.table(BASELINES).withColumnRenamed("expected", "baseline_value")
+    passes = F.col("is_measured") & (F.abs("difference") <= TOLERANCE)
+    return (
+        _measure(warehouse)
+        .join(expected, "subject", "left")
+        .withColumn("difference", F.expr("figure - baseline_value").cast(MONEY))
+        .withColumn("status", F.when(passes, "PASS").otherwise("FAIL"))
+        .selectExpr("check_name", "baseline_value", "figure AS actual_value", "difference", "status")
+        .withColumn("gate", F.expr("IF(every(status = 'PASS') OVER (), 'open', 'closed')"))
+    )
+
+
+def _measure(warehouse: Warehouse) -> DataFrame:
+    """Per ``check_name``: its present ``figure``, whether its table is there, and the ``subject`` of its baseline."""
+    present = model_tables(warehouse)
+    tables = with_empty_tables(warehouse.spark, present, MODEL_TABLES)
+    conditions = {CANCELED: is_canceled(), UNKNOWN_BAND: F.col(DELIVERY.key).isNull()}
+    counts = ({"name": F.lit(name), "figure": F.count_if(holds)} for name, holds in conditions.items())
+    figures = count_rows(tables).union(summary_rows(tables["gold.dim_order"], counts)).union(money_sums(tables, "gold"))
+
+    origins = {name: name for name in MODEL_TABLES} | dict.fromkeys(ORDER_COUNTS, "gold.dim_order")
+    origins |= {measure: f"gold.{fact}" for fact, measures in MONEY_MEASURES.items() for measure in measures}
+    rows = [(name, CANCELED if name == UNKNOWN_BAND else name, table in present) for name, table in origins.items()]
+    names = literal_rows(warehouse.spark, rows, "check_name string, subject string, is_measured boolean")
+    return names.join(figures.toDF("check_name", "figure"), "check_name").withColumn("figure", money_or_zero("figure"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.quality import checks
-from tallymart.quality.baselines import BASELINES, model_tables
+from tallymart.quality.baselines import APPROVED, BASELINES, ORDER_COUNTS, compare_with_baselines, model_tables
 from tallymart.schema.gold import FACTS, GOLD, RELATIONSHIPS, SOURCE_OF
 from tallymart.session import in_parallel
 from tallymart.sources.literals import literal_rows, with_empty_tables
@@ -31,6 +31,7 @@ _DESCRIPTIONS = {
         "'within ' || dim_min_date_key || ' to ' || dim_max_date_key",
     ),
     "check_key_consistency": ("checked_key", "violations", "0"),
+    "check_order_counts": ("check_name", "actual_value", "baseline_value"),
 }
 
 
@@ -88,8 +89,14 @@ def summarize(results: DataFrame) -> DataFrame:
 
 
 def release_if_valid(warehouse: Warehouse) -> bool:
-    """Store the results of the checks and, if all pass, release gold. Otherwise the last release stays."""
+    """Store the results of the checks and, if all pass, release gold. Otherwise the last release stays.
+
+    Approved baselines add two checks to the 80: the numbers of canceled and of undelivered orders.
+    """
     results = validate(warehouse)
+    if warehouse.marks.get(APPROVED):
+        order_counts = compare_with_baselines(warehouse).where(F.col("check_name").isin(*ORDER_COUNTS))
+        results = results.union(_run(warehouse, check_order_counts=lambda: order_counts))
     versions = {RESULTS: warehouse.stage(RESULTS, results.coalesce(1))}
     passed = results.where("status = 'FAIL'").isEmpty()
     if passed:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.plans.calendar import Calendar
+from tallymart.plans.feeds import merge_updates
 from tallymart.plans.silver import ValidExtracts
 from tallymart.plans.temporary import gold_warehouse
-from tallymart.quality import baselines, checks, gate, profiling
+from tallymart.quality import baselines, checks, filter_paths, gate, profiling
 from tallymart.quality.baselines import BASELINES, model_tables
-from tallymart.schema.extracts import EXTRACTS, GEOLOCATION, ORDERS
+from tallymart.schema.extracts import EXTRACTS, GEOLOCATION, ORDER_UPDATES, ORDERS
 from tallymart.schema.gold import FACTS
 from tallymart.session import in_parallel
 from tallymart.sources.parquet import SourceFolder
@@ -91,9 +92,24 @@ def check_ungated_links(spark: SparkSession, source_dir: str) -> DataFrame:
     return gate.validate_ungated_links(gold_warehouse(spark, source_dir))
 
 
+def check_filter_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find dimensions whose filter would reach a fact along several paths, and the rows on which these disagree."""
+    return filter_paths.check_paths(gold_warehouse(spark, source_dir).layer("gold"))
+
+
 def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run all 80 checks, release gold only if they pass, and summarise them per family."""
     warehouse = gold_warehouse(spark, source_dir)
     baselines.record_control_totals(warehouse)
     gate.release_if_valid(warehouse)
     return gate.summarize(warehouse.table(gate.RESULTS))
+
+
+def validate_against_baselines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approve a warehouse's figures, merge the order feed, and hold both states against the approved figures."""
+    warehouse = gold_warehouse(spark, source_dir)
+    baselines.approve(warehouse)
+    approved = baselines.compare_with_baselines(warehouse)
+    merge_updates(warehouse, ORDERS, SourceFolder(spark, source_dir).read(ORDER_UPDATES))
+    changed = baselines.compare_with_baselines(warehouse)
+    return approved.selectExpr("'approved' AS state", "*").union(changed.selectExpr("'changed' AS state", "*"))

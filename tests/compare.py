@@ -7,6 +7,9 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+# The names that DuckDB has for some of Spark's types. Its sums of integers are wider than they need to be.
+SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "hugeint": "bigint"}
+
 
 def open_duckdb(source_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table of a source folder."""
@@ -36,11 +39,12 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 
 
 def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
-    """The SQL must give every column of the result but the surrogate keys, whose values are open."""
+    """The SQL must give every column of the result in its type, but for surrogate keys and pages, which are open."""
     with open_duckdb(source_dir) as connection:
         expected = connection.sql(sql)
-        surrogates = {"customer_key", "key_before", "order_key", "product_key", "seller_key", "zip_code_key"}
-        assert set(expected.columns) == set(result.columns) - surrogates
+        left_open = ("customer_key", "key_before", "order_key", "product_key", "seller_key", "zip_code_key", "page")
+        types = (SPARK_TYPES.get(str(each).lower(), str(each).lower()) for each in expected.types)
+        assert dict(result.drop(*left_open).dtypes) == dict(zip(expected.columns, types, strict=True))
         assert_same_rows(result.select(expected.columns), expected.fetchall())
 
 

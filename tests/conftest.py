@@ -14,8 +14,9 @@ from tests import marketplace
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         # A zone with daylight saving, on which no result may depend.
@@ -45,13 +46,13 @@ def set_option(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Enough orders to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample together with the hand-made odd rows."""
-    sample = marketplace.read_source(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    sample = marketplace.read_source(_sample_folder("sf0.001"))
     return marketplace.write_source(tmp_path_factory.mktemp("odd"), marketplace.combined(sample, marketplace.odd()))
 
 
@@ -79,3 +80,9 @@ def warehouse(spark: SparkSession, flawless_original: Warehouse) -> Warehouse:
     copy = Warehouse.temporary(spark)
     copy.commit({name: flawless_original.version(name) for name in flawless_original.names}, flawless_original.marks)
     return copy
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -12,12 +12,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallymart.schema.extracts import CSV_RECORDS, CUSTOMER_UPDATES, EXTRACTS, ORDER_UPDATES
+from tallymart.schema.extracts import CSV_RECORDS, CUSTOMER_UPDATES, EXTRACTS, ORDER_UPDATES, PACKED_OUTLET, REPORT_VIEWS
 from tallymart.schema.table import AMOUNT, TIME
 
 Rows = Mapping[str, list[dict]]
 
-TABLES = EXTRACTS | {table.name: table for table in (ORDER_UPDATES, CUSTOMER_UPDATES, CSV_RECORDS)}
+TABLES = EXTRACTS | {
+    table.name: table for table in (ORDER_UPDATES, CUSTOMER_UPDATES, CSV_RECORDS, REPORT_VIEWS, *PACKED_OUTLET)
+}
 
 
 def row(table: str, *values: object, **changes: object) -> dict:
@@ -76,12 +78,25 @@ def update(update_id: int, changed: str, new_row: dict, hours_late: float = 0) -
     return {"update_id": update_id, "changed_at": changed_at, "received_at": received_at} | new_row
 
 
+def view(view_id: int, sliced_by: str, date_role: str, *filters: tuple | None) -> dict:
+    entries = [each and {"attribute": each[0], "value": each[1]} for each in filters]
+    return row("report_views", view_id, sliced_by, date_role, entries)
+
+
 def records(extract: str, texts: Iterable[str], file_name: str = "extra.csv", first_id: int = 1) -> list[dict]:
     """A file of the record feed: the header, then the given texts."""
     numbered = enumerate(["a header", *texts])
     return [row("csv_records", first_id + index, extract, file_name, index + 1, text) for index, text in numbered]
 
 
+def packed(rows: Rows) -> dict[str, list[dict]]:
+    """Extracts as the outlet shop delivers them."""
+    return {
+        table.name: [{column: each} for column in table.columns for each in rows.get(column.removeprefix("outlet_"), [])]
+        for table in PACKED_OUTLET
+    }
+
+
 def csv_text(values: Iterable[object]) -> str:
     text = io.StringIO()
     csv.writer(text).writerow(values)
@@ -201,7 +216,13 @@ def odd() -> dict[str, list[dict]]:
             update(3, "2026-01-06", customer("c2", "ann", customer_age=None)),
             update(4, "2026-01-06", customer("clash")),
         ],
+        "report_views": [
+            view(1, "Year", "weekday", None, ("segment", None), ("weather", "fine")),
+            view(2, "state", "carrier", ("year", "UNKNOWN"), ("year", "2024")),
+            view(3, "year_month", "shipping_limit", ("category", "TOYS"), ("year", "2028")),
+        ],
         "csv_records": [
+            *records("order_payments", ['o1,3,5" card,1,1', "o1,4,wallet,1,1", 'o1,5,"open,1,1'], "inch.csv", -100),
             *records("order_items", [csv_text(line("o2", n, "p2").values()) for n in (1, 2)], first_id=-90),
             *records("order_items", ['o2,3,"p1"x,s1,,,,', "o2,4,p1,s1,2023-02-29 00:00:00,,,", ""], "bad.csv", -80),
             *records("order_reviews", ['r9,o3,"4",""," a\\ ""b"",\r\nc ",2024-03-20 00:00:00,'], first_id=-70),

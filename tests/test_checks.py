@@ -48,7 +48,7 @@ def test_a_missing_table_fails_without_stopping_the_other_checks(spark, warehous
 def test_approved_baselines_outlast_a_delivery(warehouse, tables):
     figures = dict(warehouse.table(baselines.BASELINES).collect())
     baselines.approve(warehouse)
-    assert dict(warehouse.table(baselines.BASELINES).collect()) == figures
+    assert dict(warehouse.table(baselines.BASELINES).collect()) == figures | {"canceled_orders": 1}
 
     baselines.approve(warehouse, figures | {"gold.fact_sales": 6})
     baselines.record_control_totals(warehouse)
@@ -56,6 +56,22 @@ def test_approved_baselines_outlast_a_delivery(warehouse, tables):
     assert failures(found, "table_name", "actual_rows", "expected_rows") == [("gold.fact_sales", 5, 6)]
 
 
+def test_drift_from_approved_baselines_closes_the_gate(warehouse):
+    figures = dict(warehouse.table(baselines.BASELINES).collect())
+    baselines.approve(warehouse, figures | {"canceled_orders": 2})
+    assert not gate.release_if_valid(warehouse)
+    assert failures(warehouse.table(gate.RESULTS), "check_name") == [("canceled_orders",), ("unknown_band_orders",)]
+
+
+def test_a_missing_table_or_baseline_fails_the_comparison(spark, warehouse):
+    figures = dict(warehouse.table(baselines.BASELINES).collect()) | {"canceled_orders": 1, "gold.fact_reviews": 0}
+    del figures["price"]
+    lacking = Warehouse.temporary(spark)
+    lacking.commit({name: warehouse.version(name) for name in warehouse.names if name != "gold.fact_reviews"})
+    baselines.approve(lacking, figures)
+    assert failures(baselines.compare_with_baselines(lacking), "check_name") == [("gold.fact_reviews",), ("price",)]
+
+
 def test_grain_finds_a_repeated_key(tables):
     damaged = altered(tables, "gold.fact_sales", "order_item_id", "1")
     assert failures(checks.grain(damaged), "table_name", "row_count", "distinct_keys") == [("fact_sales", 5, 4)]

@@ -1,47 +1,93 @@
 """The dashboard's measures and the sketched estimates."""
 
+from dataclasses import replace
+from decimal import Decimal
+
 import pytest
-from pyspark.sql import functions as F
 
 from tallymart.analytics import jobs, orders
 from tallymart.analytics.dashboard import MEASURES, evaluate_measures
+from tallymart.analytics.views import DATE_LINKS, View
 from tallymart.functions.labels import is_delivered
+from tallymart.plans.paths import AmbiguousPath
 from tallymart.plans.star import StoredStar, VirtualStar
+from tallymart.schema.gold import RELATIONSHIPS
+
+VIEWS = {
+    "everything": View(),
+    "nothing": View(filters={"year": ["1999"]}),
+    "one product": View(filters={"dim_product.product_id": ["p2"], "dim_date.month": ["1"]}),
+    "due in january": View(filters={"year_month": ["2024-01"]}, using=[DATE_LINKS["shipping_limit"]]),
+    "by delivery": View("year_month", using=[DATE_LINKS["delivery"]]),
+    "by seller's state": View("state", using=["dim_seller.seller_zip_code_prefix"]),
+    "own attributes": View("payment_type", {"discount_rate": ["0.50"]}),
+}
+
+
+def values(warehouse, views, **options):
+    """Per view and member, the value of each measure."""
+    found = {}
+    for row in evaluate_measures(warehouse.layer("gold"), dict(enumerate(views.values())), **options).collect():
+        value = row.ratio if row.amount is None else row.amount
+        found.setdefault(list(views)[row.view_id], {}).setdefault(row.member, {})[row.measure] = value
+    return found
+
 
+@pytest.fixture(scope="module")
+def shown(flawless_original):
+    return values(flawless_original, VIEWS)
 
-def values(warehouse, **options):
-    found = evaluate_measures(warehouse.layer("gold"), **options)
-    return {(row.measure, row.member): row.value for row in found.collect()}
+
+def test_all_measures_have_their_hand_worked_values(shown):
+    assert shown["everything"]["ALL"] == {
+        **{"total_revenue": 100, "net_revenue": 80, "gross_profit": 32, "gross_margin": 0.4, "aov": 100 / 3},
+        **{"delivered_orders": 3, "units_sold": 4, "freight_revenue": 20, "discounted_unit_share": 0},
+        **{"canceled_value": 25, "canceled_value_share": 0.2, "customers": 2, "repeat_customers": 1},
+        **{"repeat_rate": 0.5, "orders_per_customer": 1.5, "orders": 4, "cancel_rate": 0.25, "on_time_rate": 2 / 3},
+        **{"average_delivery_days": 23 / 3, "average_hours_to_approve": 0, "payment_value": 125},
+        **{"average_installments": 1, "review_count": 2, "average_review_score": 3},
+    }
+    assert isinstance(shown["everything"]["ALL"]["net_revenue"], Decimal)
 
 
 def test_the_totals_agree_with_the_headline_report(odd_warehouse):
-    totals = values(odd_warehouse)
-    assert len(totals) == len(MEASURES) == 24
-    for name, value in orders.kpi_headline(StoredStar(odd_warehouse.layer("gold"))).first().asDict().items():
-        assert totals[name, "ALL"] == pytest.approx(float(value), rel=1e-12)
+    totals = values(odd_warehouse, {"": View()})[""]["ALL"]
+    assert orders.kpi_headline(StoredStar(odd_warehouse.layer("gold"))).first().asDict().items() <= totals.items()
+
+
+def test_a_filter_that_matches_nothing_leaves_all_measures(shown):
+    assert len(MEASURES) == 24
+    assert shown["nothing"] == {"ALL": {name: None if measure.divisor else 0 for name, measure in MEASURES.items()}}
 
 
-def test_a_filter_reaches_only_the_facts_that_point_at_its_dimension(warehouse):
-    found = values(warehouse, filters={"dim_product": F.col("product_id") == "p2", "dim_date": F.col("month") == 1})
-    assert (found["net_revenue", "ALL"], found["payment_value", "ALL"], found["total_orders", "ALL"]) == (20, 50, 1)
-    assert ("review_count", "ALL") not in found
+@pytest.mark.parametrize(
+    ("view", "member", "expected"),
+    [("one product", "ALL", [20, 50, 1, 0]), ("due in january", "ALL", [0, 50, 1, 0]), ("own attributes", "wallet", [0, 125, 4, 2])],
+)
+def test_a_filter_reaches_each_fact_along_its_own_path_or_not_at_all(shown, view, member, expected):
+    assert [shown[view][member][name] for name in ("net_revenue", "payment_value", "orders", "review_count")] == expected
 
 
-def test_an_inactive_relationship_can_replace_the_active_one(warehouse):
-    options = {"slices": [["dim_date.year_month", "dim_geolocation.geolocation_state"]], "measures": ["units_sold"]}
-    using = ["dim_order.order_delivered_customer_date_key", "dim_seller.seller_zip_code_prefix"]
-    by_purchase, by_delivery = (
-        {member: units for (_, member), units in found.items() if units}
-        for found in (values(warehouse, **options), values(warehouse, using=using, **options))
+def test_an_inactive_relationship_can_replace_the_active_one(shown):
+    by_delivery, by_state = (
+        {member: (found["units_sold"], found["orders"]) for member, found in shown[view].items()}
+        for view in ("by delivery", "by seller's state")
     )
-    assert by_purchase == {"2024-01 / aa": 2, "2024-02 / aa": 1, "2024-03 / aa": 1}
-    assert by_delivery == {"2024-02 / aa": 1, "2024-02 / bb": 1, "2024-03 / aa": 2}
+    assert by_delivery == {"ALL": (4, 4), "2024-02": (2, 1), "2024-03": (2, 2), "unknown": (0, 1)}
+    assert by_state == {"ALL": (4, 4), "aa": (3, 4), "bb": (1, 0)}
+
+
+def test_two_paths_to_one_fact_are_refused(warehouse):
+    with pytest.raises(AmbiguousPath):
+        values(warehouse, {"": View()}, model=[replace(link, active=True) for link in RELATIONSHIPS])
+    with pytest.raises(AmbiguousPath):
+        values(warehouse, {"": View(using=[DATE_LINKS["carrier"], DATE_LINKS["delivery"]])})
 
 
-@pytest.mark.parametrize("options", [{"filters": {"dim_weather": None}}, {"using": ["dim_order.nothing"]}])
-def test_unknown_names_are_refused(warehouse, options):
+@pytest.mark.parametrize("view", [View(filters={"dim_weather.rain": ["yes"]}), View(using=["dim_order.nothing"])])
+def test_unknown_names_are_refused(warehouse, view):
     with pytest.raises(ValueError):
-        values(warehouse, **options)
+        values(warehouse, {"": view})
 
 
 def test_sketched_buyers_are_close_to_the_exact_counts(spark, sample_dir):

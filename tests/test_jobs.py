@@ -6,11 +6,12 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tallymart.analytics import baskets, customers, fulfilment, orders, sales
+from tallymart.analytics.standard_reports import STANDARD_REPORTS
 from tallymart.cli import source_jobs
 from tallymart.crosscheck import has_sql, sql_for
 from tallymart.plans.star import StoredStar
 from tests import marketplace
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 JOBS = source_jobs()
 EXACT_JOBS = [name for name, job in JOBS.items() if has_sql(job)]
@@ -23,6 +24,21 @@ REPORTS = {
 # The jobs that owe rows even when there is nothing to count.
 COUNTING_JOBS = ["validate_warehouse", "load_silver", "profile_nulls", "constraint_value_checks", "kpi_headline"]
 
+# The standard reports of the flawless marketplace, worked out by hand.
+HAND_WORKED = {
+    "revenue_by_month": [("2024-01", 50), ("2024-02", 25), ("2024-03", 25)],
+    "category_profit": [("garden", 40, 16), ("toys", 40, 16)],
+    "top_products": [("p1", 1, "Thing", 40), ("p2", 2, "Thing", 40)],
+    "order_value_by_month": [("2024-01", 50, 1, 50.0), ("2024-02", 25, 1, 25.0), ("2024-03", 25, 1, 25.0)],
+    "discount_units_revenue": [(0, 4, 80)],
+    "repeat_customer_share": [("One-time", 1, 50.0), ("Repeat", 1, 50.0)],
+    "segment_sales": [("consumer", 80, 4, 100 / 3)],
+    "seller_profit": [("s1", "Shop", 60, 24), ("s2", "Shop", 20, 8)],
+    "review_score_by_delivery_band": [("Fast", 1, 5.0), ("Very Slow", 1, 1.0)],
+    "review_score_by_month": [("2024-03", 3.0)],
+    "delivered_customer_count": [(2,)],
+}
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, odd_dir, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
@@ -50,6 +66,11 @@ def test_report_on_stored_gold_matches_its_sql(odd_warehouse, odd_dir, name):
     assert_matches_sql(REPORTS[name](StoredStar(odd_warehouse.layer("gold"))), sql_for(JOBS[name]), odd_dir)
 
 
+@pytest.mark.parametrize("name", STANDARD_REPORTS)
+def test_standard_report_has_its_hand_worked_rows(flawless_original, name):
+    assert_same_rows(STANDARD_REPORTS[name](StoredStar(flawless_original.layer("gold"))), HAND_WORKED[name])
+
+
 def test_ranked_reports_come_sorted(odd_warehouse):
     star = StoredStar(odd_warehouse.layer("gold"))
     months = [row.year_month for row in sales.revenue_by_month(star).collect()]

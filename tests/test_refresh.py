@@ -1,9 +1,12 @@
 """The full refresh from CSV files, through the command line as an operator would run it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymart import cli
-from tallymart.plans import bronze, gold, refresh
+from tallymart.analytics import jobs, serving
+from tallymart.plans import bronze, gold, refresh, silver
+from tallymart.plans.star import StoredStar
 from tallymart.quality import gate
 from tallymart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
@@ -22,7 +25,7 @@ def test_a_stopped_refresh_resumes_and_ends_like_a_clean_load(spark, tmp_path, m
         refresh.refresh(spark, delivery, root)
     stopped = Warehouse(spark, root)
     assert not stopped.layer("gold")
-    assert cli.main(["report", root]) == cli.GATE_CLOSED
+    assert cli.main(["report", root]) == cli.main(["serve", root]) == cli.GATE_CLOSED
 
     assert cli.main(["refresh", delivery, root]) == 0
     resumed = Warehouse(spark, root)
@@ -34,6 +37,12 @@ def test_a_stopped_refresh_resumes_and_ends_like_a_clean_load(spark, tmp_path, m
     assert cli.main(["report", root]) == 0
     assert rows_of(Warehouse(spark, root).table("reports.delivered_customer_count")) == [(2,)]
 
+    assert cli.main(["serve", root]) == 0
+    one_cent_off = F.expr("IF(member = 'wallet', amount + 0.01, amount)")
+    served = Warehouse(spark, root).table(serving.MEASURES).withColumn("amount", one_cent_off)
+    differing = serving.reconcile(StoredStar(gate.released_gold(resumed)), served).where("status <> 'PASS'")
+    assert rows_of(differing.select("report_name", "report_value", "status")) == [("payment_mix", 125, "FAIL")]
+
 
 def test_a_failing_refresh_keeps_the_keys_and_the_last_release(spark, tmp_path, warehouse):
     assert gate.release_if_valid(warehouse)
@@ -63,6 +72,28 @@ def test_an_incomplete_or_malformed_delivery_changes_no_table(spark, tmp_path, w
     assert rows_of(after.table(bronze.MALFORMED_RECORDS)) == [("sellers", "sellers.csv", "s1,Shop")]
 
 
+def test_a_strict_refresh_stops_at_a_single_repeated_row(spark, tmp_path, warehouse):
+    delivery = write_delivery(tmp_path / "delivery", combined({"order_items": [line("o1")]}, flawless()))
+    assert cli.main(["refresh", "--strict", delivery, warehouse.root]) == cli.REFUSED
+    after = Warehouse(spark, warehouse.root)
+    assert all(after.version(name) == warehouse.version(name) for name in warehouse.names if "bronze" not in name)
+    assert rows_of(after.table(silver.VIOLATIONS).where("repeated_key_rows > 0")) == [("order_items", 6, 0, 1)]
+
+
+def test_published_gold_serves_what_the_reports_say(spark, odd_dir):
+    reconciled = jobs.publish_and_reconcile(spark, odd_dir, "served").collect()
+    assert {row.status for row in reconciled} == {"PASS"} and len({row.report_name for row in reconciled}) == 10
+    headline = {row.measure: row.served_value for row in reconciled if row.member == "ALL"}
+    assert rows_of(spark.sql("SELECT sum(payment_value) FROM served.fact_payments")) == [(headline["payment_value"],)]
+
+
+def test_a_closed_gate_publishes_and_serves_nothing(spark, warehouse):
+    warehouse.replace("gold.fact_reviews", warehouse.table("gold.fact_reviews").where("review_id = 'r1'"))
+    assert serving.publish_if_valid(warehouse, "withheld") is None and not spark.catalog.databaseExists("withheld")
+    reconciled = serving.reconcile(StoredStar(warehouse.layer("gold")), None)
+    assert {(row.served_value, row.status) for row in reconciled.collect()} == {(None, "WITHHELD")}
+
+
 def test_any_job_can_be_listed_and_run(spark, tmp_path, flawless_dir, capsys):
     assert cli.main(["jobs"]) == 0
     assert "category_profit" in capsys.readouterr().out

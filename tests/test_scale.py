@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.analytics import jobs, sales
-from tallymart.analytics.dashboard import evaluate_measures
-from tallymart.operators.joins import having_key, lacking_key
+from tallymart.analytics.dashboard import fact_measures
+from tallymart.analytics.views import View
+from tallymart.operators import cooccurrence
 from tallymart.plans import conform
 from tallymart.plans.silver import valid_rows
 from tallymart.plans.star import StoredStar, VirtualStar
 from tallymart.schema.extracts import EXTRACTS
+from tallymart.session import materialize
 from tests.marketplace import flawless, frame
 from tests.test_jobs import REPORTS
 
@@ -22,6 +24,13 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def nodes_of(rows):
+    pending = [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        yield (node := pending.pop())
+        pending += (node.children().apply(place) for place in range(node.children().size()))
+
+
 @pytest.fixture
 def hot_silver(spark, set_option):
     """One person has a third of the records, one record a third of the orders, one order a third of the lines."""
@@ -56,12 +65,16 @@ def test_a_hot_customer_and_a_hot_order_are_split_over_several_tasks(hot_silver)
     assert set(re.findall(r"Join\(skew=true\) \[([a-z_]+)", plan_of(payments))) == {"customer_id", "order_id"}
 
 
-@pytest.mark.parametrize("pick", [having_key, lacking_key])
-def test_many_keys_are_screened_before_the_shuffle(odd_warehouse, set_option, pick):
+def test_no_shuffle_carries_a_basket_once_per_member(spark, set_option, monkeypatch):
     set_option("spark.sql.autoBroadcastJoinThreshold", -1)
-    keys = odd_warehouse.table("silver.order_reviews").select("order_id")
-    plan = plan_of(pick(odd_warehouse.table("silver.order_items"), keys))
-    assert re.search(r"SortMergeJoin.*Exchange hashpartitioning.*BroadcastHashJoin.*order_item_id", plan, re.DOTALL)
+    set_option("spark.sql.adaptive.enabled", False)
+    steps = []
+    monkeypatch.setattr(cooccurrence, "materialize", lambda rows, label: steps.append(rows) or materialize(rows, label))
+    with_best_seller = spark.range(500).selectExpr("array(0L, 1 + id % 7, 10 + id % 101) AS items", "1L AS weight")
+    steps.append(cooccurrence.frequent_pairs(with_best_seller, 3))
+    exchanges = [node for step in steps for node in nodes_of(step) if node.nodeName() == "Exchange"]
+    carrying_baskets = [node for node in exchanges if "items" in node.schema().fieldNames()]
+    assert carrying_baskets and not any("Generate" in node.toString() for node in carrying_baskets)
 
 
 def test_reports_use_no_nested_loops_and_no_python(odd_warehouse):
@@ -76,11 +89,15 @@ def test_a_report_on_stored_gold_reads_only_what_it_needs(odd_warehouse):
     assert scans == [{"order_status", "price", "discount_rate"}]
 
 
-def test_a_calendar_filter_reaches_the_scan_of_the_fact(odd_warehouse, set_option):
-    set_option("spark.sql.maxMetadataStringLength", 1000)
-    filters = {"dim_date": F.col("year_month") == "2024-02"}
-    plan = plan_of(evaluate_measures(odd_warehouse.layer("gold"), filters=filters, measures=["payment_value"]))
-    assert "LessThanOrEqual(order_purchase_date_key,20240229)" in plan
+def test_a_calendar_filter_skips_the_files_of_other_months(odd_warehouse, set_option):
+    set_option("spark.sql.adaptive.enabled", False)
+    views = {1: View(filters={"year_month": ["2024-02"]})}
+    measured = fact_measures(odd_warehouse.layer("gold"), "fact_payments", views, ["payment_value"])
+    measured.collect()
+    (scan,) = (node for node in nodes_of(measured) if node.nodeName().startswith("Scan"))
+    payments = odd_warehouse.version("gold.fact_payments")
+    in_february = odd_warehouse.read(payments.in_months(202402, 202402)).count()
+    assert 0 < scan.metrics().apply("numOutputRows").value() == in_february < odd_warehouse.read(payments).count() / 10
 
 
 def test_nothing_is_broadcast_without_a_check_of_its_size(spark, odd_dir, set_option):
