@@ -29,7 +29,7 @@ PAYMENTS = "Payments & Customer Experience"
 
 
 class Measure(NamedTuple):
-    """An aggregate over the ``parts`` of one fact's ``Basis``. With a ``divisor`` it is a ratio, else an exact amount."""
+    """An aggregate over the ``parts`` of one fact's ``Basis``: a ratio if it has a ``divisor``, else an amount."""
 
     page: str
     fact: str
@@ -127,16 +127,16 @@ def evaluate_measures(
             values.append(fact_measures(gold, fact, views or {0: View()}, names, model))
             for view_id, view in views.items():
                 is_sliced = Selector(fact, model).select(view).member is not None
-                layout += ((view_id, name, MEASURES[name].page, not MEASURES[name].divisor, is_sliced) for name in names)
+                layout += ((view_id, is_sliced, name, MEASURES[name].page, MEASURES[name].divisor) for name in names)
     values = materialize(union_all(values), "measures")
-    layout = literal_rows(spark, layout, "view_id long, measure string, page string, is_amount boolean, is_sliced boolean")
+    layout = literal_rows(spark, layout, "view_id long, is_sliced boolean, measure string, page string, divisor string")
 
     members = values.select("view_id", "member").union(layout.select("view_id", F.lit(TOTAL))).distinct()
     return (
         members.join(layout, "view_id")
         .withColumn("source", F.when(F.col("is_sliced"), F.col("member")).otherwise(TOTAL))
         .join(values.withColumnRenamed("member", "source"), ["view_id", "source", "measure"], "left")
-        .withColumn("amount", F.when(F.col("is_amount"), money_or_zero("amount")))
+        .withColumn("amount", F.when(F.col("divisor").isNull(), money_or_zero("amount")))
         .select("view_id", "member", "measure", "page", "amount", "ratio")
     )
 
@@ -221,5 +221,6 @@ def _memberships(selections: Mapping[int, Selection]) -> Iterator[Column]:
 
 def _value(name: str) -> Column:
     *_, formula, divisor = MEASURES[name]
-    amount, quotient = (F.lit(None), ratio(F.expr(formula), F.expr(divisor))) if divisor else (F.expr(formula), F.lit(None))
-    return F.struct(F.lit(name).alias("measure"), amount.cast(MONEY).alias("amount"), quotient.cast("double").alias("ratio"))
+    amount = F.expr("NULL" if divisor else formula).cast(MONEY)
+    quotient = ratio(F.expr(formula), F.expr(divisor or "NULL"))
+    return F.struct(F.lit(name).alias("measure"), amount.alias("amount"), quotient.alias("ratio"))

@@ -199,7 +199,7 @@ def dashboard_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_and_reconcile(spark: SparkSession, source_dir: str, schema_name: str = "outlet_gold") -> DataFrame:
-    """Publish the outlet's gold if it passes the gate, serve the dashboard from it, and reconcile it with the reports."""
+    """Publish the outlet's gold if it passes the gate, serve the dashboard from it, and reconcile it with reports."""
     warehouse = outlet_warehouse(spark, source_dir)
     record_control_totals(warehouse)
     published = serving.publish_if_valid(warehouse, schema_name)

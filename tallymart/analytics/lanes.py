@@ -20,7 +20,8 @@ def slow_delivery_causes(star: VirtualStar) -> DataFrame:
     orders' full times, which silver has and gold has not.
     """
     shipments = star.details("fact_sales", "dim_seller").select("order_id", "seller_id", "seller_zip_code_prefix")
-    rows = attach(shipments.distinct(), star.orders("dim_customer").dropna(subset=[CARRIER.time, DELIVERY.time]), "order_id")
+    arrived = star.orders("dim_customer").dropna(subset=[CARRIER.time, DELIVERY.time])
+    rows = attach(shipments.distinct(), arrived, "order_id")
     for end, party in (("from", "seller"), ("to", "customer")):
         position = "struct(radians(geolocation_lat) AS lat, radians(geolocation_lng) AS lng)"
         places = star.places().selectExpr(
@@ -29,7 +30,8 @@ def slow_delivery_causes(star: VirtualStar) -> DataFrame:
             f"IF(abs(geolocation_lat) <= 90 AND abs(geolocation_lng) <= 180, {position}, NULL) AS {party}",
         )
         rows = attach(rows, places, f"{party}_zip_code_prefix", "left").fillna({f"{end}_state": "unknown"})
-    return rows.groupBy("from_state", "to_state", (F.col("delivery_days") > DELIVERY_LIMIT_DAYS).alias("very_slow")).agg(
+    very_slow = F.col("delivery_days") > DELIVERY_LIMIT_DAYS
+    return rows.groupBy("from_state", "to_state", very_slow.alias("very_slow")).agg(
         F.count("*").alias("shipments"),
         *(F.avg(_hours(start.time, end.time)).alias(f"{name}_hours") for name, (start, end) in PHASES.items()),
         F.avg(_great_circle_km(F.col("seller"), F.col("customer"))).alias("distance_km"),

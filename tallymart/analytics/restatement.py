@@ -69,7 +69,8 @@ def compare_revenue(before: DataFrame, after: DataFrame) -> DataFrame:
 def _silver_state(warehouse: Warehouse, staged: Mapping[str, Version]) -> str:
     """Folders never change, so a digest of their names stands for their rows."""
     versions = {name: warehouse.version(name) for name in warehouse.names if name.startswith("silver.")} | staged
-    return sha256("\n".join(sorted(folder for held in versions.values() for folder in held.folders)).encode()).hexdigest()
+    folders = sorted(folder for version in versions.values() for folder in version.folders)
+    return sha256("\n".join(folders).encode()).hexdigest()
 
 
 def _monthly(silver: Mapping[str, DataFrame], order_ids: DataFrame | None, calendar: Calendar) -> DataFrame:

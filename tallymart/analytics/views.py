@@ -116,7 +116,7 @@ def _text(attribute: str, source: str) -> Column:
 def _date_range(attribute: str, key: str, values: list[str]) -> Column:
     """The filtered years or months once more as a range of date keys, by which a scan can skip files."""
     are_dates = values and all(re.fullmatch("[1-9][0-9]{3}(-0[1-9]|-1[0-2])?", value) for value in values)
-    if attribute not in _DATE_PREFIXES or not are_dates:
+    if not are_dates or {len(value) for value in values} != {_DATE_PREFIXES.get(attribute)}:
         return F.lit(True)
-    first, last = (int(f"{value}-{month}"[:7].replace("-", "")) for value, month in ((values[0], "01"), (values[-1], "12")))
+    first, last = (int(month.replace("-", "")[:6]) for month in (f"{values[0]}-01", f"{values[-1]}-12"))
     return F.col(key).between(first * 100 + 1, last * 100 + calendar.monthrange(*divmod(last, 100))[1])

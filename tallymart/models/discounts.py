@@ -45,7 +45,7 @@ def weekly_exposure(star: Star) -> DataFrame:
     week, month = F.trunc("day", "week").alias("week"), F.trunc("day", "month").alias("month")
     depths = daily.groupBy("category", week).agg(F.expr("double(sum(rates)) / sum(units) AS depth"))
     first, last = (daily.agg(extreme("day")).scalar() for extreme in (F.min, F.max))
-    days = depths.withColumn("day", F.explode(F.expr("sequence(week, week + 6)"))).where(F.col("day").between(first, last))
+    days = depths.selectExpr("*", "explode(sequence(week, week + 6)) AS day").where(F.col("day").between(first, last))
     periods = days.groupBy("category", "week", month, "depth").agg(F.count("*").alias("days"))
     sold = daily.groupBy("product_id", week, month).agg(*_summed())
     offered = periods.join(daily.select("category", "product_id").distinct(), "category")

@@ -41,7 +41,8 @@ def offer_sales_lift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the same for the outlet shop, whose recorded offers also show the discounts that sold nothing."""
     source = SourceFolder(spark, source_dir)
     star = VirtualStar({name: valid_rows(rows, EXTRACTS[name]) for name, rows in source.outlet_extracts().items()})
-    return discounts.discount_lift(discounts.offer_exposure(star, valid_rows(source.read(PRODUCT_OFFERS), PRODUCT_OFFERS)))
+    offers = valid_rows(source.read(PRODUCT_OFFERS), PRODUCT_OFFERS)
+    return discounts.discount_lift(discounts.offer_exposure(star, offers))
 
 
 def late_delivery_model(spark: SparkSession, source_dir: str, year: int = HELD_OUT_YEAR) -> DataFrame:

@@ -35,7 +35,8 @@ def start_history(warehouse: Warehouse, customers: DataFrame) -> None:
 def apply_changes(warehouse: Warehouse, updates: DataFrame) -> None:
     """Put a batch of the customer feed in its place in time, and its rule-breaking rows in the quarantine."""
     accepted = clean(updates, CUSTOMER_UPDATES).where(~breaks_a_rule(CUSTOMER_UPDATES))
-    batch = warehouse.stage(CHANGES, accepted.selectExpr("customer_id", "changed_at AS valid_from", "update_id", *TRACKED))
+    accepted = accepted.selectExpr("customer_id", "changed_at AS valid_from", "update_id", *TRACKED)
+    batch = warehouse.stage(CHANGES, accepted)
     touched = batch.keeping("customer_id")
     known = having_key(warehouse.table(CHANGES), warehouse.read(touched)).unionByName(warehouse.read(batch))
     changes = warehouse.stage(CHANGES, latest_rows(known, ["customer_id", "valid_from"], ["update_id"]))
@@ -48,9 +49,10 @@ def _versions(changes: DataFrame) -> DataFrame:
     """Neighbours in time meet by their numbers, so that a customer with very many changes is not one task's."""
     numbered = materialize(number_in_time(changes, "customer_id", "valid_from", "number"), "changes")
     before = numbered.select("customer_id", F.expr("number + 1 AS number"), F.struct(TRACKED).alias("before"))
-    opening = numbered.join(before, ["customer_id", "number"], "left").where(~F.struct(TRACKED).eqNullSafe(F.col("before")))
+    differs = ~F.struct(TRACKED).eqNullSafe(F.col("before"))
+    opening = numbered.join(before, ["customer_id", "number"], "left").where(differs).select(changes.columns)
 
-    versions = materialize(number_in_time(opening[changes.columns], "customer_id", "valid_from", "version_no"), "versions")
+    versions = materialize(number_in_time(opening, "customer_id", "valid_from", "version_no"), "versions")
     ends = versions.selectExpr("customer_id", "version_no - 1 AS version_no", "valid_from AS valid_to")
     return _in_history_shape(versions.join(ends, ["customer_id", "version_no"], "left"))
 

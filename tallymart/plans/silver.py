@@ -159,7 +159,8 @@ def load_silver_or_abort(warehouse: Warehouse) -> None:
     """Replace all of silver, or raise AbortedLoad if any extract has a bad row or a repeated key."""
     cleaned = {name: clean(rows, EXTRACTS[name]) for name, rows in warehouse.layer("bronze").items()}
     audits = (audit(rows, EXTRACTS[name]).selectExpr(f"'{name}' AS table_name", "*") for name, rows in cleaned.items())
-    if broken := warehouse.replace(VIOLATIONS, union_all(audits)).where("breaking_rows + repeated_key_rows > 0").collect():
+    violations = warehouse.replace(VIOLATIONS, union_all(audits))
+    if broken := violations.where("breaking_rows + repeated_key_rows > 0").collect():
         raise AbortedLoad(sorted(row.table_name for row in broken))
     tables = {f"silver.{name}": stamped(rows) for name, rows in cleaned.items()}
     quarantines = (f"quarantine.{name}" for name in cleaned)

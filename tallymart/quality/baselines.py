@@ -64,7 +64,8 @@ def record_control_totals(warehouse: Warehouse) -> None:
 def approve(warehouse: Warehouse, expected: Mapping[str, object] | None = None) -> None:
     """Fix the baselines, as a conscious act: to the given figures, or else to the warehouse's present state."""
     if expected is None:
-        figures = _measure(warehouse).where("is_measured AND check_name = subject").selectExpr("subject", "figure expected")
+        measured = _measure(warehouse).where("is_measured AND check_name = subject")
+        figures = measured.selectExpr("subject", "figure AS expected")
     else:
         rows = [(subject, str(figure)) for subject, figure in expected.items()]
         figures = literal_rows(warehouse.spark, rows, "subject string, expected string")

@@ -13,11 +13,14 @@ reached AS (
     LEFT JOIN valid_geolocation s ON s.zip_code_prefix = seller_zip_code_prefix
 ),
 routes AS (
-    SELECT *, CASE WHEN model = 'report' THEN 1 WHEN dimension_table = 'dim_date' THEN 6 + (fact_table = 'fact_sales')::INT
-                   WHEN dimension_table = 'dim_geolocation' AND fact_table = 'fact_sales' THEN 2 ELSE 1 END::BIGINT AS paths
+    SELECT *, CASE WHEN model = 'report' THEN 1
+                   WHEN dimension_table = 'dim_date' THEN 6 + (fact_table = 'fact_sales')::INT
+                   WHEN dimension_table = 'dim_geolocation' AND fact_table = 'fact_sales' THEN 2
+                   ELSE 1 END::BIGINT AS paths
     FROM unnest(['report', 'all_links']) m(model),
          unnest(['fact_orders', 'fact_sales', 'fact_payments', 'fact_reviews']) f(fact_table),
-         unnest(['dim_customer', 'dim_order', 'dim_date', 'dim_geolocation', 'dim_product', 'dim_seller']) d(dimension_table)
+         unnest(['dim_customer', 'dim_order', 'dim_date', 'dim_geolocation', 'dim_product', 'dim_seller'])
+             d(dimension_table)
     WHERE fact_table = 'fact_sales' OR dimension_table NOT IN ('dim_product', 'dim_seller')
 ),
 ends AS (

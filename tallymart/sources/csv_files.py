@@ -84,7 +84,10 @@ def _numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     A line that cannot continue an open field shows that the field's quote was a stray one, and starts afresh.
     """
     lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "value", "_metadata.file_path AS path", "_metadata.file_block_start AS split", "monotonically_increasing_id() line"
+        "value",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
     )
     text = F.col("value")
     has_quote = text.contains('"')
@@ -108,20 +111,22 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
         F.expr("collect_list(IF(flips = 1, 2 * line, NULL)) AS flipping"),
     )
     effects = blocks.selectExpr(
-        "* EXCEPT (flipping)", "last_set % 2 AS sets", "size(filter(flipping, at -> at > coalesce(last_set, -1))) AS flips"
+        "*", "last_set % 2 AS sets", "size(filter(flipping, at -> at > coalesce(last_set, -1))) AS flips"
     )
     in_file = Window.partitionBy("path").orderBy("split", "block")
+    starts_file = F.row_number().over(in_file) == 1
     return _with_states(effects, in_file, F.lit(False)).select(
-        *_BLOCK, "first_line", "last_line", "has_opener", "starts_open", (F.rank().over(in_file) == 1).alias("starts_file")
+        *_BLOCK, "first_line", "last_line", "has_opener", "starts_open", starts_file.alias("starts_file")
     )
 
 
 def _with_states(steps: DataFrame, order: WindowSpec, first_starts_open: Column) -> DataFrame:
-    """Whether each line or block ``starts_open``: the last value that was set, flipped as often as there were flips since."""
+    """Whether each line or block ``starts_open``: the value that was last set, changed by every flip since."""
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     counted = steps.withColumn("flips_before", F.coalesce(F.sum("flips").over(earlier), F.lit(0)))
     base = F.last(F.expr("sets + flips_before"), ignorenulls=True).over(earlier)
-    return counted.withColumn("starts_open", (F.coalesce(base, first_starts_open.cast("int")) + F.col("flips_before")) % 2 == 1)
+    state = F.coalesce(base, first_starts_open.cast("int")) + F.col("flips_before")
+    return counted.withColumn("starts_open", state % 2 == 1)
 
 
 def _join_broken_lines(lines: DataFrame) -> DataFrame:
@@ -129,7 +134,7 @@ def _join_broken_lines(lines: DataFrame) -> DataFrame:
     in_block = Window.partitionBy(_BLOCK).orderBy("line")
     start = F.last(F.expr("IF(starts_open AND continues, NULL, struct(split, line))"), ignorenulls=True).over(in_block)
     lines = _with_states(lines, in_block, F.col("starts_open")).withColumn("start", start)
-    roles = ("IF(starts_open AND continues, true, opens) AS is_piece", "starts_open AND continues AND NOT stays_open closes")
+    roles = ("opens OR starts_open AND continues AS is_piece", "starts_open AND continues AND NOT stays_open AS closes")
     columns = ["file_name", "is_header", "value"]
     lines = materialize(lines.selectExpr(*_BLOCK, "line", "start", *roles, *columns), "csv-lines")
 

@@ -115,8 +115,9 @@ class Warehouse:
         """The same, for a dated table in a folder per month and sorted by date. A large month is still many tasks."""
         if not (table := _DATED_TABLES.get(name)):
             return self.stage(name, rows)
-        dealt = rows.withColumn(MONTH, _month(table)).hint("rebalance", MONTH).sortWithinPartitions(MONTH, table.dated_by)
-        return Version(rows.schema, tuple(Folder(self.spark, self._write(name, dealt, MONTH)).find(f"{MONTH}=*")))
+        dealt = rows.withColumn(MONTH, _month(table)).hint("rebalance", MONTH)
+        folder = Folder(self.spark, self._write(name, dealt.sortWithinPartitions(MONTH, table.dated_by), MONTH))
+        return Version(rows.schema, tuple(folder.find(f"{MONTH}=*")))
 
     def stage_split(self, name: str, rows: DataFrame, *conditions: Column) -> list[Version]:
         """Write rows once, as several versions: one per condition, by the first that holds, and one for the rest."""
@@ -131,7 +132,8 @@ class Warehouse:
         no row in ``rows`` is withdrawn, and a column that only one side has reads as null on the other.
         """
         stored = self.version(name) if name in self else Version(rows.schema)
-        schema = StructType([*stored.schema, *(column for column in rows.schema if column.name not in stored.schema.names)])
+        added = (column for column in rows.schema if column.name not in stored.schema.names)
+        schema = StructType([*stored.schema, *added])
         touched = self._touched_folders(name, stored, keys, rows)
         if touched or name in _DATED_TABLES:
             remaining = lacking_key(self.read(Version(schema, touched)), self.read(keys))
@@ -158,7 +160,7 @@ class Warehouse:
         return self.table(name)
 
     def compact(self, name: str) -> str:
-        """The one folder in or below which all of a table's files lie, and no others. It is written if there is none."""
+        """The folder in or below which all of a table's files lie, and no others. If need be, it is written."""
         folders = self.version(name).folders
         roots = {folder.partition(f"/{MONTH}=")[0] for folder in folders}
         if len(roots) == 1 and set(Folder(self.spark, *roots).find(f"{MONTH}=*")) <= set(folders):
@@ -188,7 +190,8 @@ class Warehouse:
         if not stored.folders:
             return ()
         folder_name = F.regexp_extract("_metadata.file_path", r"([0-9a-f]{32}(?:/\w+=\d+)?)/[^/]*$", 1)
-        held = self._opened(stored.schema.json(), stored.folders).select(*keys.schema.names, folder_name.alias("_folder"))
+        files = self._opened(stored.schema.json(), stored.folders)
+        held = files.select(*keys.schema.names, folder_name.alias("_folder"))
         endings = having_key(held, self.read(keys)).select("_folder")
         if table := _DATED_TABLES.get(name):
             endings = endings.union(self.read(rows).select(F.format_string(f"/{MONTH}=%d", _month(table))))
@@ -205,7 +208,8 @@ class Warehouse:
         sizes = [Folder(self.spark, folder).size for folder in version.folders]
         for first, size in enumerate(sizes[:-1]):
             if size <= sum(sizes[first + 1 :]):
-                merged = self.stage(name, self.read(version._replace(folders=version.folders[first:])).hint("rebalance"))
+                newest = self.read(version._replace(folders=version.folders[first:]))
+                merged = self.stage(name, newest.hint("rebalance"))
                 return version._replace(folders=version.folders[:first] + merged.folders)
         return version
 

@@ -12,7 +12,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallymart.schema.extracts import CSV_RECORDS, CUSTOMER_UPDATES, EXTRACTS, ORDER_UPDATES, PACKED_OUTLET, REPORT_VIEWS
+from tallymart.schema.extracts import (
+    CSV_RECORDS,
+    CUSTOMER_UPDATES,
+    EXTRACTS,
+    ORDER_UPDATES,
+    PACKED_OUTLET,
+    REPORT_VIEWS,
+)
 from tallymart.schema.table import AMOUNT, TIME
 
 Rows = Mapping[str, list[dict]]
@@ -92,7 +99,7 @@ def records(extract: str, texts: Iterable[str], file_name: str = "extra.csv", fi
 def packed(rows: Rows) -> dict[str, list[dict]]:
     """Extracts as the outlet shop delivers them."""
     return {
-        table.name: [{column: each} for column in table.columns for each in rows.get(column.removeprefix("outlet_"), [])]
+        table.name: [{name: each} for name in table.columns for each in rows.get(name.removeprefix("outlet_"), [])]
         for table in PACKED_OUTLET
     }
 

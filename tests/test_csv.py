@@ -87,7 +87,7 @@ def test_records_are_whole_wherever_a_file_is_split(spark, tmp_path, set_option,
 
 @pytest.mark.parametrize("split_bytes", [300, 2**20])
 def test_records_and_stray_quotes_are_the_same_in_any_layout(spark, tmp_path, set_option, monkeypatch, split_bytes):
-    kinds = ['5" disk,1', "plain,2", '"a",b"c', '"\n",3', '4,"\n\n""\n","x\ny"', ('5,"stray', "plain,6", '7,"one\ntwo"')]
+    kinds = ['5" disk,1', "plain,2", '"a",b"c', '"\n",3', '4,"\n\n""\n","x\ny"', ('5,"stray', "plain,6", '7,"a\nb"')]
     chosen = [csv_text(["long", "text\n" * 300]), *random.Random(1).choices(kinds, k=120), ('"unclosed', "8", "9")]
     texts = [text for each in chosen for text in ([each] if isinstance(each, str) else each)]
     content = "\n".join(["header", *texts]).encode()

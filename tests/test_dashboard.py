@@ -62,10 +62,15 @@ def test_a_filter_that_matches_nothing_leaves_all_measures(shown):
 
 @pytest.mark.parametrize(
     ("view", "member", "expected"),
-    [("one product", "ALL", [20, 50, 1, 0]), ("due in january", "ALL", [0, 50, 1, 0]), ("own attributes", "wallet", [0, 125, 4, 2])],
+    [
+        ("one product", "ALL", [20, 50, 1, 0]),
+        ("due in january", "ALL", [0, 50, 1, 0]),
+        ("own attributes", "wallet", [0, 125, 4, 2]),
+    ],
 )
 def test_a_filter_reaches_each_fact_along_its_own_path_or_not_at_all(shown, view, member, expected):
-    assert [shown[view][member][name] for name in ("net_revenue", "payment_value", "orders", "review_count")] == expected
+    one_per_fact = ("net_revenue", "payment_value", "orders", "review_count")
+    assert [shown[view][member][name] for name in one_per_fact] == expected
 
 
 def test_an_inactive_relationship_can_replace_the_active_one(shown):

@@ -83,7 +83,8 @@ def test_a_delivery_for_one_month_leaves_the_other_months_untouched(spark, wareh
     deliveries.add_records(warehouse, as_records(spark, {"orders": [order("o5", "c3")], "order_items": [line("o5")]}))
     for name, was in before.items():
         now = warehouse.version(f"gold.{name}")
-        assert len(now.folders) == 3 and set(now.folders) & set(was.folders) == set(was.in_months(202401, 202402).folders)
+        assert len(now.folders) == 3
+        assert set(now.folders) & set(was.folders) == set(was.in_months(202401, 202402).folders)
 
 
 def test_the_key_of_a_row_that_left_is_not_given_again(spark, warehouse):

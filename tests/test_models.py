@@ -121,7 +121,8 @@ def test_the_exact_columns_of_the_models_have_their_hand_worked_values(spark, tm
     source_dir = marketplace.write_source(tmp_path, marketplace.combined(flawless(), bob_returns))
     buyers, repeats, months = run_all(spark, source_dir, jobs.customer_clusters, *PREDICTING_JOBS[1:]).values()
     assert rows_of(buyers.iloc[:, :4].values) == [("ann", 368, 2, 75), ("bob", 0, 2, 75)]
-    assert rows_of(repeats[["customer_unique_id", "past_orders", "ordered_again"]].values) == [("ann", 2, 0), ("bob", 1, 1)]
+    repeats = repeats[["customer_unique_id", "past_orders", "ordered_again"]]
+    assert rows_of(repeats.values) == [("ann", 2, 0), ("bob", 1, 1)]
     sold = months.query("actual_units + last_year_units > 0")[["category", "month", "actual_units", "last_year_units"]]
     garden, toys = [("garden", 1, 0, 1), ("garden", 3, 0, 1)], [("toys", 1, 0, 1), ("toys", 2, 0, 1), ("toys", 3, 2, 0)]
     assert rows_of(sold.values) == garden + toys
@@ -149,12 +150,14 @@ def planted_market(spark):
 
 @pytest.mark.parametrize("offers_are_known", [False, True])
 def test_discount_lift_finds_a_planted_effect_and_is_not_fooled_by_the_season(planted_market, offers_are_known):
-    cells = discounts.offer_exposure(*planted_market) if offers_are_known else discounts.weekly_exposure(planted_market[0])
+    star, offers = planted_market
+    cells = discounts.offer_exposure(star, offers) if offers_are_known else discounts.weekly_exposure(star)
     found = discounts.discount_lift(cells).toPandas().set_index("category")
     assert found.response["responsive"] == pytest.approx(2.0, rel=0.2)
     assert found.is_significant.to_dict() == {"responsive": True, "indifferent": False, "ALL": True}
     full_margin = 20 - 12
-    assert found.profit_effect.values == pytest.approx(full_margin * found.extra_units - found.discount_cost.astype(float))
+    expected = full_margin * found.extra_units - found.discount_cost.astype(float)
+    assert found.profit_effect.tolist() == pytest.approx(expected.tolist())
 
 
 def test_a_fit_that_does_not_converge_is_an_error(planted_market, monkeypatch):

@@ -55,7 +55,8 @@ def test_replacing_keys_rewrites_only_the_folders_that_hold_them(spark, store):
     keys = staged(store, ("withdrawn", 0), (None, 0), ("new", 0)).keeping("id")
     for number in (1, 2):
         store.commit({NAME: store.replacing(NAME, keys, staged(store, (None, number), ("new", number)))})
-        assert_same_rows(Warehouse(spark, store.root).table(NAME), [*bulk, ("kept", 0), (None, number), ("new", number)])
+        expected = [*bulk, ("kept", 0), (None, number), ("new", number)]
+        assert_same_rows(Warehouse(spark, store.root).table(NAME), expected)
         assert store.version(NAME).folders[:-1] == untouched.folders
 
     before = rows_of(store.table(NAME))
