@@ -27,7 +27,8 @@ def build_index(docs: DataFrame) -> DataFrame:
     words = docs.select(_document().alias("document"), "text").select(
         "document", F.posexplode(_raw_words()).alias("position", "word")
     )
-    return words.select(F.hash(_folded(F.col("word"))).alias("term"), "document", "position").sortWithinPartitions("term")
+    term = F.hash(_folded(F.col("word"))).alias("term")
+    return words.select(term, "document", "position").sortWithinPartitions("term")
 
 
 def find_matches(
@@ -148,7 +149,8 @@ def _anchored(windows: DataFrame, postings: DataFrame) -> DataFrame:
 
 def _intersect(postings: DataFrame, probes: DataFrame, slop: int) -> DataFrame:
     """The places of each probe's rarest term from which the other lies at its distance, or up to ``slop`` farther."""
-    lists = store(_postings_of(postings, probes.selectExpr("explode(array(probe.rarest, probe.other))")), "rare-postings")
+    terms = probes.selectExpr("explode(array(probe.rarest, probe.other))")
+    lists = store(_postings_of(postings, terms), "rare-postings")
     rarest = lists.join(probes, F.expr("term = probe.rarest")).selectExpr(
         "probe", "document", "position", f"explode(sequence(0, {slop} * int(sign(probe.distance)))) AS shift"
     )
@@ -175,7 +177,8 @@ def _match(words: Column, candidate: Column, slop: int) -> Column:
         return F.when(state["matched"] < size, progress(state["matched"] + is_next, state["read"] + 1)).otherwise(state)
 
     def result(state: Column) -> Column:
-        found = {"start": start, "length": state["read"], "gap": state["read"] - size, "item_ids": candidate["item_ids"]}
+        length = state["read"]
+        found = {"start": start, "length": length, "gap": length - size, "item_ids": candidate["item_ids"]}
         return F.when(state["matched"] == size, F.struct(*(value.alias(name) for name, value in found.items())))
 
     scanned = F.aggregate(F.slice(words, start + 1, size + slop), progress(F.lit(0), F.lit(0)), step, result)

@@ -72,7 +72,8 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float = MIN_COSINE, block
     nodes = (
         distinct.join(links, "node", "left")
         .join(connected_components(found.select("node", "leader")), "node", "left")
-        .selectExpr("digest", "first_id", "coalesce(links, 0) + copies - 1 n_links", "coalesce(component, node) component")
+        .withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
+        .selectExpr("digest", "first_id", "n_links", "coalesce(component, node) AS component")
     )
     nodes = store(nodes, "components")
     smallest = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))

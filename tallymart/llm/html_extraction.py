@@ -87,7 +87,8 @@ def _coverage(streams: DataFrame, min_chars: int) -> DataFrame:
     hosts = streams.groupBy("host").agg(F.count_distinct("article").alias("host_pages"))
     repeats = windows.groupBy("host", "interval").agg(F.count_distinct("article").alias("pages")).where("pages > 1")
     is_site_wide = f"pages >= greatest({SITE_WIDE_PAGES}, {SITE_WIDE_SHARE} * host_pages)"
-    levels = attach(repeats, hosts, "host").selectExpr("interval", f"IF({is_site_wide}, {_SITE_WIDE}, {_REPEATED}) level")
+    level = f"IF({is_site_wide}, {_SITE_WIDE}, {_REPEATED}) AS level"
+    levels = attach(repeats, hosts, "host").selectExpr("interval", level)
     covered = F.collect_set(F.array("position", "length", "level")).alias("covered")
     return windows.join(levels, "interval").groupBy("page").agg(covered)
 

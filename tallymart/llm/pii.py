@@ -39,7 +39,8 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     edits = (
         mentions.join(surrogates, ["kind", "value"])
         .groupBy("owner")
-        .agg(F.struct(F.sort_array(F.collect_set(edit)).alias("edits"), F.collect_set(name).alias("names")).alias("plan"))
+        .agg(F.struct(F.sort_array(F.collect_set(edit)).alias("edits"), F.collect_set(name).alias("names")))
+        .toDF("owner", "plan")
     )
     noted, plan = with_note(docs, owner, store(edits, "edits"))
     rewritten = F.when(F.col(plan).isNotNull(), _rewritten(F.col(f"{plan}.edits"), F.col(f"{plan}.names")))
@@ -56,7 +57,9 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     mention = F.col("mention")
     named = texts.withColumn("names", person_names.name_words(F.col("text")))
     found = named.select(
-        "owner", "names", F.posexplode(F.regexp_extract_all("text", _pattern(F.col("names.word")), 0)).alias("number", "mention")
+        "owner",
+        "names",
+        F.posexplode(F.regexp_extract_all("text", _pattern(F.col("names.word")), 0)).alias("number", "mention"),
     )
     kind_of_name = F.get("names.kind", F.array_position("names.word", mention).cast("int") - 1)
     by_pattern = (F.when(mention.rlike(rf"\A(?:{known.pattern})\z"), kind) for kind, known in FORMATS.items())
@@ -79,7 +82,8 @@ def assign_surrogates(values: DataFrame, key: str | None = None) -> DataFrame:
         drawn = store(waiting.withColumn("surrogate", _candidate(secret, attempt)), "candidates")
         taken = union_all([values.selectExpr("value AS surrogate"), *(done.select("surrogate") for done in settled)])
         winners = drawn.groupBy("surrogate").agg(F.min(F.struct("kind", "value")).alias("winner"))
-        settled.append(store(winners.join(taken, "surrogate", "left_anti").select("winner.*", "surrogate"), "surrogates"))
+        free = winners.join(taken, "surrogate", "left_anti")
+        settled.append(store(free.select("winner.*", "surrogate"), "surrogates"))
         waiting = drawn.select("kind", "value").join(settled[-1], ["kind", "value"], "left_anti")
         if drawn.count() == settled[-1].count():
             return union_all(settled)

@@ -58,10 +58,11 @@ def _in_case_of(model: Column, character: Column) -> Column:
     return F.when(model != F.lower(model), F.upper(character)).otherwise(character)
 
 
-def _scrambled_after(kept: str, alphabets: dict[str, str] = _ALPHABETS) -> Callable[[Column, Column], Column]:
+def _scrambled_after(kept: str) -> Callable[[Column, Column], Column]:
     """Keep the beginning that tells the type of a value, and nothing about its owner."""
     return lambda value, seed: F.concat(
-        F.regexp_extract(value, f"^(?:{kept})", 0), _scrambled(F.regexp_replace(value, f"^(?:{kept})", ""), seed, alphabets)
+        F.regexp_extract(value, f"^(?:{kept})", 0),
+        _scrambled(F.regexp_replace(value, f"^(?:{kept})", ""), seed),
     )
 
 
@@ -149,10 +150,13 @@ FORMATS = {
         _digits,
         _in_layout,
     ),
-    "iban": Format(r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?(?!\p{Alnum})", _draw_iban, _digits, _in_layout),
+    "iban": Format(
+        r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?(?!\p{Alnum})", _draw_iban, _digits, _in_layout
+    ),
     "secret": Format(
         rf"(?:{_KEY_PREFIX})[\w-]{{16,}}+"
-        rf"""|(?<=[="']|[=:] )(?<=(?i:{_CREDENTIAL})["']? ?(?:= ?["']?|: ?["']))(?=\S{{0,8}}\w)[^\s"',;]{{5,}}[^\s"',;.]""",
+        rf"""|(?<=[="']|[=:] )(?<=(?i:{_CREDENTIAL})["']? ?(?:= ?["']?|: ?["']))"""
+        r"""(?=\S{0,8}\w)[^\s"',;]{5,}[^\s"',;.]""",
         _draw_secret,
     ),
 }

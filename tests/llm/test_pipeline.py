@@ -38,7 +38,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, write_folder):
 
     docs = source = spark.read.parquet(f"{folder}/documents.parquet")
     remaining = sorted([*texts, 5])
-    for (name, stage), removed in zip(corpus_pipeline.STAGES, (range(100, 110), [200], [300, 5], [400], []), strict=True):
+    removals = (range(100, 110), [200], [300, 5], [400], [])
+    for (name, stage), removed in zip(corpus_pipeline.STAGES, removals, strict=True):
         before, docs = docs, store(stage(spark, docs, folder), name)
         for doc_id in removed:
             remaining.remove(doc_id)

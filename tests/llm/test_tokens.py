@@ -22,7 +22,8 @@ from tests.llm.corpus import documents
 
 PIECES = [
     *"aabest    ''.,!-19\n\r\t\0\x0b\x1c\x85\xa0 　̸́̌﻿ÉßİΣJK½٣中😀\U00011f04<|>=",
-    *("the", "ing", "'ll", "'S", "'re", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "uncharacteristic"),
+    *("the", "ing", "uncharacteristic", "'ll", "'S", "'re", "</w>"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
 
