@@ -68,7 +68,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Put all columns but the text into a struct, where an operator's results cannot replace them."""
-    return docs.select("doc_id", "text", F.struct(*(_quoted(name) for name in docs.drop("text").columns)).alias("others"))
+    others = F.struct(*(_quoted(name) for name in docs.columns if name != "text"))
+    return docs.select("doc_id", "text", others.alias("others"))
 
 
 def _unwrapped(rows: DataFrame, like: DataFrame) -> DataFrame:
