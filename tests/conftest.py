@@ -50,9 +50,14 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+def smallest_dir() -> str:
+    return _sample_folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory, smallest_dir: str) -> str:
     """The smallest sample together with the hand-made odd rows."""
-    sample = marketplace.read_source(_sample_folder("sf0.001"))
+    sample = marketplace.read_source(smallest_dir)
     return marketplace.write_source(tmp_path_factory.mktemp("odd"), marketplace.combined(sample, marketplace.odd()))
 
 
