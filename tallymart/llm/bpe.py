@@ -51,27 +51,26 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 class Codec:
-    """One tokenizer's merges and spellings, with the chunks of text that it has already encoded."""
+    """One tokenizer's merges and spellings, with the chunks of text and the words that it has already encoded."""
 
     def __init__(self, definition: str):
+        self._vocabulary = Vocabulary(definition)
+        self._chunks, self._words = ChunkCache(), ChunkCache()
+
         layout = json.loads(definition)
         model = layout["model"]
         word_end = model["end_of_word_suffix"] or ""
         symbols = (token for token in model["vocab"] if len(token.removesuffix(word_end)) == 1)
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = Merges(symbols, merges, word_end)
-        self._vocabulary = Vocabulary(definition)
-        self._known = ChunkCache()
 
-        ids = self._vocabulary.library.get_vocab()
+        ids = model["vocab"] | {token["content"]: token["id"] for token in layout["added_tokens"]}
         self._packed = {token: number.to_bytes(4, "little") for token, number in ids.items()}
         self._spellings, self._separator = _spellings(sorted(ids, key=ids.get), layout["decoder"])
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        self._known.trim()
         chunked = [self._vocabulary.chunks(text) for text in texts]
-        self._learn([chunk for chunk in set().union(*chunked) if chunk not in self._known])
-        return [b"".join(map(self._known.__getitem__, chunks)) for chunks in chunked]
+        return self._chunks.join(chunked, lambda new: self._vocabulary.encode_each(new, self._encode_text))
 
     def decode(self, encoded: Sequence[bytes]) -> list[str]:
         offsets = np.cumsum([0, *map(len, encoded)]) // 4
@@ -79,20 +78,16 @@ class Codec:
         texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets, spellings), self._separator)
         return [text.decode(errors="replace") for text in texts.to_pylist()]
 
-    def _learn(self, chunks: Sequence[bytes]) -> None:
-        vocabulary, known = self._vocabulary, self._known
-        parts_of = {
-            chunk: [part for piece in vocabulary.split_special(chunk) for part in vocabulary.detach_marks(piece)]
-            for chunk in chunks
-        }
-        known.update((special, self._packed[special.decode()]) for special in vocabulary.special_ids)
-        words_of = {part: vocabulary.words(part) for part in set().union(*parts_of.values()) if part not in known}
-        tokens_of = dict(self._merges.encode(build_trie(set().union(*words_of.values()))))
-        for part, words in words_of.items():
-            known.remember(part, b"".join(self._packed[token] for word in words for token in tokens_of[word]))
-        for chunk, parts in parts_of.items():
-            if chunk not in known:
-                known.remember(chunk, b"".join(known[part] for part in parts))
+    def _encode_text(self, text: bytes) -> bytes:
+        parts = self._vocabulary.split_special(text)
+        parts[0::2] = self._words.join([self._vocabulary.words(part) for part in parts[0::2]], self._encode_words)
+        parts[1::2] = [self._packed[special.decode()] for special in parts[1::2]]
+        return b"".join(parts)
+
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+        encoded = self._merges.encode(build_trie(words))
+        ids_of = {word: b"".join(map(self._packed.__getitem__, tokens)) for word, tokens in encoded}
+        return [ids_of[word] for word in words]
 
 
 def _spellings(tokens: Sequence[str], decoder: dict | None) -> tuple[pa.Array, bytes]:

@@ -7,25 +7,23 @@ of what is left. That state depends on the prefix alone, and all words below it
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from os.path import commonprefix
+from functools import lru_cache
 
-# A node maps the first character of each edge to the edge's label and its child. The key "" ends a word.
-Trie = dict[str, tuple[str, "Trie"]]
+# A trie laid out in depth-first order. Each word adds one branch, which leaves the path before it at a depth.
+Trie = list[tuple[int, str]]
 
 
 def build_trie(words: Iterable[str]) -> Trie:
-    """Chains of nodes are kept as one edge, so the trie has at most two nodes per word."""
-    root: Trie = {}
-    for rest in words:
-        node = root
-        while rest:
-            label, child = node.setdefault(rest[0], (rest, {}))
-            if not rest.startswith(label):
-                shared = len(commonprefix((label, rest)))
-                label, child = node[rest[0]] = label[:shared], {label[shared]: (label[shared:], child)}
-            node, rest = child, rest[len(label) :]
-        node[""] = ("", {})
-    return root
+    """Insert words in sorted order, so that each only has to follow the latest path until it branches off."""
+    trie, path = [], ""
+    for word in sorted(words):
+        depth = 0
+        for ours, theirs in zip(word, path):
+            if ours != theirs:
+                break
+            depth += 1
+        trie.append((depth, path := word))
+    return trie
 
 
 class Merges:
@@ -39,38 +37,33 @@ class Merges:
             if left in self._origin and right in self._origin and self._stay_apart(left, right):
                 self._rank[left, right] = rank
                 self._origin[left + right] = (rank, left, right)
-        self._longest = max(map(len, self._origin))
+        # Only one length fits, so the likeliest are tried first.
+        self._lengths = [3, 2, 4, 1, *range(5, max(map(len, self._origin)) + 1)]
+        self._may_follow = lru_cache(maxsize=2**15)(self._stay_apart)
 
     def encode(self, trie: Trie) -> Iterator[tuple[str, list[str]]]:
-        """Each word of a trie with its tokens, depth first."""
-        last_tokens = [""]
-        pending = [("", edge) for edge in trie.values()]
-        while pending:
-            parent, (label, node) = pending.pop()
-            del last_tokens[len(parent) + 1 :]
-            if not label:
-                yield parent, self._tokens(parent, last_tokens)
-                continue
-            prefix = parent + label
-            for end in range(len(parent) + 1, len(prefix) + 1):
-                last_tokens.append(prefix[self._last_start(prefix, end, "", last_tokens) : end])
-            pending += ((prefix, edge) for edge in node.values())
+        """Each word of a trie with its tokens. The stack holds the last token of every node on the current path."""
+        stack = [""]
+        for depth, word in trie:
+            del stack[depth + 1 :]
+            for _ in range(len(stack), len(word)):
+                stack.append(self._next_state(word, stack))
+            tokens = [self._next_state(word, stack, self._word_end)]
+            start = len(word) + len(self._word_end) - len(tokens[0])
+            while start:
+                tokens.append(stack[start])
+                start -= len(stack[start])
+            yield word, tokens[::-1]
 
-    def _tokens(self, word: str, last_tokens: Sequence[str]) -> list[str]:
-        start = self._last_start(word, len(word), self._word_end, last_tokens)
-        tokens = [word[start:] + self._word_end]
-        while start:
-            tokens.append(last_tokens[start])
-            start -= len(last_tokens[start])
-        return tokens[::-1]
-
-    def _last_start(self, text: str, end: int, ending: str, last_tokens: Sequence[str]) -> int:
-        """Where the last token of ``text[:end] + ending`` starts, given the last tokens of all shorter prefixes."""
-        for start in range(max(0, end - self._longest), end):
-            token = text[start:end] + ending
-            if token in self._origin and (start == 0 or self._stay_apart(last_tokens[start], token)):
-                return start
-        raise ValueError(f"The vocabulary lacks the symbol {text[end - 1] + ending!r}")
+    def _next_state(self, word: str, stack: Sequence[str], ending: str = "") -> str:
+        """The last token of the prefix one node further down, followed by ``ending``."""
+        end, origin = len(stack), self._origin
+        for length in self._lengths:
+            start = end - length
+            if start >= 0 and (token := word[start:end] + ending) in origin:
+                if start == 0 or self._may_follow(stack[start], token):
+                    return token
+        raise ValueError(f"The vocabulary lacks the symbol {word[end - 1] + ending!r}")
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Undo the two tokens' merges, latest first, to see whether a merge across their border comes earlier."""

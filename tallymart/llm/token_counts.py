@@ -87,20 +87,23 @@ class TokenCounter:
     def __init__(self, definition: str):
         self._vocabulary = Vocabulary(definition)
         self._classes = np.full(0x110000, _UNSEEN, np.uint8)
-        self.cache = ChunkCache(lambda pretoken: len(self._vocabulary.ids(pretoken)))
+        self.cache = ChunkCache()
 
     def count(self, texts: Sequence[bytes], table: LengthTable) -> np.ndarray:
-        self.cache.trim()
         ordinary = [self._vocabulary.split_special(text)[::2] for text in texts]
         joined, bounds = self.cut([part for parts in ordinary for part in parts])
         lengths = table.look_up(joined, bounds)
         missed = np.flatnonzero(lengths == 0)
         spans = zip(bounds[missed].tolist(), bounds[missed + 1].tolist())
-        lengths[missed] = [self.cache[joined[start:end]] for start, end in spans]
+        lengths[missed] = self.lengths([joined[start:end] for start, end in spans])
         text_bounds = np.searchsorted(bounds, np.cumsum([0, *(sum(map(len, parts)) for parts in ordinary)]))
         special_tokens = [len(parts) - 1 for parts in ordinary]
         return np.diff(np.concatenate([[0], np.cumsum(lengths)])[text_bounds]) + special_tokens
 
+    def lengths(self, pretokens: Sequence[bytes]) -> list[int]:
+        self.cache.learn(set(pretokens), lambda new: (len(ids) // 4 for ids in self._vocabulary.encode_each(new)))
+        return [self.cache[pretoken] for pretoken in pretokens]
+
     def cut(self, texts: Sequence[bytes]) -> tuple[bytes, np.ndarray]:
         """The texts in one string, and the offsets at which its pre-tokens start or end.
 
@@ -149,7 +152,7 @@ def _frequent_pretokens(texts: DataFrame, tokenizer: Broadcast, entries: int, sa
             joined, bounds = counter.cut(held)
             seen.update(joined[start:end] for start, end in pairwise(bounds.tolist()) if end - start <= _KEY_BYTES)
         best = dict(seen.most_common(entries))
-        yield [list(best), [counter.cache[pretoken] for pretoken in best], list(best.values())]
+        yield [list(best), counter.lengths(list(best)), list(best.values())]
 
     (total_bytes,) = texts.agg(F.sum(F.length("text"))).first()
     sample = texts.sample(fraction=min(1.0, sample_bytes / (total_bytes or 1)), seed=0).repartition(_SAMPLE_TASKS)

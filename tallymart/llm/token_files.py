@@ -2,7 +2,7 @@
 
 A folder holds, with all numbers little-endian:
 
-* ``ranking.u32``: the token ids from the most to the least frequent. Shards store places in this list.
+* ``ranking.u32``: the ids that occur, from the most to the least frequent. Shards store places in this list.
 * ``*.svb``: the shards, whose names sort in document order. A shard is a series of frames. A frame has
   a header (magic, documents, data bytes, CRC-32 of the rest), an index entry per document (id, whether it
   has one, tokens), and then the Stream VByte control bytes and data bytes of the documents' tokens.
@@ -21,17 +21,21 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymart.llm import stream_vbyte
 from tallymart.llm.batches import Batches, id_and_text, map_batches, slices
+from tallymart.llm.frames import store
 from tallymart.llm.vocabulary import ID_TYPE, ChunkCache, Vocabulary, share_tokenizer
+from tallymart.session import scratch_folder
 from tallymart.sources.files import Folder
 
 SHARD_BYTES = 256 * 2**20
 
+_CACHE_BYTES = 160 * 2**20
+_MANIFEST = "shard string, start long"
 _MAGIC = b"SVB1"
 _HEADER = struct.Struct("<4sIQI")
 _INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
@@ -46,63 +50,61 @@ def write_token_files(
     empty and gives the end id alone. Repeated rows are all written; equal ids are ordered by the hash of
     their text, and rows without an id come last. Other columns are ignored. An empty table gives no shard.
     """
-    spark, texts = docs.sparkSession, id_and_text(docs)
+    spark = docs.sparkSession
     target = Folder(spark, folder)
     if target.find("*"):
         raise FileExistsError(f"{folder} is not empty")
-    location, tokenizer = target.location, share_tokenizer(spark, tokenizer_path)
-    ranking = _ids_by_frequency(texts, tokenizer, end_id)
-    system, path = _locate(location)
-    system.create_dir(path)
-    with system.open_output_stream(f"{path}/ranking.u32") as file:
+    location, draft_location = target.location, Folder(spark, scratch_folder(spark, "drafts")).location
+    drafts = store(_write_drafts(docs, draft_location, tokenizer_path, end_id, shard_bytes), "draft-shards")
+    totals = drafts.selectExpr("inline(arrays_zip(ids, counts))").groupBy("ids").agg(F.sum("counts").alias("count"))
+    # The vocabulary bounds what is collected here.
+    ranking = np.array([row.ids for row in sorted(totals.collect(), key=lambda row: (-row[1], row[0]))], ID_TYPE)
+    with _create(location, "ranking.u32") as file:
         file.write(ranking.tobytes())
-    rank_of = np.argsort(ranking).astype(ID_TYPE)
 
-    def task(batches: Batches) -> Iterator[list]:
-        encoder = _worker_encoder(tokenizer.value)
-        frames = (_frame(doc_ids, encoder.encode(held, end_id), rank_of) for doc_ids, held in slices(batches))
-        return _write_shards(frames, location, shard_bytes)
+    def recode(batches: Batches) -> Iterator[list]:
+        rank_of = np.zeros(ranking.max(initial=0) + 1, ID_TYPE)
+        rank_of[ranking] = np.arange(len(ranking))
+        for draft, start in _listed_shards(batches):
+            name = _name_for_attempt(draft.rpartition("-")[0])
+            with _create(location, name) as shard:
+                for index, ids in _frames(draft_location, draft):
+                    shard.write(_frame(index, rank_of.take(ids)))
+            yield [[name], [start]]
 
-    ordered = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    shards = map_batches(ordered, task, "shard string, n_tokens long")
-    shards.withColumn("start", start).write.parquet(f"{location}/manifest")
+    tokens_before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
+    starts = drafts.select("shard", tokens_before.alias("start"))
+    map_batches(_spread(starts), recode, _MANIFEST).write.parquet(f"{location}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and packed ``ids``."""
     location = Folder(spark, folder).location
-    manifest = spark.read.schema("shard string, start long").parquet(f"{location}/manifest")
 
     def task(batches: Batches) -> Iterator[list]:
-        system, path = _locate(location)
-        with system.open_input_stream(f"{path}/ranking.u32") as file:
+        with _open(location, "ranking.u32") as file:
             ranking = np.frombuffer(file.read(), ID_TYPE)
-        for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with system.open_input_stream(f"{path}/{shard['shard']}") as file:
-                yield from _read_shard(file, shard["start"], ranking)
+        for shard, start in _listed_shards(batches):
+            for index, ranks in _frames(location, shard):
+                sizes = index["n_tokens"].astype(np.int64)
+                ends = np.cumsum(sizes)
+                packed = [ids.tobytes() for ids in np.split(ranking.take(ranks), ends[:-1])]
+                yield [pa.array(index["doc_id"].copy(), mask=~index["has_id"]), start + ends - sizes, sizes, packed]
+                start += len(ranks)
 
-    spread = manifest.repartition(max(1, manifest.count()))
-    return map_batches(spread, task, "doc_id long, start long, n_tokens long, ids binary")
+    manifest = spark.read.schema(_MANIFEST).parquet(f"{location}/manifest")
+    return map_batches(_spread(manifest), task, "doc_id long, start long, n_tokens long, ids binary")
 
 
 class _Encoder:
-    """Asks the tokenizers library once per distinct word, which is many times faster than once per text."""
+    """Asks the tokenizers library only for the words that are new, which is several times faster than for all."""
 
     def __init__(self, definition: str):
         self.vocabulary = Vocabulary(definition)
-        self._known = ChunkCache(self._packed_ids)
+        self._known = ChunkCache(_CACHE_BYTES)
 
-    def encode(self, texts: Sequence[bytes], end_id: int) -> list[bytes]:
-        self._known.trim()
-        end = end_id.to_bytes(4, "little")
-        return [b"".join(map(self._known.__getitem__, self.vocabulary.chunks(text))) + end for text in texts]
-
-    def _packed_ids(self, chunk: bytes) -> bytes:
-        word, *marks = self.vocabulary.detach_marks(chunk)
-        if marks:
-            return self._known[word] + self._known[marks[0]]
-        return np.array(self.vocabulary.ids(chunk), ID_TYPE).tobytes()
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        return self._known.join([self.vocabulary.chunks(text) for text in texts], self.vocabulary.encode_each)
 
 
 @lru_cache(maxsize=1)
@@ -110,57 +112,74 @@ def _worker_encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
-def _ids_by_frequency(texts: DataFrame, tokenizer: Broadcast, end_id: int) -> np.ndarray:
-    """All ids of the vocabulary by their count in the whole corpus, ties by id. One row per id is collected."""
-    size = max(Vocabulary(tokenizer.value).library.get_vocab_size(), end_id + 1)
+def _write_drafts(docs: DataFrame, location: str, tokenizer_path: str, end_id: int, shard_bytes: int) -> DataFrame:
+    """Write shards of plain ids, as their ranks aren't known yet. One row per shard tells how often it has each id."""
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def task(batches: Batches) -> Iterator[list]:
-        encoder, counts = _worker_encoder(tokenizer.value), np.zeros(size, np.int64)
-        for _, held in slices(batches):
-            counts += np.bincount(np.frombuffer(b"".join(encoder.encode(held, end_id)), ID_TYPE), minlength=size)
-        yield [np.flatnonzero(counts), counts[counts > 0]]
-
-    totals = dict(map_batches(texts, task, "id long, n long").groupBy("id").sum("n").collect())
-    return np.array(sorted(range(size), key=lambda number: -totals.get(number, 0)), ID_TYPE)
+        encoder, remaining, end = _worker_encoder(tokenizer.value), slices(batches), end_id.to_bytes(4, "little")
+        for number, first in enumerate(remaining):
+            name = _name_for_attempt(f"{TaskContext.get().partitionId():08}-{number:05}")
+            counts = np.zeros(max(encoder.vocabulary.library.get_vocab_size(), end_id + 1), np.int64)
+            with _create(location, name) as shard:
+                for doc_ids, texts in chain([first], remaining):
+                    encoded = encoder.encode(texts)
+                    index = [(each or 0, each is not None, len(ids) // 4 + 1) for each, ids in zip(doc_ids, encoded)]
+                    ids = np.frombuffer(end.join(encoded) + end, ID_TYPE)
+                    shard.write(_frame(np.array(index, _INDEX_ENTRY), ids))
+                    counts += np.bincount(ids, minlength=len(counts))
+                    if shard.tell() >= shard_bytes:
+                        break
+            yield [[name], [counts.sum()], [np.flatnonzero(counts)], [counts[counts > 0]]]
+
+    ordered = id_and_text(docs).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    return map_batches(ordered, task, "shard string, n_tokens long, ids array<long>, counts array<long>")
+
+
+def _frame(index: np.ndarray, values: np.ndarray) -> bytes:
+    control, data = stream_vbyte.pack(values)
+    body = index.tobytes() + control + data
+    return _HEADER.pack(_MAGIC, len(index), len(data), zlib.crc32(body)) + body
+
+
+def _frames(location: str, shard: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The index and the values of each frame of a shard."""
+    with _open(location, shard) as file:
+        while header := file.read(_HEADER.size):
+            magic, documents, data_bytes, checksum = _HEADER.unpack(header)
+            if magic != _MAGIC:
+                raise ValueError(f"{shard} is damaged: a frame has no header")
+            index = np.frombuffer(file.read(documents * _INDEX_ENTRY.itemsize), _INDEX_ENTRY)
+            count = int(index["n_tokens"].sum())
+            control, data = file.read(-(-count // 4)), file.read(data_bytes)
+            if zlib.crc32(index.tobytes() + control + data) != checksum:
+                raise ValueError(f"{shard} is damaged: a frame has the wrong checksum")
+            yield index, stream_vbyte.unpack(control, data, count)
+
+
+def _spread(shards: DataFrame) -> DataFrame:
+    """The list of shards is tiny, but each is a task's worth of work."""
+    return shards.repartitionByRange(max(1, shards.count()), "shard")
+
+
+def _listed_shards(batches: Batches) -> Iterator[tuple[str, int]]:
+    return ((row["shard"], row["start"]) for batch in batches for row in batch.to_pylist())
+
+
+def _name_for_attempt(place: str) -> str:
+    """Every attempt of a task writes under names of its own, so that a retry never meets a half-written file."""
+    return f"{place}-{uuid.uuid4().hex[:12]}.svb"
 
 
-def _frame(doc_ids: Sequence[int | None], encoded: Sequence[bytes], rank_of: np.ndarray) -> tuple[bytes, int]:
-    """A frame and its number of tokens."""
-    entries = [(doc_id or 0, doc_id is not None, len(ids) // 4) for doc_id, ids in zip(doc_ids, encoded)]
-    ranks = rank_of.take(np.frombuffer(b"".join(encoded), ID_TYPE))
-    control, data = stream_vbyte.pack(ranks)
-    body = np.array(entries, _INDEX_ENTRY).tobytes() + control + data
-    return _HEADER.pack(_MAGIC, len(entries), len(data), zlib.crc32(body)) + body, len(ranks)
+def _create(location: str, name: str) -> pa.NativeFile:
+    system, path = _locate(location)
+    system.create_dir(path)
+    return system.open_output_stream(f"{path}/{name}")
 
 
-def _write_shards(frames: Iterator[tuple[bytes, int]], location: str, shard_bytes: int) -> Iterator[list]:
-    """Every attempt of a task writes under names of its own, so that a retry never meets a half-written file."""
+def _open(location: str, name: str) -> pa.NativeFile:
     system, path = _locate(location)
-    for number, first in enumerate(frames):
-        name, tokens = f"{TaskContext.get().partitionId():08}-{number:05}-{uuid.uuid4().hex[:12]}.svb", 0
-        with system.open_output_stream(f"{path}/{name}") as file:
-            for frame, count in chain([first], frames):
-                file.write(frame)
-                tokens += count
-                if file.tell() >= shard_bytes:
-                    break
-        yield [[name], [tokens]]
-
-
-def _read_shard(file: pa.NativeFile, start: int, ranking: np.ndarray) -> Iterator[list]:
-    while header := file.read(_HEADER.size):
-        magic, documents, data_bytes, checksum = _HEADER.unpack(header)
-        if magic != _MAGIC:
-            raise ValueError("A token shard is damaged: a frame has no header")
-        index = np.frombuffer(file.read(documents * _INDEX_ENTRY.itemsize), _INDEX_ENTRY)
-        bounds = np.concatenate([[0], np.cumsum(index["n_tokens"], dtype=np.int64)])
-        control, data = file.read(-(-bounds[-1] // 4)), file.read(data_bytes)
-        if zlib.crc32(index.tobytes() + control + data) != checksum:
-            raise ValueError("A token shard is damaged: a frame has the wrong checksum")
-        ids = ranking.take(stream_vbyte.unpack(control, data, bounds[-1]))
-        packed = [ids[begin:end].tobytes() for begin, end in zip(bounds, bounds[1:])]
-        yield [pa.array(index["doc_id"].copy(), mask=~index["has_id"]), start + bounds[:-1], np.diff(bounds), packed]
-        start += bounds[-1]
+    return system.open_input_stream(f"{path}/{name}")
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:

@@ -3,11 +3,11 @@
 import json
 import os
 import re
-import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
 from pathlib import Path
-from typing import Any
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -15,9 +15,10 @@ from tokenizers import Tokenizer
 # Packed token ids, wherever a column or a value holds several, are little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
-# The memory that one cache of a Python worker may take, and what an entry needs beside its text.
-CACHE_BYTES = 96 * 2**20
+# The memory that one cache of a Python worker takes by default, and what an entry needs beside its text.
+CACHE_BYTES = 16 * 2**20
 _ENTRY_BYTES = 120
+_CHUNKS_PER_CALL = 2**14
 
 # The split pattern of tokenizers that drop white space and mark word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -47,60 +48,69 @@ class Vocabulary:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
+        self._normalizer, self._splitter = self.library.normalizer, self.library.pre_tokenizer
         self.special_ids = {token["content"].encode(): token["id"] for token in layout["added_tokens"]}
         self.keeps_spaces = _keeps_spaces(layout)
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = re.compile(b"(%b)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
-        self._marks = bytes(set(string.punctuation.encode()) - set(b"".join(self.special_ids)))
 
     def chunks(self, text: bytes) -> list[bytes]:
         """Cut a text at white space, into parts whose tokens together are the text's."""
         return _BEFORE_SPACE.split(text) if self.keeps_spaces else text.split()
 
-    def detach_marks(self, chunk: bytes) -> list[bytes]:
-        """Cut the punctuation off a word, so that ``word``, ``word,`` and ``word.`` share their work.
-
-        This is done after letters below U+0500, about which all versions of Unicode in use agree, unless
-        their lower case ends in a combining mark.
-        """
-        word = chunk.rstrip(self._marks)
-        if word and word != chunk and (last := word.decode()[-1]).lower().isalpha() and last < "\u0500":
-            return [word, chunk[len(word) :]]
-        return [chunk]
-
     def split_special(self, text: bytes) -> list[bytes]:
         """Ordinary text at the even places, and the special tokens between at the odd ones."""
         return self._special.split(text)
 
-    def ids(self, text: bytes) -> list[int]:
-        return self.library.encode(text.decode(), add_special_tokens=False).ids
+    def packed_ids(self, text: bytes) -> bytes:
+        (encoding,) = self.library.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()
+
+    def encode_each(self, chunks: Sequence[bytes], encode: Callable[[bytes], bytes] | None = None) -> list[bytes]:
+        """The packed ids of each chunk, by default the library's.
+
+        A call costs more than a word does, so all chunks go into one, parted by a token that never merges.
+        """
+        encode = encode or self.packed_ids
+        parting = next(iter(self.special_ids), None) if self.keeps_spaces else b"0"
+        if parting is None:
+            return list(map(encode, chunks))
+        packed = encode(parting.join(chunks) + parting)
+        ids = np.frombuffer(packed, ID_TYPE)
+        partings = [chunk.count(parting) + 1 for chunk in chunks]
+        ends = 4 * np.flatnonzero(ids == ids[-1])[np.cumsum(partings) - 1]
+        return [packed[before + 4 : end] for before, end in pairwise([-4, *ends.tolist()])]
 
     def words(self, text: bytes) -> list[str]:
         """Ordinary text as normalized pre-tokens, in the alphabet of the merges."""
-        normalizer = self.library.normalizer
-        normal = normalizer.normalize_str(text.decode()) if normalizer else text.decode()
-        return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
+        normal = self._normalizer.normalize_str(text.decode()) if self._normalizer is not None else text.decode()
+        return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
 
 
 class ChunkCache(dict):
-    """Results per chunk of text. ``trim`` forgets them all once they take more than ``CACHE_BYTES``."""
+    """Results per chunk of text, in about ``capacity`` bytes.
 
-    def __init__(self, compute: Callable[[bytes], Any] | None = None):
-        self._compute = compute
-        self._bytes = 0
+    Frequent chunks turn up early, so it is the newer half that is forgotten when the cache is full.
+    """
 
-    def __missing__(self, chunk: bytes) -> Any:
-        return self.remember(chunk, self._compute(chunk))
+    def __init__(self, capacity: int | None = None):
+        self._capacity, self._bytes = capacity or CACHE_BYTES, 0
 
-    def remember(self, chunk: bytes, result: Any) -> Any:
-        self._bytes += _ENTRY_BYTES + 3 * len(chunk)
-        self[chunk] = result
-        return result
+    def learn(self, chunks: set[bytes], compute: Callable[[Sequence[bytes]], Iterable]) -> None:
+        """Make sure that the chunks are known, computing the results of the new ones in a few large calls."""
+        if self._bytes > self._capacity:
+            while self._bytes > self._capacity // 2:
+                self._bytes -= _ENTRY_BYTES + 3 * len(self.popitem()[0])
+        new = [chunk for chunk in chunks if chunk not in self]
+        for start in range(0, len(new), _CHUNKS_PER_CALL):
+            part = new[start : start + _CHUNKS_PER_CALL]
+            self.update(zip(part, compute(part), strict=True))
+        self._bytes += _ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
 
-    def trim(self) -> None:
-        if self._bytes > CACHE_BYTES:
-            self.clear()
-            self._bytes = 0
+    def join(self, texts: Sequence[Sequence[bytes]], compute: Callable[[Sequence[bytes]], Iterable]) -> list[bytes]:
+        """For each text, given as chunks, the results of these in a row."""
+        self.learn(set().union(*texts), compute)
+        return [b"".join(map(self.__getitem__, chunks)) for chunks in texts]
 
 
 def _keeps_spaces(layout: dict) -> bool:
@@ -111,11 +121,13 @@ def _keeps_spaces(layout: dict) -> bool:
         model["type"] == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
         and not any(token[option] for token in layout["added_tokens"] for option in ("single_word", "lstrip", "rstrip"))
+        and all(re.fullmatch(r"<[^\s\d<>]+>", token["content"]) for token in layout["added_tokens"])
         and steps[-1].get("type") == "ByteLevel"
         and not steps[-1]["add_prefix_space"]
     )
     if is_plain_bpe and len(steps) == 1 and steps[0].get("use_regex", True) and not layout["normalizer"]:
         return True
-    if is_plain_bpe and steps[0].get("pattern") == {"Regex": _WORD_PATTERN} and normalizers == ["NFC", "Replace", "Lowercase"]:
+    splits_words = steps[0].get("pattern") == {"Regex": _WORD_PATTERN}
+    if is_plain_bpe and splits_words and normalizers == ["NFC", "Replace", "Lowercase"]:
         return False
     raise ValueError("Only byte-level BPE tokenizers with one of the two usual split patterns are supported")
