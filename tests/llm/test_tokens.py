@@ -21,7 +21,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import documents
 
 PIECES = [
-    *"aabest    ''.,!-19\n\r\t\0\x0b\x1c\x85\xa0 　̸́̌﻿ÉßİΣJK½٣中😀\U00011f04<|>=",
+    *"aabest    ''.,!-19<|>=\n\r\t\0\x0b\x1c\x85\xa0\u2003\u3000\u0301\u030c\u0338\ufeff\U00011f04ÉßİΣJ½٣中😀",
     *("the", "ing", "uncharacteristic", "'ll", "'S", "'re", "</w>"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
