@@ -115,9 +115,8 @@ class _Reader:
 
     def _child(self, tag: str, attributes: str) -> _Element:
         parent = self._stack[-1]
-        words = set() if tag in ("html", "body", "main") else set().union(*map(_words_of, _LABEL.findall(attributes)))
-        is_page_header = not (parent.in_article or self._open["main"]) and (tag == "header" or words == {"header"})
-        is_aside = tag in _ASIDE_TAGS or is_page_header or bool(words & _ASIDE_WORDS or _HIDDEN.search(attributes))
+        is_aside, is_header = _marks(tag, attributes)
+        is_aside |= is_header and not (parent.in_article or self._open["main"])
         self._containers += 1
         return _Element(
             tag,
@@ -136,7 +135,14 @@ class _Reader:
 
 
 @lru_cache(maxsize=4096)
-def _words_of(label: str) -> frozenset[str]:
+def _marks(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether a start tag sets its element aside, and whether it makes it a header, which an article may have too."""
+    words = set() if tag in ("html", "body", "main") else set().union(*map(_words_of, _LABEL.findall(attributes)))
+    is_aside = tag in _ASIDE_TAGS or bool(words & _ASIDE_WORDS or _HIDDEN.search(attributes))
+    return is_aside, tag == "header" or words == {"header"}
+
+
+def _words_of(label: str) -> set[str]:
     """The words of an attribute's names, but not of a name like ``has-sidebar``, which describes a state."""
     names = (re.findall("[a-z0-9]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()) for name in label.split())
-    return frozenset(word for words in names if words and words[0] not in _STATE_PREFIXES for word in words)
+    return {word for words in names if words and words[0] not in _STATE_PREFIXES for word in words}

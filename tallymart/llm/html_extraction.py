@@ -8,9 +8,11 @@ Its LCP intervals give the long substrings that distinct pages of a host share.
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tallymart.llm.batches import Batches, map_batches, slices, utf8
 from tallymart.llm.frames import store
@@ -47,17 +49,30 @@ def extract_main_text(pages: DataFrame, min_chars: int = MIN_REPEAT_CHARS) -> Da
     host = F.xxhash64(F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1))
     page = F.struct(F.col("page_id").cast("long").alias("id"), F.hash("url", "html").alias("variant"))
     rows = pages.select(page.alias("page"), host.alias("host"), F.col("url").cast("string"), utf8("html"))
-    coverage = store(_coverage(store(_token_streams(rows), "page-tokens"), min_chars), "coverage")
+    streams = store(_token_streams(rows).withColumn("owner", F.monotonically_increasing_id()), "page-tokens")
+    coverage = store(_coverage(streams, min_chars), "coverage")
 
     def task(batches: Batches) -> Iterator[list]:
         for page_ids, urls, covered, held in slices(batches):
-            yield [page_ids, urls, *zip(*map(_extract, held, covered))]
+            yield [page_ids, urls, *zip(*map(_extract, map(ZstdDecompressor().decompress, held), covered))]
 
-    joined = rows.join(coverage, "page", "left").select("page.id", "url", "covered", "html")
+    packed = rows.withColumn("html", _compressed(F.col("html")))
+    joined = packed.join(coverage, "page", "left").select("page.id", "url", "covered", "html")
     schema = "page_id long, url string, text string, n_kept_blocks int, n_covered_blocks int, n_marked_blocks int"
     return map_batches(joined, task, schema)
 
 
+def _compressed(html: Column) -> Column:
+    """The pages are by far the largest thing that is shuffled, and Spark's default codec leaves much of their size."""
+
+    @F.arrow_udf("binary")
+    def compress(pages: pa.Array) -> pa.Array:
+        compressor = ZstdCompressor(level=1)
+        return pa.array([compressor.compress(page.as_buffer()) for page in pages], pa.binary())
+
+    return compress(html)
+
+
 def _token_streams(pages: DataFrame) -> DataFrame:
     """Per page: a hash of its ``article``, and its ``tokens`` as hashes under the host, with their ``weights``."""
 
@@ -80,17 +95,16 @@ def _token_streams(pages: DataFrame) -> DataFrame:
 
 def _coverage(streams: DataFrame, min_chars: int) -> DataFrame:
     """Per page, the windows of its stream that another article's page of the host has too."""
-    tokens = streams.selectExpr(
-        "struct(page, host, article) AS owner", "posexplode(arrays_zip(tokens, weights)) AS (position, entry)"
-    ).selectExpr("owner", "position", "entry.tokens AS token", "entry.weights AS weight")
-    windows = repeat_windows(tokens, min_chars).select("owner.*", "position", "length", "interval")
+    entries = streams.selectExpr("owner", "posexplode(arrays_zip(tokens, weights)) AS (position, entry)")
+    tokens = entries.selectExpr("owner", "position", "entry.tokens AS token", "entry.weights AS weight")
+    windows = repeat_windows(tokens, min_chars)
     hosts = streams.groupBy("host").agg(F.count_distinct("article").alias("host_pages"))
-    repeats = windows.groupBy("host", "interval").agg(F.count_distinct("article").alias("pages")).where("pages > 1")
+    spread = windows.join(streams, "owner").groupBy("host", "interval").agg(F.count_distinct("article").alias("pages"))
     is_site_wide = f"pages >= greatest({SITE_WIDE_PAGES}, {SITE_WIDE_SHARE} * host_pages)"
     level = f"IF({is_site_wide}, {_SITE_WIDE}, {_REPEATED}) AS level"
-    levels = attach(repeats, hosts, "host").selectExpr("interval", level)
+    levels = attach(spread.where("pages > 1"), hosts, "host").selectExpr("interval", level)
     covered = F.collect_set(F.array("position", "length", "level")).alias("covered")
-    return windows.join(levels, "interval").groupBy("page").agg(covered)
+    return windows.join(levels, "interval").groupBy("owner").agg(covered).join(streams, "owner")["page", "covered"]
 
 
 def _extract(page: bytes, covered: Sequence[Sequence[int]] | None) -> tuple[str, int, int, int]:

@@ -21,13 +21,17 @@ def repeat_windows(tokens: DataFrame, min_weight: int) -> DataFrame:
     alphabet, _ = ranked(repeated, "token", "weight")
     stretches = store(_stretches(tokens.join(alphabet, ["token", "weight"]), min_weight), "stretches")
 
-    distinct = stretches.select("sequence", "symbols", "weights").dropDuplicates(["sequence"])
+    distinct = stretches.select("digest", "symbols", "weights").dropDuplicates(["digest"])
+    distinct = store(distinct.withColumn("sequence", F.monotonically_increasing_id()), "sequences")
     symbols = distinct.selectExpr("sequence", "posexplode(arrays_zip(symbols, weights)) AS (offset, entry)")
     symbols = symbols.selectExpr("sequence", "offset", "entry.symbols AS symbol", "entry.weights AS weight")
-    array = build_suffix_array(symbols)
+    symbols = store(_with_deciding_lengths(symbols, min_weight), "symbols")
+    (depth,) = symbols.agg(F.max("longest")).first()
+    array = build_suffix_array(symbols, depth or 0)
 
-    windows = with_intervals(_deciding_prefixes(array.suffixes, min_weight), array.lcp)
-    placed = stretches.select("owner", "first", "sequence").join(windows, "sequence")
+    prefixes = array.suffixes.selectExpr("sequence", "offset", "rank", "explode(sequence(shortest, longest)) AS length")
+    windows = with_intervals(prefixes, array.lcp).join(distinct.select("sequence", "digest"), "sequence")
+    placed = stretches.join(windows, "digest")
     return store(placed.selectExpr("owner", "first + offset AS position", "length", "interval"), "windows")
 
 
@@ -40,12 +44,12 @@ def _stretches(repeated_tokens: DataFrame, min_weight: int) -> DataFrame:
         .agg(F.expr("sort_array(collect_set(struct(position, rank, weight))) AS entries"))
         .selectExpr("owner", "entries[0].position AS first", "entries.rank AS symbols", "entries.weight AS weights")
         .where(f"aggregate(weights, 0L, (total, weight) -> total + weight) >= {min_weight}")
-        .withColumn("sequence", F.unhex(F.md5(F.col("symbols").cast("string"))))
+        .withColumn("digest", F.unhex(F.md5(F.col("symbols").cast("string"))))
     )
 
 
-def _deciding_prefixes(suffixes: DataFrame, min_weight: int) -> DataFrame:
-    """Each suffix's shortest prefix of enough weight, and the longer ones that end before the next suffix's does."""
+def _with_deciding_lengths(suffixes: DataFrame, min_weight: int) -> DataFrame:
+    """A suffix's windows range from its ``shortest`` heavy prefix to the ``longest`` that holds no later window."""
     sequence = Window.partitionBy("sequence")
     in_order = sequence.orderBy("offset")
     within_reach = sequence.orderBy("before").rangeBetween(0, min_weight - 1)
@@ -55,5 +59,5 @@ def _deciding_prefixes(suffixes: DataFrame, min_weight: int) -> DataFrame:
         suffixes.withColumn("before", F.sum("weight").over(in_order) - F.col("weight"))
         .withColumn("shortest", F.when(is_heavy_enough, F.count("*").over(within_reach)))
         .withColumn("longest", F.greatest("shortest", F.coalesce(F.lead("shortest").over(in_order), remaining)))
-        .selectExpr("sequence", "offset", "rank", "explode(sequence(int(shortest), int(longest))) AS length")
+        .selectExpr("sequence", "offset", "symbol", "int(shortest)", "IF(shortest > 0, int(longest), NULL) AS longest")
     )

@@ -1,5 +1,6 @@
 """A distributed suffix array with its longest common prefixes, by prefix doubling (Manber and Myers, 1993)."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -21,25 +22,26 @@ class SuffixArray(NamedTuple):
     lcp: DataFrame
 
 
-def build_suffix_array(symbols: DataFrame) -> SuffixArray:
-    """Sort all suffixes of many sequences, given as rows of ``sequence``, ``offset`` and ``symbol``.
+def build_suffix_array(symbols: DataFrame, depth: float = math.inf) -> SuffixArray:
+    """Sort all suffixes of many sequences, given as rows of ``sequence``, ``offset`` and a positive ``symbol``.
 
-    Symbols are positive numbers. Each pass ranks prefixes of twice the length by the ranks of their two
-    halves, until that tells no more suffixes apart. Only distinct pairs of ranks are sorted, so a frequent
-    prefix weighs on no task, and every pass is stored.
+    Each pass ranks prefixes of twice the length by the ranks of their two halves. The passes end when one tells
+    no more suffixes apart, or when all LCP intervals down to ``depth`` are final; suffixes that still agree then
+    count as equal. Only distinct pairs of ranks are sorted, so a frequent prefix weighs on no task, and every
+    pass is stored.
     """
     in_sequence = Window.partitionBy("sequence").orderBy("offset")
-    rows, ranks, levels = symbols.withColumnRenamed("symbol", "head"), 0, []
+    suffixes, ranks, levels = symbols.withColumnRenamed("symbol", "rank"), 0, []
     while True:
-        halves = store(rows.withColumn("tail", F.lead("head", 2 ** len(levels), 0).over(in_sequence)), "suffixes")
+        tail = F.lead("head", 2 ** len(levels), 0).over(in_sequence)
+        halves = store(suffixes.withColumnRenamed("rank", "head").withColumn("tail", tail), "suffixes")
         pairs, refined = ranked(halves.select("head", "tail").distinct(), "head", "tail")
-        if refined == ranks:
-            break
-        rows = halves.join(pairs, ["head", "tail"]).drop("head", "tail").withColumnRenamed("rank", "head")
-        ranks = refined
+        suffixes = halves.join(pairs, ["head", "tail"]).drop("head", "tail")
         levels.append(pairs)
-    neighbours = symbols.sparkSession.range(ranks).selectExpr("id + 1 AS rank", "id AS a", "id + 1 AS b")
-    return SuffixArray(halves.drop("tail").withColumnRenamed("head", "rank"), _common_prefixes(neighbours, levels))
+        if refined == ranks or 2 ** len(levels) >= depth:
+            neighbours = symbols.sparkSession.range(refined).selectExpr("id + 1 AS rank", "id AS a", "id + 1 AS b")
+            return SuffixArray(suffixes, _common_prefixes(neighbours, levels))
+        ranks = refined
 
 
 def with_intervals(prefixes: DataFrame, lcp: DataFrame) -> DataFrame:
