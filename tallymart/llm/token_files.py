@@ -55,10 +55,10 @@ def write_token_files(
     if target.find("*"):
         raise FileExistsError(f"{folder} is not empty")
     location, draft_location = target.location, Folder(spark, scratch_folder(spark, "drafts")).location
-    drafts = store(_write_drafts(docs, draft_location, tokenizer_path, end_id, shard_bytes), "draft-shards")
-    totals = drafts.selectExpr("inline(arrays_zip(ids, counts))").groupBy("ids").agg(F.sum("counts").alias("count"))
+    counts = store(_write_drafts(docs, draft_location, tokenizer_path, end_id, shard_bytes), "token-counts")
     # The vocabulary bounds what is collected here.
-    ranking = np.array([row.ids for row in sorted(totals.collect(), key=lambda row: (-row[1], row[0]))], ID_TYPE)
+    totals = dict(counts.groupBy("id").sum("count").collect())
+    ranking = np.array(sorted(totals, key=lambda token: (-totals[token], token)), ID_TYPE)
     with _create(location, "ranking.u32") as file:
         file.write(ranking.tobytes())
 
@@ -73,7 +73,8 @@ def write_token_files(
             yield [[name], [start]]
 
     tokens_before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    starts = drafts.select("shard", tokens_before.alias("start"))
+    drafts = counts.groupBy("shard").agg(F.sum("count").alias("n_tokens"))
+    starts = store(drafts.select("shard", tokens_before.alias("start")), "draft-shards")
     map_batches(_spread(starts), recode, _MANIFEST).write.parquet(f"{location}/manifest")
 
 
@@ -113,7 +114,7 @@ def _worker_encoder(definition: str) -> _Encoder:
 
 
 def _write_drafts(docs: DataFrame, location: str, tokenizer_path: str, end_id: int, shard_bytes: int) -> DataFrame:
-    """Write shards of plain ids, as their ranks aren't known yet. One row per shard tells how often it has each id."""
+    """Write shards of plain ids, as their ranks aren't known yet. The result is each shard's count of each id."""
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def task(batches: Batches) -> Iterator[list]:
@@ -130,10 +131,11 @@ def _write_drafts(docs: DataFrame, location: str, tokenizer_path: str, end_id: i
                     counts += np.bincount(ids, minlength=len(counts))
                     if shard.tell() >= shard_bytes:
                         break
-            yield [[name], [counts.sum()], [np.flatnonzero(counts)], [counts[counts > 0]]]
+            present = np.flatnonzero(counts)
+            yield [[name] * len(present), present, counts[present]]
 
     ordered = id_and_text(docs).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    return map_batches(ordered, task, "shard string, n_tokens long, ids array<long>, counts array<long>")
+    return map_batches(ordered, task, "shard string, id long, count long")
 
 
 def _frame(index: np.ndarray, values: np.ndarray) -> bytes:
