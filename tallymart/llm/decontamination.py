@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.frames import let, store, with_note
+from tallymart.operators.joins import attach
 
 WINDOW_WORDS = 13
 SLOP_WORDS = 2
@@ -133,7 +134,7 @@ def _anchored(windows: DataFrame, postings: DataFrame) -> DataFrame:
     slots = windows.selectExpr("*", "posexplode(transform(phrase, word -> hash(word))) AS (offset, term)")
     frequencies = _postings_of(postings, slots.select("term")).groupBy("term").count()
     return (
-        slots.join(frequencies, "term", "left")
+        attach(slots, frequencies, "term", "left")
         .groupBy("phrase", "item_ids")
         .agg(F.expr("slice(sort_array(collect_list(struct(coalesce(count, 0) AS count, offset, term))), 1, 2) AS rare"))
         .selectExpr("phrase", "item_ids", "rare[0] AS a", "element_at(rare, -1) AS b")
