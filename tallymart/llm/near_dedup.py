@@ -6,8 +6,10 @@ that still hold several classes are then searched in full, cut into tiles of bou
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -15,16 +17,23 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.alignment import allowed_edits, are_similar
 from tallymart.llm.batches import Batches, id_and_text, map_batches, single_rows, slices
-from tallymart.llm.frames import store, unused_name, with_note
-from tallymart.llm.order_minhash import OrderMinHash, word_ids
+from tallymart.llm.frames import store, unused_name
+from tallymart.llm.order_minhash import OrderMinHash, occurrence_labelled, word_ids
 from tallymart.operators.components import connected_components
 from tallymart.operators.joins import attach
 
 SIMILARITY = 0.8
 
-# A tile is two blocks of about this many words. A member also weighs as much as its histogram.
+# A tile is two blocks of about this many words. A member weighs some more, which bounds their number too.
 BLOCK_WORDS = 2**20
-_HISTOGRAM_BINS = 256
+_MEMBER_WEIGHT = 256
+
+
+class _Member(NamedTuple):
+    # In a tile, sides -1 and 1 meet each other, and side 0 meets itself.
+    side: int
+    root: int
+    words: np.ndarray
 
 
 def near_duplicate_classes(
@@ -49,7 +58,8 @@ def near_duplicate_classes(
 
     roots = _roots(_links_to_likeliest_partner(members, member_texts, similarity))
     classed = members.join(roots, "node", "left").selectExpr("bucket", "node", "weight", "coalesce(root, node) AS root")
-    further_links = _links_in_tiles(_tiles(store(classed, "members"), block_words), member_texts, similarity)
+    tiles = _tiles(store(classed, "members"), block_words).join(member_texts, "node")
+    further_links = _links_in_tiles(tiles, hashing, similarity)
     copies = sketched.join(originals, "digest").select("doc_id", "node")
 
     components = store(connected_components(further_links.union(roots).union(copies)), "classes")
@@ -64,18 +74,18 @@ def near_duplicate_classes(
 
 def remove_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row of each class, that of the smallest id, with all its columns. Rows without an id stay, once per text."""
-    copies = near_duplicate_classes(docs, similarity).where("NOT kept").select("doc_id", "class_id")
-    key, place = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), unused_name(docs)
-    numbered = docs.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64("text"))))
-    noted, original = with_note(numbered.where(F.col(place) == 1), key, store(copies, "copies"))
-    return noted.where(F.col(original).isNull()).drop(place, original)
+    copies = near_duplicate_classes(docs, similarity).where("NOT kept").select("doc_id")
+    key, place = (unused_name(docs) + suffix for suffix in ("key", "place"))
+    keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64("text"))))
+    return numbered.where(F.col(place) == 1).join(store(copies.toDF(key), "copies"), key, "left_anti").drop(key, place)
 
 
 def _sketches(texts: DataFrame, hashing: OrderMinHash) -> DataFrame:
     def task(batches: Batches) -> Iterator[list]:
         for doc_ids, digests, held in slices(batches):
             words = [word_ids(text) for text in held]
-            yield [doc_ids, digests, [len(ids) + _HISTOGRAM_BINS for ids in words], list(map(hashing.sketch, words))]
+            yield [doc_ids, digests, [len(ids) + _MEMBER_WEIGHT for ids in words], list(map(hashing.sketch, words))]
 
     digested = texts.selectExpr("doc_id", "unhex(md5(text)) AS digest", "text")
     return map_batches(digested, task, "doc_id long, digest binary, weight long, sketch array<long>")
@@ -119,17 +129,19 @@ def _roots(parents: DataFrame) -> DataFrame:
 def _tiles(members: DataFrame, block_words: int) -> DataFrame:
     """Deal the members of mixed buckets to tiles, so that any two of different classes meet in one.
 
-    A bucket's largest class gets blocks of its own, numbered after the ``mixed`` ones, which need not meet each other.
+    A class that fills blocks by itself gets its own, numbered after the ``mixed`` ones, which need not meet each other.
     """
     classes = members.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
+    set_apart = f"IF(max(weight) > {block_words}, max(weight), 0)"
     layout = (
         classes.groupBy("bucket")
         .agg(
-            F.expr("max(struct(weight, root)).root AS largest"),
-            F.expr(f"ceil((sum(weight) - max(weight)) / {block_words}) AS mixed"),
-            F.expr(f"ceil(max(weight) / {block_words}) AS uniform"),
+            F.count("*").alias("classes"),
+            F.expr(f"IF({set_apart} > 0, max(struct(weight, root)).root, NULL) AS largest"),
+            F.expr(f"ceil((sum(weight) - {set_apart}) / {block_words}) AS mixed"),
+            F.expr(f"ceil({set_apart} / {block_words}) AS uniform"),
         )
-        .where("mixed > 0")
+        .where("classes > 1")
     )
     block = F.expr("IF(root = largest, mixed + pmod(xxhash64(node), uniform), pmod(xxhash64(node), mixed))")
     other_blocks = F.expr("sequence(0L, mixed + IF(root = largest, 0, uniform) - 1)")
@@ -137,38 +149,53 @@ def _tiles(members: DataFrame, block_words: int) -> DataFrame:
     return (
         attach(members, layout, "bucket")
         .select("bucket", "node", "root", block.alias("block"), F.explode(other_blocks).alias("other"))
-        .selectExpr(tile, "int(sign(block - other)) AS side", "node", "root")
+        .selectExpr(tile, "int(sign(block - other)) AS side", "bucket", "node", "root")
     )
 
 
-def _links_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _links_in_tiles(tiles: DataFrame, hashing: OrderMinHash, similarity: float) -> DataFrame:
     def task(batches: Batches) -> Iterator[list]:
-        for _, rows in groupby(single_rows(batches), key=itemgetter(0)):
-            _, sides, roots, held = zip(*rows)
-            if links := list(_join_classes(np.array(sides), np.array(roots), held, similarity)):
+        for (_, bucket), rows in groupby(single_rows(batches), key=itemgetter(0, 1)):
+            members = [_Member(side, root, word_ids(text)) for *_, side, root, text in rows]
+            if links := list(_join_classes(bucket, members, hashing, similarity)):
                 yield list(zip(*links))
 
-    rows = tiles.join(texts, "node").select("tile", "side", "root", "text")
-    return map_batches(rows.repartition("tile").sortWithinPartitions("tile"), task, "a long, b long")
+    rows = tiles.select("tile", "bucket", "side", "root", "text")
+    return map_batches(rows.repartition("tile").sortWithinPartitions("tile", "bucket"), task, "a long, b long")
 
 
 def _join_classes(
-    sides: np.ndarray, roots: np.ndarray, texts: Sequence[bytes], similarity: float
+    bucket: int, members: Sequence[_Member], hashing: OrderMinHash, similarity: float
 ) -> Iterator[tuple[int, int]]:
-    """One link for each two classes that a tile joins. Sides -1 and 1 meet each other, and side 0 meets itself.
-
-    A word that one histogram has and the other lacks needs an edit, which rules out most pairs unaligned.
+    """One link for each two classes that a tile joins. Two texts are aligned only in the first bucket they share."""
+    sides, roots, words = zip(*sorted(members, key=lambda member: len(member.words)))
+    sides, roots, sketch = np.array(sides), np.array(roots), cache(lambda place: hashing.sketch(words[place]))
+    for own, others in _with_enough_common_words(words, similarity):
+        for other in others[(sides[others] == -sides[own]) & (roots[others] != roots[own])].tolist():
+            if roots[other] == roots[own] or sketch(own)[(sketch(own) == sketch(other)).argmax()] != bucket:
+                continue
+            if are_similar(words[own].tolist(), words[other].tolist(), similarity):
+                yield int(roots[own]), int(roots[other])
+                roots[roots == roots[own]] = roots[other]
+
+
+def _with_enough_common_words(texts: Sequence[np.ndarray], similarity: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For texts sorted by length: each one's place, with the earlier places that may hold a similar text.
+
+    Every word flips one bit of its text's bitmap, so an edit changes two bits at most, and one if it changes
+    the length. Texts whose bitmaps differ in more bits than that allows are surely too far apart.
     """
-    words = [word_ids(text) for text in texts]
-    lengths = np.array([len(ids) for ids in words])
-    bins = ((ids % np.uint64(_HISTOGRAM_BINS)).view(np.int64) for ids in words)
-    histograms = np.array([np.bincount(held, minlength=_HISTOGRAM_BINS) for held in bins], np.int32)
-    by_length = np.argsort(lengths, kind="stable")
-    for place, member in enumerate(by_length[1:], start=1):
-        needed, shorter = lengths[member] - allowed_edits(lengths[member], similarity), by_length[:place]
-        is_open = (sides[shorter] == -sides[member]) & (roots[shorter] != roots[member]) & (lengths[shorter] >= needed)
-        shorter = shorter[is_open]
-        for other in shorter[np.minimum(histograms[shorter], histograms[member]).sum(axis=1) >= needed]:
-            if roots[other] != roots[member] and are_similar(words[member].tolist(), words[other].tolist(), similarity):
-                yield int(roots[member]), int(roots[other])
-                roots[roots == roots[member]] = roots[other]
+    lengths = np.array([len(words) for words in texts])
+    edits = allowed_edits(lengths, similarity)
+    first_in_reach = np.searchsorted(lengths, lengths - edits).tolist()
+    with_partners = (place for place, first in enumerate(first_in_reach) if first < place)
+    for bits, places in groupby(with_partners, key=lambda place: 64 << (len(texts[place]) // 16).bit_length()):
+        places = list(places)
+        offset = first_in_reach[places[0]]
+        in_reach = texts[offset : places[-1] + 1]
+        flips = (np.bincount(occurrence_labelled(words) % bits, minlength=bits) for words in in_reach)
+        bitmaps = np.array([np.packbits(counts % 2 == 1).view(np.uint64) for counts in flips])
+        for place in places:
+            first = first_in_reach[place]
+            differing = np.bitwise_count(bitmaps[first - offset : place - offset] ^ bitmaps[place - offset]).sum(axis=1)
+            yield place, first + np.flatnonzero(differing + (lengths[place] - lengths[first:place]) <= 2 * edits[place])

@@ -36,7 +36,7 @@ class OrderMinHash:
         """One number per hash function. A text of fewer than ``k`` words is a single k-mer."""
         size = min(self.k, len(words))
         kmers = _combined([words[shift : len(words) - size + 1 + shift] for shift in range(size)])
-        labelled = (_combined([kmers, _occurrence_numbers(kmers)]) >> np.uint64(32)).astype(np.uint32)
+        labelled = occurrence_labelled(kmers)
         step = max(1, _RANKS_AT_ONCE // len(kmers))
         places = np.hstack([self._least(labelled, slice(at, at + step)) for at in range(0, self.sketches, step)])
         return _combined([np.arange(self.sketches, dtype=np.uint64), *kmers[np.sort(places, axis=0)]]).view(np.int64)
@@ -57,15 +57,15 @@ class OrderMinHash:
         return np.array(odd, np.uint32).reshape(2, self.sketches, 1)
 
 
-def _occurrence_numbers(kmers: np.ndarray) -> np.ndarray:
-    """How often each k-mer has occurred before, which makes the sketch sensitive to repetition."""
-    order = np.argsort(kmers, kind="stable")
-    ordered, places = kmers[order], np.arange(len(kmers))
+def occurrence_labelled(items: np.ndarray) -> np.ndarray:
+    """32-bit hashes of each item together with how often it has occurred before, which makes a set of a multiset."""
+    order = np.argsort(items, kind="stable")
+    ordered, places = items[order], np.arange(len(items))
     first_places = places.copy()
     first_places[1:] *= ordered[1:] != ordered[:-1]
-    numbers = np.empty(len(kmers), np.uint64)
+    numbers = np.empty(len(items), np.uint64)
     numbers[order] = places - np.maximum.accumulate(first_places)
-    return numbers
+    return (_combined([items, numbers]) >> np.uint64(32)).astype(np.uint32)
 
 
 def _combined(parts: list[np.ndarray]) -> np.ndarray:
