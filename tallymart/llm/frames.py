@@ -45,9 +45,12 @@ def unused_name(rows: DataFrame) -> str:
 
 
 def with_note(rows: DataFrame, key: Column, notes: DataFrame) -> tuple[DataFrame, str]:
-    """Add to each row the value that a table of (key, value) has for it, or null, under an unused name."""
+    """Add to each row the value that a table of (key, value) has for it, or null, under an unused name.
+
+    Notes grow with the corpus, and Parquet hides most of their size, so they are never broadcast.
+    """
     name = unused_name(rows)
-    notes = notes.toDF(f"{name}key", name)
+    notes = notes.toDF(f"{name}key", name).hint("merge")
     return rows.join(notes, key == F.col(f"{name}key"), "left").drop(f"{name}key"), name
 
 

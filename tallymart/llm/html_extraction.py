@@ -15,7 +15,7 @@ from xxhash import xxh3_64_intdigest
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tallymart.llm.batches import Batches, map_batches, slices, utf8
-from tallymart.llm.frames import store
+from tallymart.llm.frames import store, with_note
 from tallymart.llm.html_blocks import Block, parse_blocks
 from tallymart.llm.repeats import repeat_windows
 from tallymart.operators.joins import attach
@@ -56,10 +56,9 @@ def extract_main_text(pages: DataFrame, min_chars: int = MIN_REPEAT_CHARS) -> Da
         for page_ids, urls, covered, held in slices(batches):
             yield [page_ids, urls, *zip(*map(_extract, map(ZstdDecompressor().decompress, held), covered))]
 
-    packed = rows.withColumn("html", _compressed(F.col("html")))
-    joined = packed.join(coverage, "page", "left").select("page.id", "url", "covered", "html")
+    joined, windows = with_note(rows.withColumn("html", _compressed(F.col("html"))), F.col("page"), coverage)
     schema = "page_id long, url string, text string, n_kept_blocks int, n_covered_blocks int, n_marked_blocks int"
-    return map_batches(joined, task, schema)
+    return map_batches(joined.select("page.id", "url", windows, "html"), task, schema)
 
 
 def _compressed(html: Column) -> Column:
