@@ -1,12 +1,11 @@
 """BPE encoding and decoding of a corpus, without a shuffle.
 
-Each task gathers the distinct words of a slice of texts that its worker has not met yet, and encodes them in
-one traversal of their trie. The tokenizers library only normalizes and splits; the results equal its own.
+Each task gathers the distinct words of a slice of texts that it has not met yet, and encodes them in
+one traversal of their trie. The tokenizers library normalizes the text, and the results equal its own.
 """
 
 import json
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.batches import Batches, id_and_text, map_batches, slices
 from tallymart.llm.bpe_trie import Merges, build_trie
-from tallymart.llm.vocabulary import ID_TYPE, ChunkCache, Vocabulary, share_tokenizer
+from tallymart.llm.vocabulary import BYTE_STAND_INS, ID_TYPE, ChunkCache, Vocabulary, share_tokenizer
 
 
 def encode(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:
@@ -28,7 +27,7 @@ def encode(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) ->
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def task(batches: Batches) -> Iterator[list]:
-        codec = _worker_codec(tokenizer.value)
+        codec = Codec(tokenizer.value)
         for doc_ids, texts in slices(batches):
             encoded = codec.encode(texts)
             decoded = [codec.decode(encoded)] if with_decoded else []
@@ -43,8 +42,9 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer = share_tokenizer(encoded.sparkSession, tokenizer_path)
 
     def task(batches: Batches) -> Iterator[list]:
+        codec = Codec(tokenizer.value)
         for doc_ids, ids in slices(batches):
-            yield [doc_ids, _worker_codec(tokenizer.value).decode(ids)]
+            yield [doc_ids, codec.decode(ids)]
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))
     return map_batches(rows, task, "doc_id long, decoded string")
@@ -96,12 +96,5 @@ def _spellings(tokens: Sequence[str], decoder: dict | None) -> tuple[pa.Array, b
         return pa.array([token.encode() for token in tokens]), b" "
     if decoder["type"] != "ByteLevel":
         raise ValueError(f"The decoder {decoder['type']} is not supported")
-    # Visible Latin-1 characters stand for their own byte, and the code points from 256 for the others in turn.
-    hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-    to_bytes = dict(enumerate(hidden, start=256))
+    to_bytes = {stand_in: byte for byte, stand_in in BYTE_STAND_INS.items()}
     return pa.array([token.translate(to_bytes).encode("latin-1") for token in tokens]), b""
-
-
-@lru_cache(maxsize=1)
-def _worker_codec(definition: str) -> Codec:
-    return Codec(definition)

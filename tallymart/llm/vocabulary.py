@@ -4,10 +4,12 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -16,14 +18,18 @@ from tokenizers import Tokenizer
 ID_TYPE = "<u4"
 
 # The memory that one cache of a Python worker takes by default, and what an entry needs beside its text.
-CACHE_BYTES = 16 * 2**20
+CACHE_BYTES = 40 * 2**20
 _ENTRY_BYTES = 120
 _CHUNKS_PER_CALL = 2**14
 
 # The split pattern of tokenizers that drop white space and mark word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD = regex.compile(_WORD_PATTERN)
 _BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?= )")
 
+# In the merges, a visible Latin-1 character stands for its own byte, and code points from 256 for the others in turn.
+BYTE_STAND_INS = dict(zip((byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()), range(256, 512)))
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in a folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -51,6 +57,7 @@ class Vocabulary:
         self._normalizer, self._splitter = self.library.normalizer, self.library.pre_tokenizer
         self.special_ids = {token["content"].encode(): token["id"] for token in layout["added_tokens"]}
         self.keeps_spaces = _keeps_spaces(layout)
+        self._is_split_alike = cache(self._probe)
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = re.compile(b"(%b)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
 
@@ -84,8 +91,18 @@ class Vocabulary:
     def words(self, text: bytes) -> list[str]:
         """Ordinary text as normalized pre-tokens, in the alphabet of the merges."""
         normal = self._normalizer.normalize_str(text.decode()) if self._normalizer is not None else text.decode()
+        if not self.keeps_spaces and all(map(self._is_split_alike, set(normal))):
+            return _split_words(normal)
+        return self._split_by_library(normal)
+
+    def _split_by_library(self, normal: str) -> list[str]:
         return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
 
+    def _probe(self, character: str) -> bool:
+        """The library splits ten times slower, but decides wherever its Unicode tables class a character otherwise."""
+        sample = " ".join(other + character for other in "a1!")
+        return _split_words(sample) == self._split_by_library(sample)
+
 
 class ChunkCache(dict):
     """Results per chunk of text, in about ``capacity`` bytes.
@@ -113,6 +130,11 @@ class ChunkCache(dict):
         return [b"".join(map(self.__getitem__, chunks)) for chunks in texts]
 
 
+def _split_words(normal: str) -> list[str]:
+    spelt = " ".join(_WORD.findall(normal)).encode().decode("latin-1").translate(BYTE_STAND_INS)
+    return spelt.split(chr(BYTE_STAND_INS[32])) if spelt else []
+
+
 def _keeps_spaces(layout: dict) -> bool:
     model, splitter = layout["model"], layout["pre_tokenizer"] or {}
     steps = splitter.get("pretokenizers", [splitter])
