@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import ratio
 from tallymart.operators.cooccurrence import frequent_pairs
+from tallymart.operators.joins import attach
 from tallymart.plans.star import Star
 from tallymart.session import materialize
 
@@ -12,12 +13,28 @@ from tallymart.session import materialize
 def products_bought_together(star: Star, min_orders: int = 3) -> DataFrame:
     """The product pairs that at least ``min_orders`` delivered orders hold, with their lift.
 
-    A basket is a set of products, so the catalog bounds its size however many lines the order has.
+    A basket is a set of products, so the catalog bounds its size however many lines the order has. Pairs are
+    counted by integer keys, and only the frequent ones get their ids back, the smaller as ``product_a``.
     """
-    products = F.sort_array(F.collect_set("product_id")).alias("items")
-    orders = star.delivered_sales("dim_product").groupBy(star.order_column).agg(products)
+    keys = materialize(star.product_keys(), "product-keys")
+    lines = attach(star.delivered_sales("dim_product").select(star.order_column, "product_id"), keys, "product_id")
+    orders = lines.groupBy(star.order_column).agg(F.sort_array(F.collect_set("product_key")).alias("items"))
     baskets = materialize(orders.groupBy("items").agg(F.count("*").alias("weight")), "baskets")
     all_orders = baskets.agg(F.sum("weight").cast("double")).scalar()
-    pairs = frequent_pairs(baskets, min_orders).toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    pairs = _with_ids(frequent_pairs(baskets, min_orders), keys)
     return pairs.withColumn("lift", ratio(F.col("pair_orders") * all_orders, by_chance))
+
+
+def _with_ids(pairs: DataFrame, keys: DataFrame) -> DataFrame:
+    sides = ("item", "partner")
+    for side in sides:
+        pairs = attach(pairs, keys.toDF(side, f"{side}_id"), side)
+    both = ", ".join(f"struct({side}_id AS id, {side}_support AS orders)" for side in sides)
+    return pairs.selectExpr("support", f"least({both}) AS a", f"greatest({both}) AS b").selectExpr(
+        "a.id AS product_a",
+        "b.id AS product_b",
+        "support AS pair_orders",
+        "a.orders AS orders_a",
+        "b.orders AS orders_b",
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.amounts import line_profit, line_total, money_sum
 from tallymart.functions.labels import is_delivered
 from tallymart.operators.joins import attach
+from tallymart.operators.keys import number_rows
 from tallymart.plans import conform
 from tallymart.plans.calendar import Calendar
 from tallymart.plans.silver import ValidExtracts
@@ -58,6 +59,10 @@ class Star(ABC):
     def places(self) -> DataFrame:
         """One row per zip."""
 
+    @abstractmethod
+    def product_keys(self) -> DataFrame:
+        """An integer ``product_key`` for each ``product_id`` of the catalog."""
+
     @abstractmethod
     def details(self, fact: str, *tables: str) -> DataFrame:
         """A fact's rows before the join to their order, for a report that sums them per order itself.
@@ -96,6 +101,9 @@ class StoredStar(Star):
     def places(self) -> DataFrame:
         return self.gold["dim_geolocation"]
 
+    def product_keys(self) -> DataFrame:
+        return self.gold["dim_product"].select("product_key", "product_id")
+
     def details(self, fact: str, *tables: str) -> DataFrame:
         rows = self.gold[fact]
         for name, dimension in _LINE_DIMENSIONS.items():
@@ -135,6 +143,9 @@ class VirtualStar(Star):
     def places(self) -> DataFrame:
         return self.silver["geolocation"]
 
+    def product_keys(self) -> DataFrame:
+        return number_rows(self.silver["products"].select("product_id"), ["product_id"], "product_key")
+
     def details(self, fact: str, *tables: str) -> DataFrame:
         if fact == "fact_payments":
             return self.silver["order_payments"]
