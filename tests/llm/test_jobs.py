@@ -24,6 +24,18 @@ def test_contamination_matches_its_sql(spark, smallest_dir):
     assert_matches_sql(found, sql_for(jobs.benchmark_contamination), smallest_dir)
 
 
+def test_embedding_duplicates_match_their_sql(spark, smallest_dir, tmp_path):
+    # Each vector is replaced by four made-up variants, whose cosines lie on both sides of the threshold.
+    noise = "(pmod(hash(vec_id, variant, place), 1000) / 1000 - 0.5)"
+    variants = jobs.read_table(spark, smallest_dir, "embeddings").selectExpr("*", "explode(sequence(0, 3)) AS variant")
+    variants.selectExpr(
+        f"transform(embedding, (x, place) -> x * (1 + {noise})) AS embedding", "label", "4 * vec_id + variant AS vec_id"
+    ).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = jobs.embedding_duplicates(spark, str(tmp_path))
+    assert {row.n_links for row in found.collect()} >= {0, 1, 2, 3}
+    assert_matches_sql(found, sql_for(jobs.embedding_duplicates), str(tmp_path))
+
+
 def test_token_shards_give_places_and_checksums(spark, smallest_dir, texts):
     ids = [[*ids_of(jobs.WORD_TOKENIZER, text), 1] for text in texts.values()]
     expected = zip(texts, accumulate(map(len, ids), initial=0), map(len, ids), (crc32(packed(each)) for each in ids))
