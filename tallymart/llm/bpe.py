@@ -69,7 +69,7 @@ class Codec:
         self._spellings, self._separator = _spellings(sorted(ids, key=ids.get), layout["decoder"])
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        chunked = [self._vocabulary.chunks(text) for text in texts]
+        chunked = self._vocabulary.chunks(texts)
         return self._chunks.join(chunked, lambda new: self._vocabulary.encode_each(new, self._encode_text))
 
     def decode(self, encoded: Sequence[bytes]) -> list[str]:
@@ -80,7 +80,8 @@ class Codec:
 
     def _encode_text(self, text: bytes) -> bytes:
         parts = self._vocabulary.split_special(text)
-        parts[0::2] = self._words.join([self._vocabulary.words(part) for part in parts[0::2]], self._encode_words)
+        words = pa.array([self._vocabulary.words(part) for part in parts[0::2]], pa.list_(pa.string()))
+        parts[0::2] = self._words.join(words, self._encode_words)
         parts[1::2] = [self._packed[special.decode()] for special in parts[1::2]]
         return b"".join(parts)
 

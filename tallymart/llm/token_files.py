@@ -105,7 +105,7 @@ class _Encoder:
         self._known = ChunkCache(_CACHE_BYTES)
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        return self._known.join([self.vocabulary.chunks(text) for text in texts], self.vocabulary.encode_each)
+        return self._known.join(self.vocabulary.chunks(texts), self.vocabulary.encode_each)
 
 
 @lru_cache(maxsize=1)

@@ -3,12 +3,14 @@
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -21,6 +23,7 @@ ID_TYPE = "<u4"
 CACHE_BYTES = 40 * 2**20
 _ENTRY_BYTES = 120
 _CHUNKS_PER_CALL = 2**14
+_CHUNKS = pa.list_(pa.binary())
 
 # The split pattern of tokenizers that drop white space and mark word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -61,9 +64,11 @@ class Vocabulary:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = re.compile(b"(%b)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
 
-    def chunks(self, text: bytes) -> list[bytes]:
-        """Cut a text at white space, into parts whose tokens together are the text's."""
-        return _BEFORE_SPACE.split(text) if self.keeps_spaces else text.split()
+    def chunks(self, texts: Sequence[bytes]) -> pa.ListArray:
+        """Cut each text at white space, into parts whose tokens together are the text's."""
+        if self.keeps_spaces:
+            return pa.array(map(_BEFORE_SPACE.split, texts), _CHUNKS)
+        return pc.ascii_split_whitespace(pa.array(texts, pa.string())).cast(_CHUNKS)
 
     def split_special(self, text: bytes) -> list[bytes]:
         """Ordinary text at the even places, and the special tokens between at the odd ones."""
@@ -113,8 +118,8 @@ class ChunkCache(dict):
     def __init__(self, capacity: int | None = None):
         self._capacity, self._bytes = capacity or CACHE_BYTES, 0
 
-    def learn(self, chunks: set[bytes], compute: Callable[[Sequence[bytes]], Iterable]) -> None:
-        """Make sure that the chunks are known, computing the results of the new ones in a few large calls."""
+    def learn(self, chunks: Collection[bytes], compute: Callable[[Sequence[bytes]], Iterable]) -> None:
+        """Make sure that distinct chunks are known, computing the results of the new ones in a few large calls."""
         if self._bytes > self._capacity:
             while self._bytes > self._capacity // 2:
                 self._bytes -= _ENTRY_BYTES + 3 * len(self.popitem()[0])
@@ -124,10 +129,13 @@ class ChunkCache(dict):
             self.update(zip(part, compute(part), strict=True))
         self._bytes += _ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
 
-    def join(self, texts: Sequence[Sequence[bytes]], compute: Callable[[Sequence[bytes]], Iterable]) -> list[bytes]:
-        """For each text, given as chunks, the results of these in a row."""
-        self.learn(set().union(*texts), compute)
-        return [b"".join(map(self.__getitem__, chunks)) for chunks in texts]
+    def join(self, texts: pa.ListArray, compute: Callable[[Sequence[bytes]], Iterable]) -> list[bytes]:
+        """For each text, given as chunks, the results of these in a row. Python sees each distinct chunk once."""
+        coded = texts.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn(distinct, compute)
+        results = pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, results), b"").to_pylist()
 
 
 def _split_words(normal: str) -> list[str]:
