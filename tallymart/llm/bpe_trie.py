@@ -5,13 +5,17 @@ the encoding of a prefix is fixed by its last token: the one suffix of it that m
 of what is left. That state depends on the prefix alone, and all words below it in the trie share it.
 """
 
-import math
+import sys
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
 
 # A trie laid out in depth-first order. Each word adds one branch, which leaves the path before it at a depth.
 Trie = list[tuple[int, str]]
 
+# How many pairs of tokens are remembered as neighbours or not, in about 10 MB.
+KNOWN_PAIRS = 2**18
+
+_NEVER = sys.maxsize
+
 
 def build_trie(words: Iterable[str]) -> Trie:
     """Insert words in sorted order, so that each only has to follow the latest path until it branches off."""
@@ -26,55 +30,82 @@ def build_trie(words: Iterable[str]) -> Trie:
     return trie
 
 
+class _Token:
+    """A token with the merge that makes it, and what is known so far of the tokens that may follow it."""
+
+    __slots__ = ("text", "length", "rank", "left", "right", "merges", "may_precede")
+
+    def __init__(self, text: str, rank: int = -1, left: "_Token | None" = None, right: "_Token | None" = None):
+        self.text, self.rank, self.left, self.right = text, rank, left, right
+        self.length = left.length + right.length if left else 1
+        self.merges: dict[_Token, int] = {}
+        self.may_precede: dict[_Token, bool] = {}
+
+
 class Merges:
     """The merges of a BPE model, in the order in which they apply. ``word_end`` marks a word's last token."""
 
     def __init__(self, symbols: Iterable[str], merges: Iterable[Sequence[str]], word_end: str = ""):
-        self._word_end = word_end
-        self._rank: dict[tuple[str, str], int] = {}
-        self._origin = {symbol: (-1, "", "") for symbol in symbols}
-        for rank, (left, right) in enumerate(merges):
-            if left in self._origin and right in self._origin and self._stay_apart(left, right):
-                self._rank[left, right] = rank
-                self._origin[left + right] = (rank, left, right)
+        tokens = {symbol: _Token(symbol) for symbol in symbols}
+        for rank, (first, second) in enumerate(merges):
+            left, right = tokens.get(first), tokens.get(second)
+            if left and right and _stay_apart(left, right):
+                left.merges[right] = rank
+                tokens[first + second] = _Token(first + second, rank, left, right)
+        # By the symbols that they cover: the tokens inside a word, and those that end one.
+        self._inner = {text: each for text, each in tokens.items() if len(text) == each.length}
+        self._final = {text[: each.length]: each for text, each in tokens.items() if text[each.length :] == word_end}
         # Only one length fits, so the likeliest are tried first.
-        self._lengths = [3, 2, 4, 1, *range(5, max(map(len, self._origin)) + 1)]
-        self._may_follow = lru_cache(maxsize=2**15)(self._stay_apart)
+        self._lengths = [3, 2, 4, 1, *range(5, max(token.length for token in tokens.values()) + 1)]
+        self._known_pairs = 0
 
     def encode(self, trie: Trie) -> Iterator[tuple[str, list[str]]]:
         """Each word of a trie with its tokens. The stack holds the last token of every node on the current path."""
-        stack = [""]
+        stack: list[_Token | None] = [None]
+        next_state, inner, final = self._next_state, self._inner, self._final
         for depth, word in trie:
             del stack[depth + 1 :]
-            for _ in range(len(stack), len(word)):
-                stack.append(self._next_state(word, stack))
-            tokens = [self._next_state(word, stack, self._word_end)]
-            start = len(word) + len(self._word_end) - len(tokens[0])
-            while start:
-                tokens.append(stack[start])
-                start -= len(stack[start])
-            yield word, tokens[::-1]
-
-    def _next_state(self, word: str, stack: Sequence[str], ending: str = "") -> str:
-        """The last token of the prefix one node further down, followed by ``ending``."""
-        end, origin = len(stack), self._origin
+            for end in range(len(stack), len(word)):
+                stack.append(next_state(word, end, stack, inner))
+            token, start, texts = next_state(word, len(word), stack, final), len(word), []
+            while token:
+                texts.append(token.text)
+                start -= token.length
+                token = stack[start]
+            texts.reverse()
+            yield word, texts
+
+    def _next_state(self, word: str, end: int, stack: Sequence[_Token | None], tokens: dict[str, _Token]) -> _Token:
+        """The last token of a word's prefix, given those of all shorter prefixes."""
         for length in self._lengths:
             start = end - length
-            if start >= 0 and (token := word[start:end] + ending) in origin:
-                if start == 0 or self._may_follow(stack[start], token):
+            if start >= 0 and (token := tokens.get(word[start:end])) is not None:
+                if start == 0:
+                    return token
+                fits = stack[start].may_precede.get(token)
+                if fits or fits is None and self._learn_pair(stack[start], token):
                     return token
-        raise ValueError(f"The vocabulary lacks the symbol {word[end - 1] + ending!r}")
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Undo the two tokens' merges, latest first, to see whether a merge across their border comes earlier."""
-        deadline = math.inf
-        while self._rank.get((left, right), math.inf) >= deadline:
-            (left_rank, _, left_end), (right_rank, right_start, _) = self._origin[left], self._origin[right]
-            if left_rank > right_rank:
-                left, deadline = left_end, left_rank
-            elif right_rank >= 0:
-                # Of two equal merges the left one applies first.
-                right, deadline = right_start, right_rank + 1
-            else:
-                return True
-        return False
+        raise ValueError(f"The vocabulary lacks the symbol {word[end - 1]!r}")
+
+    def _learn_pair(self, left: _Token, right: _Token) -> bool:
+        if self._known_pairs >= KNOWN_PAIRS:
+            self._known_pairs = 0
+            for token in self._inner.values():
+                token.may_precede.clear()
+        self._known_pairs += 1
+        fits = left.may_precede[right] = _stay_apart(left, right)
+        return fits
+
+
+def _stay_apart(left: _Token, right: _Token) -> bool:
+    """Undo the two tokens' merges, latest first, to see whether a merge across their border comes earlier."""
+    deadline = _NEVER
+    while left.merges.get(right, _NEVER) >= deadline:
+        if left.rank > right.rank:
+            left, deadline = left.right, left.rank
+        elif right.rank >= 0:
+            # Of two equal merges the left one applies first.
+            right, deadline = right.left, right.rank + 1
+        else:
+            return True
+    return False

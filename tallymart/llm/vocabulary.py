@@ -32,6 +32,7 @@ _BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?= )")
 
 # In the merges, a visible Latin-1 character stands for its own byte, and code points from 256 for the others in turn.
 BYTE_STAND_INS = dict(zip((byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()), range(256, 512)))
+_STAND_IN_UNITS = np.array([BYTE_STAND_INS.get(byte, byte) for byte in range(256)], "<u2")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -139,7 +140,8 @@ class ChunkCache(dict):
 
 
 def _split_words(normal: str) -> list[str]:
-    spelt = " ".join(_WORD.findall(normal)).encode().decode("latin-1").translate(BYTE_STAND_INS)
+    joined = np.frombuffer(" ".join(_WORD.findall(normal)).encode(), np.uint8)
+    spelt = _STAND_IN_UNITS.take(joined).tobytes().decode("utf-16-le")
     return spelt.split(chr(BYTE_STAND_INS[32])) if spelt else []
 
 

@@ -66,6 +66,7 @@ def test_the_trie_follows_any_merges(seed):
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_the_codec_equals_the_library_even_as_its_cache_is_emptied(name, monkeypatch):
     monkeypatch.setattr("tallymart.llm.vocabulary.CACHE_BYTES", 500_000)
+    monkeypatch.setattr("tallymart.llm.bpe_trie.KNOWN_PAIRS", 500)
     codec, texts = bpe.Codec(Path(tokenizer_file(name)).read_text()), garbled(6000)
     for part in (texts[start::10] for start in range(10)):
         encoded = codec.encode([text.encode() for text in part])
@@ -73,6 +74,13 @@ def test_the_codec_equals_the_library_even_as_its_cache_is_emptied(name, monkeyp
         assert codec.decode(encoded) == [library(name).decode(ids_of(name, text), False) for text in part]
 
 
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_slices_without_any_word(name):
+    codec = bpe.Codec(Path(tokenizer_file(name)).read_text())
+    for texts in ([""], [" \n ", ""], ["\u2003"], ["<|endoftext|>"]):
+        assert codec.encode([text.encode() for text in texts]) == [packed(ids_of(name, text)) for text in texts]
+
+
 def test_counts_equal_the_library_with_and_without_the_table():
     counter, texts = TokenCounter(Path(tokenizer_file(BYTE_TOKENIZER)).read_text()), garbled(6000)
     expected, held = [len(ids_of(BYTE_TOKENIZER, text)) for text in texts], [text.encode() for text in texts]
