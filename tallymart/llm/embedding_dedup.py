@@ -3,6 +3,7 @@
 The distinct vectors of a label are sorted by direction and cut into blocks of bounded size, each with a tree of its
 own. The upper nodes of two trees decide whether they can hold a close pair at all, and if so, one task descends
 both. Clustered vectors prune well; vectors spread evenly over many dimensions leave every two trees of a label to meet.
+So neighbouring trees form shelves, and a tree is sent once to each shelf that it meets, not once to each partner.
 """
 
 import math
@@ -25,6 +26,9 @@ from tallymart.operators.joins import attach
 MIN_COSINE = 0.93
 BLOCK_VECTORS = 2048
 
+# A task holds two shelves at a time, each with vectors of about this size, or else with one tree.
+SHELF_BYTES = 16 * 2**20
+
 _OUTLINE_NODES = 8
 _PAIRS_AT_ONCE = 2**13
 _TREE = (
@@ -66,7 +70,7 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float = MIN_COSINE, block
         for left, right in _block_pairs(batches):
             yield _summarise(left, right, *_linked(left, right, min_cosine)[:2])
 
-    tiles = _tree_pairs(distinct, min_cosine, block)
+    tiles = _tiles(_shelved_trees(distinct, block), min_cosine)
     found = store(map_batches(tiles, task, "node long, links long, leader long"), "links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = (
@@ -93,7 +97,7 @@ def similar_pairs(embeddings: DataFrame, min_cosine: float = MIN_COSINE, block:
             ours, theirs, cosines = _linked(left, right, min_cosine)
             yield [left.nodes[ours], right.nodes[theirs], cosines]
 
-    pairs = map_batches(_tree_pairs(distinct, min_cosine, block), task, "a long, b long, cosine double")
+    pairs = map_batches(_tiles(_shelved_trees(distinct, block), min_cosine), task, "a long, b long, cosine double")
     for side in "ab":
         pairs = pairs.join(distinct.selectExpr(f"node AS {side}", f"first_id AS id_{side}"), side)
     return pairs.selectExpr("least(id_a, id_b) AS vec_a", "greatest(id_a, id_b) AS vec_b", "cosine")
@@ -121,26 +125,43 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     return ranked(distinct, "space", orthant, "digest")[0].withColumnRenamed("rank", "node")
 
 
-def _tree_pairs(distinct: DataFrame, min_cosine: float, block: int) -> DataFrame:
-    """The ``left`` and ``right`` trees of one space whose outlines come close enough."""
+def _shelved_trees(distinct: DataFrame, block: int) -> DataFrame:
+    """Each block's ``tree`` and ``outline``, with its ``space``, its ``shelf`` and its first node as ``number``."""
     members = distinct.selectExpr("space", f"node div {block} AS block", "node", "copies", "vector")
     dealt = members.repartition("space", "block").sortWithinPartitions("space", "block", "node")
     schema = f"space string, number long, outline array<struct<centre: array<double>, radius: double>>, tree {_TREE}"
     trees = store(map_batches(dealt, _build_trees, schema), "cover-trees")
+    trees_per_shelf = f"greatest(1, {SHELF_BYTES // (8 * block)} div size(outline[0].centre))"
+    return trees.withColumn("shelf", F.expr(f"number div {block} div {trees_per_shelf}"))
+
 
+def _meetings(trees: DataFrame, min_cosine: float) -> DataFrame:
+    """The ``first`` and ``second`` trees whose outlines come close enough, with the ``tile`` of their two shelves.
+
+    Outlines are joined by shelf, so that a large label is spread over as many tasks as it has shelves.
+    """
+    last_shelves = trees.groupBy("space").agg(F.max("shelf").alias("last_shelf"))
+    ours = attach(trees.drop("tree"), last_shelves, "space").selectExpr(
+        "space", "shelf AS home", "number AS first", "outline AS ours", "explode(sequence(shelf, last_shelf)) AS shelf"
+    )
+    theirs = trees.selectExpr("space", "shelf", "number AS second", "outline AS theirs")
     apart = "sqrt(aggregate(zip_with(a.centre, b.centre, (x, y) -> (x - y) * (x - y)), 0D, (sum, x) -> sum + x))"
     may_meet = f"exists(ours, a -> exists(theirs, b -> {apart} <= a.radius + b.radius + {_reach(min_cosine) + SLACK}))"
-    outlines = trees.select("space", "number", "outline")
     return (
-        outlines.toDF("space", "first", "ours")
-        .join(outlines.toDF("space", "second", "theirs"), "space")
+        ours.join(theirs, ["space", "shelf"])
         .where(f"first <= second AND {may_meet}")
-        .join(trees.selectExpr("number AS first", "tree AS left"), "first")
-        .join(trees.selectExpr("number AS second", "tree AS right"), "second")
-        .select("left", "right")
+        .selectExpr("xxhash64(space, home, shelf) AS tile", "first", "second")
     )
 
 
+def _tiles(trees: DataFrame, min_cosine: float) -> DataFrame:
+    """Every ``tree`` once per ``tile`` in which it meets another, placed after the ``partners`` that it lists."""
+    roles = _meetings(trees, min_cosine).selectExpr("tile", "stack(2, first, second, second, NULL) AS (number, other)")
+    members = roles.groupBy("tile", "number").agg(F.collect_list("other").alias("partners"))
+    dealt = members.join(trees.select("number", "tree"), "number").repartition("tile")
+    return dealt.sortWithinPartitions("tile", F.desc("number")).select("tile", "number", "partners", "tree")
+
+
 def _build_trees(batches: Batches) -> Iterator[list]:
     def rows() -> Iterator[tuple]:
         for batch in batches:
@@ -158,8 +179,12 @@ def _build_trees(batches: Batches) -> Iterator[list]:
 
 
 def _block_pairs(batches: Batches) -> Iterator[tuple[_Block, _Block]]:
-    for batch in batches:
-        yield from zip(map(_Block.of, batch["left"]), map(_Block.of, batch["right"]))
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for _, members in groupby(rows, key=lambda row: row[0].as_py()):
+        held = {}
+        for _, number, partners, tree in members:
+            held[number.as_py()] = left = _Block.of(tree)
+            yield from ((left, held[partner]) for partner in partners.as_py())
 
 
 def _linked(left: _Block, right: _Block, min_cosine: float) -> list[np.ndarray]:

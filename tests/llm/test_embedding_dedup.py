@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallymart.llm import cover_tree
+from tallymart.llm import cover_tree, embedding_dedup
 from tallymart.llm.cover_tree import build_cover_tree, close_pairs, distances
 from tallymart.llm.embedding_dedup import link_embeddings, similar_pairs
 from tallymart.sources.literals import literal_rows
@@ -40,7 +40,19 @@ def test_distant_nodes_are_pruned(monkeypatch):
     assert sum(measured) < 0.05 * len(points) ** 2
 
 
-def test_links_and_components_across_blocks(spark):
+def test_a_tree_travels_once_per_shelf_and_not_once_per_partner(spark, monkeypatch):
+    trees, shelves, block, dimensions = 12, 3, 16, 64
+    monkeypatch.setattr(embedding_dedup, "SHELF_BYTES", trees // shelves * block * dimensions * 8)
+    vectors = np.random.default_rng(3).normal(size=(trees * block, dimensions)).tolist()
+    rows = [("one label", node, 1, vector) for node, vector in enumerate(vectors)]
+    distinct = literal_rows(spark, rows, "space string, node long, copies long, vector array<double>")
+    sent = embedding_dedup._tiles(embedding_dedup._shelved_trees(distinct, block), 0.93).drop("tree").collect()
+    assert len(sent) == trees * shelves
+    assert sum(len(row.partners) for row in sent) == trees * (trees + 1) // 2
+
+
+def test_links_and_components_across_blocks_and_shelves(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SHELF_BYTES", 3 * 16 * 4 * 8)
     chance = np.random.default_rng(11)
     vectors = chance.normal(size=(200, 4))[chance.integers(200, size=240)]
     cosines = unit(vectors) @ unit(vectors).T
