@@ -7,15 +7,13 @@ from tallymart.llm.frames import let, row_key, store, with_note
 from tallymart.llm.repeats import repeat_windows
 from tallymart.operators.joins import attach
 
-MIN_RUN_CHARS = 50
 
-
-def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
-    """Delete every run of lines of at least ``min_chars`` characters that also starts earlier in the corpus.
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
+    """Delete every run of lines that also starts earlier in the corpus, down to a single line of one character.
 
     Earlier means a smaller ``doc_id``, or higher up in the same text, so the first copy of a line always stays.
-    A short line such as a heading goes only as part of a longer run. Lines compare without the blanks at their
-    ends; blank lines don't interrupt a run, and go if they lie inside one.
+    Lines compare without the blanks at their ends; blank lines don't interrupt a run, and go if they lie inside
+    one. A caller who wants to keep short repeats, such as headings, can spare the runs under ``min_chars`` characters.
 
     Returns every row with its ``text`` shortened, ``removed_runs`` (``first`` and ``last`` line, from 1) and
     ``n_removed_lines``. Other columns pass through, unless they have one of these names. Null and empty texts

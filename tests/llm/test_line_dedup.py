@@ -46,6 +46,16 @@ def test_exactly_the_later_copies_of_long_runs_go(spark, monkeypatch):
     assert_same_rows(found.select("doc_id", "text", "n_removed_lines"), expected)
 
 
+def test_later_copies_go_however_short_and_however_few(spark):
+    # The texts are made up for the test.
+    texts = [f"opening {n}\nShare this page.\nclosing {n}" for n in range(300)]
+    texts += ["x\nfirst of two", "second of two\nx", "la\nverse\nla\nla", "x\nShare this page."]
+    expected = [(0, texts[0], 0), *((n, f"opening {n}\nclosing {n}", 1) for n in range(1, 300))]
+    expected += [(300, texts[300], 0), (301, "second of two", 1), (302, "la\nverse", 2), (303, "", 2)]
+    found = remove_repeated_lines(documents(spark, enumerate(texts)))
+    assert_same_rows(found.select("doc_id", "text", "n_removed_lines"), expected)
+
+
 def test_odd_rows(spark):
     passage, other = "one two three " * 5 + "end", "four five six " * 5 + "end"
     long_text = "\n".join(f"line {number}" for number in range(50_000))
@@ -53,7 +63,7 @@ def test_odd_rows(spark):
         (1, f"{passage}\nshort", f"{passage}\nshort", []),
         (1, f"{passage}\nshort", f"{passage}\nshort", []),
         (2, f"\nown\n {passage}\r\n\nshort\n\nlast", "\nown\n\nlast", [(3, 5)]),
-        (3, f"short\n{other}\n{other}", f"short\n{other}", [(3, 3)]),
+        (3, f"short\n{other}\n{other}", other, [(1, 1), (3, 3)]),
         (4, f"{long_text}\n{passage}", long_text, [(50_001, 50_001)]),
         (None, passage, "", [(1, 1)]),
         (5, None, None, []),

@@ -51,6 +51,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, write_folder):
     assert all(row.n_tokens == len(row.decoded.split()) > 0 for row in docs.collect())
 
 
+def test_a_short_line_that_many_documents_share_stays_only_in_the_first(spark, tmp_path):
+    texts = [*(f"own {n}\nRead more." for n in range(300)), "Read more."]
+    rows = [(doc_id, text, None, "web", len(text)) for doc_id, text in enumerate(texts)]
+    found = corpus_pipeline.dedup_lines(spark, literal_rows(spark, rows, SCHEMAS["documents"]), str(tmp_path))
+    kept = [texts[0], *(f"own {n}" for n in range(1, 300))]
+    assert sorted(found.collect()) == [(doc_id, text, None, "web", len(text)) for doc_id, text in enumerate(kept)]
+
+
 def test_no_documents(spark, write_folder):
     assert corpus_pipeline.run(spark, write_folder()).isEmpty()
 
