@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallymart.llm.alignment import allowed_edits, are_similar
 from tallymart.llm.batches import Batches, id_and_text, map_batches, single_rows, slices
 from tallymart.llm.frames import store, unused_name
-from tallymart.llm.order_minhash import OrderMinHash, occurrence_labelled, word_ids
+from tallymart.llm.order_minhash import OrderMinHash, TwoScaleMinHash, occurrence_labelled, word_ids
 from tallymart.operators.components import connected_components
 from tallymart.operators.joins import attach
 
@@ -39,7 +39,7 @@ class _Member(NamedTuple):
 def near_duplicate_classes(
     docs: DataFrame,
     similarity: float = SIMILARITY,
-    hashing: OrderMinHash = OrderMinHash(),
+    hashing: OrderMinHash = TwoScaleMinHash(),
     block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``class_id`` (the smallest id that links lead to) and ``kept`` (the two are equal).

@@ -24,7 +24,7 @@ def word_ids(text: bytes) -> np.ndarray:
 class OrderMinHash:
     """Each of ``sketches`` hash functions picks a text's ``samples`` least k-mers of ``k`` words, in text order.
 
-    With the defaults, texts at edit similarity 0.8 whose edits are scattered at random share a sketch
+    With the defaults, long texts at edit similarity 0.8 whose edits are scattered at random share a sketch
     nine times in ten, and those at 0.9 all but always.
     """
 
@@ -57,6 +57,34 @@ class OrderMinHash:
         return np.array(odd, np.uint32).reshape(2, self.sketches, 1)
 
 
+class TwoScaleMinHash(OrderMinHash):
+    """The sketches of k-mers, followed by as many of word pairs.
+
+    An edit spoils up to ``k`` k-mers, so a short text or evenly spaced edits may leave none to agree on.
+    Of the word pairs, half or more are intact at similarity 0.8, wherever the edits lie.
+    """
+
+    def sketch(self, words: np.ndarray) -> np.ndarray:
+        """The second half is inverted, as a text of one or two words would otherwise have each number twice."""
+        return np.concatenate([super().sketch(words), ~self._word_pairs.sketch(words)])
+
+    @cached_property
+    def _word_pairs(self) -> OrderMinHash:
+        return _TaperedMinHash(k=2, samples=4, sketches=self.sketches)
+
+
+class _TaperedMinHash(OrderMinHash):
+    """Takes two samples from up to 16 k-mers, and one more for each doubling, up to ``samples``.
+
+    Each hash function steps up at another length, so texts of similar length are sampled alike by most.
+    """
+
+    def _least(self, labelled: np.ndarray, functions: slice) -> np.ndarray:
+        places = super()._least(labelled, functions)
+        wanted = 2 + max(0, np.log2(len(labelled) / 16)) + np.arange(self.sketches)[functions] / self.sketches
+        return np.where(np.arange(1, len(places) + 1)[:, None] <= wanted, places, places[0])
+
+
 def occurrence_labelled(items: np.ndarray) -> np.ndarray:
     """32-bit hashes of each item together with how often it has occurred before, which makes a set of a multiset."""
     order = np.argsort(items, kind="stable")

@@ -7,7 +7,7 @@ import pytest
 
 from tallymart.llm.alignment import are_similar, banded_distance
 from tallymart.llm.near_dedup import near_duplicate_classes
-from tallymart.llm.order_minhash import OrderMinHash, word_ids
+from tallymart.llm.order_minhash import OrderMinHash, TwoScaleMinHash, word_ids
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose, smallest_reachable
 
@@ -26,6 +26,10 @@ def edited(chance, words, edits):
     return [f"new{chance.getrandbits(40)}" if place in places else word for place, word in enumerate(words)]
 
 
+def evenly_edited(words, step):
+    return [f"new{place}" if place % step == step // 2 else word for place, word in enumerate(words)]
+
+
 def sketch(words, hashing=OrderMinHash()):
     return hashing.sketch(word_ids(" ".join(words).encode()))
 
@@ -54,6 +58,30 @@ def test_similar_texts_share_a_sketch(edits, recall):
     assert sum((sketch(words) == sketch(edited(chance, words, edits))).any() for words in texts) >= recall * len(texts)
 
 
+@pytest.mark.parametrize(
+    ("length", "step", "recall"),
+    [(5, 5, 0.97), (7, 7, 1.0), (10, 10, 1.0), (10, 5, 0.99), (30, 5, 0.95), (300, 6, 0.97), (300, 5, 0.85)],
+)
+def test_short_texts_and_evenly_edited_ones_share_a_sketch(length, step, recall):
+    chance, hashing = random.Random(length), TwoScaleMinHash()
+    texts = [prose(chance, length) for _ in range(400)]
+    found = sum((sketch(words, hashing) == sketch(evenly_edited(words, step), hashing)).any() for words in texts)
+    assert found >= recall * len(texts)
+
+
+def test_short_texts_and_evenly_edited_ones_join_their_originals(spark):
+    # The texts and their altered copies are made up for the test.
+    chance, pairs = random.Random(8), []
+    for length, step in [(7, 7), (8, 8), (9, 9), (10, 10), (18, 6), *[(300, 6)] * 5]:
+        words = prose(chance, length)
+        pairs.append((words, evenly_edited(words, step)))
+    words = prose(chance, 7)
+    pairs.append((words, words[:3] + words[4:]))
+    texts = [" ".join(words) for pair in pairs for words in pair]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert_same_rows(found, [(number, number - number % 2, number % 2 == 0) for number in range(len(texts))])
+
+
 def test_sketches_see_order_and_repetition():
     words, hashing = prose(random.Random(5), 2000), OrderMinHash(sketches=400)
     assert 0.4 < (sketch(words, hashing) == sketch(words[1000:] + words[:1000], hashing)).mean() < 0.6
