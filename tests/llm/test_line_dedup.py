@@ -56,6 +56,25 @@ def test_later_copies_go_however_short_and_however_few(spark):
     assert_same_rows(found.select("doc_id", "text", "n_removed_lines"), expected)
 
 
+def test_each_removed_run_is_a_longest_copy_of_an_earlier_one(spark):
+    chance = random.Random(3)
+    texts = ["x", "y", "xy", "xy", "a" * 14, "ab" * 7]
+    texts += ["".join(chance.choices("abc", [4, 3, 1], k=chance.randint(1, 14))) for _ in range(60)]
+    seen, expected = [], []
+    for number, text in enumerate(texts):
+        runs, reached = [], 0
+        for start in range(len(text)):
+            end = start + max((len(commonprefix([text[start:], other])) for other in seen), default=0)
+            if end > max(start, reached):
+                runs.append((max(start, reached) + 1, end))
+                reached = end
+            seen.append(text[start:])
+        expected.append((number, runs))
+    assert expected[2:4] == [(2, [(1, 1), (2, 2)]), (3, [(1, 2)])]
+    found = remove_repeated_lines(documents(spark, enumerate(map("\n".join, texts))))
+    assert sorted((row.doc_id, list(map(tuple, row.removed_runs))) for row in found.collect()) == expected
+
+
 def test_odd_rows(spark):
     passage, other = "one two three " * 5 + "end", "four five six " * 5 + "end"
     long_text = "\n".join(f"line {number}" for number in range(50_000))
