@@ -12,7 +12,7 @@ from tallymart.analytics.views import Selection, Selector, View
 from tallymart.functions.amounts import MONEY, line_profit, line_total, money_or_zero, money_sum, ratio
 from tallymart.functions.dates import key_year
 from tallymart.functions.labels import category, is_canceled, is_delivered, segment
-from tallymart.operators.summaries import union_all
+from tallymart.operators.summaries import spread_groups, union_all
 from tallymart.plans.paths import follow
 from tallymart.plans.star import Star
 from tallymart.schema.gold import PURCHASE, RELATIONSHIPS, Relationship
@@ -40,12 +40,14 @@ class Measure(NamedTuple):
 class Basis(NamedTuple):
     """How a fact is prepared: the columns that it needs from its dimensions, and its additive parts per ``unit``.
 
-    Measures that count distinct orders or persons count these units.
+    Measures that count distinct orders or persons count these units. The parts that are ``in_cents`` are whole
+    numbers until their unit is summed up, as a sum of decimals takes four times the memory.
     """
 
     columns: Mapping[str, str]
     unit: tuple[str, ...]
     parts: Mapping[str, str]
+    in_cents: tuple[str, ...] = ()
 
 
 BASES = {
@@ -55,12 +57,13 @@ BASES = {
         {
             "units": "count_if(delivered)",
             "discounted": "count_if(delivered AND discount_rate > 0)",
-            "net": "sum(IF(delivered, price, 0))",
-            "freight": "sum(IF(delivered, freight_value, 0))",
-            "profit": "sum(IF(delivered, price - cost, 0))",
-            "lost": "sum(IF(canceled, price + freight_value, 0))",
-            "ordered": "sum(price + freight_value)",
+            "net": "sum(IF(delivered, bigint(100 * price), 0))",
+            "freight": "sum(IF(delivered, bigint(100 * freight_value), 0))",
+            "profit": "sum(IF(delivered, bigint(100 * (price - cost)), 0))",
+            "lost": "sum(IF(canceled, bigint(100 * (price + freight_value)), 0))",
+            "ordered": "sum(bigint(100 * (price + freight_value)))",
         },
+        in_cents=("net", "freight", "profit", "lost", "ordered"),
     ),
     "fact_orders": Basis(
         {"is_late": "dim_order", "customer_unique_id": "dim_customer"},
@@ -151,7 +154,7 @@ def fact_measures(
     """One fact's measures for the members in which it has rows.
 
     Rows are summed per unit and attributes, and shuffled, before they are repeated for the views that they pass.
-    So no shuffle of fact rows grows with the number of views.
+    So no shuffle of fact rows grows with the number of views. The tasks grow in number with both, not in size.
     """
     basis, selector = BASES[fact], Selector(fact, model)
     selections = {view_id: selector.select(view) for view_id, view in views.items()}
@@ -165,12 +168,15 @@ def fact_measures(
         .groupBy(*basis.unit, *selector.lookups)
         .agg(*(F.expr(formula).alias(name) for name, formula in basis.parts.items()))
     )
+    memberships = list(_memberships(selections))
+    if basis.unit:
+        summed = spread_groups(summed, basis.unit, gold[fact].count() * len(memberships))
     return (
-        (summed.repartition(*basis.unit) if basis.unit else summed)
-        .select("*", F.inline(F.array(*_memberships(selections))))
+        summed.select("*", F.inline(F.array(*memberships)))
         .where("passes")
         .groupBy("view_id", "member", *basis.unit)
         .agg(*(F.sum(name).alias(name) for name in basis.parts))
+        .withColumns({name: F.expr(f"{name} * 0.01") for name in basis.in_cents})
         .groupBy("view_id", "member")
         .agg(F.array(*map(_value, names)).alias("values"))
         .select("view_id", "member", F.inline("values"))

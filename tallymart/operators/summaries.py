@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tallymart.sources.literals import literal_rows
 
+# The groups of an aggregation that one task holds in a few hundred MB.
+GROUPS_PER_TASK = 1_000_000
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda whole, part: whole.unionByName(part), parts)
@@ -28,6 +31,15 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return counts.selectExpr("table_name", "coalesce(count, 0) AS row_count")
 
 
+def spread_groups(rows: DataFrame, unit: Sequence[str], groups: int) -> DataFrame:
+    """Deal rows by ``unit`` over enough tasks for an aggregation into at most so many ``groups``.
+
+    Adaptive execution sizes a task by the bytes that it reads, and does not see that they are multiplied afterwards.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, groups // GROUPS_PER_TASK + 1), *unit)
+
+
 def key_census(sides: Sequence[DataFrame]) -> DataFrame:
     """For each key that any side has, its row count in every side, as ``rows_0``, ``rows_1`` and so on.
 

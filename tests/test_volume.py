@@ -1,13 +1,17 @@
 """Loads and dashboards move no more rows than they must, and give no task more than it can hold."""
 
+import re
+
 import pytest
 
+from tallymart.analytics import dashboard
+from tallymart.analytics.views import View
 from tallymart.operators import joins
 from tallymart.plans.deliveries import compare_gold
 from tallymart.sources.literals import literal_rows
 from tallymart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
-from tests.test_scale import nodes_of
+from tests.test_scale import nodes_of, plan_of
 
 
 def shuffled_rows(rows, column):
@@ -71,3 +75,11 @@ def test_keys_that_moved_are_counted(flawless_original):
     after = before | {"dim_product": before["dim_product"].selectExpr("product_id", "3 - product_key AS product_key")}
     moved = compare_gold(before, after).where("moved_keys > 0")
     assert_same_rows(moved.select("table_name", "moved_keys"), [("dim_product", 2)])
+
+
+def test_the_tasks_of_the_measures_grow_in_number_with_the_views(flawless_original, monkeypatch):
+    monkeypatch.setattr("tallymart.operators.summaries.GROUPS_PER_TASK", 1)
+    gold, views = flawless_original.layer("gold"), dict.fromkeys(range(50), View("year"))
+    plan = plan_of(dashboard.fact_measures(gold, "fact_sales", views, ["aov"]))
+    (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(tasks) >= gold["fact_sales"].count() * 100
