@@ -82,6 +82,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec that the session sets, or else zstd: tables consist largely of ids, which Snappy hardly shrinks."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the scratch folder and read them back.
 

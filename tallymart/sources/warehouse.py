@@ -22,7 +22,7 @@ from tallymart.operators.joins import lacking_key, look_up, split_by_keys
 from tallymart.schema.extracts import EXTRACTS
 from tallymart.schema.gold import GOLD
 from tallymart.schema.table import TIME, Table
-from tallymart.session import LISTING_DEFAULTS, scratch_folder, while_set
+from tallymart.session import LISTING_DEFAULTS, parquet_codec, scratch_folder, while_set
 from tallymart.sources.files import Folder
 from tallymart.sources.literals import literal_rows
 
@@ -249,7 +249,7 @@ class Warehouse:
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = self.new_folder(name)
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression=parquet_codec(self.spark))
         return folder
 
     def _latest_commit(self) -> int:

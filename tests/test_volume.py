@@ -83,3 +83,11 @@ def test_the_tasks_of_the_measures_grow_in_number_with_the_views(flawless_origin
     plan = plan_of(dashboard.fact_measures(gold, "fact_sales", views, ["aov"]))
     (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)
     assert int(tasks) >= gold["fact_sales"].count() * 100
+
+
+def test_tables_are_compressed_with_zstd_unless_the_session_names_a_codec(spark):
+    session = spark.newSession()
+    store, rows = Warehouse.temporary(session), session.range(0, 1, numPartitions=1)
+    assert store.replace("silver.things", rows).inputFiles()[0].endswith(".zstd.parquet")
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    assert store.replace("silver.things", rows).inputFiles()[0].endswith(".snappy.parquet")
