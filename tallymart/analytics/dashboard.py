@@ -20,6 +20,7 @@ from tallymart.session import materialize
 from tallymart.sources.literals import literal_rows
 
 TOTAL = "ALL"
+AXES = ("purchase_year", "category", "segment")
 
 OVERVIEW = "Executive Overview"
 SALES = "Sales & Profitability"
@@ -186,39 +187,42 @@ def fact_measures(
 def sales_cube(star: Star) -> DataFrame:
     """Delivered sales for every combination of year, category and segment, with 'ALL' for subtotals.
 
-    A plain cube with two distinct counts would copy every line 24 times. An order has one year, segment
-    and person, so its count adds up once categories are rolled up within it; then only persons are
-    left to count distinctly, on rows that are already summed per person.
+    A plain cube with two distinct counts would copy every line 24 times. Here units and money are summed per cell
+    before the subtotals are taken, and orders and persons are counted apart, from their ids and cells alone.
     """
-    sums = ("units", "orders", "net_revenue", "total_revenue", "gross_profit")
-    person = ["customer_unique_id", "purchase_year", "segment", "category"]
-    per_person = (
-        star.delivered_sales("dim_product", "dim_customer")
-        .withColumns({"purchase_year": F.lpad(key_year(PURCHASE.key), 4, "0"), "segment": segment()})
-        .withColumn("category", F.explode(F.array(category(), F.lit("ALL"))))
-        .groupBy(star.order_column, *person)
-        .agg(
-            F.count("*").alias("units"),
-            F.lit(1).alias("orders"),
-            F.sum("price").alias("net_revenue"),
-            F.sum(line_total()).alias("total_revenue"),
-            F.sum(line_profit()).alias("gross_profit"),
-        )
-        .groupBy(*person)
-        .agg(*(F.sum(name).alias(name) for name in sums))
+    lines = star.delivered_sales("dim_product", "dim_customer").select(
+        F.col(star.order_column).alias("orders"),
+        F.col("customer_unique_id").alias("customers"),
+        F.lpad(key_year(PURCHASE.key), 4, "0").alias("purchase_year"),
+        category().alias("category"),
+        segment().alias("segment"),
+        F.col("price").alias("net_revenue"),
+        line_total().alias("total_revenue"),
+        line_profit().alias("gross_profit"),
     )
-    levels = [["category", *others] for others in (["purchase_year", "segment"], ["purchase_year"], ["segment"], [])]
+    lines, amounts = materialize(lines, "lines"), ("net_revenue", "total_revenue", "gross_profit")
+    sums = lines.groupBy(*AXES).agg(F.count("*").alias("units"), *(F.sum(name).alias(name) for name in amounts))
+    parts, groups = [_with_subtotals(sums)], lines.count() * 2 ** len(AXES)
+    for unit in ("orders", "customers"):
+        cells = spread_groups(lines.select(unit, *AXES).distinct(), [unit], groups)
+        parts.append(_with_subtotals(cells).distinct().groupBy(*AXES).agg(F.count(unit).alias(unit)))
     return (
-        per_person.groupingSets(levels, "purchase_year", "category", "segment")
+        reduce(lambda whole, part: whole.unionByName(part, allowMissingColumns=True), parts)
+        .groupBy(*AXES)
         .agg(
-            *(F.sum(name).alias(name) for name in sums[:2]),
-            F.count_distinct("customer_unique_id").alias("customers"),
-            *(money_sum(name).alias(name) for name in sums[2:]),
+            *(F.sum(name).alias(name) for name in ("units", "orders", "customers")),
+            *(money_sum(name).alias(name) for name in amounts),
         )
-        .fillna("ALL", ["purchase_year", "segment"])
     )
 
 
+def _with_subtotals(rows: DataFrame) -> DataFrame:
+    """Each row once for every cell of the cube that it counts in."""
+    for axis in AXES:
+        rows = rows.withColumn(axis, F.explode(F.array(axis, F.lit(TOTAL))))
+    return rows
+
+
 def _memberships(selections: Mapping[int, Selection]) -> Iterator[Column]:
     for view_id, (passes, own_member) in selections.items():
         for member in [F.lit(TOTAL)] if own_member is None else [F.lit(TOTAL), own_member]:

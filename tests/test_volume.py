@@ -8,6 +8,7 @@ from tallymart.analytics import dashboard
 from tallymart.analytics.views import View
 from tallymart.operators import joins
 from tallymart.plans.deliveries import compare_gold
+from tallymart.plans.star import StoredStar
 from tallymart.sources.literals import literal_rows
 from tallymart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
@@ -91,3 +92,11 @@ def test_tables_are_compressed_with_zstd_unless_the_session_names_a_codec(spark)
     assert store.replace("silver.things", rows).inputFiles()[0].endswith(".zstd.parquet")
     session.conf.set("spark.sql.parquet.compression.codec", "snappy")
     assert store.replace("silver.things", rows).inputFiles()[0].endswith(".snappy.parquet")
+
+
+def test_the_tasks_of_the_cube_grow_in_number_with_the_lines(odd_warehouse, monkeypatch):
+    monkeypatch.setattr("tallymart.operators.summaries.GROUPS_PER_TASK", 8)
+    star = StoredStar(odd_warehouse.layer("gold"))
+    plan = plan_of(dashboard.sales_cube(star))
+    tasks = [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)]
+    assert len(tasks) == 2 and min(tasks) >= star.delivered_sales().count() and "Expand" not in plan
