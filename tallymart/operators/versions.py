@@ -1,6 +1,6 @@
 """One row per key, out of copies, conflicts and changes.
 
-Both operators are aggregations rather than windows. Every task reduces its own rows of a key before
+The operators are aggregations rather than windows. Every task reduces its own rows of a key before
 the shuffle, so a key that holds a third of the table costs no more than any other.
 """
 
@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.operators.joins import short_hash, split_by_hashes
+from tallymart.session import materialize
+
 
 def collapse_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's least row, with the key's ``row_count`` and, if it has a different row too, one as ``rival``.
@@ -23,6 +26,19 @@ def collapse_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def collapse_stored_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same result for rows that are cheap to read again. A row that is alone under its key is not shuffled."""
+    suspects, alone = split_by_repeats(rows, key)
+    alone = alone.withColumn("row_count", F.lit(1).cast("long"))
+    return collapse_copies(suspects, key).unionByName(alone, allowMissingColumns=True)
+
+
+def split_by_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur more than once, and those whose key does not. Only hashes are shuffled."""
+    counted = rows.groupBy(short_hash(*key).alias("hash")).count()
+    return split_by_hashes(rows, short_hash(*key), materialize(counted.where("count > 1").select("hash"), "repeats"))
+
+
 def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is greatest in ``order``. Works on streams too."""
     others = [name for name in rows.columns if name not in order]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.operators.constraints import audit, breaks_a_rule, broken_rules
 from tallymart.operators.joins import look_up
 from tallymart.operators.summaries import count_rows, union_all
-from tallymart.operators.versions import collapse_copies
+from tallymart.operators.versions import collapse_copies, collapse_stored_copies
 from tallymart.schema.extracts import EXTRACTS, GEOLOCATION
 from tallymart.schema.table import TEXT, Field, Table
 from tallymart.session import in_parallel
@@ -46,7 +46,7 @@ def clean(raw: DataFrame, table: Table) -> DataFrame:
 
 def valid_rows(raw: DataFrame, table: Table) -> DataFrame:
     """The cleaned rows that break no rule and whose key no different row has. Copies count once."""
-    return collapse_copies(clean(raw, table), table.key).where(_is_valid(table)).drop("row_count", "rival")
+    return _valid(collapse_copies(clean(raw, table), table.key), table)
 
 
 class ValidExtracts(Mapping[str, DataFrame]):
@@ -74,13 +74,13 @@ class ValidExtracts(Mapping[str, DataFrame]):
 def stage_with_quarantine(warehouse: Warehouse, table: Table, raw: DataFrame) -> dict[str, Version]:
     """Stage the valid rows for silver, and each distinct other row with its ``copies`` and ``reason``.
 
-    One shuffle settles every key whose rows are equal or only two. Just the rare keys with three or more
+    One pass settles every key whose rows are equal or only two. Just the rare keys with three or more
     unequal rows are looked up in the extract again.
     """
     silver, quarantine, cleaned = f"silver.{table.name}", f"quarantine.{table.name}", clean(raw, table)
     valid, crowded, settled = warehouse.stage_split(
         silver,
-        stamped(collapse_copies(cleaned, table.key)),
+        stamped(_collapsed(cleaned, table)),
         _is_valid(table),
         F.expr("rival IS NOT NULL AND row_count > 2"),
     )
@@ -103,7 +103,9 @@ def load_silver(warehouse: Warehouse, quarantine: bool = True) -> None:
     def stage(name: str) -> dict[str, Version]:
         if quarantine:
             return stage_with_quarantine(warehouse, EXTRACTS[name], bronze[name])
-        return {f"silver.{name}": warehouse.stage(f"silver.{name}", stamped(valid_rows(bronze[name], EXTRACTS[name])))}
+        table = EXTRACTS[name]
+        valid = _valid(_collapsed(clean(bronze[name], table), table), table)
+        return {f"silver.{name}": warehouse.stage(f"silver.{name}", stamped(valid))}
 
     staged = in_parallel(warehouse.spark, stage, bronze)
     warehouse.commit({name: version for versions in staged.values() for name, version in versions.items()})
@@ -172,6 +174,15 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LOAD_TIME, F.current_timestamp())
 
 
+def _collapsed(cleaned: DataFrame, table: Table) -> DataFrame:
+    """Cleaning has already grouped the places by their key, so there is no shuffle to save on them."""
+    return (collapse_copies if table is GEOLOCATION else collapse_stored_copies)(cleaned, table.key)
+
+
+def _valid(collapsed: DataFrame, table: Table) -> DataFrame:
+    return collapsed.where(_is_valid(table)).drop("row_count", "rival")
+
+
 def _is_valid(table: Table) -> Column:
     return F.col("rival").isNull() & ~breaks_a_rule(table)
 

@@ -6,12 +6,14 @@ import pytest
 
 from tallymart.analytics import dashboard
 from tallymart.analytics.views import View
-from tallymart.operators import joins
+from tallymart.operators import joins, versions
 from tallymart.plans.deliveries import compare_gold
+from tallymart.plans.silver import load_silver
 from tallymart.plans.star import StoredStar
 from tallymart.sources.literals import literal_rows
 from tallymart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
+from tests.marketplace import frame, payment
 from tests.test_scale import nodes_of, plan_of
 
 
@@ -100,3 +102,24 @@ def test_the_tasks_of_the_cube_grow_in_number_with_the_lines(odd_warehouse, monk
     plan = plan_of(dashboard.sales_cube(star))
     tasks = [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)]
     assert len(tasks) == 2 and min(tasks) >= star.delivered_sales().count() and "Expand" not in plan
+
+
+@pytest.mark.parametrize("quarantine", [False, True])
+def test_a_silver_load_shuffles_only_the_rows_of_repeated_keys(spark, writes, quarantine):
+    payments = [payment(f"o{number}") for number in range(500)] + [payment("o1"), payment("o2", payment_type="other")]
+    store = Warehouse.temporary(spark)
+    store.replace("bronze.order_payments", frame(spark, "order_payments", payments).coalesce(1))
+    load_silver(store, quarantine)
+    assert shuffled_rows(writes[1], "payment_type") == 2
+    loaded = store.table("silver.order_payments").select("order_id")
+    assert_same_rows(loaded, [(f"o{number}",) for number in range(500) if number != 2])
+
+
+@pytest.mark.parametrize("limit", [100, 1])
+def test_keys_that_share_a_hash_are_still_told_apart(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", limit)
+    monkeypatch.setattr(versions, "short_hash", lambda *key: joins.short_hash(*key) % 64)
+    repeats = [(1, "x"), (2, None), (3, "y"), (3, "z"), (None, "x"), (None, "y")]
+    rows = literal_rows(spark, [(number, "x") for number in range(60)] + repeats, "id int, value string")
+    found, expected = versions.collapse_stored_copies(rows, ["id"]), versions.collapse_copies(rows, ["id"])
+    assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
