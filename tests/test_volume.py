@@ -14,13 +14,25 @@ from tallymart.sources.literals import literal_rows
 from tallymart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.marketplace import frame, payment
-from tests.test_scale import nodes_of, plan_of
+from tests.test_scale import plan_of
+
+
+def nodes_below(node):
+    """The nodes of a plan that has run, those inside its adaptive stages included."""
+    yield node
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from nodes_below(node.executedPlan())
+    elif node.nodeName().endswith("QueryStage"):
+        yield from nodes_below(node.plan())
+    for place in range(node.children().size()):
+        yield from nodes_below(node.children().apply(place))
 
 
 def shuffled_rows(rows, column):
-    """Compute the rows, with adaptive execution off, and count those that carried a column through a shuffle."""
+    """Compute the rows, and count those that carried a column through a shuffle."""
     rows.collect()
-    exchanges = (node for node in nodes_of(rows) if node.nodeName() == "Exchange")
+    nodes = nodes_below(rows._jdf.queryExecution().executedPlan())
+    exchanges = (node for node in nodes if node.nodeName() == "Exchange")
     carrying = (node for node in exchanges if f"{column}:" in node.schema().catalogString())
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in carrying)
 
@@ -29,7 +41,6 @@ def shuffled_rows(rows, column):
 def writes(set_option, monkeypatch):
     """What warehouses are given to write, in a session that finds every table too large to broadcast."""
     set_option("spark.sql.autoBroadcastJoinThreshold", -1)
-    set_option("spark.sql.adaptive.enabled", False)
     written, write = [], Warehouse._write
 
     def noted(warehouse, name, rows, *partition_by):
