@@ -1,6 +1,6 @@
 """The eight families of checks. Each measures the tables as they stand and trusts no declared key.
 
-``tables`` maps names such as ``silver.orders`` to their rows. No check writes anything, and a failure
+``tables`` maps names such as ``silver.orders`` to their rows. No check changes a table, and a failure
 is a row with ``status`` FAIL, never an exception.
 """
 
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import TOLERANCE, balance_problem, count_or_zero, line_total, money_or_zero
 from tallymart.functions.labels import is_canceled, is_delivered
+from tallymart.operators.joins import look_up
 from tallymart.operators.summaries import count_rows, key_census, summary_rows, union_all
 from tallymart.schema.extracts import EXTRACTS
 from tallymart.schema.gold import CARRIER, DELIVERY, GOLD, PURCHASE, RELATIONSHIPS, SOURCE_OF, Relationship
+from tallymart.session import materialize
 from tallymart.sources.literals import literal_rows
 
 Tables = Mapping[str, DataFrame]
@@ -33,6 +35,9 @@ GATED_INTO_GOLD = tuple(name for name in SOURCE_OF if name not in ("dim_geolocat
 GATED_BACK_TO_SILVER = ("dim_order", "dim_customer", "fact_sales")
 GATED_KEYS = {"fact_orders": ("dim_customer",), "fact_sales": ("dim_product", "dim_seller")}
 
+# The dimensions that describe a whole order, and so are about as large as a fact.
+ORDER_DIMENSIONS = {"dim_order", "dim_customer"}
+
 
 def row_counts(tables: Tables, baselines: DataFrame) -> DataFrame:
     """Each of the 26 tables against its baseline. A missing table or baseline fails."""
@@ -198,9 +203,12 @@ def key_consistency(tables: Tables, checked: Mapping[str, Sequence[str]] = GATED
 
     If a dimension is renumbered and the facts are not reloaded, every key still finds a parent and every
     count still holds. Only following the key through the dimension back to silver shows the damage.
+
+    The keys that an order's lines, payments and reviews share are followed once per order. Only the rows of
+    orders for which that raises a doubt are then followed one by one.
     """
 
-    def follow(fact: str, dimensions: Sequence[str]) -> DataFrame:
+    def follow(tables: Tables, fact: str, dimensions: Sequence[str]) -> DataFrame:
         source = EXTRACTS[SOURCE_OF[fact]]
         ids = {name: GOLD[name].key[0] for name in dimensions}
         silver = tables[f"silver.{source.name}"]
@@ -223,8 +231,44 @@ def key_consistency(tables: Tables, checked: Mapping[str, Sequence[str]] = GATED
             ),
         )
 
-    measured = union_all(follow(fact, dimensions) for fact, dimensions in checked.items())
-    return measured.select("*", _status(F.expr("violations = 0")))
+    sharing = [fact for fact, dimensions in checked.items() if ORDER_DIMENSIONS.issuperset(dimensions)]
+    doubtful = _of_doubtful_orders(tables, sharing) if set(sharing) - {"fact_orders"} else {}
+
+    def measure(fact: str) -> DataFrame:
+        if f"gold.{fact}" not in doubtful:
+            return follow(tables, fact, checked[fact])
+        row_count = tables[f"gold.{fact}"].agg(F.count("*")).scalar()
+        return follow({**tables, **doubtful}, fact, checked[fact]).withColumn("checked_rows", row_count)
+
+    return union_all(map(measure, checked)).select("*", _status(F.expr("violations = 0")))
+
+
+def _of_doubtful_orders(tables: Tables, facts: Sequence[str]) -> dict[str, DataFrame]:
+    """The facts and their silver tables, less the orders whose rows all hold the right order and customer key."""
+
+    def held_keys(fact: str) -> DataFrame:
+        rows, source = tables[f"gold.{fact}"], EXTRACTS[SOURCE_OF[fact]]
+        if "order_id" not in source.key:
+            rows = rows.join(tables[f"silver.{source.name}"].select(*source.key, "order_id"), list(source.key))
+        return rows.select("order_id", "order_key", "customer_key")
+
+    per_order = union_all(map(held_keys, facts)).groupBy("order_id").agg(
+        F.min("order_key").alias("order_key"),
+        F.min("customer_key").alias("customer_key"),
+        F.expr("min(order_key) < max(order_key) OR min(customer_key) < max(customer_key) AS doubtful"),
+    )
+    followed = (
+        per_order.join(tables["silver.orders"].select("order_id", "customer_id"), "order_id", "left")
+        .join(tables["gold.dim_customer"].selectExpr("customer_key", "customer_id AS buyer"), "customer_key", "left")
+        .selectExpr("order_id", "order_key", "doubtful OR buyer <> customer_id AS doubtful")
+        .join(tables["gold.dim_order"].selectExpr("order_key", "order_id AS reached"), "order_key", "left")
+    )
+    orders = materialize(followed.where("doubtful OR reached <> order_id").select("order_id"), "keys")
+    names = {"silver.orders", *(f"gold.{fact}" for fact in facts), *(f"silver.{SOURCE_OF[fact]}" for fact in facts)}
+    if orders.isEmpty():
+        return {name: tables[name].limit(0) for name in names}
+    involved = ((name, tables[name]) for name in names)
+    return {name: look_up(rows, orders) if "order_id" in rows.columns else rows for name, rows in involved}
 
 
 def _rows_of(side: int, missing_in: int | None = None) -> Column:

@@ -10,10 +10,14 @@ from tallymart.operators import joins, versions
 from tallymart.plans.deliveries import compare_gold
 from tallymart.plans.silver import load_silver
 from tallymart.plans.star import StoredStar
+from tallymart.quality import checks
+from tallymart.quality.baselines import model_tables
+from tallymart.schema.gold import FACTS
 from tallymart.sources.literals import literal_rows
 from tallymart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.marketplace import frame, payment
+from tests.test_checks import altered, failures
 from tests.test_scale import plan_of
 
 
@@ -134,3 +138,29 @@ def test_keys_that_share_a_hash_are_still_told_apart(spark, monkeypatch, limit):
     rows = literal_rows(spark, [(number, "x") for number in range(60)] + repeats, "id int, value string")
     found, expected = versions.collapse_stored_copies(rows, ["id"]), versions.collapse_copies(rows, ["id"])
     assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+ORDER_KEYS = dict.fromkeys(FACTS, ("dim_order", "dim_customer"))
+
+
+def test_the_lines_of_orders_with_sound_keys_are_not_followed_one_by_one(flawless_original, writes):
+    found = checks.key_consistency(model_tables(flawless_original), ORDER_KEYS)
+    assert shuffled_rows(found, "order_item_id") == 0
+    sizes = {"fact_orders": 4, "fact_sales": 5, "fact_payments": 5, "fact_reviews": 2}
+    keys = ("order_key", "customer_key")
+    assert_same_rows(found, [(f"{fact}.{key}", size, 0, "PASS") for fact, size in sizes.items() for key in keys])
+
+
+def test_single_rows_with_a_stale_key_are_counted_exactly(flawless_original):
+    # The damage is made up for the test.
+    tables = model_tables(flawless_original)
+    tables = altered(tables, "gold.fact_sales", "order_key", "5 - order_key", "order_item_id = 2")
+    tables = altered(tables, "gold.fact_payments", "customer_key", "NULL", "order_id = 'o2'")
+    tables = altered(tables, "gold.fact_orders", "customer_key", "5 - customer_key", "order_id = 'o4'")
+    tables = altered(tables, "gold.fact_reviews", "order_key", "5 - order_key")
+    found = failures(checks.key_consistency(tables, ORDER_KEYS), "checked_key", "checked_rows", "violations")
+    assert found == [
+        ("fact_orders.customer_key", 4, 1),
+        ("fact_reviews.order_key", 2, 2),
+        ("fact_sales.order_key", 5, 1),
+    ]
