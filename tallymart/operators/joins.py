@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # So many hashes make a broadcast table of about 250 MB.
 MAX_BROADCAST_HASHES = 4_000_000
 
+# So many consecutive lines or payments of an order travel through a shuffle together.
+RUN_LENGTH = 16
+
 
 def attach(rows: DataFrame, parent: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Add the columns that ``rows`` lacks from a parent that has one row per key.
@@ -22,6 +25,24 @@ def attach(rows: DataFrame, parent: DataFrame, key: str, how: str = "inner") ->
     return rows.join(parent.selectExpr(f"greatest({key}, {key}) AS {key}", *added), key, how)
 
 
+def run_of(number: str) -> Column:
+    """The stretch in which a line or payment number lies.
+
+    Rows that are dealt by order and stretch stay beside their neighbours, so a compressed shuffle holds what they
+    share only once. A huge order is still spread over many tasks.
+    """
+    return F.expr(f"{number} div {RUN_LENGTH}")
+
+
+def join_numbered(rows: DataFrame, other: DataFrame, parent: str, number: str) -> DataFrame:
+    """A left join on a parent's id and a whole number within it, which is shuffled by ``run_of`` that number."""
+    other = other.withColumnsRenamed({parent: "_parent", number: "_number"})
+    same_run = (F.col(parent) == F.col("_parent")) & (run_of(number) == run_of("_number"))
+    # As an equality, this would become part of the shuffle's key.
+    same_number = F.col(number).between(F.col("_number"), F.col("_number"))
+    return rows.join(other, same_run & same_number, "left").drop("_parent", "_number")
+
+
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a row of ``keys`` in all of its columns, null matching null.
 

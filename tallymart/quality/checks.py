@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import TOLERANCE, balance_problem, count_or_zero, line_total, money_or_zero
 from tallymart.functions.labels import is_canceled, is_delivered
-from tallymart.operators.joins import look_up
+from tallymart.operators.joins import join_numbered, look_up
 from tallymart.operators.summaries import count_rows, key_census, summary_rows, union_all
 from tallymart.schema.extracts import EXTRACTS
 from tallymart.schema.gold import CARRIER, DELIVERY, GOLD, PURCHASE, RELATIONSHIPS, SOURCE_OF, Relationship
@@ -215,7 +215,8 @@ def key_consistency(tables: Tables, checked: Mapping[str, Sequence[str]] = GATED
         if "dim_customer" in dimensions and "customer_id" not in source.columns:
             silver = silver.join(tables["silver.orders"].select("order_id", "customer_id"), "order_id", "left")
         truth = silver.select(*source.key, *(F.col(ids[name]).alias(f"{name}_in_silver") for name in dimensions))
-        rows = tables[f"gold.{fact}"].join(truth, list(source.key), "left")
+        rows, key = tables[f"gold.{fact}"], list(source.key)
+        rows = join_numbered(rows, truth, *key) if len(key) == 2 else rows.join(truth, key, "left")
         for name in dimensions:
             surrogate = GOLD[name].surrogate
             rows = rows.join(tables[f"gold.{name}"].select(surrogate, F.col(ids[name]).alias(name)), surrogate, "left")

@@ -164,3 +164,16 @@ def test_single_rows_with_a_stale_key_are_counted_exactly(flawless_original):
         ("fact_reviews.order_key", 2, 2),
         ("fact_sales.order_key", 5, 1),
     ]
+
+
+def test_a_join_of_numbered_rows_equals_the_plain_join(spark, writes):
+    keys = [(parent, number) for parent in (None, "a", "b") for number in (None, -17, -1, 0, 1, 2, 16, 2**31 - 1)]
+    rows = literal_rows(spark, keys + keys[10:14], "id string, n int")
+    other = literal_rows(spark, [(*key, str(key)) for key in keys[::2] + keys[::3]], "id string, n int, value string")
+    found, expected = joins.join_numbered(rows, other, "id", "n"), rows.join(other, ["id", "n"], "left")
+    assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_the_lines_of_an_order_stay_together_when_their_keys_are_followed(flawless_original, writes):
+    plan = plan_of(checks.key_consistency(model_tables(flawless_original)))
+    assert len(re.findall(rf"hashpartitioning\(.* div {joins.RUN_LENGTH}\)", plan)) == 2
