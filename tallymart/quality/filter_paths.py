@@ -1,5 +1,6 @@
 """Checking a model for dimensions that filter a fact along more than one path."""
 
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import replace
 
@@ -30,7 +31,10 @@ def _check_fact(gold: Mapping[str, DataFrame], fact: str, models: Mapping[str, C
         for dimension, paths in paths_from(fact, (link for link in links if link.active)).items()
     }
     distinct = dict.fromkeys(path for paths in routes.values() for path in paths)
-    names = {path: f"reached_{number}" for number, path in enumerate(distinct)}
+    # The link from which most paths branch is followed last, so that what they reach passes through no later join.
+    branches = Counter(path[0] for path in distinct)
+    in_order = sorted(distinct, key=lambda path: branches[path[0]])
+    names = {path: f"reached_{number}" for number, path in enumerate(in_order)}
     rows = follow(gold[fact], gold, {name: (path, F.col(path[-1].parent_column)) for path, name in names.items()})
 
     def summary(model: str, dimension: str) -> dict[str, Column]:

@@ -10,7 +10,7 @@ from tallymart.operators import joins, versions
 from tallymart.plans.deliveries import compare_gold
 from tallymart.plans.silver import load_silver
 from tallymart.plans.star import StoredStar
-from tallymart.quality import checks
+from tallymart.quality import checks, filter_paths
 from tallymart.quality.baselines import model_tables
 from tallymart.schema.gold import FACTS
 from tallymart.sources.literals import literal_rows
@@ -177,3 +177,9 @@ def test_a_join_of_numbered_rows_equals_the_plain_join(spark, writes):
 def test_the_lines_of_an_order_stay_together_when_their_keys_are_followed(flawless_original, writes):
     plan = plan_of(checks.key_consistency(model_tables(flawless_original)))
     assert len(re.findall(rf"hashpartitioning\(.* div {joins.RUN_LENGTH}\)", plan)) == 2
+
+
+def test_the_dates_that_a_fact_reaches_through_its_order_are_not_shuffled_with_it(flawless_original, writes):
+    plan = plan_of(filter_paths.check_paths(flawless_original.layer("gold")))
+    last_joins = re.findall(r"partial_count.*?Join \[([a-z_]+)", plan, re.DOTALL)
+    assert last_joins == ["order_key"] * len(FACTS)
