@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.operators.joins import run_of
 from tallymart.sources.literals import literal_rows
 
 # The groups of an aggregation that one task holds in a few hundred MB.
@@ -40,16 +41,22 @@ def spread_groups(rows: DataFrame, unit: Sequence[str], groups: int) -> DataFram
     return rows.repartition(max(cores, groups // GROUPS_PER_TASK + 1), *unit)
 
 
-def key_census(sides: Sequence[DataFrame]) -> DataFrame:
+def key_census(sides: Sequence[DataFrame], numbered: bool = False) -> DataFrame:
     """For each key that any side has, its row count in every side, as ``rows_0``, ``rows_1`` and so on.
 
     A side consists of its key columns. This answers all anti joins between the sides with one
     shuffle of counts, in which a hot key is a single row per task.
+
+    ``numbered`` keys end in a number that tells a parent's rows apart. Counting them before the shuffle would merge
+    nothing, so they are dealt by ``run_of`` that number instead.
     """
     key = [f"key_{position}" for position in range(len(sides[0].columns))]
     tagged = union_all(side.toDF(*key).withColumn("side", F.lit(number)) for number, side in enumerate(sides))
     counts = (F.expr(f"count_if(side = {number}) AS rows_{number}") for number in range(len(sides)))
-    return tagged.groupBy(*key).agg(*counts)
+    if not numbered:
+        return tagged.groupBy(*key).agg(*counts)
+    dealt = tagged.withColumn("run", run_of(key[-1])).repartition(*key[:-1], "run")
+    return dealt.groupBy(*key, "run").agg(*counts).drop("run")
 
 
 def fingerprint(rows: DataFrame) -> str:

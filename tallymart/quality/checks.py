@@ -108,7 +108,7 @@ def set_equality(
         sides = (f"silver.{source.name}", f"gold.{name}")
         directions = [(0, 1)] * (name in into_gold) + [(1, 0)] * (name in back_to_silver)
         return summary_rows(
-            key_census([tables[side].select(*source.key) for side in sides]),
+            key_census([tables[side].select(*source.key) for side in sides], numbered=len(source.key) == 2),
             (
                 {
                     "from_table": F.lit(sides[start]),

@@ -183,3 +183,12 @@ def test_the_dates_that_a_fact_reaches_through_its_order_are_not_shuffled_with_i
     plan = plan_of(filter_paths.check_paths(flawless_original.layer("gold")))
     last_joins = re.findall(r"partial_count.*?Join \[([a-z_]+)", plan, re.DOTALL)
     assert last_joins == ["order_key"] * len(FACTS)
+
+
+def test_set_equality_keeps_the_lines_of_an_order_together_and_counts_repeats(flawless_original):
+    # The damage is made up for the test.
+    tables = altered(model_tables(flawless_original), "gold.fact_sales", "order_item_id", "NULL", "order_id = 'o1'")
+    found = checks.set_equality(tables, ["fact_sales"], ["fact_sales"])
+    (dealt_by,) = re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(found))
+    assert re.findall(r"(\w+)#", dealt_by) == ["key_0", "run"]
+    assert failures(found, "from_rows", "missing_rows") == [(5, 2), (5, 2)]
