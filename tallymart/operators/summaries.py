@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallymart.operators.joins import run_of
 from tallymart.sources.literals import literal_rows
@@ -41,6 +42,22 @@ def spread_groups(rows: DataFrame, unit: Sequence[str], groups: int) -> DataFram
     return rows.repartition(max(cores, groups // GROUPS_PER_TASK + 1), *unit)
 
 
+def key_groups(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Groups that share no key, each with its ``row_count``, its ``distinct_keys`` and further aggregates.
+
+    Keys that end in a whole number are shuffled 64 to a row, as the bits of a word. Null is a value like any other,
+    and a group ``is_complete`` if its keys hold none.
+    """
+    *leading, last = key
+    is_whole = isinstance(rows.schema[last].dataType, IntegralType)
+    word, bit = _word_and_bit(last) if is_whole else (F.col(last), None)
+    distinct = F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(1)) if is_whole else F.lit(1)
+    counts = (F.count("*").alias("row_count"), distinct.alias("distinct_keys"))
+    groups = rows.groupBy(*leading, word.alias("_word")).agg(*counts, *aggregates)
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in (*leading, "_word"))
+    return groups.withColumn("is_complete", F.expr(is_complete)).drop(*leading, "_word")
+
+
 def key_census(sides: Sequence[DataFrame], numbered: bool = False) -> DataFrame:
     """For each key that any side has, its row count in every side, as ``rows_0``, ``rows_1`` and so on.
 
@@ -64,3 +81,8 @@ def fingerprint(rows: DataFrame) -> str:
     row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)")
     count, total = rows.agg(F.count("*"), F.sum(row_hash)).first()
     return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
+def _word_and_bit(number: str) -> tuple[Column, Column]:
+    """Where a whole number lies in a bitmap of 64-bit words."""
+    return F.expr(f"shiftright(bigint({number}), 6)"), F.expr(f"shiftleft(1L, int({number} & 63))")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.amounts import TOLERANCE, balance_problem, count_or_zero, line_total, money_or_zero
 from tallymart.functions.labels import is_canceled, is_delivered
 from tallymart.operators.joins import join_numbered, look_up
-from tallymart.operators.summaries import count_rows, key_census, summary_rows, union_all
+from tallymart.operators.summaries import count_rows, key_census, key_groups, summary_rows, union_all
 from tallymart.schema.extracts import EXTRACTS
 from tallymart.schema.gold import CARRIER, DELIVERY, GOLD, PURCHASE, RELATIONSHIPS, SOURCE_OF, Relationship
 from tallymart.session import materialize
@@ -57,10 +57,11 @@ def row_counts(tables: Tables, baselines: DataFrame) -> DataFrame:
 def grain(tables: Tables) -> DataFrame:
     """Each gold table's rows against its distinct business keys."""
     measured = union_all(
-        tables[f"gold.{name}"]
-        .groupBy(*table.key)
-        .count()
-        .selectExpr(f"'{name}' AS table_name", "coalesce(sum(count), 0) AS row_count", "count(*) AS distinct_keys")
+        key_groups(tables[f"gold.{name}"], table.key).selectExpr(
+            f"'{name}' AS table_name",
+            "coalesce(sum(row_count), 0) AS row_count",
+            "coalesce(sum(distinct_keys), 0) AS distinct_keys",
+        )
         for name, table in GOLD.items()
     )
     return measured.select("*", _status(F.expr("row_count = distinct_keys")))

@@ -6,7 +6,7 @@ import pytest
 
 from tallymart.analytics import dashboard
 from tallymart.analytics.views import View
-from tallymart.operators import joins, versions
+from tallymart.operators import joins, summaries, versions
 from tallymart.plans.deliveries import compare_gold
 from tallymart.plans.silver import load_silver
 from tallymart.plans.star import StoredStar
@@ -192,3 +192,18 @@ def test_set_equality_keeps_the_lines_of_an_order_together_and_counts_repeats(fl
     (dealt_by,) = re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(found))
     assert re.findall(r"(\w+)#", dealt_by) == ["key_0", "run"]
     assert failures(found, "from_rows", "missing_rows") == [(5, 2), (5, 2)]
+
+
+def test_the_grain_of_a_fact_is_counted_without_shuffling_every_line(spark, flawless_original):
+    lines = spark.range(0, 6000, numPartitions=1).selectExpr("id div 60 AS order_key", "int(id % 60) AS order_item_id")
+    tables = model_tables(flawless_original) | {"gold.fact_sales": lines}
+    found = checks.grain(tables).where("table_name = 'fact_sales'")
+    assert shuffled_rows(found, "order_key") < 120
+    assert_same_rows(found, [("fact_sales", 6000, 6000, "PASS")])
+
+
+def test_keys_that_travel_as_bits_are_counted_exactly(spark):
+    numbers = (None, -(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 2**63 - 1)
+    keys = [(parent, number) for parent in (None, "a") for number in numbers]
+    groups = summaries.key_groups(literal_rows(spark, keys + keys[::2], "id string, n long"), ["id", "n"])
+    assert_same_rows(groups.groupBy("is_complete").sum("row_count", "distinct_keys"), [(True, 16, 11), (False, 20, 13)])
