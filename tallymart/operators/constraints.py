@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.summaries import summary_rows, union_all
+from tallymart.operators.summaries import key_groups, summary_rows, union_all
 from tallymart.schema.table import Rule, Table
 
 
@@ -55,12 +55,10 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def audit(rows: DataFrame, table: Table) -> DataFrame:
     """One row: ``row_count``, ``breaking_rows`` and ``repeated_key_rows``, those beyond a key's first."""
-    per_key = rows.groupBy(*table.key).agg(F.count("*").alias("n"), F.count_if(breaks_a_rule(table)).alias("breaking"))
-    key_is_complete = " AND ".join(f"{name} IS NOT NULL" for name in table.key)
-    return per_key.selectExpr(
-        "coalesce(sum(n), 0) AS row_count",
+    return key_groups(rows, table.key, F.count_if(breaks_a_rule(table)).alias("breaking")).selectExpr(
+        "coalesce(sum(row_count), 0) AS row_count",
         "coalesce(sum(breaking), 0) AS breaking_rows",
-        f"coalesce(sum(n - 1) FILTER (WHERE {key_is_complete}), 0) AS repeated_key_rows",
+        "coalesce(sum(row_count - distinct_keys) FILTER (WHERE is_complete), 0) AS repeated_key_rows",
     )
 
 
@@ -76,8 +74,8 @@ def enforce(rows: DataFrame, table: Table, parent_keys: Sequence[DataFrame] = ()
         )
     ]
     if table.surrogate:
-        uses = rows.groupBy(table.surrogate).count()
-        findings.append(uses.selectExpr(f"'unique:{table.surrogate}' AS finding", "sum(count - 1) AS n"))
+        uses, surplus = key_groups(rows, [table.surrogate]), "sum(row_count - distinct_keys)"
+        findings.append(uses.selectExpr(f"'unique:{table.surrogate}' AS finding", f"{surplus} AS n"))
     for allowed in parent_keys:
         orphans = rows.groupBy(*allowed.columns).count().join(allowed, allowed.columns, "left_anti")
         findings.append(orphans.selectExpr(f"'parent:{'+'.join(allowed.columns)}' AS finding", "sum(count) AS n"))

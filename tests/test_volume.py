@@ -6,12 +6,13 @@ import pytest
 
 from tallymart.analytics import dashboard
 from tallymart.analytics.views import View
-from tallymart.operators import joins, summaries, versions
+from tallymart.operators import constraints, joins, summaries, versions
 from tallymart.plans.deliveries import compare_gold
 from tallymart.plans.silver import load_silver
 from tallymart.plans.star import StoredStar
 from tallymart.quality import checks, filter_paths
 from tallymart.quality.baselines import model_tables
+from tallymart.schema.extracts import EXTRACTS
 from tallymart.schema.gold import FACTS
 from tallymart.sources.literals import literal_rows
 from tallymart.sources.warehouse import Warehouse
@@ -207,3 +208,11 @@ def test_keys_that_travel_as_bits_are_counted_exactly(spark):
     keys = [(parent, number) for parent in (None, "a") for number in numbers]
     groups = summaries.key_groups(literal_rows(spark, keys + keys[::2], "id string, n long"), ["id", "n"])
     assert_same_rows(groups.groupBy("is_complete").sum("row_count", "distinct_keys"), [(True, 16, 11), (False, 20, 13)])
+
+
+def test_an_audit_shuffles_one_row_for_the_payments_of_an_order(spark):
+    rows = frame(spark, "order_payments", [payment("o1"), payment("o2"), payment("o2")])
+    rows = rows.drop("payment_sequential").selectExpr("*", "explode(sequence(1, 50)) AS payment_sequential")
+    found = constraints.audit(Warehouse.temporary(spark).replace("bronze.payments", rows), EXTRACTS["order_payments"])
+    assert shuffled_rows(found, "order_id") <= 3
+    assert_same_rows(found, [(150, 0, 50)])
