@@ -76,6 +76,22 @@ def key_census(sides: Sequence[DataFrame], numbered: bool = False) -> DataFrame:
     return dealt.groupBy(*key, "run").agg(*counts).drop("run")
 
 
+def covers(known: DataFrame, used: Sequence[DataFrame]) -> bool:
+    """Whether a column of whole numbers holds every value of the ``used`` ones, and none of these is null.
+
+    The numbers are shuffled 64 to a row, as the bits of a word.
+    """
+    word, bit = _word_and_bit("key")
+    sides = (side.toDF("key").withColumn("is_used", F.lit(place > 0)) for place, side in enumerate([known, *used]))
+    words = (
+        union_all(sides)
+        .select(word.alias("word"), bit.alias("bit"), "is_used")
+        .groupBy("word")
+        .agg(F.expr("bit_or(IF(is_used, coalesce(bit, 1), 0)) & ~bit_or(IF(is_used, 0, bit)) AS lacking"))
+    )
+    return words.where("lacking <> 0").count() == 0
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A name for a set of rows that does not depend on their order."""
     row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)")

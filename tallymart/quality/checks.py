@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.amounts import TOLERANCE, balance_problem, count_or_zero, line_total, money_or_zero
 from tallymart.functions.labels import is_canceled, is_delivered
 from tallymart.operators.joins import join_numbered, look_up
-from tallymart.operators.summaries import count_rows, key_census, key_groups, summary_rows, union_all
+from tallymart.operators.summaries import count_rows, covers, key_census, key_groups, summary_rows, union_all
 from tallymart.schema.extracts import EXTRACTS
 from tallymart.schema.gold import CARRIER, DELIVERY, GOLD, PURCHASE, RELATIONSHIPS, SOURCE_OF, Relationship
 from tallymart.session import materialize
@@ -81,6 +81,9 @@ def orphans(tables: Tables, relationships: Iterable[Relationship] = GATED_RELATI
         for link in links:
             keys = tables[f"gold.{link.child}"].select(link.column)
             sides.append(keys if GOLD[link.child].field(link.column).required else keys.dropna())
+        if parent in ORDER_DIMENSIONS and parent_column == GOLD[parent].surrogate and covers(sides[0], sides[1:]):
+            # Every key has its parent, so the keys need not be told apart to count the rows.
+            sides = [side.select(F.lit(True)) for side in sides]
         return summary_rows(
             key_census(sides),
             (

@@ -216,3 +216,16 @@ def test_an_audit_shuffles_one_row_for_the_payments_of_an_order(spark):
     found = constraints.audit(Warehouse.temporary(spark).replace("bronze.payments", rows), EXTRACTS["order_payments"])
     assert shuffled_rows(found, "order_id") <= 3
     assert_same_rows(found, [(150, 0, 50)])
+
+
+def test_the_orphan_sweep_counts_per_order_only_if_one_is_missing(spark):
+    orders = spark.range(0, 1000, numPartitions=1).toDF("order_key")
+    links = [link for link in checks.GATED_RELATIONSHIPS if link.name == "fact_sales.order_key"]
+
+    def sweep(*more_keys):
+        lines = orders.union(literal_rows(spark, [(key,) for key in more_keys], "order_key long"))
+        return checks.orphans({"gold.dim_order": orders, "gold.fact_sales": lines}, links)
+
+    assert shuffled_rows(sweep(7), "key_0") < 10
+    for keys, orphans in {(7, 7): 0, (1000, 1000): 2, (7, None): 1, (7, -1): 1}.items():
+        assert_same_rows(sweep(*keys).select("checked_rows", "orphan_rows"), [(1002, orphans)])
