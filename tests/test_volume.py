@@ -7,6 +7,7 @@ import pytest
 from tallymart.analytics import dashboard
 from tallymart.analytics.views import View
 from tallymart.operators import constraints, joins, summaries, versions
+from tallymart.plans import bronze
 from tallymart.plans.deliveries import compare_gold
 from tallymart.plans.silver import load_silver
 from tallymart.plans.star import StoredStar
@@ -229,3 +230,19 @@ def test_the_orphan_sweep_counts_per_order_only_if_one_is_missing(spark):
     assert shuffled_rows(sweep(7), "key_0") < 10
     for keys, orphans in {(7, 7): 0, (1000, 1000): 2, (7, None): 1, (7, -1): 1}.items():
         assert_same_rows(sweep(*keys).select("checked_rows", "orphan_rows"), [(1002, orphans)])
+
+
+def test_a_delivery_is_named_without_turning_its_values_into_text(warehouse, monkeypatch):
+    def delivery(title, message):
+        rows = warehouse.table("bronze.order_reviews").drop("review_comment_title", "review_comment_message")
+        rows = rows.selectExpr("*", f"{title} AS review_comment_title", f"{message} AS review_comment_message")
+        stored = {f"bronze.{name}": warehouse.version(f"bronze.{name}") for name in EXTRACTS}
+        return stored | {"bronze.order_reviews": warehouse.stage("bronze.order_reviews", rows)}
+
+    first, swapped = delivery("'x'", "string(NULL)"), delivery("string(NULL)", "'x'")
+    older_name = bronze._text_id(warehouse, first)
+    assert bronze.delivery_id(warehouse, first, [older_name]) == older_name
+    assert bronze.delivery_id(warehouse, swapped, [older_name]) != older_name
+    monkeypatch.delattr(bronze, "fingerprint")
+    names = [bronze.delivery_id(warehouse, staged) for staged in (first, first, swapped)]
+    assert names[0] == names[1] != names[2]
