@@ -114,7 +114,8 @@ def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the sales fact: one row per order line, with the ids to which its keys resolve."""
-    dimensions = (model.DIM_PRODUCT, model.DIM_SELLER, model.DIM_CUSTOMER)
+    # Customers come first: their join shuffles the lines, which then don't carry the other ids yet.
+    dimensions = (model.DIM_CUSTOMER, model.DIM_PRODUCT, model.DIM_SELLER)
     rows = _resolved_fact(spark, source_dir, "fact_sales", *dimensions).drop("order_status", "shipping_limit_date")
     keys = ("order_key", "customer_key", "product_key", "seller_key")
     return _leading(rows, "order_id", "order_item_id", *keys, "customer_id", "product_id", "seller_id")

@@ -7,7 +7,7 @@ import pytest
 from tallymart.analytics import dashboard
 from tallymart.analytics.views import View
 from tallymart.operators import constraints, joins, summaries, versions
-from tallymart.plans import bronze
+from tallymart.plans import bronze, jobs
 from tallymart.plans.deliveries import compare_gold
 from tallymart.plans.silver import load_silver
 from tallymart.plans.star import StoredStar
@@ -246,3 +246,9 @@ def test_a_delivery_is_named_without_turning_its_values_into_text(warehouse, mon
     monkeypatch.delattr(bronze, "fingerprint")
     names = [bronze.delivery_id(warehouse, staged) for staged in (first, first, swapped)]
     assert names[0] == names[1] != names[2]
+
+
+def test_the_sales_fact_meets_its_customers_before_it_carries_other_ids(spark, flawless_original, writes, monkeypatch):
+    monkeypatch.setattr(jobs, "gold_warehouse", lambda *arguments: flawless_original)
+    *_, first_join = re.findall(r"Join \[([a-z_]+)", plan_of(jobs.fact_sales(spark, "unused")))
+    assert first_join == "customer_key"
