@@ -21,6 +21,7 @@ from tallymart.plans.star import StoredStar, VirtualStar
 from tallymart.plans.temporary import gold_warehouse, outlet_warehouse, silver_warehouse
 from tallymart.quality.baselines import record_control_totals
 from tallymart.schema.extracts import ORDER_UPDATES, REPORT_VIEWS
+from tallymart.session import materialize, tasks_sized_for
 from tallymart.sources.parquet import SourceFolder
 from tallymart.sources.warehouse import Warehouse
 
@@ -202,9 +203,10 @@ def publish_and_reconcile(spark: SparkSession, source_dir: str, schema_name: str
     """Publish the outlet's gold if it passes the gate, serve the dashboard from it, and reconcile it with reports."""
     warehouse = outlet_warehouse(spark, source_dir)
     record_control_totals(warehouse)
-    published = serving.publish_if_valid(warehouse, schema_name)
-    served = serving.serve_dashboard(warehouse, published) if published else None
-    return serving.reconcile(StoredStar(warehouse.layer("gold")), served)
+    with tasks_sized_for(warehouse.table("gold.fact_sales")):
+        published = serving.publish_if_valid(warehouse, schema_name)
+        served = serving.serve_dashboard(warehouse, published) if published else None
+        return materialize(serving.reconcile(StoredStar(warehouse.layer("gold")), served), "reconciled")
 
 
 def business_analysis(spark: SparkSession, source_dir: str) -> DataFrame:

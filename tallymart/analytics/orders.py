@@ -1,12 +1,14 @@
 """Questions that cross lines, payments and reviews, answered at the grain of the order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import (
     MONEY,
     balance_problem,
     count_or_zero,
+    line_profit,
+    line_total,
     money_or_zero,
     money_sum,
     ratio,
@@ -14,7 +16,8 @@ from tallymart.functions.amounts import (
 )
 from tallymart.functions.dates import key_date
 from tallymart.functions.labels import is_canceled, is_delivered
-from tallymart.plans.star import Star
+from tallymart.operators.summaries import key_groups
+from tallymart.plans.star import Star, StoredStar
 from tallymart.schema.gold import PURCHASE
 
 
@@ -67,9 +70,44 @@ def payment_mix(star: Star) -> DataFrame:
 
 
 def kpi_headline(star: Star) -> DataFrame:
-    """The executive overview in one row, from one pass: orders are summed per person, then overall."""
+    """The executive overview in one row."""
+    overall = _totals_fact_by_fact(star) if isinstance(star, StoredStar) else _totals_in_one_pass(star)
+    return overall.select(
+        *(money_or_zero(name).alias(name) for name in ("net_revenue", "total_revenue", "gross_profit")),
+        ratio("gross_profit", "net_revenue").alias("gross_margin"),
+        ratio("total_revenue", "baskets").alias("aov"),
+        count_or_zero("delivered_orders").alias("delivered_orders"),
+        "customers",
+        ratio("repeat_customers", "customers").alias("repeat_rate"),
+        ratio("delivered_orders", "customers").alias("orders_per_customer"),
+        ratio("on_time", "arrived").alias("on_time_rate"),
+        *(money_or_zero(name).alias(name) for name in ("canceled_value", "payment_value")),
+    )
+
+
+def _totals_fact_by_fact(star: StoredStar) -> DataFrame:
+    """Stored facts hold loaded rows only, so their money is summed as it lies, and never held per order or person."""
+    delivered = is_delivered()
+    amounts = {
+        "net_revenue": F.when(delivered, F.col("price")),
+        "total_revenue": F.when(delivered, line_total()),
+        "gross_profit": F.when(delivered, line_profit()),
+        "canceled_value": F.when(is_canceled(), line_total()),
+    }
+    lines = star.sales("dim_product").withColumn("basket", F.when(delivered, F.col(star.order_column)))
+    sold = key_groups(lines, ["basket"], *(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    sold = sold.select(*amounts, F.expr("IF(is_complete, distinct_keys, 0) AS baskets"))
+    paid = star.payments().agg(F.sum("payment_value").alias("payment_value"))
+    per_person = star.orders("dim_customer", "dim_order").groupBy("customer_unique_id").agg(*_order_counts())
+    money = sold.unionByName(paid, allowMissingColumns=True)
+    parts = money.unionByName(_over_persons(per_person), allowMissingColumns=True)
+    return parts.agg(*(F.sum(name).alias(name) for name in parts.columns))
+
+
+def _totals_in_one_pass(star: Star) -> DataFrame:
+    """Where only the join to its order tells whether a row is loaded, that join is made once for all totals."""
     delivered = is_delivered()
-    per_person = (
+    return _over_persons(
         star.orders("dim_customer", "dim_order", "dim_product", "fact_sales", "fact_payments")
         .groupBy("customer_unique_id")
         .agg(
@@ -77,27 +115,24 @@ def kpi_headline(star: Star) -> DataFrame:
             F.sum(F.when(delivered, F.col("order_total"))).alias("total_revenue"),
             F.sum(F.when(delivered, F.col("gross_profit"))).alias("gross_profit"),
             F.count(F.when(delivered, F.col("line_count"))).alias("baskets"),
-            F.count_if(delivered).alias("delivered_orders"),
-            F.count("is_late").alias("arrived"),
-            F.count_if(F.col("is_late") == 0).alias("on_time"),
+            *_order_counts(),
             F.sum(F.when(is_canceled(), F.col("order_total"))).alias("canceled_value"),
             F.sum("paid_total").alias("payment_value"),
         )
-        .drop("customer_unique_id")
     )
-    overall = per_person.agg(
-        *(F.sum(name).alias(name) for name in per_person.columns),
+
+
+def _order_counts() -> list[Column]:
+    return [
+        F.count_if(is_delivered()).alias("delivered_orders"),
+        F.count("is_late").alias("arrived"),
+        F.count_if(F.col("is_late") == 0).alias("on_time"),
+    ]
+
+
+def _over_persons(per_person: DataFrame) -> DataFrame:
+    return per_person.agg(
+        *(F.sum(name).alias(name) for name in per_person.columns if name != "customer_unique_id"),
         F.count_if(F.col("delivered_orders") >= 1).alias("customers"),
         F.count_if(F.col("delivered_orders") >= 2).alias("repeat_customers"),
     )
-    return overall.select(
-        *(money_or_zero(name).alias(name) for name in ("net_revenue", "total_revenue", "gross_profit")),
-        ratio("gross_profit", "net_revenue").alias("gross_margin"),
-        ratio("total_revenue", "baskets").alias("aov"),
-        count_or_zero("delivered_orders").alias("delivered_orders"),
-        "customers",
-        ratio("repeat_customers", "customers").alias("repeat_rate"),
-        ratio("delivered_orders", "customers").alias("orders_per_customer"),
-        ratio("on_time", "arrived").alias("on_time_rate"),
-        *(money_or_zero(name).alias(name) for name in ("canceled_value", "payment_value")),
-    )

@@ -6,6 +6,7 @@ from tallymart.plans.bronze import attach_extracts, stage_extracts
 from tallymart.plans.gold import INPUTS_OF, load_gold
 from tallymart.plans.silver import load_silver
 from tallymart.schema.gold import FACTS, GOLD, RELATIONSHIPS
+from tallymart.session import tasks_sized_for
 from tallymart.sources.parquet import SourceFolder
 from tallymart.sources.warehouse import Warehouse
 
@@ -37,8 +38,9 @@ def outlet_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """With all tables, loaded from the outlet shop's delivery."""
     warehouse = Warehouse.temporary(spark)
     warehouse.commit(stage_extracts(warehouse, SourceFolder(spark, source_dir).outlet_extracts()))
-    load_silver(warehouse, quarantine=False)
-    load_gold(warehouse)
+    with tasks_sized_for(warehouse.table("bronze.order_items")):
+        load_silver(warehouse, quarantine=False)
+        load_gold(warehouse)
     return warehouse
 
 

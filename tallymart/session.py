@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,6 +42,9 @@ STARTUP_DEFAULTS = {
 
 MAX_CONCURRENT_JOBS = 12
 
+# Keys and amounts take about twenty times as much room in sorts and hash tables as in a compressed shuffle.
+NARROW_ROWS_PER_PARTITION, NARROW_BYTES_PER_TASK = 250_000, 2**24
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the warehouse's jobs. Without ``master``, spark-submit decides."""
@@ -67,6 +70,20 @@ def while_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(name)
 
 
+def tasks_sized_for(largest: DataFrame) -> AbstractContextManager[None]:
+    """For jobs that join and group the narrow rows of stored tables: their tasks grow in number, not in size.
+
+    Adaptive execution only merges the partitions of a shuffle, so it must start with enough for the ``largest`` table.
+    """
+    spark = largest.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), largest.count() // NARROW_ROWS_PER_PARTITION)
+    sizes = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(NARROW_BYTES_PER_TASK),
+    }
+    return while_set(spark, sizes)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 

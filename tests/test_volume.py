@@ -5,16 +5,18 @@ import re
 import pytest
 
 from tallymart.analytics import dashboard
+from tallymart.analytics.orders import kpi_headline
 from tallymart.analytics.views import View
 from tallymart.operators import constraints, joins, summaries, versions
 from tallymart.plans import bronze, jobs
 from tallymart.plans.deliveries import compare_gold
 from tallymart.plans.silver import load_silver
-from tallymart.plans.star import StoredStar
+from tallymart.plans.star import StoredStar, VirtualStar
 from tallymart.quality import checks, filter_paths
 from tallymart.quality.baselines import model_tables
 from tallymart.schema.extracts import EXTRACTS
 from tallymart.schema.gold import FACTS
+from tallymart.session import tasks_sized_for
 from tallymart.sources.literals import literal_rows
 from tallymart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
@@ -252,3 +254,21 @@ def test_the_sales_fact_meets_its_customers_before_it_carries_other_ids(spark, f
     monkeypatch.setattr(jobs, "gold_warehouse", lambda *arguments: flawless_original)
     *_, first_join = re.findall(r"Join \[([a-z_]+)", plan_of(jobs.fact_sales(spark, "unused")))
     assert first_join == "customer_key"
+
+
+def test_the_headline_of_stored_gold_holds_no_money_per_order_or_person(odd_warehouse):
+    found = kpi_headline(StoredStar(odd_warehouse.layer("gold")))
+    expected = kpi_headline(VirtualStar(odd_warehouse.layer("silver")))
+    assert found.dtypes == expected.dtypes and found.collect() == expected.collect()
+    nodes = nodes_below(found._jdf.queryExecution().executedPlan())
+    shuffled = [node.schema().catalogString() for node in nodes if node.nodeName() == "Exchange"]
+    with_money = [columns for columns in shuffled if "decimal" in columns]
+    assert with_money and not any(re.search("order_key|customer_unique_id", columns) for columns in with_money)
+
+
+def test_sized_tasks_grow_in_number_with_the_rows_and_leave_the_session_as_it_was(spark, monkeypatch):
+    monkeypatch.setattr("tallymart.session.NARROW_ROWS_PER_PARTITION", 10)
+    rows, before = spark.range(3000).selectExpr("id % 1000 AS key"), spark.conf.getAll
+    with tasks_sized_for(rows):
+        assert ", 300), ENSURE_REQUIREMENTS" in plan_of(rows.groupBy("key").count())
+    assert spark.conf.getAll == before
