@@ -1,7 +1,9 @@
 """Spark settings, the shared scratch folder and concurrent job submission."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -45,6 +47,10 @@ MAX_CONCURRENT_JOBS = 12
 # Keys and amounts take about twenty times as much room in sorts and hash tables as in a compressed shuffle.
 NARROW_ROWS_PER_PARTITION, NARROW_BYTES_PER_TASK = 250_000, 2**24
 
+# Per session and setting, how many running jobs rely on a default that has been applied for them.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the warehouse's jobs. Without ``master``, spark-submit decides."""
@@ -59,15 +65,25 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def while_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of the defaults that the session does not set itself, and take them back afterwards."""
-    missing = _unset(spark, defaults)
-    for name in missing:
-        spark.conf.set(name, defaults[name])
+    """Apply those of the defaults that the session does not set itself, and take them back afterwards.
+
+    If several jobs apply a default at the same time, it stays until the last of them ends.
+    """
+    with _holders_lock:
+        missing = _unset(spark, defaults)
+        for name in missing:
+            spark.conf.set(name, defaults[name])
+        held = [name for name in defaults if name in missing or _holders[spark, name]]
+        _holders.update((spark, name) for name in held)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
 
 
 def tasks_sized_for(largest: DataFrame) -> AbstractContextManager[None]:

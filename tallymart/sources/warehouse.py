@@ -36,6 +36,9 @@ SPARE_FILES, FILE_BYTES = 4, 2**23
 # New rows absorb a folder of their month that has at most so many times their number.
 MERGE_FACTOR = 4
 
+# A task writes to so many folders as its rows come. Only the rows of any further ones are sorted, and may spill.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 _DATED_TABLES = {
     f"{layer}.{name}": table
     for layer, tables in {"silver": EXTRACTS, "gold": GOLD, "released": GOLD}.items()
@@ -122,20 +125,23 @@ class Warehouse:
     def stage_by_month(self, name: str, rows: DataFrame, in_place: DataFrame | None = None) -> Version:
         """The same, for a dated table in a folder per month and sorted by date. A large month is still many tasks.
 
-        Further rows that are ``in_place``, as they come from such folders, are written without a shuffle.
+        Further rows that are ``in_place``, as each of their files holds few months, are neither shuffled nor sorted.
         """
         if not (table := _DATED_TABLES.get(name)):
             return self.stage(name, rows if in_place is None else rows.unionByName(in_place))
         dealt = rows.withColumn(MONTH, _month(table)).hint("rebalance", MONTH)
+        dealt = dealt.sortWithinPartitions(MONTH, table.dated_by)
         if in_place is not None:
             dealt = dealt.unionByName(in_place.withColumn(MONTH, _month(table)))
-        folder = Folder(self.spark, self._write(name, dealt.sortWithinPartitions(MONTH, table.dated_by), MONTH))
+        with while_set(self.spark, {} if in_place is None else UNSORTED_WRITES):
+            folder = Folder(self.spark, self._write(name, dealt, MONTH))
         return Version(rows.schema, tuple(folder.find(f"{MONTH}=*")))
 
     def stage_split(self, name: str, rows: DataFrame, *conditions: Column) -> list[Version]:
         """Write rows once, as several versions: one per condition, by the first that holds, and one for the rest."""
         part = F.coalesce(*(F.when(holds, number) for number, holds in enumerate(conditions)), F.lit(len(conditions)))
-        folder = Folder(self.spark, self._write(name, rows.withColumn("part", part), "part"))
+        with while_set(self.spark, UNSORTED_WRITES):
+            folder = Folder(self.spark, self._write(name, rows.withColumn("part", part), "part"))
         return [Version(rows.schema, tuple(folder.find(f"part={number}"))) for number in range(len(conditions) + 1)]
 
     def replacing(self, name: str, keys: Version, rows: Version) -> Version:
@@ -151,7 +157,7 @@ class Warehouse:
         if touched or name in _DATED_TABLES:
             suspects, kept = split_by_keys(self.read(Version(schema, touched)), self.read(keys))
             changed = lacking_key(suspects, self.read(keys)).unionByName(self.read(rows), allowMissingColumns=True)
-            if self._lies_by_month(Version(schema, touched)):
+            if self._lies_by_month(name, Version(schema, touched)):
                 rows = self.stage_by_month(name, changed, in_place=kept)
             else:
                 rows = self.stage_by_month(name, changed.unionByName(kept))
@@ -224,11 +230,20 @@ class Warehouse:
                 touched.insert(0, folder)
         return tuple(touched)
 
-    def _lies_by_month(self, version: Version) -> bool:
-        """Whether all rows are in the folders of their months, and in few files for their size."""
-        if any(_month_of(folder) is None for folder in version.folders):
+    def _lies_by_month(self, name: str, version: Version) -> bool:
+        """Whether cutting each file into its months would leave few files for their size.
+
+        That holds for month folders, and for a table that was delivered in about the order of its dates.
+        """
+        if not (table := _DATED_TABLES.get(name)):
             return False
-        surplus = len(self.read(version).inputFiles()) - SPARE_FILES * len(version.folders)
+        files = self._opened(version.schema.json(), version.folders)
+        if any(_month_of(folder) is None for folder in version.folders):
+            cuts = files.select("_metadata.file_path", _month(table).alias(MONTH)).distinct()
+            pieces, months = cuts.agg(F.count("*"), F.count_distinct(MONTH)).first()
+        else:
+            pieces, months = len(files.inputFiles()), len(version.folders)
+        surplus = pieces - SPARE_FILES * months
         sizes = (Folder(self.spark, folder).size for folder in version.folders)
         return surplus <= 0 or surplus * FILE_BYTES <= sum(sizes)
 

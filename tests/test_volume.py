@@ -1,6 +1,7 @@
 """Loads and dashboards move no more rows than they must, and give no task more than it can hold."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 
@@ -16,7 +17,7 @@ from tallymart.quality import checks, filter_paths
 from tallymart.quality.baselines import model_tables
 from tallymart.schema.extracts import EXTRACTS
 from tallymart.schema.gold import FACTS
-from tallymart.session import tasks_sized_for
+from tallymart.session import tasks_sized_for, while_set
 from tallymart.sources.literals import literal_rows
 from tallymart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
@@ -272,3 +273,28 @@ def test_sized_tasks_grow_in_number_with_the_rows_and_leave_the_session_as_it_wa
     with tasks_sized_for(rows):
         assert ", 300), ENSURE_REQUIREMENTS" in plan_of(rows.groupBy("key").count())
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(("month", "moved"), [("id div 200", 20), ("id % 6", 1210)])
+def test_a_change_neither_shuffles_nor_sorts_a_table_that_lies_in_date_order(spark, writes, month, moved):
+    store, name = Warehouse.temporary(spark), "gold.fact_reviews"
+    date = f"int(20240105 + 100 * ({month})) AS review_creation_date_key"
+    bulk = spark.range(0, 1200, numPartitions=6).selectExpr("string(id) AS review_id", "1 AS review_score", date)
+    store.replace(name, bulk)
+    rows = store.stage(name, reviews(spark, 0, 10, 5))
+    store.commit({name: store.replacing(name, rows.keeping("review_id"), rows)})
+    assert shuffled_rows(writes[-1], "review_score") == moved
+    sorts = (node for node in nodes_below(writes[-1]._jdf.queryExecution().executedPlan()) if node.nodeName() == "Sort")
+    sorts_kept_rows = any(re.search("BroadcastHashJoin.*LeftAnti", node.toString()) for node in sorts)
+    assert sorts_kept_rows == (moved > 20)
+    assert len(store.version(name).folders) == 6
+    assert sorted(store.table(name).collect()) == sorted(bulk.collect()[10:] + reviews(spark, 0, 10, 5).collect())
+
+
+def test_a_default_stays_until_the_last_job_that_applied_it_has_ended(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as later_job:
+        with while_set(spark, {name: "3"}):
+            later_job.enter_context(while_set(spark, {name: "3"}))
+        assert spark.conf.get(name, None) == "3"
+    assert spark.conf.get(name, None) is None
