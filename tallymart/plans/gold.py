@@ -1,11 +1,12 @@
 """Gold: the dimensional model, built from silver and committed as a whole."""
 
 from collections.abc import Collection, Mapping
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.functions.dates import date_key
 from tallymart.operators.constraints import ConstraintError, enforce
 from tallymart.operators.joins import attach, look_up
 from tallymart.operators.keys import extend_keys, number_rows
@@ -38,6 +39,9 @@ INPUTS_OF = {
 # The tables of a wave are written together, from those of earlier waves, while the last wave is tested.
 WAVES = (tuple(DIMENSIONS), ("fact_orders",), ("fact_sales", "fact_payments", "fact_reviews"))
 
+# The ids and keys of so many orders or customers make a hash table of about 10 MB.
+MAX_BROADCAST_ORDERS = 100_000
+
 
 class GoldLoad:
     """Stages gold tables from silver ones. The caller commits ``versions`` and ``marks``.
@@ -89,7 +93,8 @@ class GoldLoad:
         if table.name == "dim_customer":
             if table.name in self.scopes:
                 return conform.with_customer_type_of_few(self._keyed(rows, table), rows, self.silver)
-            return conform.with_customer_type(self._keyed(rows, table), rows, self.silver["orders"])
+            keyed, records = self._order_sized(self._keyed(rows, table)), self._order_sized(rows)
+            return conform.with_customer_type(keyed, records, self.silver["orders"])
         if table.name == "dim_order":
             return self._keyed(conform.dated_orders(rows, self.calendar), table)
         return self._keyed(rows.where(conform.is_complete(table)), table)
@@ -98,7 +103,8 @@ class GoldLoad:
         source = self._source(name)
 
         def with_parent(rows: DataFrame, parent: str, key: str) -> DataFrame:
-            return attach(rows, self._narrowed(name, self._gold(parent), source.select(key)), key)
+            needed = self._narrowed(name, self._gold(parent), source.select(key))
+            return attach(rows, needed if name in self.scopes else self._order_sized(needed), key)
 
         if name == "fact_orders":
             rows = with_parent(conform.dated_orders(source, self.calendar), "dim_customer", "customer_id")
@@ -110,7 +116,11 @@ class GoldLoad:
         else:
             rows = source
         # The order fact has resolved order, customer and purchase date, which saves two large joins here.
-        return with_parent(rows, "fact_orders", "order_id")
+        rows = with_parent(rows, "fact_orders", "order_id")
+        if name == "fact_sales":
+            # Derived again after the join, the key need not travel through its shuffle beside the time.
+            return rows.withColumn("shipping_limit_date_key", date_key("shipping_limit_date"))
+        return rows
 
     def _keyed(self, rows: DataFrame, table: Table) -> DataFrame:
         """A row keeps its stored key. A mark holds the greatest key given, so that none is given twice."""
@@ -134,6 +144,17 @@ class GoldLoad:
         """As much of another large table as the load of ``name`` needs."""
         return look_up(other, keys) if name in self.scopes else other
 
+    def _order_sized(self, rows: DataFrame) -> DataFrame:
+        """One side of a join that has about a row per order. It is shuffled unless the orders are few.
+
+        Spark judges by the compressed files, and would send a hash table of ten times their size through every task.
+        """
+        return rows.hint("merge") if self._order_count > MAX_BROADCAST_ORDERS else rows
+
+    @cached_property
+    def _order_count(self) -> int:
+        return self.silver["orders"].count()
+
     def _gold(self, name: str) -> DataFrame:
         return self.warehouse.read(self.versions.get(f"gold.{name}") or self.warehouse.version(f"gold.{name}"))
 

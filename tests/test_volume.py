@@ -11,6 +11,7 @@ from tallymart.analytics.views import View
 from tallymart.operators import constraints, joins, summaries, versions
 from tallymart.plans import bronze, jobs
 from tallymart.plans.deliveries import compare_gold
+from tallymart.plans.gold import GoldLoad
 from tallymart.plans.silver import load_silver
 from tallymart.plans.star import StoredStar, VirtualStar
 from tallymart.quality import checks, filter_paths
@@ -298,3 +299,17 @@ def test_a_default_stays_until_the_last_job_that_applied_it_has_ended(spark):
             later_job.enter_context(while_set(spark, {name: "3"}))
         assert spark.conf.get(name, None) == "3"
     assert spark.conf.get(name, None) is None
+
+
+@pytest.mark.parametrize("name", ["dim_customer", *FACTS])
+def test_many_orders_are_not_broadcast_however_small_their_files(flawless_original, monkeypatch, name):
+    monkeypatch.setattr("tallymart.plans.gold.MAX_BROADCAST_ORDERS", 1)
+    rows = GoldLoad(flawless_original, flawless_original.layer("silver")).rows(name)
+    assert sorted(rows.collect()) == sorted(flawless_original.table(f"gold.{name}").collect())
+    key = "customer_unique_id" if name == "dim_customer" else "order_id"
+    assert set(re.findall(rf"(\w+Join) \[{key}", plan_of(rows))) == {"SortMergeJoin"}
+
+
+def test_lines_meet_their_orders_without_carrying_a_derived_date_key(flawless_original, writes):
+    rows = GoldLoad(flawless_original, flawless_original.layer("silver")).rows("fact_sales")
+    assert shuffled_rows(rows, "shipping_limit_date_key") == 0 < shuffled_rows(rows, "shipping_limit_date")
