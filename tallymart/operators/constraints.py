@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.summaries import key_groups, summary_rows, union_all
-from tallymart.schema.table import Rule, Table
+from tallymart.schema.table import TEXT, Rule, Table
 
 
 class ConstraintError(Exception):
@@ -55,21 +55,19 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def audit(rows: DataFrame, table: Table) -> DataFrame:
     """One row: ``row_count``, ``breaking_rows`` and ``repeated_key_rows``, those beyond a key's first."""
-    return key_groups(rows, table.key, F.count_if(breaks_a_rule(table)).alias("breaking")).selectExpr(
-        "coalesce(sum(row_count), 0) AS row_count",
-        "coalesce(sum(breaking), 0) AS breaking_rows",
-        "coalesce(sum(row_count - distinct_keys) FILTER (WHERE is_complete), 0) AS repeated_key_rows",
-    )
+    return _audit(rows, table, table.key)
 
 
 def enforce(rows: DataFrame, table: Table, parent_keys: Sequence[DataFrame] = ()) -> int:
     """Return the row count, or raise ConstraintError unless all rules hold and all keys are unique.
 
     Each of ``parent_keys`` lists the values that the columns of the same name may take.
+
+    Keys whose hashes all differ are unique, so the ids themselves are only shuffled if a hash repeats.
     """
     unique = f"unique:{'+'.join(table.key)}"
     findings = [
-        audit(rows, table).selectExpr(
+        _audit_by_hashes(rows, table).selectExpr(
             f"stack(3, 'rows', row_count, 'rules', breaking_rows, '{unique}', repeated_key_rows) AS (finding, n)"
         )
     ]
@@ -82,9 +80,26 @@ def enforce(rows: DataFrame, table: Table, parent_keys: Sequence[DataFrame] = ()
 
     counts = dict(union_all(findings).collect())
     row_count = counts.pop("rows")
+    if counts[unique]:
+        counts[unique] = audit(rows, table).first().repeated_key_rows
     if counts.pop("rules"):
         per_rule = rule_violations(rows, table.rules).collect()
         counts |= {rule.name: found.violating_rows for rule, found in zip(table.rules, per_rule, strict=True)}
     if violations := {name: count for name, count in counts.items() if count}:
         raise ConstraintError(table.name, violations)
     return row_count
+
+
+def _audit_by_hashes(rows: DataFrame, table: Table) -> DataFrame:
+    """``audit`` with a hash for each text of the key. It may count too many repeats, but never too few."""
+    texts = [name for name in table.key if table.field(name).type == TEXT]
+    hashed = rows.withColumns({f"_{name}_hash": F.xxhash64(name) for name in texts})
+    return _audit(hashed, table, [f"_{name}_hash" if name in texts else name for name in table.key])
+
+
+def _audit(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+    return key_groups(rows, key, F.count_if(breaks_a_rule(table)).alias("breaking")).selectExpr(
+        "coalesce(sum(row_count), 0) AS row_count",
+        "coalesce(sum(breaking), 0) AS breaking_rows",
+        "coalesce(sum(row_count - distinct_keys) FILTER (WHERE is_complete), 0) AS repeated_key_rows",
+    )

@@ -313,3 +313,19 @@ def test_many_orders_are_not_broadcast_however_small_their_files(flawless_origin
 def test_lines_meet_their_orders_without_carrying_a_derived_date_key(flawless_original, writes):
     rows = GoldLoad(flawless_original, flawless_original.layer("silver")).rows("fact_sales")
     assert shuffled_rows(rows, "shipping_limit_date_key") == 0 < shuffled_rows(rows, "shipping_limit_date")
+
+
+def test_unique_ids_are_enforced_without_shuffling_them(flawless_original, monkeypatch):
+    findings, union_all = [], summaries.union_all
+    monkeypatch.setattr(constraints, "union_all", lambda parts: findings.extend(parts) or union_all(parts))
+    assert constraints.enforce(flawless_original.table("silver.orders"), EXTRACTS["orders"]) == 4
+    assert shuffled_rows(union_all(findings), "order_id") == 0
+
+
+def test_ids_that_share_a_hash_are_no_violation_and_true_repeats_are_counted(flawless_original, monkeypatch):
+    monkeypatch.setattr(constraints.F, "xxhash64", constraints.F.length)
+    orders = flawless_original.table("silver.orders")
+    assert constraints.enforce(orders, EXTRACTS["orders"]) == 4
+    with pytest.raises(constraints.ConstraintError) as raised:
+        constraints.enforce(orders.union(orders.where("order_id = 'o1'")), EXTRACTS["orders"])
+    assert raised.value.violations == {"unique:order_id": 1}
