@@ -6,7 +6,15 @@ A buyer record is as a rule opened for one order, so these reports count persons
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.amounts import line_total, money_or_zero, money_sum, ratio, rounded_ratio, share_of_report
+from tallymart.functions.amounts import (
+    count_or_zero,
+    line_total,
+    money_or_zero,
+    money_sum,
+    ratio,
+    rounded_ratio,
+    share_of_report,
+)
 from tallymart.functions.dates import key_date
 from tallymart.functions.labels import AGE_GROUPS, CUSTOMER_TYPES, Bands, category, is_canceled, is_delivered, segment
 from tallymart.plans.star import Star
@@ -19,18 +27,24 @@ def delivered_orders_per_person(star: Star) -> DataFrame:
     return delivered.groupBy("customer_unique_id").agg(F.count("*").alias("orders"))
 
 
-def delivered_customer_count(star: Star) -> DataFrame:
-    """The number of persons who received an order."""
-    return delivered_orders_per_person(star).agg(F.count("*").alias("delivered_customers"))
+def persons_by_order_count(star: Star) -> DataFrame:
+    """How many ``persons`` received each number of ``orders``."""
+    return delivered_orders_per_person(star).groupBy("orders").agg(F.count("*").alias("persons"))
 
 
-def repeat_customer_share(star: Star) -> DataFrame:
+def delivered_customer_count(star: Star, counted: DataFrame | None = None) -> DataFrame:
+    """The number of persons who received an order. ``counted`` is the star's ``persons_by_order_count``, if at hand."""
+    counted = persons_by_order_count(star) if counted is None else counted
+    return counted.agg(count_or_zero(F.sum("persons")).alias("delivered_customers"))
+
+
+def repeat_customer_share(star: Star, counted: DataFrame | None = None) -> DataFrame:
     """Those persons as one-time and repeat buyers, in numbers and percent."""
     everybody = F.sum("total_customers").over(Window.partitionBy())
+    counted = persons_by_order_count(star) if counted is None else counted
     return (
-        delivered_orders_per_person(star)
-        .groupBy(CUSTOMER_TYPES.label(F.col("orders")).alias("customer_type"))
-        .agg(F.count("*").alias("total_customers"))
+        counted.groupBy(CUSTOMER_TYPES.label(F.col("orders")).alias("customer_type"))
+        .agg(count_or_zero(F.sum("persons")).alias("total_customers"))
         .withColumn("percentage", rounded_ratio(F.col("total_customers") * 100, everybody).cast("double"))
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallymart.analytics import customers, fulfilment, sales
 from tallymart.operators.summaries import count_rows
 from tallymart.plans.star import Star
-from tallymart.session import in_parallel
+from tallymart.session import in_parallel, materialize
 from tallymart.sources.warehouse import Version, Warehouse
 
 STANDARD_REPORTS = {
@@ -22,12 +22,17 @@ STANDARD_REPORTS = {
     "delivered_customer_count": customers.delivered_customer_count,
 }
 
+# These reports rest on the same count of every person's orders, which is taken once for both.
+PERSON_REPORTS = (customers.repeat_customer_share, customers.delivered_customer_count)
+
 
 def write_standard_reports(warehouse: Warehouse, star: Star) -> DataFrame:
     """Replace all the reports in one commit, so that they show one state of gold, and count their rows."""
+    counted = materialize(customers.persons_by_order_count(star), "persons")
 
     def stage(name: str) -> Version:
-        return warehouse.stage(f"reports.{name}", STANDARD_REPORTS[name](star))
+        report = STANDARD_REPORTS[name]
+        return warehouse.stage(f"reports.{name}", report(star, counted) if report in PERSON_REPORTS else report(star))
 
     staged = in_parallel(warehouse.spark, stage, STANDARD_REPORTS)
     warehouse.commit({f"reports.{name}": version for name, version in staged.items()})

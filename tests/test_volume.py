@@ -7,6 +7,7 @@ import pytest
 
 from tallymart.analytics import dashboard
 from tallymart.analytics.orders import kpi_headline
+from tallymart.analytics.standard_reports import STANDARD_REPORTS, write_standard_reports
 from tallymart.analytics.views import View
 from tallymart.operators import constraints, joins, summaries, versions
 from tallymart.plans import bronze, jobs
@@ -329,3 +330,11 @@ def test_ids_that_share_a_hash_are_no_violation_and_true_repeats_are_counted(fla
     with pytest.raises(constraints.ConstraintError) as raised:
         constraints.enforce(orders.union(orders.where("order_id = 'o1'")), EXTRACTS["orders"])
     assert raised.value.violations == {"unique:order_id": 1}
+
+
+def test_the_standard_reports_share_one_count_of_orders_per_person(warehouse, writes):
+    star = StoredStar(warehouse.layer("gold"))
+    write_standard_reports(warehouse, star)
+    assert len(writes) == len(STANDARD_REPORTS) and not any("customer_unique_id" in plan_of(rows) for rows in writes)
+    for name in ("repeat_customer_share", "delivered_customer_count"):
+        assert sorted(warehouse.table(f"reports.{name}").collect()) == sorted(STANDARD_REPORTS[name](star).collect())
