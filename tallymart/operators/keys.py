@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymart.session import materialize
+
 # Enough buckets to keep a large cluster busy, and few enough that their sizes make a table of 1 MB.
 KEY_BUCKETS = 65536
 
@@ -29,7 +31,8 @@ def extend_keys(rows: DataFrame, natural_key: Sequence[str], name: str, known: D
     """Give rows the key that they have in ``known``, and number the others from ``after + 1``."""
     natural_key = list(natural_key)
     known = known.select(name, *natural_key)
-    unknown = rows.select(natural_key).join(known, natural_key, "left_anti")
+    # Numbering reads its rows twice, which would repeat this join.
+    unknown = materialize(rows.select(natural_key).join(known, natural_key, "left_anti"), "keys")
     return rows.join(known.union(number_rows(unknown, natural_key, name, after)), natural_key)
 
 

@@ -126,7 +126,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=parquet_codec(rows.sparkSession))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

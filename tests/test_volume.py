@@ -10,6 +10,7 @@ from tallymart.analytics.orders import kpi_headline
 from tallymart.analytics.standard_reports import STANDARD_REPORTS, write_standard_reports
 from tallymart.analytics.views import View
 from tallymart.operators import constraints, joins, summaries, versions
+from tallymart.operators.keys import extend_keys
 from tallymart.plans import bronze, jobs
 from tallymart.plans.deliveries import compare_gold
 from tallymart.plans.gold import GoldLoad
@@ -19,7 +20,7 @@ from tallymart.quality import checks, filter_paths
 from tallymart.quality.baselines import model_tables
 from tallymart.schema.extracts import EXTRACTS
 from tallymart.schema.gold import FACTS
-from tallymart.session import tasks_sized_for, while_set
+from tallymart.session import materialize, tasks_sized_for, while_set
 from tallymart.sources.literals import literal_rows
 from tallymart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
@@ -338,3 +339,13 @@ def test_the_standard_reports_share_one_count_of_orders_per_person(warehouse, wr
     assert len(writes) == len(STANDARD_REPORTS) and not any("customer_unique_id" in plan_of(rows) for rows in writes)
     for name in ("repeat_customer_share", "delivered_customer_count"):
         assert sorted(warehouse.table(f"reports.{name}").collect()) == sorted(STANDARD_REPORTS[name](star).collect())
+
+
+def test_intermediate_rows_are_compressed_like_tables(spark):
+    assert materialize(spark.range(0, 1, numPartitions=1), "things").inputFiles()[0].endswith(".zstd.parquet")
+
+
+def test_new_ids_are_not_looked_for_again_when_they_are_numbered(spark):
+    keyed = extend_keys(spark.range(101), ["id"], "key", spark.range(100).selectExpr("id", "id + 1 AS key"), after=100)
+    assert "LeftAnti" not in plan_of(keyed)
+    assert_same_rows(keyed, [(number, number + 1) for number in range(101)])
