@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.operators.summaries import count_rows, fingerprint
+from tallymart.operators.summaries import fingerprint
 from tallymart.plans import bronze, gold, silver
-from tallymart.quality import baselines, gate
+from tallymart.quality import baselines, gate, totals
 from tallymart.schema.extracts import EXTRACTS
 from tallymart.sources.csv_files import find_extracts, list_files
 from tallymart.sources.warehouse import Version, Warehouse
@@ -60,7 +60,7 @@ def attempt_release(warehouse: Warehouse, extracts: Mapping[str, DataFrame]) ->
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """``layer``, ``table_name`` and ``row_count`` of the bronze, silver and gold tables."""
     parts = F.split("table_name", r"\.")
-    counts = count_rows(baselines.model_tables(warehouse))
+    counts = totals.table_counts(warehouse)
     return counts.select(parts[0].alias("layer"), parts[1].alias("table_name"), "row_count")
 
 

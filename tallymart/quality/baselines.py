@@ -10,6 +10,7 @@ from tallymart.functions.labels import is_canceled
 from tallymart.operators.summaries import count_rows, summary_rows
 from tallymart.plans.calendar import Calendar
 from tallymart.quality.checks import MODEL_TABLES, MONEY_MEASURES, Tables, money_sums
+from tallymart.quality.totals import summed_tables, table_counts
 from tallymart.schema.gold import DELIVERY, SOURCE_OF
 from tallymart.sources.literals import literal_rows, with_empty_tables
 from tallymart.sources.warehouse import Warehouse
@@ -34,15 +35,19 @@ def money_control_totals(tables: Tables) -> DataFrame:
     return money_sums(tables, "bronze").toDF("subject", "expected")
 
 
-def row_control_totals(tables: Tables) -> DataFrame:
-    """The row counts if nothing were lost: one row per delivered row, per distinct zip and per day."""
+def row_control_totals(tables: Tables, counts: DataFrame | None = None) -> DataFrame:
+    """The row counts if nothing were lost: one row per delivered row, per distinct zip and per day.
+
+    Pass the tables' ``counts`` if they are known already.
+    """
     silver = {name.removeprefix("silver."): rows for name, rows in tables.items() if name.startswith("silver.")}
-    origins = {name: rows for name, rows in tables.items() if name.startswith("bronze.")} | {
+    bronze = {name: rows for name, rows in tables.items() if name.startswith("bronze.")}
+    derived = {
         "zips": tables["bronze.geolocation"].select("zip_code_prefix").dropna().distinct(),
         "days": Calendar(silver).days(),
     }
     exceptions = {"silver.geolocation": "zips", "gold.dim_geolocation": "zips", "gold.dim_date": "days"}
-    counts = count_rows(origins)
+    counts = count_rows(bronze | derived) if counts is None else counts.union(count_rows(derived))
     subjects = literal_rows(
         counts.sparkSession,
         [
@@ -57,8 +62,9 @@ def row_control_totals(tables: Tables) -> DataFrame:
 def record_control_totals(warehouse: Warehouse) -> None:
     """Take the delivery's own totals as the baselines, unless approved ones are stored."""
     if not warehouse.marks.get(APPROVED):
-        tables = model_tables(warehouse)
-        warehouse.replace(BASELINES, row_control_totals(tables).union(money_control_totals(tables)))
+        bronze = [name for name in MODEL_TABLES if name.startswith("bronze.")]
+        rows = row_control_totals(model_tables(warehouse), table_counts(warehouse, bronze))
+        warehouse.replace(BASELINES, rows.union(money_control_totals(summed_tables(warehouse, bronze))))
 
 
 def approve(warehouse: Warehouse, expected: Mapping[str, object] | None = None) -> None:

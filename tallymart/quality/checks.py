@@ -39,11 +39,15 @@ GATED_KEYS = {"fact_orders": ("dim_customer",), "fact_sales": ("dim_product", "d
 ORDER_DIMENSIONS = {"dim_order", "dim_customer"}
 
 
-def row_counts(tables: Tables, baselines: DataFrame) -> DataFrame:
-    """Each of the 26 tables against its baseline. A missing table or baseline fails."""
+def row_counts(tables: Tables, baselines: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Each of the 26 tables against its baseline. A missing table or baseline fails.
+
+    Pass the tables' ``counts`` if they are known already.
+    """
     expected = baselines.selectExpr("subject AS table_name", "bigint(expected) AS expected_rows")
     spark = baselines.sparkSession
-    counts = count_rows(tables) if tables else literal_rows(spark, [], "table_name string, row_count long")
+    if counts is None:
+        counts = count_rows(tables) if tables else literal_rows(spark, [], "table_name string, row_count long")
     names = literal_rows(spark, [(name,) for name in MODEL_TABLES], "table_name string")
     counted = names.join(counts, "table_name", "left")
     return counted.join(expected, "table_name", "left").select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymart.quality import checks
 from tallymart.quality.baselines import APPROVED, BASELINES, ORDER_COUNTS, compare_with_baselines, model_tables
+from tallymart.quality.totals import summed_tables, table_counts
 from tallymart.schema.gold import FACTS, GOLD, RELATIONSHIPS, SOURCE_OF
 from tallymart.session import in_parallel
 from tallymart.sources.literals import literal_rows, with_empty_tables
@@ -46,13 +47,14 @@ def validate(warehouse: Warehouse) -> DataFrame:
     """
     present, baselines = model_tables(warehouse), warehouse.table(BASELINES)
     tables = with_empty_tables(warehouse.spark, present, checks.MODEL_TABLES)
+    counts, summed = table_counts(warehouse), summed_tables(warehouse)
     return _run(
         warehouse,
-        check_row_counts=lambda: checks.row_counts(present, baselines),
+        check_row_counts=lambda: checks.row_counts(present, baselines, counts),
         check_grain=lambda: checks.grain(tables),
         check_orphans=lambda: checks.orphans(tables),
         check_set_equality=lambda: checks.set_equality(tables),
-        check_money_totals=lambda: checks.money_totals(tables, baselines),
+        check_money_totals=lambda: checks.money_totals(summed, baselines),
         check_business_rules=lambda: checks.business_rules(tables),
         check_calendar_coverage=lambda: checks.calendar_coverage(tables),
         check_key_consistency=lambda: checks.key_consistency(tables),

@@ -10,7 +10,7 @@ import json
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import lru_cache
 from typing import Any, NamedTuple
 
@@ -81,6 +81,7 @@ class Warehouse:
         self._commits = Folder(spark, f"{self.root}/_commits")
         self._lock = threading.Lock()
         self._opened = lru_cache(maxsize=64)(self._scan)
+        self._measured: dict[tuple, Any] = {}
         self._number = self._latest_commit()
         self._versions, self.marks = self._load_commit(self._number) if self._number else ({}, {})
 
@@ -114,6 +115,19 @@ class Warehouse:
         """The rows of a version, be it committed or only staged. Folders never change, so they are listed once."""
         return self._opened(version.schema.json(), version.folders).toDF(*version.schema.names)
 
+    def measured(
+        self, names: Iterable[str], measure: Callable[[dict[str, DataFrame]], Mapping[str, Any]]
+    ) -> dict[str, Any]:
+        """The few figures that ``measure`` finds for each of the named tables.
+
+        Folders never change, so it is given only those versions that it has not seen since the warehouse was opened.
+        """
+        versions = {name: self.version(name) for name in names}
+        states = {name: (measure, name, held.schema.json(), held.folders) for name, held in versions.items()}
+        if unseen := {name: self.read(versions[name]) for name, state in states.items() if state not in self._measured}:
+            self._measured.update((states[name], figures) for name, figures in measure(unseen).items())
+        return {name: self._measured[state] for name, state in states.items()}
+
     def new_folder(self, name: str) -> str:
         """An unused location for the files of a table or model."""
         return f"{self.root}/{name.replace('.', '/')}/{uuid.uuid4().hex}"
