@@ -1,9 +1,10 @@
 """Many counts out of one pass."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -13,6 +14,9 @@ from tallymart.sources.literals import literal_rows
 # The groups of an aggregation that one task holds in a few hundred MB.
 GROUPS_PER_TASK = 1_000_000
 
+# The names of a table and of one of its columns.
+Place = tuple[str, str]
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda whole, part: whole.unionByName(part), parts)
@@ -76,20 +80,41 @@ def key_census(sides: Sequence[DataFrame], numbered: bool = False) -> DataFrame:
     return dealt.groupBy(*key, "run").agg(*counts).drop("run")
 
 
-def covers(known: DataFrame, used: Sequence[DataFrame]) -> bool:
-    """Whether a column of whole numbers holds every value of the ``used`` ones, and none of these is null.
+def covers(
+    tables: Mapping[str, DataFrame], links: Mapping[Hashable, tuple[Place, Place]]
+) -> dict[Hashable, tuple[int, int]]:
+    """The links whose first column holds every value of the second, with the second's numbers of values and of nulls.
 
-    The numbers are shuffled 64 to a row, as the bits of a word.
+    The columns hold whole numbers, which are shuffled 64 to a row, as the bits of a word. A table is scanned once,
+    however many links it is part of.
     """
+    if not links:
+        return {}
+    parents = list(dict.fromkeys(known for known, _ in links.values()))
+    sides = [*((known, known) for known in parents), *links.values()]
+    keys_of = defaultdict(list)
+    for side, (known, (name, column)) in enumerate(sides):
+        keys_of[name].append(f"struct({parents.index(known)} AS parent, {side} AS side, bigint({column}) AS key)")
     word, bit = _word_and_bit("key")
-    sides = (side.toDF("key").withColumn("is_used", F.lit(place > 0)) for place, side in enumerate([known, *used]))
-    words = (
-        union_all(sides)
-        .select(word.alias("word"), bit.alias("bit"), "is_used")
-        .groupBy("word")
-        .agg(F.expr("bit_or(IF(is_used, coalesce(bit, 1), 0)) & ~bit_or(IF(is_used, 0, bit)) AS lacking"))
+    known_bits = F.expr("bit_or(IF(side = parent, bits, 0))").over(Window.partitionBy("parent", "word"))
+    per_side = (
+        union_all(tables[name].selectExpr(f"inline(array({', '.join(keys)}))") for name, keys in keys_of.items())
+        .groupBy("parent", "side", word.alias("word"))
+        .agg(F.bit_or(bit).alias("bits"), F.count("*").alias("n"))
+        .withColumn("known", known_bits)
+        .groupBy("side")
+        .agg(
+            F.expr("count_if((bits & ~known) <> 0) AS lacking"),
+            F.expr("sum(IF(word IS NULL, 0, n)) AS values"),
+            F.expr("sum(IF(word IS NULL, n, 0)) AS nulls"),
+        )
     )
-    return words.where("lacking <> 0").count() == 0
+    found, covered = {side: figures for side, *figures in per_side.collect()}, {}
+    for side, link in enumerate(links, start=len(parents)):
+        lacking, values, nulls = found.get(side, (0, 0, 0))
+        if not lacking:
+            covered[link] = values, nulls
+    return covered
 
 
 def fingerprint(rows: DataFrame) -> str:

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallymart.functions.amounts import TOLERANCE, balance_problem, count_or_zero, line_total, money_or_zero
 from tallymart.functions.labels import is_canceled, is_delivered
@@ -72,22 +73,27 @@ def grain(tables: Tables) -> DataFrame:
 
 
 def orphans(tables: Tables, relationships: Iterable[Relationship] = GATED_RELATIONSHIPS) -> DataFrame:
-    """Rows whose parent is missing, per relationship. All children of a parent share one shuffle.
+    """Rows whose parent is missing, per relationship. A null is an orphan, except in a column that may be null.
 
-    A null is an orphan, except in a column that may be null.
+    One scan of each table settles the relationships whose keys are whole numbers that the parent has. Only the others
+    are counted key by key, with one shuffle for all children of a parent.
     """
-    children_of = defaultdict(list)
+    relationships = list(relationships)
+    covered = covers(tables, {link: _ends(link) for link in relationships if _has_whole_keys(tables, link)})
+    settled, children_of = [], defaultdict(list)
     for link in relationships:
-        children_of[link.parent, link.parent_column].append(link)
+        if link in covered:
+            values, nulls = covered[link]
+            lacking = nulls if GOLD[link.child].field(link.column).required else 0
+            settled.append((link.child, link.column, link.parent, values + lacking, lacking))
+        else:
+            children_of[link.parent, link.parent_column].append(link)
 
     def sweep(parent: str, parent_column: str, links: Sequence[Relationship]) -> DataFrame:
         sides = [tables[f"gold.{parent}"].select(parent_column).dropna()]
         for link in links:
             keys = tables[f"gold.{link.child}"].select(link.column)
             sides.append(keys if GOLD[link.child].field(link.column).required else keys.dropna())
-        if parent in ORDER_DIMENSIONS and parent_column == GOLD[parent].surrogate and covers(sides[0], sides[1:]):
-            # Every key has its parent, so the keys need not be told apart to count the rows.
-            sides = [side.select(F.lit(True)) for side in sides]
         return summary_rows(
             key_census(sides),
             (
@@ -102,7 +108,9 @@ def orphans(tables: Tables, relationships: Iterable[Relationship] = GATED_RELATI
             ),
         )
 
-    measured = union_all(sweep(*parent, links) for parent, links in children_of.items())
+    schema = "child_table string, child_column string, parent_table string, checked_rows long, orphan_rows long"
+    swept = (sweep(*parent, links) for parent, links in children_of.items())
+    measured = union_all([literal_rows(next(iter(tables.values())).sparkSession, settled, schema), *swept])
     return measured.select("*", _status(F.expr("orphan_rows = 0")))
 
 
@@ -280,6 +288,15 @@ def _of_doubtful_orders(tables: Tables, facts: Sequence[str]) -> dict[str, DataF
     return {name: look_up(rows, orders) if "order_id" in rows.columns else rows for name, rows in involved}
 
 
+def _ends(link: Relationship) -> tuple[tuple[str, str], tuple[str, str]]:
+    """The table and column of the parent, and those of the child."""
+    return (f"gold.{link.parent}", link.parent_column), (f"gold.{link.child}", link.column)
+
+
+def _has_whole_keys(tables: Tables, link: Relationship) -> bool:
+    return all(isinstance(tables[name].schema[column].dataType, IntegralType) for name, column in _ends(link))
+
+
 def _rows_of(side: int, missing_in: int | None = None) -> Column:
     """Over a key census: the rows of one side, or only those whose key another side lacks."""
     condition = "true" if missing_in is None else f"rows_{missing_in} = 0"

@@ -5,10 +5,11 @@ from decimal import Decimal
 import pytest
 
 from tallymart.plans import refresh
-from tallymart.quality import baselines, gate, totals
+from tallymart.quality import baselines, checks, gate, totals
 from tallymart.sources.warehouse import Version, Warehouse
 from tests.compare import assert_same_rows, rows_of
 from tests.marketplace import frame, payment
+from tests.test_checks import altered
 from tests.test_volume import nodes_below
 
 
@@ -60,3 +61,27 @@ def test_shared_totals_give_the_baselines_that_the_tables_give(odd_warehouse):
     counts = totals.table_counts(odd_warehouse)
     assert_same_rows(baselines.row_control_totals(tables, counts), baselines.row_control_totals(tables))
     assert_same_rows(baselines.money_control_totals(summed), baselines.money_control_totals(tables))
+
+
+def test_the_orphan_sweep_reads_a_table_once_for_all_its_relationships(flawless_original, scans):
+    found = checks.orphans(baselines.model_tables(flawless_original)).collect()
+    assert [row.status for row in found] == ["PASS"] * 21
+    assert len(scans_of(scans, "gold.fact_sales")) == len(scans_of(scans, "gold.dim_order")) == 1
+
+
+def test_the_orphan_sweep_is_exact_with_nulls_copies_and_empty_tables(flawless_original):
+    # The damage is made up for the test.
+    tables = baselines.model_tables(flawless_original)
+    tables = altered(tables, "gold.fact_sales", "order_key", "NULL", "order_id = 'o1'")
+    tables = altered(tables, "gold.fact_sales", "customer_key", "customer_key - 64", "order_id = 'o2'")
+    tables = altered(tables, "gold.dim_product", "product_key", "NULL", "product_id = 'p1'")
+    tables = altered(tables, "gold.dim_order", "order_delivered_customer_date_key", "1", "order_id = 'o1'")
+    tables |= {name: tables[name].union(tables[name]) for name in ("gold.dim_order", "gold.fact_payments")}
+    tables |= {name: tables[name].limit(0) for name in ("gold.dim_seller", "gold.fact_reviews")}
+    rows, expected = {name: tables[f"gold.{name}"].collect() for name in checks.GOLD}, []
+    for link in checks.GATED_RELATIONSHIPS:
+        known = {row[link.parent_column] for row in rows[link.parent]} - {None}
+        required = checks.GOLD[link.child].field(link.column).required
+        used = [row[link.column] for row in rows[link.child] if required or row[link.column] is not None]
+        expected.append((link.child, link.column, link.parent, len(used), sum(key not in known for key in used)))
+    assert_same_rows(checks.orphans(tables).drop("status"), expected)
