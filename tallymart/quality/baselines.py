validate_against_baselines: measure only the tables that changed

Symptom: Approving baselines and comparing two states with them read all 26 tables three times.
Evidence: These steps read 41.8 million of the job's 117.1 million rows in 29.2 CPU seconds, though the first two see the same state and the merge leaves 19 tables as they were (Spark's event log, ten times sf0.1).
Fix: Approval and comparison use the totals that the warehouse keeps per table version. Canceled and undelivered orders are counted in the scan that counts the order dimension.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2526 -> 2036 s, shuffle 6.82 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 11.44 -> 11.49 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 9767 -> 7199 s, shuffle 42.64 -> 42.64 GB, spill 0.00 -> 0.00 GB, read 67.08 -> 67.51 GB, longest task 56 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2514 -> 2368 s, shuffle 6.56 -> 6.56 GB, spill 0.00 -> 0.00 GB, read 11.09 -> 11.15 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import MONEY, TOLERANCE, money_or_zero
-from tallymart.functions.labels import is_canceled
 from tallymart.operators.summaries import count_rows, summary_rows
 from tallymart.plans.calendar import Calendar
 from tallymart.quality.checks import MODEL_TABLES, MONEY_MEASURES, Tables, money_sums
-from tallymart.quality.totals import summed_tables, table_counts
-from tallymart.schema.gold import DELIVERY, SOURCE_OF
-from tallymart.sources.literals import literal_rows, with_empty_tables
+from tallymart.quality.totals import CANCELED, ORDER_COUNTS, UNKNOWN_BAND, summed_tables, table_counts
+from tallymart.schema.gold import SOURCE_OF
+from tallymart.sources.literals import literal_rows
 from tallymart.sources.warehouse import Warehouse
 
 # Columns: ``subject``, a table or an amount, and ``expected``.
@@ -21,9 +20,6 @@ BASELINES = "quality.baselines"
 # The mark that says that a person has set the baselines, so that no refresh may replace them.
 APPROVED = "baselines_approved"
 
-# The counts of orders that only approved baselines hold. Every order without a delivery should be a canceled one.
-CANCELED, UNKNOWN_BAND = ORDER_COUNTS = ("canceled_orders", "unknown_band_orders")
-
 
 def model_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Those of the 26 bronze, silver and gold tables that the warehouse has."""
@@ -95,14 +91,15 @@ def compare_with_baselines(warehouse: Warehouse) -> DataFrame:
 
 def _measure(warehouse: Warehouse) -> DataFrame:
     """Per ``check_name``: its present ``figure``, whether its table is there, and the ``subject`` of its baseline."""
-    present = model_tables(warehouse)
-    tables = with_empty_tables(warehouse.spark, present, MODEL_TABLES)
-    conditions = {CANCELED: is_canceled(), UNKNOWN_BAND: F.col(DELIVERY.key).isNull()}
-    counts = ({"name": F.lit(name), "figure": F.count_if(holds)} for name, holds in conditions.items())
-    figures = count_rows(tables).union(summary_rows(tables["gold.dim_order"], counts)).union(money_sums(tables, "gold"))
+    present, summed = model_tables(warehouse), summed_tables(warehouse)
+    counts = ({"name": F.lit(name), "figure": F.sum(name)} for name in ORDER_COUNTS)
+    figures = (
+        table_counts(warehouse).union(summary_rows(summed["gold.dim_order"], counts)).union(money_sums(summed, "gold"))
+    )
 
     origins = {name: name for name in MODEL_TABLES} | dict.fromkeys(ORDER_COUNTS, "gold.dim_order")
     origins |= {measure: f"gold.{fact}" for fact, measures in MONEY_MEASURES.items() for measure in measures}
     rows = [(name, CANCELED if name == UNKNOWN_BAND else name, table in present) for name, table in origins.items()]
     names = literal_rows(warehouse.spark, rows, "check_name string, subject string, is_measured boolean")
-    return names.join(figures.toDF("check_name", "figure"), "check_name").withColumn("figure", money_or_zero("figure"))
+    measured = names.join(figures.toDF("check_name", "figure"), "check_name", "left")
+    return measured.withColumn("figure", money_or_zero("figure"))

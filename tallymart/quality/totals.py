@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import MONEY
+from tallymart.functions.labels import is_canceled
 from tallymart.operators.summaries import count_rows, summary_rows, union_all
 from tallymart.quality.checks import MODEL_TABLES, MONEY_MEASURES, Tables
-from tallymart.schema.gold import SOURCE_OF
+from tallymart.schema.gold import DELIVERY, SOURCE_OF
 from tallymart.sources.literals import literal_rows
 from tallymart.sources.warehouse import Warehouse
 
+# The counts of orders that only approved baselines hold. Every order without a delivery should be a canceled one.
+CANCELED, UNKNOWN_BAND = ORDER_COUNTS = ("canceled_orders", "unknown_band_orders")
+
 _ROWS = "row_count"
 
 
@@ -29,7 +33,9 @@ def summed_tables(warehouse: Warehouse, names: Collection[str] = MODEL_TABLES) -
     for name in names:
         if columns := list(_sums(name)):
             row = [figures.get(name, {}).get(column) for column in columns]
-            summed[name] = literal_rows(warehouse.spark, [row], ", ".join(f"{column} {MONEY}" for column in columns))
+            schema = ", ".join(f"{column} {MONEY}" for column in columns)
+            # As a single partition, the row can be aggregated without a shuffle.
+            summed[name] = literal_rows(warehouse.spark, [row], schema).coalesce(1)
     return summed
 
 
@@ -54,6 +60,8 @@ def _count_and_sum(tables: Tables) -> dict[str, dict[str, Decimal | None]]:
 
 def _sums(name: str) -> dict[str, Column]:
     """What is summed in the scan that counts a table's rows."""
+    if name == "gold.dim_order":
+        return {CANCELED: F.count_if(is_canceled()), UNKNOWN_BAND: F.count_if(F.isnull(DELIVERY.key))}
     for fact, measures in MONEY_MEASURES.items():
         if name in (f"bronze.{SOURCE_OF[fact]}", f"silver.{SOURCE_OF[fact]}", f"gold.{fact}"):
             return {measure: F.sum(measure) for measure in measures}

@@ -4,11 +4,12 @@ from decimal import Decimal
 
 import pytest
 
-from tallymart.plans import refresh
+from tallymart.plans import feeds, refresh
 from tallymart.quality import baselines, checks, gate, totals
+from tallymart.schema.extracts import ORDERS
 from tallymart.sources.warehouse import Version, Warehouse
 from tests.compare import assert_same_rows, rows_of
-from tests.marketplace import frame, payment
+from tests.marketplace import frame, order, payment, update
 from tests.test_checks import altered
 from tests.test_volume import nodes_below
 
@@ -85,3 +86,28 @@ def test_the_orphan_sweep_is_exact_with_nulls_copies_and_empty_tables(flawless_o
         used = [row[link.column] for row in rows[link.child] if required or row[link.column] is not None]
         expected.append((link.child, link.column, link.parent, len(used), sum(key not in known for key in used)))
     assert_same_rows(checks.orphans(tables).drop("status"), expected)
+
+
+def test_a_comparison_with_the_baselines_reads_only_tables_that_changed(spark, warehouse, scans):
+    baselines.approve(warehouse)
+    scans.clear()
+    approved = baselines.compare_with_baselines(warehouse)
+    assert {row.gate for row in approved.collect()} == {"open"}
+    assert len(scans) == len(scans_of(scans, baselines.BASELINES)) == 1
+
+    changes = [update(1, "2026-01-01", order("o3", "c3", days=None)), update(2, "2026-01-01", order(None, "c1"))]
+    feeds.merge_updates(warehouse, ORDERS, frame(spark, "order_updates", changes + changes[:1]))
+    scans.clear()
+    drift = baselines.compare_with_baselines(warehouse).where("status = 'FAIL'").select("check_name", "difference")
+    assert rows_of(drift) == [("canceled_orders", 1), ("unknown_band_orders", 1)]
+    assert len(scans_of(scans, "gold.dim_order")) == 1 and not scans_of(scans, "silver.order_items")
+    assert {row.gate for row in approved.collect()} == {"open"}
+
+
+def test_missing_and_empty_tables_measure_zero_and_only_the_missing_ones_fail(spark, warehouse):
+    store = Warehouse.temporary(spark)
+    store.commit({"gold.fact_sales": Version(warehouse.version("gold.fact_sales").schema)})
+    baselines.approve(store)
+    compared = baselines.compare_with_baselines(store).collect()
+    assert [row.actual_value for row in compared] == [0] * 31
+    assert {row.check_name for row in compared if row.status == "PASS"} == {"gold.fact_sales", "price", "freight_value"}
