validate_against_baselines: find the folders to rewrite in one scan

Symptom: Finding the folders that a change touches cost more CPU than rewriting them.
Evidence: Every dated table was scanned a second time for its folder sizes, with a regular expression over each row's whole file path: 9.1 million rows and 117 CPU seconds for seven tables (Spark's event log, ten times sf0.1).
Fix: Sizes are counted only in months that change and have a folder without a changed key, and folder names come from the end of the path.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2526 -> 2036 s, shuffle 6.82 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 11.44 -> 11.49 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 9767 -> 7199 s, shuffle 42.64 -> 42.64 GB, spill 0.00 -> 0.00 GB, read 67.08 -> 67.51 GB, longest task 56 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2514 -> 2368 s, shuffle 6.56 -> 6.56 GB, spill 0.00 -> 0.00 GB, read 11.09 -> 11.15 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -223,26 +223,32 @@ class Warehouse:
             return self.spark.read.schema(schema).parquet(*folders)
 
     def _touched_folders(self, name: str, stored: Version, keys: Version, rows: Version) -> tuple[str, ...]:
-        """Found from the key columns alone. One row per folder or month is collected."""
+        """Found from one scan of the key columns. One row per folder or month is collected.
+
+        Sizes are counted only where they decide something: in months that change and have a folder without the keys.
+        """
         if not stored.folders:
             return ()
-        folder_name = F.regexp_extract("_metadata.file_path", r"([0-9a-f]{32}(?:/\w+=\d+)?)/[^/]*$", 1)
-        files = self._opened(stored.schema.json(), stored.folders)
-        held = files.select(*keys.schema.names, folder_name.alias("_folder"))
-        found = look_up(held, self.read(keys)).selectExpr("_folder", "'hit' AS kind")
-        if table := _DATED_TABLES.get(name):
-            new = self.read(rows).select(_month(table).cast("string"), F.lit("new"))
-            found = found.union(held.select("_folder", F.lit("held"))).union(new)
-        counts = Counter({(place, kind): n for place, kind, n in found.groupBy("_folder", "kind").count().collect()})
-
-        touched = []
-        for folder in reversed(stored.folders):
-            own = {kind: n for (place, kind), n in counts.items() if kind != "new" and folder.endswith(place)}
-            month, size = (str(_month_of(folder)), "new"), own.get("held", 0)
-            if "hit" in own or 0 < size <= MERGE_FACTOR * counts[month]:
-                counts[month] += 0 if _month_of(folder) is None else size
-                touched.insert(0, folder)
-        return tuple(touched)
+        held = self._with_folder(stored, *keys.schema.names)
+        touched = set(_rows_per_folder(look_up(held, self.read(keys)), stored))
+        months = {_month_of(folder) for folder in stored.folders if folder not in touched} - {None}
+        if months and (table := _DATED_TABLES.get(name)):
+            written = Counter(dict(self.read(rows).groupBy(_month(table)).count().collect()))
+            months &= {*written, *map(_month_of, touched)}
+            in_doubt = stored._replace(folders=tuple(each for each in stored.folders if _month_of(each) in months))
+            sizes = _rows_per_folder(self._with_folder(in_doubt), in_doubt) if months else {}
+            for folder in reversed(in_doubt.folders):
+                month, size = _month_of(folder), sizes.get(folder, 0)
+                if folder in touched or 0 < size <= MERGE_FACTOR * written[month]:
+                    written[month] += size
+                    touched.add(folder)
+        return tuple(folder for folder in stored.folders if folder in touched)
+
+    def _with_folder(self, version: Version, *columns: str) -> DataFrame:
+        """Some columns of a version that has folders, and as ``_folder`` the end of the name of each row's folder."""
+        last_steps = F.substring_index("_metadata.file_path", "/", -3)
+        folder_name = F.regexp_extract(last_steps, r"([0-9a-f]{32}(?:/\w+=\d+)?)/[^/]*$", 1)
+        return self._opened(version.schema.json(), version.folders).select(*columns, folder_name.alias("_folder"))
 
     def _lies_by_month(self, name: str, version: Version) -> bool:
         """Whether cutting each file into its months would leave few files for their size.
@@ -302,6 +308,12 @@ class Warehouse:
         return versions, commit["marks"]
 
 
+def _rows_per_folder(rows: DataFrame, version: Version) -> dict[str, int]:
+    """For those of a version's folders that hold any of the rows."""
+    counts = rows.groupBy("_folder").count().collect()
+    return {folder: count for folder in version.folders for end, count in counts if folder.endswith(end)}
+
+
 def _month(table: Table) -> Column:
     column = table.dated_by
     month = f"year({column}) * 100 + month({column})" if table.field(column).type == TIME else f"{column} div 100"

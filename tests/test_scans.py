@@ -7,6 +7,7 @@ import pytest
 from tallymart.plans import feeds, refresh
 from tallymart.quality import baselines, checks, gate, totals
 from tallymart.schema.extracts import ORDERS
+from tallymart.sources.literals import literal_rows
 from tallymart.sources.warehouse import Version, Warehouse
 from tests.compare import assert_same_rows, rows_of
 from tests.marketplace import frame, order, payment, update
@@ -111,3 +112,24 @@ def test_missing_and_empty_tables_measure_zero_and_only_the_missing_ones_fail(sp
     compared = baselines.compare_with_baselines(store).collect()
     assert [row.actual_value for row in compared] == [0] * 31
     assert {row.check_name for row in compared if row.status == "PASS"} == {"gold.fact_sales", "price", "freight_value"}
+
+
+def test_a_change_counts_only_the_folders_that_it_might_absorb(spark, scans):
+    store, name = Warehouse.temporary(spark), "gold.fact_reviews"
+
+    def reviews(rows):
+        return literal_rows(spark, rows, "review_id string, review_creation_date_key int")
+
+    def counted_months(*changed):
+        rows = store.stage(name, reviews(changed))
+        scans.clear()
+        store.commit({name: store.replacing(name, rows.keeping("review_id"), rows)})
+        return [folder[-6:] for folder, columns in scans if "month_key=" in folder and "review_id" not in columns]
+
+    stored = [("a", 20240105), ("a", 20240106), (None, None), ("b", 20240205), ("c", 20240305)]
+    store.commit({name: store.stage_by_month(name, reviews(stored))})
+    february = store.version(name).in_months(202402, 202402)
+    assert counted_months(("a", 20240107), (None, None)) == []
+    assert counted_months(("d", 20240306)) == ["202403"]
+    assert len(store.version(name).folders) == 4 and store.version(name).in_months(202402, 202402) == february
+    assert_same_rows(store.table(name), [("a", 20240107), *stored[2:], ("d", 20240306)])
