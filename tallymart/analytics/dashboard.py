dashboard_measures: compute what views have in common once

Symptom: The measures took 290 of the job's 452 CPU seconds, though each fact's columns are read only once.
Evidence: 224 of them went into the stages that repeat rows per view: every view formatted the same labels again for rows kept apart by day, and summed the same totals again (Spark's event log, ten times sf0.1).
Fix: Rows are summed to the months or years that the views tell apart, each label and filter is derived once, and a total or slicing that several views show is aggregated once and then given to each.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2901 -> 1876 s, shuffle 10.56 -> 9.81 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 5.52 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 1074 -> 872 MB; at 6 GB of input CPU 14010 -> 6900 s, shuffle 63.28 -> 58.56 GB, spill 0.00 -> 0.00 GB, read 32.86 -> 32.86 GB, longest task 59 -> 13 s, peak JVM execution memory of a task 805 -> 688 MB; with hot keys, at 1 GB of input CPU 2981 -> 1770 s, shuffle 10.06 -> 9.35 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 5.40 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 940 -> 772 MB.

@@ -1,6 +1,7 @@
 """The dashboard: its 24 measures under any filter, and a sales cube that a report can import."""
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -8,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.analytics.views import Selection, Selector, View
+from tallymart.analytics.views import SLICERS, Selection, Selector, View
 from tallymart.functions.amounts import MONEY, line_profit, line_total, money_or_zero, money_sum, ratio
 from tallymart.functions.dates import key_year
 from tallymart.functions.labels import category, is_canceled, is_delivered, segment
@@ -156,6 +157,7 @@ def fact_measures(
 
     Rows are summed per unit and attributes, and shuffled, before they are repeated for the views that they pass.
     So no shuffle of fact rows grows with the number of views. The tasks grow in number with both, not in size.
+    Totals and members that several views have in common are computed once.
     """
     basis, selector = BASES[fact], Selector(fact, model)
     selections = {view_id: selector.select(view) for view_id, view in views.items()}
@@ -165,21 +167,26 @@ def fact_measures(
     if "order_status" in rows.columns:
         rows = rows.withColumns({"delivered": is_delivered(), "canceled": is_canceled()})
     summed = (
-        rows.where(reduce(or_, (selection.passes for selection in selections.values())))
-        .groupBy(*basis.unit, *selector.lookups)
+        selector.labelled(rows)
+        .where(reduce(or_, (F.col(selection.passes) for selection in selections.values())))
+        .groupBy(*basis.unit, *selector.groups)
         .agg(*(F.expr(formula).alias(name) for name, formula in basis.parts.items()))
     )
-    memberships = list(_memberships(selections))
+    shown_in = _breakdowns(views, selections)
     if basis.unit:
-        summed = spread_groups(summed, basis.unit, gold[fact].count() * len(memberships))
+        most_copies = sum(len(breakdown) * len(view_ids) for breakdown, view_ids in shown_in.items())
+        summed = spread_groups(summed, basis.unit, gold[fact].count() * most_copies)
+    view_ids = F.array(*(F.lit(ids).cast("array<bigint>") for ids in shown_in.values()))[F.col("breakdown")]
     return (
-        summed.select("*", F.inline(F.array(*memberships)))
+        selector.labelled(summed)
+        .select("*", F.inline(F.array(*_memberships(shown_in))))
         .where("passes")
-        .groupBy("view_id", "member", *basis.unit)
+        .groupBy("breakdown", "member", *basis.unit)
         .agg(*(F.sum(name).alias(name) for name in basis.parts))
         .withColumns({name: F.expr(f"{name} * 0.01") for name in basis.in_cents})
-        .groupBy("view_id", "member")
+        .groupBy("breakdown", "member")
         .agg(F.array(*map(_value, names)).alias("values"))
+        .withColumn("view_id", F.explode(view_ids))
         .select("view_id", "member", F.inline("values"))
     )
 
@@ -223,10 +230,30 @@ def _with_subtotals(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _memberships(selections: Mapping[int, Selection]) -> Iterator[Column]:
-    for view_id, (passes, own_member) in selections.items():
-        for member in [F.lit(TOTAL)] if own_member is None else [F.lit(TOTAL), own_member]:
-            yield F.struct(F.lit(view_id).cast("long").alias("view_id"), member.alias("member"), passes.alias("passes"))
+def _breakdowns(
+    views: Mapping[int, View], selections: Mapping[int, Selection]
+) -> dict[tuple[Selection, ...], list[int]]:
+    """The distinct totals and slicings of a fact, each with the views that show it."""
+    shown_in = defaultdict(list)
+    for view_id, own in selections.items():
+        total = own._replace(member=None)
+        if own == total:
+            breakdowns = [(total,)]
+        elif views[view_id].sliced_by in SLICERS:
+            breakdowns = [(total,), (own,)]
+        else:
+            # Exact text may spell the total's name, and is then one member with it.
+            breakdowns = [(total, own)]
+        for breakdown in breakdowns:
+            shown_in[breakdown].append(view_id)
+    return shown_in
+
+
+def _memberships(breakdowns: Iterable[Sequence[Selection]]) -> Iterator[Column]:
+    for number, selections in enumerate(breakdowns):
+        for passes, own_member in selections:
+            member = F.lit(TOTAL) if own_member is None else F.col(own_member)
+            yield F.struct(F.lit(number).alias("breakdown"), member.alias("member"), F.col(passes).alias("passes"))
 
 
 def _value(name: str) -> Column:

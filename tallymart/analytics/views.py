@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import key_year_month
+from tallymart.functions.dates import key_month_start, key_year_month, key_year_start
 from tallymart.plans.paths import Path, filter_paths
 from tallymart.schema.gold import DATE_ROLES, GOLD, Relationship
 
@@ -51,10 +51,13 @@ class View:
 
 
 class Selection(NamedTuple):
-    """A view as one fact sees it. ``member`` is None if the slicer doesn't reach the fact."""
+    """A view as one fact sees it, by the names of the columns that ``Selector.labelled`` adds.
 
-    passes: Column
-    member: Column | None
+    ``member`` is None if the slicer doesn't reach the fact. Views that differ in nothing that reaches it are equal.
+    """
+
+    passes: str
+    member: str | None
 
 
 def saved_views(rows: DataFrame) -> dict[int, View]:
@@ -80,19 +83,44 @@ class Selector:
     def __init__(self, fact: str, model: Collection[Relationship]):
         self._fact, self._model = fact, model
         self._names: dict[tuple[Path, str], str] = {}
+        self._texts: dict[tuple[str, str], str] = {}
+        self._conditions: dict[tuple, str] = {}
 
     @property
     def lookups(self) -> dict[str, tuple[Path, Column]]:
         return {name: (path, F.col(column)) for (path, column), name in self._names.items()}
 
+    @property
+    def groups(self) -> list[Column]:
+        """The looked-up columns, with dates no finer than the views tell them apart."""
+        groups = []
+        for name in self._names.values():
+            attributes = {attribute for attribute, source in self._texts if source == name}
+            period_start = key_month_start(name) if "year_month" in attributes else key_year_start(name)
+            groups.append(period_start.alias(name) if attributes <= _DATE_PREFIXES.keys() else F.col(name))
+        return groups
+
     def select(self, view: View) -> Selection:
-        paths, passes = filter_paths(self._fact, self._model, view.using), F.lit(True)
+        paths, filters = filter_paths(self._fact, self._model, view.using), []
         for attribute, values in view.filters.items():
             if source := self._source(attribute, paths):
-                values = sorted(value.lower() if attribute in SLICERS else value for value in values)
-                passes &= _text(attribute, source).isin(values) & _date_range(attribute, source, values)
+                values = sorted({value.lower() if attribute in SLICERS else value for value in values})
+                filters.append((self._text_name(attribute, source), attribute, source, tuple(values)))
+        passes = self._conditions.setdefault(tuple(sorted(filters)), f"passes_{len(self._conditions)}")
         source = view.sliced_by and self._source(view.sliced_by, paths)
-        return Selection(passes, _text(view.sliced_by, source) if source else None)
+        return Selection(passes, self._text_name(view.sliced_by, source) if source else None)
+
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """Add the columns that the selections name to rows that have the lookups, each once for all views."""
+        texts = {name: _text(attribute, source) for (attribute, source), name in self._texts.items()}
+        conditions = dict.fromkeys(self._conditions.values(), F.lit(True))
+        for filters, name in self._conditions.items():
+            for text, attribute, source, values in filters:
+                conditions[name] &= F.col(text).isin(list(values)) & _date_range(attribute, source, list(values))
+        return rows.withColumns(texts).withColumns(conditions)
+
+    def _text_name(self, attribute: str, source: str) -> str:
+        return self._texts.setdefault((attribute, source), f"text_{len(self._texts)}")
 
     def _source(self, attribute: str, paths: Mapping[str, Path]) -> str | None:
         """The name of the looked-up column from which an attribute is read, if the fact has the attribute."""

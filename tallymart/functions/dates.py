@@ -24,6 +24,16 @@ def key_date(key: str) -> Column:
     return F.make_date(key_year(key), key_month(key), F.col(key) % 100)
 
 
+def key_year_start(key: str) -> Column:
+    """The key of the first day of the key's year."""
+    return F.expr(f"{key} - pmod({key}, 10000) + 101")
+
+
+def key_month_start(key: str) -> Column:
+    """The key of the first day of the key's month."""
+    return F.expr(f"{key} - pmod({key}, 100) + 1")
+
+
 def key_year_month(key: str) -> Column:
     """The key's month as yyyy-MM."""
     return F.expr(f"lpad({key} div 10000, 4, '0') || '-' || lpad({key} div 100 % 100, 2, '0')")
